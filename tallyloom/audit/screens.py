@@ -9,6 +9,7 @@ from tallyloom.operators.joins import lookup, tiled_join
 from tallyloom.operators.medians import median_and_spread
 from tallyloom.operators.numbering import running_total
 from tallyloom.settings import CONSOLIDATED
+from tallyloom.sinks.scratch import stage
 
 
 def monetary_unit_sample(
@@ -25,7 +26,7 @@ def monetary_unit_sample(
     rows = posted.where(~is_consolidated(consolidated)).withColumn("cost", cents()).select(*order)
 
     def points_up_to(amount: str) -> str:
-        return f"(({amount}) + {interval - first_point}) DIV {interval}"
+        return f"bigint(({amount} + {interval - first_point}) / {interval})"
 
     return (
         running_total(rows, order, F.abs("cost"), "running_total")
@@ -47,9 +48,10 @@ def outliers(posted: DataFrame, spreads: int = 6, min_rows: int = 8, consolidate
     rows = posted.where(is_named_company(consolidated)).withColumn("cost", cents())
     usual = median_and_spread(rows, keys, "cost").where(f"n_rows >= {min_rows} AND spread > 0")
     return (
-        lookup(rows, usual, keys, "inner")
+        lookup(rows, stage(usual), keys, "inner")
         .where(f"abs(cost - median) > {spreads} * spread")
-        .selectExpr(*keys, "date_text", "file_name", "cost", "double(median) AS median_cost", "double(spread) AS spread")
+        .withColumns({"median_cost": F.col("median").cast("double"), "spread": F.col("spread").cast("double")})
+        .select(*keys, "date_text", "file_name", "cost", "median_cost", "spread")
     )
 
 

@@ -5,6 +5,8 @@ figures that both have. MinHash bands name the suspects in one scan without shuf
 files with identical content only one is compared, and every candidate is then measured exactly.
 """
 
+from itertools import batched
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,12 +42,8 @@ def similar_files(ledger: DataFrame, threshold: float = 0.8) -> DataFrame:
 
 def _shared_bands(figures: DataFrame) -> DataFrame:
     """file_name and band, for the bands that more than one file has."""
-    bands = [
-        "xxhash64({}, {})".format(
-            band, ", ".join(f"min(xxhash64(figure ^ {band * HASHES_PER_BAND + row}))" for row in range(HASHES_PER_BAND))
-        )
-        for band in range(BANDS)
-    ]
+    minima = [f"min(xxhash64(figure ^ {number}))" for number in range(BANDS * HASHES_PER_BAND)]
+    bands = [f"xxhash64({', '.join(band)})" for band in batched(minima, HASHES_PER_BAND)]
     signed = figures.groupBy("file_name").agg(F.expr(f"array({', '.join(bands)}) AS bands"))
     entries = signed.select("file_name", F.explode("bands").alias("band"))
     shared = entries.groupBy("band").count().where("count > 1")
@@ -64,10 +62,11 @@ def _side(entries: DataFrame, side: str) -> DataFrame:
 
 
 def _measured(candidates: DataFrame, contents: DataFrame) -> DataFrame:
-    offered = lookup(contents.withColumnRenamed("file_name", "original_a"), candidates, ["original_a"], "inner")
-    in_both = lookup(offered, contents.withColumnRenamed("file_name", "original_b"), ["original_b", "figure"], "left_semi")
+    of_a, of_b = (contents.withColumnRenamed("file_name", name) for name in ("original_a", "original_b"))
+    offered = lookup(of_a, candidates, ["original_a"], "inner")
     return (
-        in_both.groupBy("original_a", "original_b", "size_a", "size_b")
+        lookup(offered, of_b, ["original_b", "figure"], "left_semi")
+        .groupBy("original_a", "original_b", "size_a", "size_b")
         .count()
         .selectExpr("original_a", "original_b", "count / (size_a + size_b - count) AS similarity")
     )

@@ -7,8 +7,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+from tallyloom.functions.dates import DATE_PATTERN, DateRule
 from tallyloom.plans.close import close_period
-from tallyloom.plans.ingest import IngestTargets, ingest_sheets, ingest_workbooks
+from tallyloom.plans.ingest import IngestTables, ingest_sheets, ingest_workbooks
 from tallyloom.quality.profile import store_profile
 from tallyloom.session import build_session
 from tallyloom.settings import CONSOLIDATED, PROFIT_AND_LOSS, AccountRange
@@ -33,6 +34,7 @@ _OPTIONS = {
     },
     "--consolidated": {"default": CONSOLIDATED, "help": "company name of a group's sum"},
     "--date-column": {"default": "date_text", "help": "the source's date column"},
+    "--date-pattern": {"default": DATE_PATTERN, "help": "how that column writes dates, if it is text"},
     "--fail-on-bad-date": {"action": "store_true", "help": "stop instead of storing a null date"},
 }
 
@@ -45,13 +47,13 @@ def load_mapping(spark: SparkSession, given: argparse.Namespace) -> dict[str, in
 def ingest_files(spark: SparkSession, given: argparse.Namespace) -> dict[str, int]:
     """Ingest the listed XLSX and CSV workbooks of a landing folder."""
     accounts = AccountRange(*given.accounts)
-    return ingest_workbooks(spark, given.metadata, given.folder, given.mapping, _targets(given), accounts).counts
+    return ingest_workbooks(spark, given.metadata, given.folder, given.mapping, *_targets(given), accounts).counts
 
 
 def ingest_cells(spark: SparkSession, given: argparse.Namespace) -> dict[str, int]:
     """Ingest the listed sheets of a cell table."""
     accounts = AccountRange(*given.accounts)
-    return ingest_sheets(spark, given.metadata, given.cells, given.mapping, _targets(given), accounts).counts
+    return ingest_sheets(spark, given.metadata, given.cells, given.mapping, *_targets(given), accounts).counts
 
 
 def profile(spark: SparkSession, given: argparse.Namespace) -> dict[str, int]:
@@ -61,14 +63,14 @@ def profile(spark: SparkSession, given: argparse.Namespace) -> dict[str, int]:
 
 def star(spark: SparkSession, given: argparse.Namespace) -> dict[str, int]:
     """Rebuild the star from an enriched ledger."""
-    tables = StarTables.in_database(given.database)
-    return build_star(spark, given.source, tables, given.date_column, given.fail_on_bad_date)
+    dates = DateRule(given.date_column, given.date_pattern, given.fail_on_bad_date)
+    return build_star(spark, given.source, StarTables.in_database(given.database), dates)
 
 
 def close(spark: SparkSession, given: argparse.Namespace) -> dict[str, int]:
     """Ingest, profile, rebuild the star and store its control totals."""
     inputs = given.metadata, given.cells, given.mapping
-    outputs = _targets(given), f"{given.database}.profile", StarTables.in_database(given.database)
+    outputs = *_targets(given), f"{given.database}.profile", StarTables.in_database(given.database)
     totals = close_period(spark, *inputs, *outputs, AccountRange(*given.accounts), given.consolidated)
     return {"control_totals": overwrite(totals, f"{given.database}.control_totals")}
 
@@ -78,7 +80,7 @@ _COMMANDS = {
     ingest_files: "--metadata --folder --mapping --database --copies --accounts",
     ingest_cells: "--metadata --cells --mapping --database --copies --accounts",
     profile: "--source --database --consolidated",
-    star: "--source --database --date-column --fail-on-bad-date",
+    star: "--source --database --date-column --date-pattern --fail-on-bad-date",
     close: "--metadata --cells --mapping --database --copies --accounts --consolidated",
 }
 
@@ -98,5 +100,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     print(json.dumps(given.job(SparkSession.getActiveSession() or build_session(), given)))
 
 
-def _targets(given: argparse.Namespace) -> IngestTargets:
-    return IngestTargets.in_database(given.database, given.copies)
+def _targets(given: argparse.Namespace) -> tuple[IngestTables, str]:
+    return IngestTables.in_database(given.database), given.copies

@@ -1,5 +1,7 @@
 """Dates. Ledgers carry them as MM/dd/yyyy text; text that names no real day reads as null."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
@@ -7,6 +9,28 @@ from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
 DATE_PATTERN = "MM/dd/yyyy"
 
 
+@dataclass(frozen=True)
+class DateRule:
+    """The `column` that holds a table's dates, their `pattern` if they are text, and whether bad text is an error."""
+
+    column: str = "date_text"
+    pattern: str = DATE_PATTERN
+    fail_if_unreadable: bool = False
+
+    def day(self, rows: DataFrame) -> Column:
+        """The day of each row. Dates and timestamps are taken as they are."""
+        given = F.col(self.column)
+        if isinstance(rows.select(given).schema[0].dataType, (DateType, TimestampType, TimestampNTZType)):
+            return given.cast("date")
+        day = strict_date(self.column) if self.pattern == DATE_PATTERN else F.try_to_date(given, self.pattern)
+        if not self.fail_if_unreadable:
+            return day
+        return F.coalesce(day, F.when(given.isNotNull(), F.raise_error(F.concat(F.lit("unreadable date: "), given))))
+
+
+LEDGER_DATES = DateRule()
+
+
 def strict_date(text: str = "date_text") -> Column:
     """Read two, two and four ASCII digits with nothing around them. The calendar has no year 0000."""
     return F.expr(
@@ -26,14 +50,6 @@ def repaired_date(text: str = "date_text") -> Column:
     return iso.when(typed.rlike(dashed), typed).try_cast("date")
 
 
-def date_of(rows: DataFrame, column: str = "date_text") -> Column:
-    """The day in a column that holds dates, timestamps or MM/dd/yyyy text."""
-    kind = rows.select(column).schema[0].dataType
-    if isinstance(kind, (DateType, TimestampType, TimestampNTZType)):
-        return F.col(column).cast("date")
-    return strict_date(column)
-
-
 def month_number(day: str) -> Column:
     """Months since January of year 0, so that consecutive months differ by one."""
     return F.expr(f"year(`{day}`) * 12 + month(`{day}`) - 1")

@@ -9,6 +9,7 @@ from tallyloom.functions.amounts import finite
 from tallyloom.functions.dates import strict_date
 from tallyloom.functions.digests import content_digest
 from tallyloom.mapping.enrich import account_categories, enrich
+from tallyloom.operators.columns import computed_once
 from tallyloom.operators.joins import lookup
 from tallyloom.session import run_together
 from tallyloom.settings import PROFIT_AND_LOSS, AccountRange
@@ -61,7 +62,7 @@ def check_rows(ledger: DataFrame, mapping: DataFrame, accounts: AccountRange = P
     rows = ledger.where(accounts.holds() | F.col("account_number").isNull())
     categorized = lookup(rows, account_categories(mapping).where(accounts.holds()), ["account_number"])
     broken = [F.when(is_broken, name) for name, is_broken in _rules().items()]
-    return categorized.withColumn("reasons", F.concat_ws(",", *broken))
+    return computed_once(categorized, reasons=F.concat_ws(",", *broken))
 
 
 def load_validated(

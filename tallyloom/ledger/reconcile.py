@@ -7,6 +7,7 @@ from tallyloom.functions.amounts import cents, total, total_or_zero
 from tallyloom.mapping.enrich import account_categories
 from tallyloom.operators.joins import lookup
 from tallyloom.settings import PROFIT_AND_LOSS, AccountRange
+from tallyloom.sinks.scratch import stage
 
 
 def row_fates(ledger: DataFrame, mapping: DataFrame, accounts: AccountRange = PROFIT_AND_LOSS) -> DataFrame:
@@ -45,7 +46,7 @@ def reload_changes(posted: DataFrame, ledger: DataFrame, accounts: AccountRange
     old = posted.select(*line, "cost", F.lit(True).alias("is_old"))
     new = ledger.where(accounts.holds()).select(*line, "cost", F.lit(False))
     return (
-        lookup(old.union(new), resent, ["file_name"], "inner")
+        lookup(old.union(new), stage(resent), ["file_name"], "left_semi")
         .groupBy(*line, cents().alias("cost"))
         .agg(F.expr("count_if(is_old) AS n_old"), F.expr("count_if(NOT is_old) AS n_new"))
         .where("n_old != n_new")

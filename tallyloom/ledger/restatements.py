@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 from tallyloom.functions.amounts import TOTAL, cents
 from tallyloom.functions.dates import strict_date
 from tallyloom.functions.names import is_consolidated, is_named_company
+from tallyloom.operators.columns import computed_once
 from tallyloom.operators.joins import lookup
 from tallyloom.operators.latest import latest
 from tallyloom.operators.numbering import dense_ids
 from tallyloom.settings import CONSOLIDATED, PROFIT_AND_LOSS, AccountRange
 from tallyloom.sinks.catalog import append, merge_into, overwrite, read_fresh
+from tallyloom.sinks.scratch import stage
 
 # Of several reports of one figure the last to arrive counts, then the greatest file name and cost.
 DELIVERY_ORDER = ("received_at", "file_name", "cost")
@@ -28,7 +30,7 @@ def restatements(ledger: DataFrame, consolidated: str = CONSOLIDATED) -> DataFra
     rows = ledger.where(is_named_company(consolidated)).select(*_FIGURE, *DELIVERY_ORDER).dropna()
     disputed = rows.groupBy(*_FIGURE).agg(F.expr("min(cost) != max(cost) AS differs")).where("differs")
     deliveries = (
-        lookup(rows, disputed, _FIGURE, "left_semi")
+        lookup(rows, stage(disputed), _FIGURE, "left_semi")
         .groupBy(*_FIGURE, "received_at", "file_name")
         .agg(F.max(cents()).alias("cost"))
         .where("cost IS NOT NULL")
@@ -111,7 +113,7 @@ def _restate(stored: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def _dated_cents(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({"full_date": strict_date(), "amount": cents()})
+    return computed_once(rows, full_date=strict_date(), amount=cents())
 
 
 def _is_placeable() -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.dates import strict_date
 from tallyloom.mapping.enrich import account_categories
+from tallyloom.operators.columns import computed_once
 from tallyloom.operators.graphs import chain_ends
 from tallyloom.operators.joins import lookup
 from tallyloom.operators.latest import latest
@@ -63,10 +64,11 @@ def categorize_as_of(
     """The rows in range with full_date, the gl_category of that day, and the edit_id that set it.
 
     A row without a readable date gets the category from before any edit. The as-of match is made once
-    per distinct account and date text, so the ledger itself meets only an equality join.
+    per distinct account and day, so the ledger itself meets only an equality join.
     """
     rows = ledger.where(accounts.holds())
-    asked = rows.select("account_number", "date_text").distinct().withColumn("full_date", strict_date())
+    texts = rows.select("account_number", "date_text").distinct()
+    asked = computed_once(texts, full_date=strict_date()).select("account_number", "full_date").distinct()
     states = (
         _daily_states(mapping, edits)
         .where(accounts.holds())
@@ -77,15 +79,15 @@ def categorize_as_of(
         states.unionByName(asked.withColumn("asked", F.lit(True)), allowMissingColumns=True)
         .withColumn("state", F.last("state", ignorenulls=True).over(up_to_day))
         .where("asked")
-        .select("account_number", "date_text", "full_date", "state.*")
+        .select("account_number", "full_date", "state.*")
     )
-    return lookup(rows, stage(answers), ["account_number", "date_text"])
+    return lookup(rows.withColumn("full_date", strict_date()), stage(answers), ["account_number", "full_date"])
 
 
 def final_accounts(edits: DataFrame, ledger: DataFrame) -> DataFrame:
     """For each merged or posted account, the account that carries its history now.
 
-    final_account and n_steps are null if the merges go round in a circle. n_rows counts own postings.
+    final_account and n_steps are null if the merges lead into a circle. n_rows counts own postings.
     """
     merges = edits.where("edit_kind = 'merge' AND merged_into IS NOT NULL").selectExpr(
         "account_no AS node", "merged_into AS target", *_EDIT_ORDER

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.amounts import cents, total, total_or_zero
 from tallyloom.functions.names import folded
 from tallyloom.mapping.enrich import account_categories
+from tallyloom.operators.columns import computed_once
 from tallyloom.operators.joins import lookup
 from tallyloom.operators.numbering import running_total
 from tallyloom.settings import PROFIT_AND_LOSS, AccountRange
@@ -69,8 +70,8 @@ def disagreeing_names(ledger: DataFrame, mapping: DataFrame) -> DataFrame:
         ledger.where("account_number IS NOT NULL AND account_name IS NOT NULL")
         .groupBy("account_number", "account_name")
         .agg(F.expr("count(*) AS n_rows"))
-        .withColumn("folded", folded("account_name"))
     )
+    used = computed_once(used, folded=folded("account_name"))
     strange = lookup(used, spellings, ["account_number", "folded"], "left_anti")
     named = lookup(strange, first_names, ["account_number"], "inner")
     return lookup(named, owners, ["folded"]).select(

@@ -78,7 +78,8 @@ def _habits(months: DataFrame) -> DataFrame:
             F.expr("sum(n_negative) AS n_negative"),
         )
     )
-    accounts = series.groupBy("account_number").agg(F.expr("(sum(n_negative) + 1) / (sum(n_rows) + 2) AS negative_share"))
+    negative_share = F.expr("(sum(n_negative) + 1) / (sum(n_rows) + 2) AS negative_share")
+    accounts = series.groupBy("account_number").agg(negative_share)
     companies = series.groupBy("company_name", "metric").agg(F.expr("max(n_months) AS company_months"))
     return lookup(lookup(series, accounts, ["account_number"]), companies, ["company_name", "metric"])
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.mapping.enrich import account_categories
-from tallyloom.models.classifier import classify, token_sets, train
+from tallyloom.models.classifier import classify, split_of, token_sets, train
 from tallyloom.sinks.scratch import stage
 
 log = logging.getLogger(__name__)
@@ -21,11 +21,11 @@ def suggest_categories(mapping: DataFrame, ledger: DataFrame, model_path: str) -
     Accounts without a category are to 'suggest'. Of the others, numbers divisible by five are held out as
     'test' and the rest 'train' the model, which is stored and read back for the scoring.
     """
-    split = "CASE WHEN gl_category IS NULL THEN 'suggest' WHEN account_number % 5 = 0 THEN 'test' ELSE 'train' END"
     accounts = stage(
         token_sets(_account_tokens(mapping, ledger), ["account_number"])
         .join(account_categories(mapping), "account_number", "left")
-        .selectExpr("account_number", "tokens", "gl_category AS known_category", f"{split} AS split")
+        .withColumnRenamed("gl_category", "known_category")
+        .select("*", split_of("known_category", "account_number"))
     )
     trained = train(accounts.where("split = 'train'").withColumnRenamed("known_category", "label"), model_path)
     best = "array_max(arrays_zip(map_values(chances), map_keys(chances)))"

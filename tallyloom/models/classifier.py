@@ -6,7 +6,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, StringIndexer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 FEATURES = 2**13
@@ -16,6 +16,11 @@ SMOOTHING = 0.05
 _TOKEN_VALUES = 2**17
 
 
+def split_of(label: str, number: str) -> Column:
+    """`split`: 'suggest' without a label, else 'test' if the number is divisible by five, else 'train'."""
+    return F.expr(f"CASE WHEN {label} IS NULL THEN 'suggest' WHEN {number} % 5 = 0 THEN 'test' ELSE 'train' END split")
+
+
 def token_sets(tokens: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows of keys and `token` as one row per key with its set of `tokens`."""
     hashed = F.pmod(F.hash("token"), _TOKEN_VALUES)

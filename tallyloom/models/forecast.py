@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.amounts import finite
 from tallyloom.functions.dates import month_of_text
 from tallyloom.functions.names import is_named_company
+from tallyloom.operators.columns import computed_once
 from tallyloom.operators.joins import lookup
 from tallyloom.settings import CONSOLIDATED, PROFIT_AND_LOSS, AccountRange
 from tallyloom.sinks.scratch import stage
@@ -56,9 +57,10 @@ def forecast_movements(
     that was reported for the month, if any.
     """
     start = f"DATE '{first_month.replace(day=1)}'"
+    movements = ledger.where(F.expr("metric = 'MTD'") & accounts.holds() & is_named_company(consolidated))
     values = stage(
-        ledger.where(F.expr("metric = 'MTD'") & accounts.holds() & is_named_company(consolidated))
-        .groupBy(*_SERIES, month_of_text().alias("month_start"))
+        computed_once(movements, month_start=month_of_text())
+        .groupBy(*_SERIES, "month_start")
         .agg(F.avg(finite()).alias("value"))
         .dropna()
     )
@@ -100,9 +102,8 @@ def _seasons(history: DataFrame) -> DataFrame:
     )
     block = f"OVER (PARTITION BY account_number DIV {_BLOCK_WIDTH}, month)"
     of_neighbours = f"sum(swing) {block} / sum(n_values) {block}"
-    return per_account.selectExpr(
-        "account_number", "month", f"(swing + {_BLOCK_WEIGHT} * {of_neighbours}) / (n_values + {_BLOCK_WEIGHT}) AS season"
-    )
+    season = f"(swing + {_BLOCK_WEIGHT} * {of_neighbours}) / (n_values + {_BLOCK_WEIGHT})"
+    return per_account.selectExpr("account_number", "month", f"{season} AS season")
 
 
 def _with_season(rows: DataFrame, seasons: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.models.classifier import classify, token_sets, train
+from tallyloom.models.classifier import classify, split_of, token_sets, train
 from tallyloom.operators.joins import lookup
 from tallyloom.session import run_together
 from tallyloom.sheets.melt import FIRST_VALUE_COLUMN, LAYOUT_ROWS, SHEET_KEY
@@ -19,6 +19,9 @@ log = logging.getLogger(__name__)
 # A sheet is taken for a trial balance if its four best rows have at least this mean probability.
 MIN_CONFIDENCE = 0.5
 
+# A text's shape: '01/31/2024' becomes '9/9/9', 'MTD' becomes 'A' and 'North Mills, Inc.' becomes 'Aa+'.
+_SHAPE_MARKS = ((r"\p{Lu}+", "A"), (r"[\p{L}\p{M}&&[^A]]+", "a"), (r"[0-9]+", "9"), (r"(?<=\S) [^9]*", "+"))
+
 
 def detect_layouts(cells: DataFrame, entries: DataFrame, model_path: str) -> DataFrame:
     """Every sheet with its split and its four predicted layout rows, all null if it is no trial balance.
@@ -54,30 +57,24 @@ def labelled_sheets(cells: DataFrame, entries: DataFrame) -> DataFrame:
         .join(entries, list(SHEET_KEY), "left")
         .groupBy(*SHEET_KEY)
         .agg(F.expr(f"min(IF({inside}, {labelled}, NULL)) AS chosen"))
-        .selectExpr(
-            *SHEET_KEY,
-            "CASE WHEN chosen IS NULL THEN 'suggest' WHEN chosen.entry_id % 5 = 0 THEN 'test' ELSE 'train' END AS split",
-            "chosen.layout",
-        )
+        .select(*SHEET_KEY, split_of("chosen", "chosen.entry_id"), "chosen.layout")
     )
 
 
 def _cell_tokens(cells: DataFrame) -> DataFrame:
     """What each cell says about its row: its zone with its kind, its text's shape, and its text if one word."""
     shape = F.col("v_str")
-    for run, mark in ((r"\p{Lu}+", "A"), (r"[\p{L}\p{M}&&[^A]]+", "a"), (r"[0-9]+", "9"), (r"(?s)(?<=\S) .*", " +")):
+    for run, mark in _SHAPE_MARKS:
         shape = F.regexp_replace(shape, run, mark)
     word = F.when(F.col("v_str").rlike(r"\A\p{L}+\z"), F.lower("v_str"))
-    traits = cells.select(*SHEET_KEY, "row_idx", "col_idx", F.posexplode(F.array("kind", shape, word)).alias("sort", "trait"))
+    traits = cells.select("*", F.posexplode(F.array("kind", shape, word)).alias("sort", "trait"))
     token = F.expr(f"concat(least(col_idx, {FIRST_VALUE_COLUMN}), ' ', sort, ' ', trait)")
     return traits.select(*SHEET_KEY, "row_idx", token.alias("token"))
 
 
 def _best_rows(classified: DataFrame) -> DataFrame:
     """Per sheet, `predicted`: for each role the row most likely to have it, the topmost of equals."""
-    best = [
-        F.expr(f"max(struct(chances['{name}'] AS chance, -row_idx AS height, row_idx)) AS {name}") for name in LAYOUT_ROWS
-    ]
+    best = [F.expr(f"max(struct(chances['{name}'] AS chance, -row_idx, row_idx)) AS {name}") for name in LAYOUT_ROWS]
     confidence = "({}) / 4".format(" + ".join(f"{name}.chance" for name in LAYOUT_ROWS))
     layout = ", ".join(f"{name}.row_idx AS {name}" for name in LAYOUT_ROWS)
     return (

@@ -20,7 +20,9 @@ _MAX_ITERATIONS = 50
 _SETTLED = 1e-3
 
 
-def peer_clusters(posted: DataFrame, means_table: str, clusters: int = 6, consolidated: str = CONSOLIDATED) -> DataFrame:
+def peer_clusters(
+    posted: DataFrame, means_table: str, clusters: int = 6, consolidated: str = CONSOLIDATED
+) -> DataFrame:
     """Each company's gross amount, its k-means cluster and its distance from that cluster's mean.
 
     A company's profile is each category's share of its gross. The clusters' mean profiles are stored in

@@ -12,5 +12,6 @@ def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFr
     This is an aggregate: every task reduces its own rows to one per key before the shuffle.
     """
     others = [name for name in rows.columns if name not in (*keys, *order)]
-    winners = rows.groupBy(*keys).agg(F.max(F.struct(*order, *others)).alias("winner"))
+    # This aggregate sorts, and a leading hash settles most comparisons without looking at text keys.
+    winners = rows.groupBy(F.xxhash64(*keys), *keys).agg(F.max(F.struct(*order, *others)).alias("winner"))
     return winners.select(*keys, "winner.*").select(*rows.columns)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.operators.joins import lookup
-from tallyloom.operators.numbering import dense_ids
+from tallyloom.operators.numbering import running_total
 from tallyloom.sinks.scratch import stage
 
 # Groups up to this size are sorted as one array. Larger ones are sorted across the cluster.
@@ -22,11 +22,11 @@ def median_and_spread(rows: DataFrame, keys: Sequence[str], amount: str, array_l
     Null amounts are skipped. The median of an even count is the mean of the middle two.
     """
     values = rows.select(*keys, F.col(amount).alias("value")).where("value IS NOT NULL")
-    large = stage(values.groupBy(*keys).agg(F.expr("count(*) AS n_rows")).where(f"n_rows > {array_limit}"))
+    large = stage(rows.groupBy(*keys).count().where(f"count > {array_limit}"))
     if large.isEmpty():
         return _by_arrays(values, keys)
     small_groups = _by_arrays(lookup(values, large, keys, "left_anti"), keys)
-    return small_groups.unionByName(_by_ranks(lookup(values, large, keys, "inner"), keys))
+    return small_groups.unionByName(_by_ranks(lookup(values, large, keys, "left_semi"), keys))
 
 
 def _by_arrays(values: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -43,12 +43,20 @@ def _by_arrays(values: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _by_ranks(values: DataFrame, keys: Sequence[str]) -> DataFrame:
-    def middle(rows: DataFrame, name: str) -> DataFrame:
-        ranked = dense_ids(rows, ["value"], "place", within=keys)
-        central = ranked.where("place IN ((n_rows + 1) DIV 2, n_rows DIV 2 + 1)")
-        group = [column for column in rows.columns if column != "value"]
-        return central.groupBy(*group).agg(F.avg("value").cast(_PRECISE).alias(name))
-
-    medians = middle(values, "median").drop("n_rows")
-    distances = lookup(values, medians, keys).withColumn("value", F.expr("abs(value - median)"))
-    return middle(distances, "spread")
+    counted = stage(values.groupBy(*keys, "value").count())
+    medians = _middle(counted, keys, "median")
+    distances = lookup(counted, medians, keys).selectExpr(*keys, "abs(value - median) AS value", "count")
+    return lookup(medians, _middle(distances, keys, "spread").drop("n_rows"), keys)
+
+
+def _middle(counted: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """n_rows and the median per group, from rows of `value` and `count`."""
+    lined_up = running_total(counted, [*keys, "value"], F.col("count"), "last_place")
+    lined_up = stage(lined_up.withColumn("first_place", F.expr("last_place - count + 1")))
+    centres = lined_up.groupBy(*keys).agg(
+        F.expr("sum(count) AS n_rows"), F.expr("min(first_place) + max(last_place) AS twice_centre")
+    )
+    central = lookup(lined_up, stage(centres), keys).where(
+        "twice_centre BETWEEN 2 * first_place - 1 AND 2 * last_place + 1"
+    )
+    return stage(central.groupBy(*keys, "n_rows").agg(F.avg("value").cast(_PRECISE).alias(name)))

@@ -5,6 +5,7 @@ plus the total of all earlier slices, of which there are only as many as tasks.
 """
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,8 +13,7 @@ from pyspark.sql import functions as F
 from tallyloom.operators.joins import lookup
 from tallyloom.sinks.scratch import stage
 
-# `monotonically_increasing_id` holds the task's number above 33 bits that count the task's rows.
-_SLICE = "int(shiftright(_place, 33))"
+# The lower 33 bits of `monotonically_increasing_id` count a task's rows.
 _PLACE_IN_SLICE = f"_place & {2**33 - 1}"
 
 
@@ -23,10 +23,11 @@ def dense_ids(rows: DataFrame, order: Sequence[str | Column], name: str, within:
     Equal rows get consecutive numbers. The ids are fixed once this returns, however often they are read.
     """
     placed = _sorted_slices(rows, [*within, *order])
-    numbered = placed.withColumn(name, _earlier_slices(placed, F.lit(1)) + F.expr(_PLACE_IN_SLICE) + 1)
+    earlier, _ = _earlier_slices(placed, F.lit(1))
+    numbered = placed.withColumn(name, earlier + F.expr(f"({_PLACE_IN_SLICE}) + 1"))
     if within:
-        starts = numbered.groupBy(*within).agg((F.min(name) - 1).alias("_before_group"))
-        numbered = lookup(numbered, starts, within).withColumn(name, F.expr(f"{name} - _before_group"))
+        starts = numbered.groupBy(*within).agg(F.expr(f"min({name}) - 1 AS _before_group"))
+        numbered = lookup(numbered, stage(starts), within).withColumn(name, F.expr(f"{name} - _before_group"))
     return numbered.select(*rows.columns, name)
 
 
@@ -34,8 +35,10 @@ def running_total(rows: DataFrame, order: Sequence[str], amount: Column, name: s
     """Add the column `name`: the sum of a whole or decimal `amount` up to and including each row."""
     amount = F.coalesce(amount, F.lit(0))
     placed = _sorted_slices(rows, order)
-    so_far = Window.partitionBy(F.expr(_SLICE)).orderBy("_place").rowsBetween(Window.unboundedPreceding, 0)
-    return placed.withColumn(name, _earlier_slices(placed, amount) + F.sum(amount).over(so_far)).drop("_place")
+    earlier, n_slices = _earlier_slices(placed, amount)
+    so_far = Window.partitionBy("_slice").orderBy("_place").rowsBetween(Window.unboundedPreceding, 0)
+    by_slice = placed.repartitionById(n_slices, "_slice")
+    return by_slice.select(*rows.columns, (earlier + F.sum(amount).over(so_far)).alias(name))
 
 
 def _sorted_slices(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
@@ -43,15 +46,14 @@ def _sorted_slices(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
     # a mass of copies into pieces, and unlike a random salt it is the same when a task is repeated.
     ordered = rows.withColumn("_origin", F.spark_partition_id()).orderBy(*order, "_origin")
     # The slices' bounds are sampled, so they are staged: a second run of the sort could cut elsewhere.
-    return stage(ordered.select(*rows.columns, F.monotonically_increasing_id().alias("_place")))
+    places = F.spark_partition_id().alias("_slice"), F.monotonically_increasing_id().alias("_place")
+    return stage(ordered.select(*rows.columns, *places))
 
 
-def _earlier_slices(placed: DataFrame, amount: Column) -> Column:
-    """For each row, the total of `amount` in the slices before its own."""
-    per_slice = placed.groupBy(F.expr(_SLICE)).agg(F.sum(amount))
+def _earlier_slices(placed: DataFrame, amount: Column) -> tuple[Column, int]:
+    """For each row the total of `amount` in the slices before its own, and the number of slices."""
+    per_slice = placed.groupBy("_slice").agg(F.sum(amount))
     totals = dict(per_slice.collect())
-    offsets = [0]
-    for number in range(max(totals, default=0)):
-        offsets.append(offsets[-1] + totals.get(number, 0))
-    listed = F.split(F.lit(",".join(map(str, offsets))), ",")
-    return listed.cast(f"array<{per_slice.dtypes[1][1]}>")[F.expr(_SLICE)]
+    offsets = list(accumulate((totals.get(number, 0) for number in range(max(totals, default=0))), initial=0))
+    listed = F.split(F.lit(",".join(map(str, offsets))), ",").cast(f"array<{per_slice.dtypes[1][1]}>")
+    return listed[F.col("_slice")], len(offsets)

@@ -1,7 +1,14 @@
-"""Turn counted rows back into rows."""
+"""Make copies of rows, and take them away, without sending a mass of equal rows to one task."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tallyloom.session import ship_with_tasks
+
+ship_with_tasks(__name__)
+
 # No task makes more copies than this from one row at a time.
 COPIES_PER_PIECE = 100_000
 
@@ -22,3 +29,16 @@ def repeat_rows(rows: DataFrame, times: str, piece: int = COPIES_PER_PIECE) -> D
     whole = rows.where(f"{times} <= {piece}")
     copies = whole.unionByName(pieces).selectExpr(*columns, f"explode(array_repeat(true, int({times}))) AS _copy")
     return copies.drop("_copy")
+
+
+def thin_out_copies(rows: DataFrame) -> DataFrame:
+    """Drop the copies that lie near each other, before any shuffle. At least one of each row stays.
+
+    A batch `distinct` does this by itself. A stream's `dropDuplicates` does not.
+    """
+    return rows.mapInArrow(_distinct_per_batch, rows.schema)
+
+
+def _distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()

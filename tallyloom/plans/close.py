@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.amounts import total_or_zero
 from tallyloom.functions.names import is_consolidated
-from tallyloom.plans.ingest import IngestTargets, ingest_sheets
+from tallyloom.plans.ingest import IngestTables, ingest_sheets
 from tallyloom.quality.profile import profile_ledger
 from tallyloom.settings import CONSOLIDATED, PROFIT_AND_LOSS, AccountRange
 from tallyloom.sinks.catalog import overwrite
@@ -17,7 +17,8 @@ def close_period(
     metadata_table: str,
     cells_table: str,
     mapping_table: str,
-    targets: IngestTargets,
+    tables: IngestTables,
+    copies_folder: str,
     profile_table: str,
     star: StarTables,
     accounts: AccountRange = PROFIT_AND_LOSS,
@@ -27,9 +28,9 @@ def close_period(
 
     Entries that fail are recorded in the status table and the close goes on. Any other error is raised.
     """
-    ingested = ingest_sheets(spark, metadata_table, cells_table, mapping_table, targets, accounts)
+    ingested = ingest_sheets(spark, metadata_table, cells_table, mapping_table, tables, copies_folder, accounts)
     overwrite(profile_ledger(ingested.melt.ledger, consolidated), profile_table)
-    build_star(spark, targets.ledger, star)
+    build_star(spark, tables.ledger, star)
     return control_totals(spark.table(star.fact_ledger), consolidated)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.amounts import cents, total
 from tallyloom.plans.close import close_period
-from tallyloom.plans.ingest import Ingested, IngestTargets, entry_status, ingest_sheets, ingest_workbooks
+from tallyloom.plans.ingest import Ingested, IngestTables, entry_status, ingest_sheets, ingest_workbooks
 from tallyloom.plans.resume import ingest_in_waves
 from tallyloom.sheets.melt import melt_sheets
 from tallyloom.sinks.catalog import append
@@ -22,7 +22,7 @@ _SHEET_INPUTS = ("sheet_metadata", "sheet_cells", "gl_mapping")
 def ingest_trial_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the sheets that arrive decoded, and return the rows appended to the enriched ledger."""
     space = Workspace(spark, data_dir)
-    return _appended(space, ingest_sheets(spark, *map(space.source, _SHEET_INPUTS), _targets(space)))
+    return _appended(space, ingest_sheets(spark, *map(space.source, _SHEET_INPUTS), *_targets(space)))
 
 
 def ingest_xlsx_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +72,7 @@ def close_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     space = Workspace(spark, data_dir)
     space.copy("posted_ledger", "enriched_ledger")
     star = StarTables.in_database(space.database)
-    return close_period(spark, *map(space.source, _SHEET_INPUTS), _targets(space), space.table("profile"), star)
+    return close_period(spark, *map(space.source, _SHEET_INPUTS), *_targets(space), space.table("profile"), star)
 
 
 def _ingest_landing(spark: SparkSession, data_dir: str, ending: str) -> DataFrame:
@@ -80,11 +80,11 @@ def _ingest_landing(spark: SparkSession, data_dir: str, ending: str) -> DataFram
     landing = space.folder("landing")
     restore_landing(read_table(spark, data_dir, "workbook_files"), landing)
     entries = space.source("workbook_metadata", f"endswith(file_name, '{ending}')")
-    return _appended(space, ingest_workbooks(spark, entries, landing, space.source("gl_mapping"), _targets(space)))
+    return _appended(space, ingest_workbooks(spark, entries, landing, space.source("gl_mapping"), *_targets(space)))
 
 
-def _targets(space: Workspace) -> IngestTargets:
-    return IngestTargets.in_database(space.database, space.folder("copies"))
+def _targets(space: Workspace) -> tuple[IngestTables, str]:
+    return IngestTables.in_database(space.database), space.folder("copies")
 
 
 def _appended(space: Workspace, ingested: Ingested) -> DataFrame:

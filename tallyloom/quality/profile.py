@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.amounts import exact, exact_total, finite, percent
-from tallyloom.functions.dates import date_of
+from tallyloom.functions.dates import LEDGER_DATES
 from tallyloom.functions.names import is_consolidated
+from tallyloom.operators.columns import computed_once
 from tallyloom.quality.balancing import gap, is_break, side_sums
 from tallyloom.settings import CONSOLIDATED
 from tallyloom.sheets.melt import Melt
@@ -50,7 +51,8 @@ def profile_ledger(ledger: DataFrame, consolidated: str = CONSOLIDATED) -> DataF
     )
     duplicates = records.groupBy(*RECORD_COLUMNS).count().agg(_duplicates())
     texts = records.select("date_text").distinct()
-    dates = texts.select(date_of(texts).alias("day")).selectExpr("min(day) AS min_date", "max(day) AS max_date")
+    days = computed_once(texts, day=LEDGER_DATES.day(texts))
+    dates = days.selectExpr("min(day) AS min_date", "max(day) AS max_date")
     n_accounts = records.agg(F.count_distinct("account_number").alias("n_accounts"))
 
     sums = side_sums(records.where("account_number IS NOT NULL"), "account_number", consolidated=consolidated)
@@ -121,7 +123,7 @@ def file_column_profile(ledger: DataFrame) -> DataFrame:
 
 
 def sheet_profiles(melt: Melt, consolidated: str = CONSOLIDATED) -> DataFrame:
-    """One profile row per entry that has melted rows, to judge a submission before it is loaded.
+    """One profile row per entry that has melted rows, to assess a submission before it is loaded.
 
     The date range is null unless the workbook typed all its date labels as dates. n_mismatches is null
     for a sheet without a consolidated column.

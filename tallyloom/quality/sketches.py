@@ -7,6 +7,7 @@ from tallyloom.functions.amounts import finite
 from tallyloom.functions.dates import month_of_text
 from tallyloom.functions.digests import row_hash
 from tallyloom.functions.names import is_consolidated, is_named_company
+from tallyloom.operators.columns import computed_once
 from tallyloom.settings import CONSOLIDATED
 from tallyloom.sources.tables import RECORD_COLUMNS
 
@@ -55,7 +56,7 @@ def cost_quantiles(ledger: DataFrame, consolidated: str = CONSOLIDATED) -> DataF
 def monthly_activity(ledger: DataFrame, consolidated: str = CONSOLIDATED) -> DataFrame:
     """Per month: its row count, and sketches of its accounts, companies and pairs of the two."""
     sketches = [_sketch(row_hash(*columns)).alias(name) for name, columns in _ACTIVITY.items()]
-    dated = ledger.where(is_named_company(consolidated)).withColumn("month_start", month_of_text())
+    dated = computed_once(ledger.where(is_named_company(consolidated)), month_start=month_of_text())
     return dated.where("month_start IS NOT NULL").groupBy("month_start").agg(F.expr("count(*) AS n_rows"), *sketches)
 
 

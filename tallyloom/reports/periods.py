@@ -10,6 +10,7 @@ from tallyloom.functions.dates import month_number, month_of_text
 from tallyloom.functions.names import is_named_company
 from tallyloom.ledger.restatements import DELIVERY_ORDER
 from tallyloom.mapping.enrich import categorize
+from tallyloom.operators.columns import computed_once
 from tallyloom.operators.latest import latest
 from tallyloom.reports.statements import monthly_totals
 from tallyloom.settings import CONSOLIDATED, PROFIT_AND_LOSS, AccountRange
@@ -46,7 +47,7 @@ def comparatives(ledger: DataFrame) -> DataFrame:
 def reported_figures(ledger: DataFrame, consolidated: str = CONSOLIDATED) -> DataFrame:
     """The last reported cost, in cents, per company, account, month_start and metric."""
     keys = (*_SERIES, "month_start", "metric")
-    rows = ledger.where(is_named_company(consolidated)).withColumns({"month_start": month_of_text(), "cost": cents()})
+    rows = computed_once(ledger.where(is_named_company(consolidated)), month_start=month_of_text(), cost=cents())
     return latest(rows.select(*keys, *DELIVERY_ORDER).dropna(), keys, DELIVERY_ORDER).select(*keys, "cost")
 
 
@@ -94,11 +95,9 @@ def budget_variances(
 def reporting_gaps(rows: DataFrame, consolidated: str = CONSOLIDATED) -> DataFrame:
     """Each run of months in which a company reported nothing, between two months in which it did."""
     by_month = Window.partitionBy("company_name").orderBy("month_start")
+    reported = rows.where(is_named_company(consolidated)).select("company_name", "date_text").distinct()
     return (
-        rows.where(is_named_company(consolidated))
-        .select("company_name", "date_text")
-        .distinct()
-        .select("company_name", month_of_text().alias("month_start"))
+        computed_once(reported, month_start=month_of_text())
         .where("month_start IS NOT NULL")
         .withColumn("previous", F.lag("month_start").over(by_month))
         .selectExpr(

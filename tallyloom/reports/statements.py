@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.amounts import cents, total
 from tallyloom.functions.dates import month_of_text, strict_date
 from tallyloom.functions.names import is_consolidated
+from tallyloom.operators.columns import computed_once
 from tallyloom.operators.joins import lookup
 from tallyloom.settings import CONSOLIDATED
 from tallyloom.sources.tables import MONTH_COLUMNS
@@ -13,13 +14,13 @@ from tallyloom.sources.tables import MONTH_COLUMNS
 
 def monthly_totals(ledger: DataFrame, *keys: str) -> DataFrame:
     """`amount` per key and month_start, over the rows with a readable date."""
-    dated = ledger.withColumn("month_start", month_of_text()).where("month_start IS NOT NULL")
+    dated = computed_once(ledger, month_start=month_of_text()).where("month_start IS NOT NULL")
     return dated.groupBy(*keys, "month_start").agg(total(cents()).alias("amount"))
 
 
 def yearly_totals(ledger: DataFrame, *keys: str) -> DataFrame:
     """`total` per key and year, over the rows with a readable date."""
-    dated = ledger.withColumn("year", F.year(strict_date())).where("year IS NOT NULL")
+    dated = computed_once(ledger, year=F.year(strict_date())).where("year IS NOT NULL")
     return dated.groupBy(*keys, "year").agg(total(cents()).alias("total"))
 
 

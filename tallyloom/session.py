@@ -13,6 +13,8 @@ RECOMMENDED_SETTINGS = {
     # Joins rely on adaptive execution to broadcast by measured size and to split hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Workbooks are many and small. At the default cost per file, a task would get only a few dozen.
+    "spark.sql.files.openCostInBytes": "262144",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

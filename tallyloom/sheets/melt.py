@@ -54,10 +54,9 @@ def melt_sheets(entries: DataFrame, cells: DataFrame, key: Sequence[str] = SHEET
 
     Pass `staged` when the result is used more than once.
     """
-    keep = stage if staged else lambda rows: rows
-    columns = keep(sheet_columns(entries, cells, key))
-    verdicts = columns.select(*entries.columns, "reason").distinct()
-    return Melt(verdicts, keep(value_cells(columns, sheet_lines(cells, key), cells, key)))
+    columns = stage(sheet_columns(entries, cells, key))
+    values = value_cells(columns, sheet_lines(cells, key), cells, key)
+    return Melt(columns.select(*entries.columns, "reason").distinct(), stage(values) if staged else values)
 
 
 def sheet_columns(entries: DataFrame, cells: DataFrame, key: Sequence[str] = SHEET_KEY) -> DataFrame:
@@ -78,7 +77,7 @@ def sheet_columns(entries: DataFrame, cells: DataFrame, key: Sequence[str] = SHE
     pieces = placed.groupBy(
         "entry_id",
         "col_idx",
-        F.when(in_header, F.col("row_idx")).alias("header_row"),
+        *[F.expr(f"row_idx = {row} AS in_{row}") for row in _LABEL_ROWS.values()],
         F.when(in_header, cell.label()).alias("label"),
         F.when(in_header, cell.day()).alias("day"),
     ).agg(
@@ -86,20 +85,13 @@ def sheet_columns(entries: DataFrame, cells: DataFrame, key: Sequence[str] = SHE
         F.expr("max(row_idx) AS last_row"),
         F.count_if(F.expr("row_idx > data_start_row") & cell.has_value()).alias("n_values"),
     )
-    columns = (
-        entries.join(pieces.hint("shuffle_merge"), "entry_id", "left")
-        .groupBy(*entries.columns, "col_idx")
-        .agg(
-            F.expr("min(first_row) AS first_row"),
-            F.expr("max(last_row) AS last_row"),
-            F.expr("sum(n_values) AS n_values"),
-            *[
-                F.expr(f"max(IF(header_row = {row}, struct(label, day), NULL)) AS {label}_cell")
-                for label, row in _LABEL_ROWS.items()
-            ],
-        )
+    columns = pieces.groupBy("entry_id", "col_idx").agg(
+        F.expr("min(first_row) AS first_row"),
+        F.expr("max(last_row) AS last_row"),
+        F.expr("sum(n_values) AS n_values"),
+        *[F.expr(f"max(IF(in_{row}, struct(label, day), NULL)) AS {label}_cell") for label, row in _LABEL_ROWS.items()],
     )
-    return _with_verdict(columns)
+    return _with_verdict(entries.join(columns, "entry_id", "left"))
 
 
 def _with_verdict(columns: DataFrame) -> DataFrame:
@@ -178,7 +170,7 @@ def melt_merged_headers(entries: DataFrame, cells: DataFrame) -> DataFrame:
         .where(f"col_idx >= {FIRST_VALUE_COLUMN}")
         .withColumns({**filled, "was_filled": gained[0] | gained[1]})
     )
-    values = value_cells(columns, sheet_lines(cells), cells, carry=["was_filled"])
+    values = value_cells(stage(columns), sheet_lines(cells), cells, carry=["was_filled"])
     return values.where("cost IS NOT NULL").select("entry_id", "row_idx", "col_idx", *RECORD_COLUMNS, "was_filled")
 
 

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.session import scoped_settings
-from tallyloom.sinks.scratch import stage
 
 log = logging.getLogger(__name__)
 
@@ -45,11 +44,20 @@ def append(rows: DataFrame, table: str) -> int:
     return _report(seen, "appended", table)
 
 
+def in_batch(rows: DataFrame, batch_id: int) -> DataFrame:
+    """The rows with the number of their batch."""
+    return rows.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
+
+
+def create_for_batches(like: DataFrame, table: str) -> None:
+    """Create an empty table for `append_batch` with the columns of `like`, unless it exists."""
+    _create_partitioned(in_batch(like, 0), table, BATCH_COLUMN)
+
+
 def append_batch(rows: DataFrame, table: str, batch_id: int) -> int:
     """Add rows as one numbered partition. Writing a number again replaces it, so a replay adds nothing."""
-    numbered = rows.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
-    _create_partitioned(numbered, table, BATCH_COLUMN)
-    counted, seen = _counted(_in_column_order(numbered, table).drop(BATCH_COLUMN))
+    create_for_batches(rows, table)
+    counted, seen = _counted(_in_column_order(in_batch(rows, batch_id), table).drop(BATCH_COLUMN))
     rows.sparkSession.sql(
         f"INSERT OVERWRITE {table} PARTITION ({BATCH_COLUMN} = {batch_id:d}) SELECT * FROM {{rows}}",
         rows=counted,
@@ -57,32 +65,35 @@ def append_batch(rows: DataFrame, table: str, batch_id: int) -> int:
     return _report(seen, f"batch {batch_id}: wrote", table)
 
 
+def replace_partitions(rows: DataFrame, table: str, partition: str) -> None:
+    """Replace the partitions that the rows fall in. The old files stay until the new ones are complete."""
+    _create_partitioned(rows, table, partition)
+    # Rebalancing gathers a partition's rows into few files, and splits those of a large one over tasks.
+    gathered = _in_column_order(rows, table).hint("rebalance", partition)
+    with scoped_settings(rows.sparkSession, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
+        gathered.write.insertInto(table, overwrite=True)
+
+
 def merge_into(
     changes: DataFrame, table: str, partition: str, merge: Callable[[DataFrame, DataFrame], DataFrame]
 ) -> None:
     """Upsert: rewrite the partitions that have changes as `merge(stored rows, changes)`.
 
-    Other partitions are neither read nor written, and the old files stay until the new ones are
-    complete. `partition` must follow from the key, never be null and have few values, such as a month.
-    A merge deletes by marking a row, since a partition left without rows would keep its old ones.
+    Other partitions are neither read nor written. `partition` must follow from the key, never be null
+    and have few values, such as a month. `changes` are read more than once and must be the same each
+    time. A merge deletes by marking a row, since a partition left without rows would keep its old ones.
     """
-    spark = changes.sparkSession
     _create_partitioned(changes, table, partition)
-    stored = read_fresh(spark, table)
-    if not stored.isEmpty():
-        changes = stage(changes)
-        touched = [row[0] for row in changes.select(partition).distinct().collect()]
-        stored = stored.where(F.col(partition).isin(touched))
-    merged = _in_column_order(merge(stored, changes), table).hint("rebalance", partition)
-    with scoped_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
-        merged.write.insertInto(table, overwrite=True)
+    touched = [row[0] for row in changes.select(partition).distinct().collect()]
+    stored = read_fresh(changes.sparkSession, table).where(F.col(partition).isin(touched))
+    replace_partitions(merge(stored, changes), table, partition)
 
 
 def _create_partitioned(like: DataFrame, table: str, partition: str) -> None:
     spark = like.sparkSession
     columns = ", ".join(f"`{name}` {kind}" for name, kind in like.dtypes)
-    table_format = spark.conf.get("spark.sql.sources.default")
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING {table_format} PARTITIONED BY ({partition})")
+    source = spark.conf.get("spark.sql.sources.default")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING {source} PARTITIONED BY ({partition})")
 
 
 def _in_column_order(rows: DataFrame, table: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.operators.latest import latest
-from tallyloom.sinks.catalog import BATCH_COLUMN, append, append_batch, read_fresh
+from tallyloom.sinks.catalog import BATCH_COLUMN, append, append_batch, in_batch, read_fresh
 
 
 @dataclass(frozen=True)
@@ -41,7 +41,7 @@ class LoggedTable:
         """Make `rows` the whole content of `units`, whose other columns go to the log. Returns the row count."""
         batch_id = self._last_batch() + 1
         n_rows = append_batch(rows, self.rows_table, batch_id)
-        append(units.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint")), self.log_table)
+        append(in_batch(units, batch_id), self.log_table)
         columns = ", ".join(f"stored.`{name}`" for name in rows.columns)
         self.spark.sql(
             f"""CREATE VIEW IF NOT EXISTS {self.name} AS

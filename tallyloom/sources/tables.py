@@ -9,8 +9,10 @@ RECORD_COLUMNS = ("account_number", "account_name", "company_name", "date_text",
 ENRICHED_COLUMNS = ("account_number", "company_name", "gl_category", "cost", "date_text", "file_name")
 
 RECORD_SCHEMA = (
-    "account_number bigint, account_name string, company_name string, date_text string, "
-    "metric string, cost double"
+    "account_number bigint, account_name string, company_name string, date_text string, metric string, cost double"
+)
+ENRICHED_SCHEMA = (
+    "account_number bigint, company_name string, gl_category string, cost double, date_text string, file_name string"
 )
 _ENTRY_SCHEMA = (
     "entry_id bigint, file_path string, file_name string, sheet_name string, company_names_row int, "
@@ -27,10 +29,7 @@ SCHEMAS = {
     ),
     "sheet_metadata": _ENTRY_SCHEMA,
     "structured_ledger": f"file_name string, {RECORD_SCHEMA}, received_at timestamp_ntz",
-    "posted_ledger": (
-        "account_number bigint, company_name string, gl_category string, cost double, "
-        "date_text string, file_name string"
-    ),
+    "posted_ledger": ENRICHED_SCHEMA,
     "gl_mapping": "account_no bigint, gl_name string, gl_category string",
     "mapping_files": "file_name string, csv_text string",
     "mapping_edits": (

@@ -1,15 +1,15 @@
 """Rebuild the star's tables from the enriched ledger. Ids are dense in each build and change between builds."""
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyloom.errors import ControlTotalError
+from tallyloom.functions.dates import LEDGER_DATES, DateRule
 from tallyloom.session import run_together
-from tallyloom.sinks.catalog import BATCH_COLUMN, overwrite, read_fresh
+from tallyloom.sinks.catalog import BATCH_COLUMN, in_batch, overwrite, read_fresh
 from tallyloom.star.model import DIMENSIONS, Dimension, keyed_fact, ledger_fact, star_rows
 
 log = logging.getLogger(__name__)
@@ -27,7 +27,7 @@ class StarTables:
     @classmethod
     def in_database(cls, database: str, suffix: str = "") -> "StarTables":
         """The usual names, in one database."""
-        return cls(*(f"{database}.{name}{suffix}" for name in cls.__dataclass_fields__))
+        return cls(*(f"{database}.{table.name}{suffix}" for table in fields(cls)))
 
     def of(self, dimension: Dimension) -> str:
         return getattr(self, dimension.table)
@@ -48,11 +48,7 @@ def write_dimensions(rows: DataFrame, tables: StarTables) -> dict[str, int]:
 
 
 def build_star(
-    spark: SparkSession,
-    source_table: str,
-    tables: StarTables,
-    date_column: str = "date_text",
-    fail_on_bad_date: bool = False,
+    spark: SparkSession, source_table: str, tables: StarTables, dates: DateRule = LEDGER_DATES
 ) -> dict[str, int]:
     """Replace the three dimensions and the fact. Returns the row counts of the source and of all four.
 
@@ -60,7 +56,7 @@ def build_star(
     copy. All four thus show the same rows, and a bad date fails the build while the old star still stands.
     """
     source = read_fresh(spark, source_table)
-    fact = ledger_fact(star_rows(source, date_column, fail_on_bad_date))
+    fact = ledger_fact(star_rows(source, dates))
     done = run_together(
         spark,
         {
@@ -76,7 +72,7 @@ def build_keyed_star(spark: SparkSession, source_table: str, tables: StarTables)
     """Like `build_star`, but the fact carries the dimensions' ids. `refresh_star` can add batches from 1."""
     rows = star_rows(read_fresh(spark, source_table))
     n_members = write_dimensions(rows, tables)
-    fact = keyed_fact(rows, tables.read_dimensions(spark)).withColumn(BATCH_COLUMN, F.lit(0).cast("bigint"))
+    fact = in_batch(keyed_fact(rows, tables.read_dimensions(spark)), 0)
     return _checked_counts(rows.count(), n_members, overwrite(fact, tables.fact_ledger, BATCH_COLUMN))
 
 

@@ -9,10 +9,9 @@ from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyloom.functions.amounts import cents
-from tallyloom.functions.dates import date_of
+from tallyloom.functions.dates import LEDGER_DATES, DateRule
 from tallyloom.operators.joins import lookup
 from tallyloom.operators.numbering import dense_ids
 
@@ -55,17 +54,9 @@ DATE = Dimension(
 DIMENSIONS = (ACCOUNT, COMPANY, DATE)
 
 
-def star_rows(ledger: DataFrame, date_column: str = "date_text", fail_on_bad_date: bool = False) -> DataFrame:
-    """An enriched ledger as the star reads it: with full_date, and with its cost rounded to cents.
-
-    The date column may hold MM/dd/yyyy text, dates or timestamps. Unreadable text gives a null date,
-    or an error if `fail_on_bad_date` is set.
-    """
-    day = date_of(ledger, date_column)
-    if fail_on_bad_date:
-        complaint = F.concat(F.lit("unreadable date: "), F.col(date_column).cast("string"))
-        day = F.coalesce(day, F.when(F.col(date_column).isNotNull(), F.raise_error(complaint)))
-    return ledger.withColumns({"full_date": day, "cost": cents()})
+def star_rows(ledger: DataFrame, dates: DateRule = LEDGER_DATES) -> DataFrame:
+    """An enriched ledger as the star reads it: with full_date, and with its cost rounded to cents."""
+    return ledger.withColumns({"full_date": dates.day(ledger), "cost": cents()})
 
 
 def ledger_fact(rows: DataFrame) -> DataFrame:

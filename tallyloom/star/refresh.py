@@ -23,9 +23,8 @@ def refresh_star(batch: DataFrame, tables: StarTables, batch_id: int) -> dict[st
     """
     spark = batch.sparkSession
     rows = star_rows(batch)
-    last_ids = run_together(
-        spark, {dimension.name: partial(_add_members, dimension, rows, tables.of(dimension)) for dimension in DIMENSIONS}
-    )
+    inserts = {each.name: partial(_add_members, each, rows, tables.of(each)) for each in DIMENSIONS}
+    last_ids = run_together(spark, inserts)
     append_batch(keyed_fact(rows, tables.read_dimensions(spark)), tables.fact_ledger, batch_id)
     return last_ids
 

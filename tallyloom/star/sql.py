@@ -6,7 +6,8 @@ from tallyloom.mapping.sql import ENRICHED_LEDGER
 _ROWS = f"(SELECT * REPLACE ({CENTS} AS cost), {DAY} AS full_date FROM posted_ledger)"
 _BOTH_LOADS = f"""(
     SELECT *, {DAY} AS full_date
-    FROM (SELECT *, false AS is_new FROM posted_ledger UNION ALL BY NAME SELECT *, true AS is_new FROM ({ENRICHED_LEDGER}))
+    FROM (SELECT *, false AS is_new FROM posted_ledger
+          UNION ALL BY NAME SELECT *, true AS is_new FROM ({ENRICHED_LEDGER}))
 )"""
 
 LEDGER_FACT = f"""

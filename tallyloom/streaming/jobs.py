@@ -18,16 +18,18 @@ from tallyloom.functions.dates import strict_date
 from tallyloom.functions.names import is_named_company
 from tallyloom.ledger.restatements import DELIVERY_ORDER, period
 from tallyloom.mapping.enrich import enrich
+from tallyloom.operators.columns import computed_once
 from tallyloom.operators.joins import lookup
 from tallyloom.operators.latest import latest
-from tallyloom.plans.ingest import IngestTargets, enriched_rows, entry_status, melt_workbooks
+from tallyloom.operators.repeats import thin_out_copies
+from tallyloom.plans.ingest import IngestTables, enriched_rows, entry_status, melt_workbooks
 from tallyloom.quality.balancing import break_figures, is_break, side_sums
 from tallyloom.session import run_together, scoped_settings
 from tallyloom.settings import CONSOLIDATED, PROFIT_AND_LOSS, AccountRange
 from tallyloom.sheets.checks import unreadable_costs
-from tallyloom.sinks.catalog import BATCH_COLUMN, append_batch, merge_into, overwrite, read_fresh
+from tallyloom.sinks.catalog import append_batch, create_for_batches, merge_into, read_fresh, replace_partitions
 from tallyloom.sinks.scratch import stage
-from tallyloom.sources.tables import RECORD_COLUMNS
+from tallyloom.sources.tables import ENRICHED_SCHEMA, RECORD_COLUMNS
 from tallyloom.star.build import StarTables
 from tallyloom.star.refresh import refresh_star
 
@@ -37,6 +39,7 @@ _STATE_ON_DISK = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 _BREAK_KEY = ("file_name", "account_number")
@@ -65,7 +68,7 @@ def ingest_arriving_workbooks(
     files: DataFrame,
     entries: DataFrame,
     mapping: DataFrame,
-    targets: IngestTargets,
+    tables: IngestTables,
     progress: Progress,
     accounts: AccountRange = PROFIT_AND_LOSS,
 ) -> StreamingQuery:
@@ -78,13 +81,14 @@ def ingest_arriving_workbooks(
         due = lookup(entries, arrived.select("full_path"), ["full_path"], "left_semi")
         melt = melt_workbooks(stage(due), arrived)
         outputs = {
-            targets.ledger: enriched_rows(melt, mapping, accounts).drop("entry_id"),
-            targets.quarantine: unreadable_costs(melt),
-            targets.status: entry_status(melt, accounts),
+            tables.ledger: enriched_rows(melt, mapping, accounts).drop("entry_id"),
+            tables.quarantine: unreadable_costs(melt),
+            tables.status: entry_status(melt, accounts),
         }
         writes = {table: partial(append_batch, rows, table, batch_id) for table, rows in outputs.items()}
         run_together(arrived.sparkSession, writes)
 
+    create_for_batches(files.sparkSession.createDataFrame([], ENRICHED_SCHEMA), tables.ledger)
     return progress.start(files, ingest)
 
 
@@ -97,7 +101,7 @@ def enrich_arriving_rows(
 
 def pass_on_new_records(rows: DataFrame, table: str, progress: Progress) -> StreamingQuery:
     """Append each distinct record once, whichever file brings it and however often."""
-    records = rows.withColumn("cost", finite()).select(*RECORD_COLUMNS).dropDuplicates()
+    records = thin_out_copies(rows.withColumn("cost", finite()).select(*RECORD_COLUMNS)).dropDuplicates()
     with scoped_settings(rows.sparkSession, _STATE_ON_DISK):
         return progress.writer(records).toTable(table)
 
@@ -111,8 +115,7 @@ def keep_current_figures(
     """
     key = ("company_name", "account_number", "full_date", "metric")
     figures = (
-        rows.where(is_named_company(consolidated))
-        .withColumns({"full_date": strict_date(), "cost": finite()})
+        computed_once(rows.where(is_named_company(consolidated)), full_date=strict_date(), cost=finite())
         .select(*key, *DELIVERY_ORDER)
         .dropna()
         .withColumn("period", period())
@@ -134,17 +137,17 @@ def monitor_consolidation(
 
     def newest(stored: DataFrame, changes: DataFrame) -> DataFrame:
         settled = changes.where("NOT is_open").join(stored, list(_BREAK_KEY), "left_semi")
-        return latest(stored.unionByName(changes.where("is_open")).unionByName(settled), _BREAK_KEY, [BATCH_COLUMN])
+        return latest(stored.unionByName(changes.where("is_open")).unionByName(settled), _BREAK_KEY, ["changed_in"])
 
     def update(changed_sums: DataFrame, batch_id: int) -> None:
         changes = changed_sums.select(
             *_BREAK_KEY,
             *break_figures(),
             is_break().alias("is_open"),
-            F.lit(batch_id).cast("bigint").alias(BATCH_COLUMN),
+            F.lit(batch_id).cast("bigint").alias("changed_in"),
             F.pmod(F.hash("file_name"), _BREAK_SHARDS).alias("shard"),
         )
-        merge_into(changes, table, "shard", newest)
+        merge_into(stage(changes), table, "shard", newest)
 
     sums = side_sums(rows.where("account_number IS NOT NULL"), *_BREAK_KEY, consolidated=consolidated)
     with scoped_settings(rows.sparkSession, _STATE_ON_DISK):
@@ -159,7 +162,7 @@ def open_breaks(spark: SparkSession, table: str) -> DataFrame:
 def count_quality_by_week(
     rows: DataFrame, table: str, progress: Progress, window_days: int = 7, due_days: int = 15
 ) -> StreamingQuery:
-    """Keep quality counts over windows of arrival time that start at every midnight.
+    """Keep quality counts over windows of arrival time that start at every midnight, partitioned by year.
 
     The state has one row per day. Windows are added up from it, so no row is counted once per window.
     """
@@ -184,7 +187,7 @@ def count_quality_by_week(
             .groupBy(F.expr("date_sub(arrival_day, days_back) AS window_start"))
             .agg(*[F.sum(name).alias(name) for name in conditions])
         )
-        overwrite(windows, table)
+        replace_partitions(windows.withColumn("year", F.year("window_start")), table, "year")
 
     return progress.start(days, store, "complete")
 

@@ -7,12 +7,13 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 
+from tallyloom.sheets.melt import LAYOUT_ROWS
 from tests.builders import Grid, arrow_table, cell_rows, csv_bytes, entry, xlsx_bytes
 
 COMPANIES = ["North", "South", "All Locations"]
 ODD_COMPANIES = [
     *(None, "", "  ", "north", " North", "No\trth", "No  rth", "all locations", "Nrth", "Suoth", "Far away"),
-    *("Süd", "Süd", "Ｚed", "\U0001f3ed Works", 'A, "B"', "Two\r\nlines", "back\\slash", "#1"),
+    *("Süd", "Su\u0308d", "Ｚed", "\U0001f3ed Works", 'A, "B"', "Two\r\nlines", "back\\slash", "#1"),
 ]
 ACCOUNTS = [40000, 50000, 100000]
 ODD_ACCOUNTS = [None, -5, 0, 39999, 100001, 45000, 47500, 60000, 60001, 75000, 2**62]
@@ -32,6 +33,7 @@ ODD_CELLS = [
     *("(1,234.50)", "$1,000-", "-$5", "12,34", "-", "(-5)", "Totals", " x ", True, datetime(2024, 3, 10, 2, 30)),
     *(0.0, 2024, 50000.5, 1e20, nan, 1.23456789012345e-9),
 ]
+ODD_ROWS = [None, 0, -1, 1, 1, 3, 6, 6, 2**31 - 1]
 ODD_PATHS = [None, "shared.csv", "shared.csv", "../up.csv", "/top.csv", "_a/.b:c %2F+[d]*.csv", "x=1/ü.csv.gz"]
 
 
@@ -88,8 +90,7 @@ def _entries(dice: _Dice, sheets: list[tuple[str, str]]) -> list[dict]:
     listed = [*sheets[2:], *sheets[5:15], ("absent.xlsx", "Balances"), (sheets[0][0], None), (None, None)]
     entries = []
     for number, (file_name, sheet_name) in enumerate(listed, start=1):
-        layout = dict(zip(("company_names_row", "date_row", "metric_row", "data_start_row"), range(1, 5)))
-        slips = {name: dice.mostly([row], [None, 0, -1, 1, 1, 3, 6, 6, 2**31 - 1], 0.12) for name, row in layout.items()}
+        slips = {name: dice.mostly([row], ODD_ROWS, 0.12) for row, name in enumerate(LAYOUT_ROWS, start=1)}
         names = {
             "first_col_name": dice.mostly(["Account_number"], [None, "account_number", 'No, "x"'], 0.15),
             "second_col_name": dice.mostly(["Account_name"], [None, "Two\nlines"]),
@@ -116,7 +117,7 @@ def _structured(dice: _Dice) -> list[tuple]:
         (
             dice.choice(FILES[2:]),
             dice.mostly(ACCOUNTS, ODD_ACCOUNTS),
-            dice.mostly(["Rent"], [None, " RENT", "Fees", "Café  bar", "café bar", "Unheard of", ""]),
+            dice.mostly(["Rent"], [None, " RENT", "Fees", "Café  bar", "cafe\u0301 bar", "Unheard of", ""]),
             dice.mostly(COMPANIES, ODD_COMPANIES),
             dice.mostly(DATES, ODD_DATES),
             dice.mostly(["MTD", "YTD"], [None, "mtd"], 0.1),
@@ -162,7 +163,7 @@ def _mapping_text(dice: _Dice) -> str:
         for _ in range(150)
     ]
     body = dice.sample([*lines, "", " ", header, "1,short"], len(lines) + 4)
-    first = dice.choice([header, f"﻿{header}", "1,looks,good", ""])
+    first = dice.choice([header, f"\ufeff{header}", "1,looks,good", ""])
     return dice.choice(["\n", "\r\n"]).join([first, *body])
 
 

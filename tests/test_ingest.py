@@ -3,11 +3,12 @@ from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from tallyloom import cli
 from tallyloom.plans import queries, sql
 from tallyloom.plans.close import close_period
-from tallyloom.plans.ingest import IngestTargets, ingest_sheets, ingest_workbooks
+from tallyloom.plans.ingest import IngestTables, ingest_sheets, ingest_workbooks
 from tallyloom.plans.resume import ingest_in_waves
 from tallyloom.sinks.catalog import overwrite
 from tallyloom.star.build import StarTables
@@ -18,8 +19,8 @@ GRID = trial_balance([39999, "Below", 1], [40000, "Rent", 2, "tbc"], [100000, "L
 
 
 @pytest.fixture
-def targets(space):
-    return IngestTargets.in_database(space.database, space.folder("out"))
+def tables(space):
+    return IngestTables.in_database(space.database)
 
 
 @pytest.fixture
@@ -54,13 +55,14 @@ def landing(spark, space, tmp_path):
     return str(tmp_path)
 
 
-def test_failing_entries_are_recorded_and_stop_no_other(spark, space, targets, landing):
-    done = ingest_workbooks(spark, space.table("metadata"), landing, space.source("gl_mapping"), targets)
+def test_failing_entries_are_recorded_and_stop_no_other(spark, space, tables, landing):
+    sources = space.table("metadata"), landing, space.source("gl_mapping")
+    done = ingest_workbooks(spark, *sources, tables, space.folder("out"))
     assert done.counts == {"copy_parts": 4, "quarantined": 3, "appended": 4, "entries": 9}
-    assert bag(spark.table(targets.ledger), "file_name", "account_number", "gl_category", "cost") == Counter(
+    assert bag(spark.table(tables.ledger), "file_name", "account_number", "gl_category", "cost") == Counter(
         (name, *row) for name in ("sound.xlsx", "sound.csv") for row in [(40000, "Premises", 2), (100000, None, 3)]
     )
-    status = spark.table(targets.status).orderBy("entry_id").collect()
+    status = spark.table(tables.status).orderBy("entry_id").collect()
     assert [(row.status, row.reason, row.n_melted, row.n_quarantined, row.n_enriched) for row in status] == [
         *[("ok", None, 4, 1, 2)] * 2,
         ("empty", None, 0, 0, 0),
@@ -72,7 +74,7 @@ def test_failing_entries_are_recorded_and_stop_no_other(spark, space, targets, l
     ]
     assert "BadZipFile" in status[6].error
     assert all((row.error is None) == (row.reason is None) for row in status)
-    assert sorted(path.name for path in Path(targets.copies_folder, "copies").iterdir()) == [f"{n}.csv" for n in "1234"]
+    assert sorted(path.name for path in Path(space.folder("out"), "copies").iterdir()) == [f"{n}.csv" for n in "1234"]
 
 
 def test_workbooks_load_the_same_rows_as_their_decoded_cells(spark, awkward_dir):
@@ -80,11 +82,11 @@ def test_workbooks_load_the_same_rows_as_their_decoded_cells(spark, awkward_dir)
     assert_same_rows(loaded.toArrow(), run_sql(sql.INGESTED_ROWS, awkward_dir))
 
 
-def test_without_entries_there_is_a_warning_and_nothing_is_written(spark, space, inputs, targets, caplog):
-    done = ingest_sheets(spark, space.source("sheet_metadata", "false"), *inputs[1:], targets)
+def test_without_entries_there_is_a_warning_and_nothing_is_written(spark, space, inputs, tables, caplog):
+    done = ingest_sheets(spark, space.source("sheet_metadata", "false"), *inputs[1:], tables, space.folder("out"))
     assert done.enriched.isEmpty() and "lists no sheets" in caplog.text
-    assert not any(map(spark.catalog.tableExists, (targets.ledger, targets.status, targets.quarantine)))
-    assert not Path(targets.copies_folder).exists()
+    assert not any(map(spark.catalog.tableExists, (tables.ledger, tables.status, tables.quarantine)))
+    assert not Path(space.folder("out")).exists()
 
 
 def test_a_restart_loads_only_what_the_stopped_run_left(spark, space, inputs, awkward_dir):
@@ -96,10 +98,11 @@ def test_a_restart_loads_only_what_the_stopped_run_left(spark, space, inputs, aw
     assert_same_rows(space.read("ledger").drop("entry_id").toArrow(), expected)
 
 
-def test_a_close_fails_with_its_star_build_but_keeps_what_came_before(spark, space, inputs, targets):
-    with pytest.raises(Exception, match="no_such_database"):
-        close_period(spark, *inputs, targets, space.table("profile"), StarTables.in_database("no_such_database"))
-    assert not spark.table(targets.ledger).isEmpty()
+def test_a_close_fails_with_its_star_build_but_keeps_what_came_before(spark, space, inputs, tables):
+    nowhere = StarTables.in_database("no_such_database")
+    with pytest.raises(AnalysisException, match="no_such_database"):
+        close_period(spark, *inputs, tables, space.folder("out"), space.table("profile"), nowhere)
+    assert not spark.table(tables.ledger).isEmpty()
     assert space.read("profile").select("section").distinct().count() == 9
 
 
@@ -111,8 +114,9 @@ def test_the_command_line_takes_files_to_a_star(spark, space, landing, tmp_path_
     mappings = tmp_path_factory.mktemp("mappings")
     (mappings / "chart.csv").write_text("Account_no,GL_Name,GL_Category\n40000,Rent,Premises\n")
     assert run("load-mapping", "--folder", str(mappings)) == {"loaded": 1, "quarantined": 0}
-    tables = ["--metadata", space.table("metadata"), "--mapping", space.table("gl_mapping")]
-    ingest = ["ingest-files", *tables, "--folder", landing, "--copies", space.folder("out"), "--accounts", "1", "40000"]
+    overwrite(space.read("metadata").drop("entry_id"), space.table("unnumbered"))
+    ingest = ["ingest-files", "--metadata", space.table("unnumbered"), "--mapping", space.table("gl_mapping")]
+    ingest += ["--folder", landing, "--copies", space.folder("out"), "--accounts", "1", "40000"]
     assert [run(*ingest)["appended"], run(*ingest)["appended"]] == [4, 4]
     counts = run("star", "--source", space.table("enriched_ledger"))
     assert counts == {"source": 8, "dim_account": 2, "dim_company": 1, "dim_date": 1, "fact_ledger": 8}

@@ -64,7 +64,8 @@ def test_a_second_backfill_moves_nothing(spark, space, awkward_dir):
 def test_a_backfill_that_would_add_rows_leaves_the_table_alone(spark, space, mapping, monkeypatch):
     table = space.copy("posted_ledger", "ledger")
     before = space.read("ledger").inputFiles()
-    monkeypatch.setattr(repairs, "account_categories", lambda rows: rows.withColumnRenamed("account_no", "account_number"))
+    with_conflicts = mapping.withColumnRenamed("account_no", "account_number")
+    monkeypatch.setattr(repairs, "account_categories", lambda _: with_conflicts)
     with pytest.raises(ControlTotalError):
         recategorize(spark, table, mapping)
     assert space.read("ledger").inputFiles() == before
@@ -80,7 +81,7 @@ def test_cleanup_removes_whole_loads_but_keeps_lines_that_a_file_repeats(spark):
 
 def test_the_trail_counts_every_delivery_but_lists_only_changes(spark):
     costs = {1: 10.0, 2: 10.001, 3: 12.0, 4: 10.0}
-    rows = [ledger_row(file_name=f"v{day}", received_at=datetime(2024, 2, day), cost=cost) for day, cost in costs.items()]
+    rows = [ledger_row(file_name=f"v{day}", received_at=datetime(2024, 2, day), cost=costs[day]) for day in costs]
     trail = restatements(frame(spark, "structured_ledger", rows))
     assert bag(trail, "version_no", "previous_file", "difference") == Counter([(3, "v2", 2), (4, "v3", -2)])
 

@@ -14,9 +14,8 @@ from tests.compare import bag, edit_distance, run_sql
 
 
 def all_similar_pairs(contents):
-    pairs = [
-        (a, b, len(contents[a] & contents[b]) / len(contents[a] | contents[b])) for a, b in combinations(sorted(contents), 2)
-    ]
+    names = combinations(sorted(contents), 2)
+    pairs = [(a, b, len(contents[a] & contents[b]) / len(contents[a] | contents[b])) for a, b in names]
     return Counter(pair for pair in pairs if pair[2] >= 0.8)
 
 

@@ -36,7 +36,8 @@ def test_categories_of_held_out_accounts_are_mostly_right(spark, sample_dir):
 def test_held_out_categories_are_never_learned_and_nameless_accounts_are_scored(spark, tmp_path):
     known = [(41001, "Office rent", "Premises"), (81001, "Wages", ""), (41005, "Office rent", "Only held out")]
     used = [ledger_row(account_number=5, account_name=" WAGES "), ledger_row(account_number=41002, account_name=None)]
-    rows = suggest_categories(frame(spark, "gl_mapping", known), frame(spark, "structured_ledger", used), f"{tmp_path}/m")
+    mapping, ledger = frame(spark, "gl_mapping", known), frame(spark, "structured_ledger", used)
+    rows = suggest_categories(mapping, ledger, f"{tmp_path}/m")
     assert {row.account_number: (row.split, row.predicted_category) for row in rows.collect()} == {
         41001: ("train", "Premises"),
         81001: ("train", ""),
@@ -56,14 +57,16 @@ def test_layouts_of_held_out_sheets_are_mostly_right(spark, sample_dir):
         (row["file_name"], row["sheet_name"]): tuple(row[name] for name in LAYOUT_ROWS)
         for row in run_sql(labelled, sample_dir).to_pylist()
     }
-    found = {row[:2]: row[3:] for row in queries.sheet_layout_detection(spark, sample_dir).where("split = 'test'").collect()}
+    held_out = queries.sheet_layout_detection(spark, sample_dir).where("split = 'test'")
+    found = {row[:2]: row[3:] for row in held_out.collect()}
     assert found.keys() == labels.keys() and len(labels) >= 10
     assert statistics.mean(found[sheet] == labels[sheet] for sheet in labels) >= 0.8
 
 
 def test_header_rows_are_found_in_a_new_order_and_a_cover_sheet_has_none(spark, tmp_path):
     companies, dates, metrics, *block = known = trial_balance(*[[40000 + n, "Rent paid", n, n] for n in range(9)])
-    sheets = {"known": known, "new": [["Some title"], [], metrics, companies, dates, [], *block], "cover": [["Signed off"]]}
+    new = [["Some title"], [], metrics, companies, dates, [], *block]
+    sheets = {"known": known, "new": new, "cover": [["Signed off"]]}
     cells = frame(spark, "sheet_cells", [row for name in sheets for row in cell_rows(name, "Balances", sheets[name])])
     found = detect_layouts(cells, frame(spark, "sheet_metadata", [entry(1, "known")]), f"{tmp_path}/m")
     assert {row.file_name: row[2:] for row in found.collect()} == {

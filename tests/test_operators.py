@@ -164,5 +164,5 @@ def test_no_text_within_two_edits_is_missed(spark, dice):
     known = {"".join(dice.choices(letters, k=size)) for size in [*range(20), *range(20), 60]}
     typed = {mistyped(text) for text in sorted(known) for _ in range(12)}
     distances = [(one, other, edit_distance(one, other)) for one in typed for other in known]
-    found = within_two_edits(frame(spark, "typed string", list(zip(typed))), frame(spark, "known string", list(zip(known))))
+    found = within_two_edits(frame(spark, "typed string", [*zip(typed)]), frame(spark, "known string", [*zip(known)]))
     assert bag(found) == Counter(pair for pair in distances if pair[2] <= 2)

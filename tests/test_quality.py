@@ -48,7 +48,8 @@ def test_an_empty_ledger_has_a_report_without_statistics(spark):
 
 def test_rounding_error_of_a_large_account_is_no_mismatch(spark):
     parts = spark.range(60_000, numPartitions=7).selectExpr("'North' AS company_name", "(id * 7919 + 1) / 100 AS cost")
-    whole = frame(spark, "company_name string, cost double", [("All Locations", sum(range(1, 7919 * 60_000, 7919)) / 100)])
+    in_cents = sum(range(1, 7919 * 60_000, 7919))
+    whole = frame(spark, "company_name string, cost double", [("All Locations", in_cents / 100)])
     assert account_mismatches(parts.union(whole).selectExpr("*", "1 AS account_number")).isEmpty()
 
 
@@ -77,13 +78,15 @@ def test_estimated_quantiles_are_real_costs_near_their_rank(spark, data_dir):
         costs = sorted(cost for cost in true[category] if cost is not None)
         slack = 0.001 * len(costs) + 1
         assert n_rows == len(true[category]) and estimate in costs
-        assert bisect_left(costs, estimate) + 1 - slack <= pct / 100 * len(costs) <= bisect_right(costs, estimate) + slack
+        first_place, last_place = bisect_left(costs, estimate) + 1, bisect_right(costs, estimate)
+        assert first_place - slack <= pct / 100 * len(costs) <= last_place + slack
 
 
 def test_merged_monthly_sketches_count_a_value_once_per_period(spark, data_dir):
     counted = f"""
         SELECT grain, CAST(date_trunc(grain, month_start) AS DATE) AS period_start, count(*) AS n_rows,
-               count(DISTINCT account_number), count(DISTINCT company_name), count(DISTINCT (account_number, company_name))
+               count(DISTINCT account_number), count(DISTINCT company_name),
+               count(DISTINCT (account_number, company_name))
         FROM (SELECT *, {MONTH} AS month_start, unnest(['month', 'quarter', 'year']) AS grain FROM posted_ledger)
         WHERE {NAMED_COMPANY} AND month_start IS NOT NULL GROUP BY 1, 2 ORDER BY 1, 2"""
     true = [tuple(row.values()) for row in run_sql(counted, data_dir).to_pylist()]

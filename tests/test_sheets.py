@@ -41,7 +41,8 @@ def test_lines_begin_below_the_block_header_and_take_their_columns_labels(listed
 def test_missing_markers_are_dropped_and_other_text_is_quarantined(listed):
     melt = melt_sheets(*listed(trial_balance([40000, "Rent", "N/A", "null"], [40001, "Fees", "tbc", "(1,234.50)"])))
     assert melt.ledger.isEmpty()
-    assert bag(unreadable_costs(melt)) == Counter([(1, 6, 2, "str", "tbc", None), (1, 6, 3, "str", "(1,234.50)", -1234.5)])
+    quarantined = [(1, 6, 2, "str", "tbc", None), (1, 6, 3, "str", "(1,234.50)", -1234.5)]
+    assert bag(unreadable_costs(melt)) == Counter(quarantined)
 
 
 def test_columns_beyond_the_companies_count_only_under_a_wide_title(listed):
@@ -68,8 +69,8 @@ def test_merged_headers_carry_right_until_the_next_cell(listed):
 
 
 def test_each_total_line_is_tied_to_its_own_section(listed):
-    lines = [[40000, "", 0.1], [40001, "", 0.2], [None, "Note", 9], ["Total A", "", 0.3], [40002, "", 5], ["Total", "", 6]]
-    tied = tie_out_totals(*listed(trial_balance(*lines, ["Total again", "", 0])))
+    lines = [[40000, "", 0.1], [40001, "", 0.2], [None, "Note", 9], ["Total A", "", 0.3]]
+    tied = tie_out_totals(*listed(trial_balance(*lines, [40002, "", 5], ["Total", "", 6], ["Total again", "", 0])))
     assert bag(tied, "row_idx", "computed", "ties_out") == Counter([(8, 0.3, True), (10, 5.0, False), (11, 0.0, True)])
 
 

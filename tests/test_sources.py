@@ -19,7 +19,7 @@ from tests.compare import assert_same_rows, bag, run_sql
 
 
 def test_csv_records_keep_their_numbers_and_their_text():
-    content = '﻿a,,"b, ""c"""\r\n\r\n"two\r\nlines", N/A \n,x'.encode()
+    content = '\ufeffa,,"b, ""c"""\r\n\r\n"two\r\nlines", N/A \n,x'.encode()
     cells = {(row, column): value for _, row, column, value in csv_cells(content)}
     assert cells == {(1, 0): "a", (1, 2): 'b, "c"', (3, 0): "two\r\nlines", (3, 1): " N/A ", (4, 1): "x"}
 

@@ -5,6 +5,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from tallyloom.functions.dates import DateRule
 from tallyloom.sinks.catalog import append, overwrite
 from tallyloom.star.build import StarTables, build_keyed_star, build_star
 from tallyloom.star.publish import PublishedStar
@@ -38,15 +39,15 @@ def test_a_build_replaces_older_tables_and_reports_its_counts(spark, source, tab
 
 def test_an_unreadable_date_can_fail_the_build_before_any_table_is_written(spark, source, tables):
     with pytest.raises(Exception, match="unreadable date: 1/5/2024"):
-        build_star(spark, source, tables, fail_on_bad_date=True)
+        build_star(spark, source, tables, DateRule(fail_if_unreadable=True))
     assert not any(map(spark.catalog.tableExists, vars(tables).values()))
 
 
-@pytest.mark.parametrize("kind", ["date", "timestamp", "timestamp_ntz"])
-def test_a_source_may_hold_real_dates_under_another_name(spark, space, tables, kind):
-    rows = frame(spark, "posted_ledger", ROWS).drop("date_text").withColumn("Date", F.lit("2024-03-31 23:30").cast(kind))
-    overwrite(rows, space.table("typed"))
-    build_star(spark, space.table("typed"), tables, date_column="Date", fail_on_bad_date=True)
+@pytest.mark.parametrize("kind", ["date", "timestamp", "timestamp_ntz", "string"])
+def test_a_source_may_hold_its_dates_in_another_type_or_pattern(spark, space, tables, kind):
+    rows = frame(spark, "posted_ledger", ROWS).drop("date_text")
+    overwrite(rows.withColumn("Date", F.lit("2024-03-31 23:30").cast(kind)), space.table("typed"))
+    build_star(spark, space.table("typed"), tables, DateRule("Date", "yyyy-MM-dd HH:mm", fail_if_unreadable=True))
     assert bag(spark.table(tables.dim_date), "full_date") == Counter([(date(2024, 3, 31),)])
 
 
