@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyloom.audit.screens import leading_digits, monetary_unit_sample, offsetting_pairs, outliers
+from tallyloom.audit.intercompany import eliminations, offsetting_pairs
+from tallyloom.audit.screens import leading_digits, monetary_unit_sample, outliers
 from tallyloom.audit.similar_files import similar_files
 from tallyloom.sources.tables import read_table
 
@@ -27,6 +28,11 @@ def offsetting_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return offsetting_pairs(read_table(spark, data_dir, "structured_ledger"))
 
 
+def intercompany_eliminations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a consolidation could eliminate on each workbook line, using no amount twice."""
+    return eliminations(read_table(spark, data_dir, "structured_ledger"))
+
+
 def near_duplicate_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Workbooks that were sent again under another name, with few changes or none."""
     return similar_files(read_table(spark, data_dir, "structured_ledger"))

@@ -47,3 +47,12 @@ SELECT DISTINCT file_name, date_text, metric, account_number, d.company_name AS
 FROM line d JOIN line c USING (file_name, date_text, metric, account_number)
 WHERE d.cost > 0 AND c.cost = -d.cost AND d.company_name <> c.company_name
 """
+
+ELIMINATIONS = f"""
+SELECT file_name, date_text, metric, account_number, CAST(sum(n) AS BIGINT) AS n_pairs,
+       {money(f"sum({money('amount')} * n)")} AS eliminated
+FROM (SELECT file_name, date_text, metric, account_number, amount,
+             least(count(DISTINCT debit_company), count(DISTINCT credit_company)) AS n
+      FROM ({OFFSETTING_PAIRS}) GROUP BY ALL)
+GROUP BY ALL
+"""

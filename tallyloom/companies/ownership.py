@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.amounts import total, total_or_zero
+from tallyloom.functions.amounts import finite, total, total_or_zero
 from tallyloom.operators.graphs import ancestors
 from tallyloom.operators.joins import lookup
 from tallyloom.reports.statements import yearly_totals
@@ -26,10 +26,8 @@ def consolidated_totals(tree: DataFrame, posted: DataFrame) -> DataFrame:
     Companies count in full and nothing is eliminated. The ledger is summed per company first, so only
     those sums are repeated for each owner.
     """
-    themselves = tree.where("parent_name IS NOT NULL").select("parent_name", "parent_name").distinct()
-    scopes = owners(tree).select("company_name", "owner_name").union(themselves)
     return (
-        lookup(yearly_totals(posted, "company_name", "gl_category"), scopes, ["company_name"], "inner")
+        lookup(yearly_totals(posted, "company_name", "gl_category"), _scopes(tree), ["company_name"], "inner")
         .groupBy("owner_name", "year", "gl_category")
         .agg(
             total("total").alias("total"),
@@ -37,3 +35,27 @@ def consolidated_totals(tree: DataFrame, posted: DataFrame) -> DataFrame:
             F.expr("count(*) AS n_companies"),
         )
     )
+
+
+def split_by_ownership(tree: DataFrame, posted: DataFrame) -> DataFrame:
+    """Each owner's consolidated yearly total, split into its own part and that of outside shareholders.
+
+    The totals of companies whose effective share is unknown are shown apart, as `unallocated`.
+    """
+    return (
+        lookup(yearly_totals(posted, "company_name"), _scopes(tree), ["company_name"], "inner")
+        .withColumn("share", finite("effective_share"))
+        .groupBy("owner_name", "year")
+        .agg(
+            total_or_zero("total").alias("total"),
+            F.expr("coalesce(sum(total * share), 0) AS owned"),
+            F.expr("coalesce(sum(total * (1 - share)), 0) AS minority"),
+            total_or_zero(F.expr("IF(share IS NULL, total, NULL)")).alias("unallocated"),
+        )
+    )
+
+
+def _scopes(tree: DataFrame) -> DataFrame:
+    """`owners`, and each owner as the full owner of itself."""
+    themselves = tree.where("parent_name IS NOT NULL").select("parent_name", "parent_name", F.lit(1.0)).distinct()
+    return owners(tree).drop("depth").union(themselves)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.companies.groups import groups_by_shared_files
 from tallyloom.companies.matching import match_unknown_names
-from tallyloom.companies.ownership import consolidated_totals, owners
+from tallyloom.companies.ownership import consolidated_totals, owners, split_by_ownership
 from tallyloom.sources.tables import read_table, read_tables
 
 
@@ -18,6 +18,11 @@ def multi_level_consolidation(spark: SparkSession, data_dir: str) -> DataFrame:
     return consolidated_totals(*read_tables(spark, data_dir, "company_tree", "posted_ledger"))
 
 
+def minority_interests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each owner's consolidated yearly total belongs to outside shareholders."""
+    return split_by_ownership(*read_tables(spark, data_dir, "company_tree", "posted_ledger"))
+
+
 def reporting_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which companies belong together, judged by the workbooks that they share."""
     return groups_by_shared_files(read_table(spark, data_dir, "structured_ledger"))

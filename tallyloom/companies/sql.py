@@ -24,6 +24,16 @@ JOIN (SELECT company_name, owner_name FROM ({OWNERS}) UNION SELECT parent_name,
 USING (company_name) GROUP BY ALL
 """
 
+SPLIT_BY_OWNERSHIP = f"""
+SELECT owner_name, year, {money("coalesce(sum(cents), 0)")} AS total,
+       coalesce(fsum(cents * share), 0) AS owned, coalesce(fsum(cents * (1 - share)), 0) AS minority,
+       {money("coalesce(sum(cents) FILTER (share IS NULL), 0)")} AS unallocated
+FROM {DATED_POSTINGS}
+JOIN (SELECT company_name, owner_name, CASE WHEN isfinite(effective_share) THEN effective_share END AS share
+      FROM ({OWNERS}) UNION SELECT parent_name, parent_name, 1 FROM company_tree)
+USING (company_name) GROUP BY ALL
+"""
+
 GROUPS_BY_SHARED_FILES = f"""
 WITH RECURSIVE listed AS (SELECT DISTINCT file_name, company_name FROM structured_ledger WHERE {NAMED_COMPANY}),
 link AS (SELECT DISTINCT a.company_name AS one, b.company_name AS other FROM listed a JOIN listed b USING (file_name)),

@@ -11,7 +11,7 @@ from tallyloom.operators.joins import lookup
 from tallyloom.operators.latest import latest
 from tallyloom.operators.numbering import dense_ids
 from tallyloom.settings import CONSOLIDATED, PROFIT_AND_LOSS, AccountRange
-from tallyloom.sinks.catalog import append, merge_into, overwrite, read_fresh
+from tallyloom.sinks.catalog import append, merge_into, read_fresh, replace_partitions
 from tallyloom.sinks.scratch import stage
 
 # Of several reports of one figure the last to arrive counts, then the greatest file name and cost.
@@ -51,14 +51,14 @@ def restatements(ledger: DataFrame, consolidated: str = CONSOLIDATED) -> DataFra
     )
 
 
-def open_balances(posted: DataFrame, table: str, consolidated: str = CONSOLIDATED) -> int:
+def open_balances(posted: DataFrame, table: str, consolidated: str = CONSOLIDATED) -> None:
     """Start a balance table, partitioned by month, with one posted amount per account, company and date."""
     rows = _dated_cents(posted.where(~is_consolidated(consolidated))).where(_is_placeable())
     opening = latest(rows.select(*_BALANCE_KEY, "amount", "file_name"), _BALANCE_KEY, ["file_name", "amount"])
     balances = opening.selectExpr(
         *_BALANCE_KEY, "amount AS cost", "file_name", "amount AS previous_cost", "'kept' AS outcome"
     )
-    return overwrite(balances.withColumn("period", period()).hint("rebalance", "period"), table, "period")
+    replace_partitions(balances.withColumn("period", period()), table, "period")
 
 
 def merge_balances(

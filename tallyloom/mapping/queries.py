@@ -11,8 +11,9 @@ from tallyloom.mapping.edits import (
     seed_mapping_table,
 )
 from tallyloom.mapping.enrich import enrich, mapping_conflicts
-from tallyloom.mapping.worklists import disagreeing_names, uncategorized_accounts
+from tallyloom.mapping.worklists import departures_from_master, disagreeing_names, uncategorized_accounts
 from tallyloom.sinks.catalog import overwrite
+from tallyloom.sources.queries import mapping_csv_load
 from tallyloom.sources.tables import read_table, read_tables
 from tallyloom.workspace import Workspace
 
@@ -37,6 +38,11 @@ def account_name_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return disagreeing_names(*read_tables(spark, data_dir, "structured_ledger", "gl_mapping"))
 
 
+def group_mapping_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the groups' own mapping files depart from the master mapping."""
+    return departures_from_master(mapping_csv_load(spark, data_dir), read_table(spark, data_dir, "gl_mapping"))
+
+
 def mapping_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the mapping, apply the edit log to the stored table and return what is left."""
     mapping, edits = read_tables(spark, data_dir, "gl_mapping", "mapping_edits")

@@ -1,6 +1,7 @@
 """What the mapping jobs return, in DuckDB's SQL."""
 
 from tallyloom.functions.sql import CENTS, DAY, IN_RANGE, folded, money
+from tallyloom.sources.sql import GOOD_MAPPING_LINES
 
 CATEGORIES = """(
     SELECT account_no AS account_number, gl_category FROM gl_mapping WHERE account_no IS NOT NULL
@@ -48,6 +49,15 @@ FROM used u JOIN known k ON account_no = account_number
 GROUP BY account_number, account_name, n_rows, u.folded HAVING NOT bool_or(k.folded = u.folded)
 """
 
+DEPARTURES_FROM_MASTER = f"""
+SELECT DISTINCT file_name, account_no AS account_number, g.gl_category AS group_category,
+       m.gl_category AS master_category,
+       CASE WHEN m.account_number IS NULL THEN 'not_in_master' WHEN m.gl_category IS NULL THEN 'master_has_none'
+            ELSE 'differs' END AS finding
+FROM ({GOOD_MAPPING_LINES}) g LEFT JOIN {CATEGORIES} m ON m.account_number = account_no
+WHERE account_no IS NOT NULL AND g.gl_category IS NOT NULL AND g.gl_category IS DISTINCT FROM m.gl_category
+"""
+
 _STATES = f"""(
     SELECT account_number AS account_no, gl_category, 'set' AS edit_kind, NULL AS edit_id, NULL AS effective_date
     FROM {CATEGORIES}

@@ -63,7 +63,7 @@ def disagreeing_names(ledger: DataFrame, mapping: DataFrame) -> DataFrame:
     known = mapping.where("account_no IS NOT NULL AND gl_name IS NOT NULL").select(
         F.col("account_no").alias("account_number"), "gl_name"
     )
-    spellings = known.distinct().select("account_number", folded("gl_name").alias("folded")).distinct()
+    spellings = computed_once(known.distinct(), folded=folded("gl_name"))
     first_names = known.groupBy("account_number").agg(F.min("gl_name").alias("mapping_name"))
     owners = spellings.groupBy("folded").agg(F.min("account_number").alias("other_account"))
     used = (
@@ -77,3 +77,21 @@ def disagreeing_names(ledger: DataFrame, mapping: DataFrame) -> DataFrame:
     return lookup(named, owners, ["folded"]).select(
         "account_number", "account_name", "mapping_name", "n_rows", "other_account"
     )
+
+
+def departures_from_master(group_mappings: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Accounts to which a group's own mapping file gives a category that the master mapping does not.
+
+    Such a group's reports will not agree with the star. The finding is 'differs', 'master_has_none' if
+    the master lists the account without a category, or 'not_in_master'.
+    """
+    own = group_mappings.selectExpr("file_name", "account_no AS account_number", "gl_category AS group_category")
+    master = account_categories(mapping).selectExpr(
+        "account_number", "gl_category AS master_category", "nvl2(gl_category, 'differs', 'master_has_none') AS finding"
+    )
+    return (
+        lookup(own.dropna(), master, ["account_number"])
+        .where("NOT (group_category <=> master_category)")
+        .fillna("not_in_master", ["finding"])
+        .distinct()
+    )

@@ -7,12 +7,21 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.amounts import cents, total
 from tallyloom.plans.close import close_period
-from tallyloom.plans.ingest import Ingested, IngestTables, entry_status, ingest_sheets, ingest_workbooks
+from tallyloom.plans.ingest import (
+    Ingested,
+    IngestTables,
+    entry_status,
+    ingest_sheets,
+    ingest_workbooks,
+    locate_entries,
+    melt_workbooks,
+)
 from tallyloom.plans.resume import ingest_in_waves
 from tallyloom.sheets.melt import melt_sheets
 from tallyloom.sinks.catalog import append
+from tallyloom.sources.folders import Folder
 from tallyloom.sources.tables import read_table, read_tables
-from tallyloom.sources.workbooks import restore_landing
+from tallyloom.sources.workbooks import read_landing, restore_landing
 from tallyloom.star.build import StarTables
 from tallyloom.workspace import Workspace
 
@@ -43,6 +52,13 @@ def ingest_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return space.read("ingest_status").drop("error", "recorded_at")
 
 
+def workbook_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run over the landing folder: what an ingest would say of each entry, damaged files included."""
+    landing = _restored_landing(spark, data_dir, Workspace(spark, data_dir))
+    entries = locate_entries(read_table(spark, data_dir, "workbook_metadata"), landing)
+    return entry_status(melt_workbooks(entries, read_landing(Folder(spark, landing)))).drop("recorded_at")
+
+
 def ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recovery drill: stop an ingest after its first wave, finish it, and run it once more.
 
@@ -77,12 +93,16 @@ def close_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _ingest_landing(spark: SparkSession, data_dir: str, ending: str) -> DataFrame:
     space = Workspace(spark, data_dir)
-    landing = space.folder("landing")
-    restore_landing(read_table(spark, data_dir, "workbook_files"), landing)
+    landing = _restored_landing(spark, data_dir, space)
     entries = space.source("workbook_metadata", f"endswith(file_name, '{ending}')")
     return _appended(space, ingest_workbooks(spark, entries, landing, space.source("gl_mapping"), *_targets(space)))
 
 
+def _restored_landing(spark: SparkSession, data_dir: str, space: Workspace) -> str:
+    restore_landing(read_table(spark, data_dir, "workbook_files"), space.folder("landing"))
+    return space.folder("landing")
+
+
 def _targets(space: Workspace) -> tuple[IngestTables, str]:
     return IngestTables.in_database(space.database), space.folder("copies")
 

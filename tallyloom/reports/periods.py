@@ -6,14 +6,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.amounts import TOTAL, cents, total
-from tallyloom.functions.dates import month_number, month_of_text
+from tallyloom.functions.dates import month_number, month_of_text, strict_date
 from tallyloom.functions.names import is_named_company
 from tallyloom.ledger.restatements import DELIVERY_ORDER
 from tallyloom.mapping.enrich import categorize
 from tallyloom.operators.columns import computed_once
 from tallyloom.operators.latest import latest
 from tallyloom.reports.statements import monthly_totals
-from tallyloom.settings import CONSOLIDATED, PROFIT_AND_LOSS, AccountRange
+from tallyloom.settings import CONSOLIDATED, DUE_DAYS, PROFIT_AND_LOSS, AccountRange
 from tallyloom.sheets.wide import monthly_amounts
 
 # A derived and a reported movement may differ by this much through rounding.
@@ -110,6 +110,23 @@ def reporting_gaps(rows: DataFrame, consolidated: str = CONSOLIDATED) -> DataFra
     )
 
 
+def submissions(ledger: DataFrame, due_days: int = DUE_DAYS, consolidated: str = CONSOLIDATED) -> DataFrame:
+    """Per company and reporting date: its deliveries, and the days until the first and the last of them."""
+    deliveries = ledger.select("company_name", "date_text", "file_name", "received_at").distinct()
+    return (
+        computed_once(deliveries.where(is_named_company(consolidated)), full_date=strict_date())
+        .where("full_date IS NOT NULL")
+        .withColumn("days", F.datediff("received_at", "full_date"))
+        .groupBy("company_name", "full_date")
+        .agg(
+            F.expr("count(*) AS n_deliveries"),
+            F.expr("min(days) AS days_to_first"),
+            F.expr("max(days) AS days_to_last"),
+            (F.min("days") > due_days).alias("overdue"),
+        )
+    )
+
+
 def trends(ledger: DataFrame, min_months: int = 6, consolidated: str = CONSOLIDATED) -> DataFrame:
     """The least-squares line through each company's monthly amounts per category.
 

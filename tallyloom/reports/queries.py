@@ -2,7 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyloom.reports.periods import budget_variances, comparatives, derived_movements, reporting_gaps, trends
+from tallyloom.reports.periods import (
+    budget_variances,
+    comparatives,
+    derived_movements,
+    reporting_gaps,
+    submissions,
+    trends,
+)
 from tallyloom.reports.statements import heaviest_accounts, subtotals, yearly_statements
 from tallyloom.sources.tables import read_table, read_tables
 
@@ -43,6 +50,11 @@ def missing_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     return reporting_gaps(posted.unionByName(ledger, allowMissingColumns=True))
 
 
+def close_timeliness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after each reporting date a company first reported, and when its figures were final."""
+    return submissions(read_table(spark, data_dir, "structured_ledger"))
+
+
 def cost_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """What grows and what shrinks, per company and category."""
     return trends(read_table(spark, data_dir, "posted_ledger"))

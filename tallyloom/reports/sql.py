@@ -91,6 +91,14 @@ FROM (SELECT *, lead(month_start) OVER (PARTITION BY company_name ORDER BY month
 WHERE n_months > 0
 """
 
+SUBMISSIONS = f"""
+SELECT company_name, full_date, count(DISTINCT (file_name, received_at)) AS n_deliveries,
+       CAST(CAST(min(received_at) AS DATE) - full_date AS INT) AS days_to_first,
+       CAST(CAST(max(received_at) AS DATE) - full_date AS INT) AS days_to_last, days_to_first > 15 AS overdue
+FROM (SELECT *, {DAY} AS full_date FROM structured_ledger WHERE {NAMED_COMPANY} AND full_date IS NOT NULL)
+GROUP BY company_name, full_date
+"""
+
 TRENDS = f"""
 WITH point AS (
     SELECT company_name, gl_category, sum(cents) AS y,

@@ -12,6 +12,9 @@ CONSOLIDATED = "All Locations"
 # Two exact sums agree if they differ by no more than this.
 TOLERANCE = Decimal("0.000001")
 
+# A trial balance is overdue if it arrives more than this many days after its date.
+DUE_DAYS = 15
+
 
 @dataclass(frozen=True)
 class AccountRange:

@@ -93,7 +93,11 @@ def _create_partitioned(like: DataFrame, table: str, partition: str) -> None:
     spark = like.sparkSession
     columns = ", ".join(f"`{name}` {kind}" for name, kind in like.dtypes)
     source = spark.conf.get("spark.sql.sources.default")
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING {source} PARTITIONED BY ({partition})")
+    # The option keeps other partitions safe even if another thread changes the session's overwrite mode.
+    spark.sql(
+        f"""CREATE TABLE IF NOT EXISTS {table} ({columns}) USING {source}
+            OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({partition})"""
+    )
 
 
 def _in_column_order(rows: DataFrame, table: str) -> DataFrame:

@@ -25,7 +25,7 @@ from tallyloom.operators.repeats import thin_out_copies
 from tallyloom.plans.ingest import IngestTables, enriched_rows, entry_status, melt_workbooks
 from tallyloom.quality.balancing import break_figures, is_break, side_sums
 from tallyloom.session import run_together, scoped_settings
-from tallyloom.settings import CONSOLIDATED, PROFIT_AND_LOSS, AccountRange
+from tallyloom.settings import CONSOLIDATED, DUE_DAYS, PROFIT_AND_LOSS, AccountRange
 from tallyloom.sheets.checks import unreadable_costs
 from tallyloom.sinks.catalog import append_batch, create_for_batches, merge_into, read_fresh, replace_partitions
 from tallyloom.sinks.scratch import stage
@@ -160,7 +160,7 @@ def open_breaks(spark: SparkSession, table: str) -> DataFrame:
 
 
 def count_quality_by_week(
-    rows: DataFrame, table: str, progress: Progress, window_days: int = 7, due_days: int = 15
+    rows: DataFrame, table: str, progress: Progress, window_days: int = 7, due_days: int = DUE_DAYS
 ) -> StreamingQuery:
     """Keep quality counts over windows of arrival time that start at every midnight, partitioned by year.
 

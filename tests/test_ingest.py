@@ -1,7 +1,11 @@
+import csv
+import io
 import json
 from collections import Counter
+from contextlib import suppress
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
@@ -11,8 +15,9 @@ from tallyloom.plans.close import close_period
 from tallyloom.plans.ingest import IngestTables, ingest_sheets, ingest_workbooks
 from tallyloom.plans.resume import ingest_in_waves
 from tallyloom.sinks.catalog import overwrite
+from tallyloom.sources.tables import SCHEMAS
 from tallyloom.star.build import StarTables
-from tests.builders import csv_bytes, entry, frame, trial_balance, xlsx_bytes
+from tests.builders import arrow_table, cell_rows, csv_bytes, entry, frame, trial_balance, xlsx_bytes
 from tests.compare import assert_same_rows, bag, run_sql
 
 GRID = trial_balance([39999, "Below", 1], [40000, "Rent", 2, "tbc"], [100000, "Last", 3], [100001, "Above", 4])
@@ -82,6 +87,33 @@ def test_workbooks_load_the_same_rows_as_their_decoded_cells(spark, awkward_dir)
     assert_same_rows(loaded.toArrow(), run_sql(sql.INGESTED_ROWS, awkward_dir))
 
 
+def test_csv_sheets_load_the_same_rows_as_their_fields_in_a_cell_table(spark, sample_dir, tmp_path):
+    for name in SCHEMAS.keys() - {"sheet_cells", "sheet_metadata"}:
+        (tmp_path / f"{name}.parquet").symlink_to(Path(sample_dir, f"{name}.parquet"))
+    entries = """SELECT * REPLACE (file_path || '/' || file_name AS sheet_name) FROM workbook_metadata
+                 WHERE file_name LIKE '%.csv'"""
+    cells = []
+    for file in run_sql("FROM workbook_files WHERE full_path LIKE '%.csv'", sample_dir).to_pylist():
+        with suppress(UnicodeDecodeError):
+            records = csv.reader(io.StringIO(file["file_bytes"].decode("utf-8-sig"), newline=""))
+            grid = [[field or None for field in record] for record in records]
+            cells += cell_rows(Path(file["full_path"]).name, file["full_path"], grid)
+    pq.write_table(arrow_table("sheet_cells", cells), tmp_path / "sheet_cells.parquet")
+    pq.write_table(run_sql(entries, sample_dir), tmp_path / "sheet_metadata.parquet")
+    expected = run_sql(sql.INGESTED_ROWS, str(tmp_path))
+    assert expected.num_rows > 0
+    assert_same_rows(queries.ingest_csv_sheets(spark, sample_dir).toArrow(), expected)
+
+
+def test_a_dry_run_gives_workbooks_the_status_of_their_decoded_cells(spark, awkward_dir):
+    status = queries.workbook_status(spark, awkward_dir)
+    decoded = run_sql(sql.ENTRY_STATUS, awkward_dir).drop_columns("reason")
+    assert_same_rows(status.where("entry_id < 900").drop("reason", "error").toArrow(), decoded)
+    assert bag(status.where("entry_id > 900"), "file_name", "reason") == Counter(
+        [("cut.xlsx", "unreadable_file"), ("utf16.csv", "unreadable_file"), ("empty.xlsx", "missing_file")]
+    )
+
+
 def test_without_entries_there_is_a_warning_and_nothing_is_written(spark, space, inputs, tables, caplog):
     done = ingest_sheets(spark, space.source("sheet_metadata", "false"), *inputs[1:], tables, space.folder("out"))
     assert done.enriched.isEmpty() and "lists no sheets" in caplog.text

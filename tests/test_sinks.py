@@ -49,6 +49,13 @@ def test_a_merge_leaves_the_files_of_other_partitions_alone(spark, space):
     assert ["month=1" in path for path in before & set(space.read("t").inputFiles())] == [True]
 
 
+def test_a_merged_table_keeps_other_partitions_whatever_the_sessions_overwrite_mode(spark, space):
+    merge_into(frame(spark, "value int, month int", [(1, 1), (2, 2)]), space.table("t"), "month", DataFrame.union)
+    with scoped_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "static"}):
+        frame(spark, "value int, month int", [(3, 2)]).write.insertInto(space.table("t"), overwrite=True)
+    assert bag(space.read("t")) == Counter([(1, 1), (3, 2)])
+
+
 def test_a_load_that_stops_before_its_log_shows_nothing_and_leaves_nothing(spark, space, monkeypatch):
     table = LoggedTable(spark, space.table("t"), "unit")
 
