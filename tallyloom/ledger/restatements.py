@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.amounts import TOTAL, cents
 from tallyloom.functions.dates import strict_date
+from tallyloom.functions.digests import row_hash
 from tallyloom.functions.names import is_consolidated, is_named_company
 from tallyloom.operators.columns import computed_once
 from tallyloom.operators.joins import lookup
@@ -24,13 +25,14 @@ _BALANCE_KEY = ("account_number", "company_name", "full_date")
 def restatements(ledger: DataFrame, consolidated: str = CONSOLIDATED) -> DataFrame:
     """Every delivery that changed a figure, in cents, from what the delivery before it had said.
 
-    version_no counts a figure's deliveries in order of arrival. Most figures never change; one
-    aggregate finds the few that do, and only those are sorted and numbered.
+    version_no counts a figure's deliveries in order of arrival. Most figures never change; an
+    aggregate over hashes rules them out, and only the rest are sorted and numbered.
     """
     rows = ledger.where(is_named_company(consolidated)).select(*_FIGURE, *DELIVERY_ORDER).dropna()
-    disputed = rows.groupBy(*_FIGURE).agg(F.expr("min(cost) != max(cost) AS differs")).where("differs")
+    rows = rows.withColumn("figure", row_hash(*_FIGURE))
+    disputed = rows.groupBy("figure").agg(F.expr("min(cost) != max(cost) AS differs")).where("differs")
     deliveries = (
-        lookup(rows, stage(disputed), _FIGURE, "left_semi")
+        lookup(rows, stage(disputed), ["figure"], "left_semi")
         .groupBy(*_FIGURE, "received_at", "file_name")
         .agg(F.max(cents()).alias("cost"))
         .where("cost IS NOT NULL")

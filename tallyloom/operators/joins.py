@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.functions.digests import row_hash
+from tallyloom.session import shuffle_width
 from tallyloom.sinks.scratch import stage
 
 # A tile pairs about this many rows of one side with as many of the other.
@@ -31,23 +33,23 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], tile_side:
     further. A key's pairs are then salted into a grid of tiles that grows with its counts, so the work
     for a hot key is spread over all tasks. Apart from the keys, the sides must share no column name.
     """
-    sides = left.select(*on, F.lit(True).alias("_left")).union(right.select(*on, F.lit(False)))
+    # Keys whose hashes collide share a grid, which does no harm.
+    key_hash = row_hash(*on).alias("_hash")
+    sides = left.select(key_hash, F.lit(True).alias("_left")).union(right.select(key_hash, F.lit(False)))
     grids = stage(
-        sides.groupBy(*on)
+        sides.groupBy("_hash")
         .agg(
             F.expr(f"ceil(count_if(_left) / {tile_side}) AS _tile_rows"),
             F.expr(f"ceil(count_if(NOT _left) / {tile_side}) AS _tile_columns"),
         )
         .where("_tile_rows > 0 AND _tile_columns > 0")
     )
-    # Tiles are small before the join and large after it, so their partitions must not be merged by size.
-    n_tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tile = ["_key", "_tile_row", "_tile_column"]
 
     def placed(side: DataFrame, own: str, across: str) -> DataFrame:
         payload = [name for name in side.columns if name not in on]
         return (
-            lookup(side, grids, on, "inner")
+            lookup(side.select("*", key_hash), grids, ["_hash"], "inner")
             .distinct()
             .select(
                 F.struct(*on).alias("_key"),
@@ -55,7 +57,8 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], tile_side:
                 F.expr(f"explode(sequence(0L, {across}s - 1)) AS {across}"),
                 *payload,
             )
-            .repartition(n_tasks, *tile)
+            # Tiles are small before the join and large after it, so partitions must not be merged by size.
+            .repartition(shuffle_width(side.sparkSession), *tile)
         )
 
     pairs = placed(left, "_tile_row", "_tile_column").join(placed(right, "_tile_column", "_tile_row"), tile)

@@ -5,7 +5,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tallyloom.session import ship_with_tasks
+from tallyloom.session import ship_with_tasks, shuffle_width
 
 ship_with_tasks(__name__)
 
@@ -19,11 +19,10 @@ def repeat_rows(rows: DataFrame, times: str, piece: int = COPIES_PER_PIECE) -> D
     A row with a very large count is first cut into pieces, and those are spread over all tasks.
     """
     columns = [name for name in rows.columns if name != times]
-    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pieces = (
         rows.where(f"{times} > {piece}")
         .selectExpr("*", f"explode(sequence(0L, {times} - 1, {piece}L)) AS _made")
-        .repartition(n_tasks, *columns, "_made")
+        .repartition(shuffle_width(rows.sparkSession), *columns, "_made")
         .selectExpr(*columns, f"least({times} - _made, {piece}) AS {times}")
     )
     whole = rows.where(f"{times} <= {piece}")

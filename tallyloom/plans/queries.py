@@ -7,21 +7,12 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.amounts import cents, total
 from tallyloom.plans.close import close_period
-from tallyloom.plans.ingest import (
-    Ingested,
-    IngestTables,
-    entry_status,
-    ingest_sheets,
-    ingest_workbooks,
-    locate_entries,
-    melt_workbooks,
-)
-from tallyloom.plans.resume import ingest_in_waves
+from tallyloom.plans.ingest import Ingested, IngestTables, entry_status, ingest_sheets, ingest_workbooks, melt_landing
+from tallyloom.plans.resume import resume_ingest
 from tallyloom.sheets.melt import melt_sheets
 from tallyloom.sinks.catalog import append
-from tallyloom.sources.folders import Folder
 from tallyloom.sources.tables import read_table, read_tables
-from tallyloom.sources.workbooks import read_landing, restore_landing
+from tallyloom.sources.workbooks import restore_landing
 from tallyloom.star.build import StarTables
 from tallyloom.workspace import Workspace
 
@@ -55,8 +46,7 @@ def ingest_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def workbook_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run over the landing folder: what an ingest would say of each entry, damaged files included."""
     landing = _restored_landing(spark, data_dir, Workspace(spark, data_dir))
-    entries = locate_entries(read_table(spark, data_dir, "workbook_metadata"), landing)
-    return entry_status(melt_workbooks(entries, read_landing(Folder(spark, landing)))).drop("recorded_at")
+    return entry_status(melt_landing(read_table(spark, data_dir, "workbook_metadata"), landing)).drop("recorded_at")
 
 
 def ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,13 +55,13 @@ def ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns the rows and the money that each entry has in the final table.
     """
     space = Workspace(spark, data_dir)
-    run = partial(ingest_in_waves, spark, *map(space.source, _SHEET_INPUTS), space.table("enriched_ledger"))
-    if next(run(waves=2), None) is None:
+    run = partial(resume_ingest, spark, *map(space.source, _SHEET_INPUTS), space.table("enriched_ledger"))
+    if not run(waves=2, stop_after=1):
         return spark.createDataFrame(
             [], "entry_id bigint, file_name string, n_rows bigint, n_uncategorized bigint, total decimal(28,2)"
         )
-    list(run())
-    list(run())
+    run()
+    run()
     return (
         space.read("enriched_ledger")
         .groupBy("entry_id", "file_name")

@@ -1,7 +1,6 @@
 """An ingest that can stop anywhere and go on later, without losing or doubling any entry's rows."""
 
 import logging
-from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,20 +15,21 @@ from tallyloom.sinks.scratch import stage
 log = logging.getLogger(__name__)
 
 
-def ingest_in_waves(
+def resume_ingest(
     spark: SparkSession,
     metadata_table: str,
     cells_table: str,
     mapping_table: str,
     ledger_table: str,
     waves: int = 1,
+    stop_after: int | None = None,
     accounts: AccountRange = PROFIT_AND_LOSS,
-) -> Iterator[int]:
-    """Load the entries that are not finished yet, yielding each wave's row count once it is committed.
+) -> list[int]:
+    """Load the entries that are not finished yet, in waves. Returns the row count of each committed wave.
 
     The ledger is a `LoggedTable` by entry_id whose log holds the entries' status; failed entries count
     as finished. Waves are runs of entry ids of about equal length. Each scans the cells, so more waves
-    cost more reading and lose less work to a stop.
+    cost more reading and lose less work to a stop. `stop_after` leaves the later waves to the next run.
     """
     target = LoggedTable(spark, ledger_table, "entry_id")
     pending = read_fresh(spark, metadata_table)
@@ -37,10 +37,12 @@ def ingest_in_waves(
         pending = stage(pending.join(finished, "entry_id", "left_anti"))
     cells, mapping = read_fresh(spark, cells_table), read_fresh(spark, mapping_table)
     planned = _split(pending, waves)
-    log.info("%d waves to load into %s", len(planned), ledger_table)
-    for entries in planned:
+    committed = []
+    for entries in planned[:stop_after]:
         melt = melt_sheets(entries, cells, staged=True)
-        yield target.load(enriched_rows(melt, mapping, accounts), entry_status(melt, accounts))
+        committed.append(target.load(enriched_rows(melt, mapping, accounts), entry_status(melt, accounts)))
+    log.info("loaded %d of %d waves into %s", len(committed), len(planned), ledger_table)
+    return committed
 
 
 def _split(entries: DataFrame, waves: int) -> list[DataFrame]:

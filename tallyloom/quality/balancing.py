@@ -93,16 +93,14 @@ def company_balances(ledger: DataFrame) -> DataFrame:
         .groupBy("company_name", "file_name", "date_text", "metric")
         .agg(
             exact_total(F.expr("IF(cost > 0, amount, NULL)")).alias("debits"),
-            exact_total(F.expr("IF(cost < 0, amount, NULL)")).alias("credits"),
-            exact_total(F.expr("IF(account_number IS NULL, amount, NULL)")).alias("total_lines"),
+            exact_total(F.expr("IF(cost < 0, -amount, NULL)")).alias("credits"),
+            exact_total(F.expr("IF(account_number IS NOT NULL, amount, NULL)")).alias("balance"),
         )
     )
     return books.groupBy("company_name").agg(
         F.expr("double(sum(debits)) AS debits"),
-        F.expr("double(-sum(credits)) AS credits"),
-        F.expr("double(sum(debits + credits)) AS total"),
+        F.expr("double(sum(credits)) AS credits"),
+        F.expr("double(sum(debits - credits)) AS total"),
         F.expr("count(*) AS n_books"),
-        F.count_if(F.abs(F.expr("debits + credits").cast(EXACT_TOTAL) - F.col("total_lines")) > BOOK_TOLERANCE).alias(
-            "n_unbalanced"
-        ),
+        F.count_if(F.abs("balance") > BOOK_TOLERANCE).alias("n_unbalanced"),
     )

@@ -58,7 +58,8 @@ def profile_ledger(ledger: DataFrame, consolidated: str = CONSOLIDATED) -> DataF
     sums = side_sums(records.where("account_number IS NOT NULL"), "account_number", consolidated=consolidated)
     mismatches = sums.where(is_break()).select(F.col("account_number").alias("item"), gap().alias("num_value"))
     warning = (
-        records.agg(F.count_if(is_consolidated(consolidated)).alias("n_rows"))
+        records.where(is_consolidated(consolidated))
+        .agg(F.expr("count(*) AS n_rows"))
         .where("n_rows = 0")
         .selectExpr("'warning' AS item", "NULL AS num_value")
     )

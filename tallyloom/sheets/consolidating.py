@@ -12,6 +12,8 @@ from tallyloom.settings import CONSOLIDATED
 from tallyloom.sinks.files import write_files
 from tallyloom.sinks.scratch import stage
 
+COLUMNS_PER_PIECE = 1024
+
 
 def consolidating_cells(ledger: DataFrame, consolidated: str = CONSOLIDATED) -> DataFrame:
     """One sheet per file, as one row per filled cell, with a recomputed consolidated column at the right.
@@ -39,17 +41,35 @@ def consolidating_cells(ledger: DataFrame, consolidated: str = CONSOLIDATED) ->
     return placed.select("file_name", "row_idx", "col_idx", "gl_category", "company_name", "amount")
 
 
-def write_consolidating_sheets(cells: DataFrame, folder: str) -> int:
-    """Write `consolidating_cells` as one CSV per file, named `<file_name>.csv`. Returns the file count."""
-    headings = cells.select("file_name", F.lit(1).alias("row_idx"), "col_idx", F.col("company_name").alias("text"))
-    categories = cells.select("file_name", "row_idx", F.lit(0), "gl_category")
-    labels = headings.union(categories).distinct().withColumn("text", csv_field("text"))
-    fields = labels.union(cells.selectExpr("file_name", "row_idx", "col_idx", "coalesce(string(amount), '')"))
+def write_consolidating_sheets(cells: DataFrame, folder: str, columns_per_piece: int = COLUMNS_PER_PIECE) -> int:
+    """Write `consolidating_cells` as one CSV per file, named `<file_name>.csv`. Returns the file count.
 
-    along_row = Window.partitionBy("file_name", "row_idx").orderBy("col_idx")
-    commas = F.repeat(F.lit(","), F.col("col_idx") - F.lag("col_idx", 1, 0).over(along_row))
-    ending = F.when(F.lead("col_idx").over(along_row).isNull(), "\n").otherwise("")
-    chunks = fields.withColumns(
+    Lines are put together in pieces of bounded width, so a sheet's own task has only to pass them on.
+    """
+    # Each cell gives its amount, its column's heading and its line's category; a set keeps the labels once.
+    fields = cells.select(
+        "file_name",
+        F.stack(
+            F.lit(3),
+            *("row_idx", "col_idx", F.expr("coalesce(string(amount), '')")),
+            *(F.lit(1), "col_idx", csv_field("company_name")),
+            *("row_idx", F.lit(0), csv_field("gl_category")),
+        ).alias("row_idx", "col_idx", "text"),
+    )
+    after_commas = "(field, n) -> repeat(',', field.col_idx - fields[greatest(n - 1, 0)].col_idx) || field.text"
+    pieces = (
+        fields.groupBy("file_name", "row_idx", F.expr(f"col_idx DIV {columns_per_piece}"))
+        .agg(
+            F.expr("sort_array(collect_set(struct(col_idx, text))) AS fields"),
+            F.expr("min(col_idx) AS first_col"),
+            F.expr("max(col_idx) AS last_col"),
+        )
+        .withColumn("text", F.expr(f"array_join(transform(fields, {after_commas}), '')"))
+    )
+    along_row = Window.partitionBy("file_name", "row_idx").orderBy("first_col")
+    commas = F.repeat(F.lit(","), F.col("first_col") - F.lag("last_col", 1, 0).over(along_row))
+    ending = F.when(F.lead("first_col").over(along_row).isNull(), "\n").otherwise("")
+    chunks = pieces.withColumns(
         {"path": stored_path(F.concat("file_name", F.lit(".csv"))), "chunk": F.concat(commas, "text", ending)}
     )
-    return write_files(chunks, folder, order=["row_idx", "col_idx"])
+    return write_files(chunks, folder, order=["row_idx", "first_col"])

@@ -56,14 +56,15 @@ def melt_sheets(entries: DataFrame, cells: DataFrame, key: Sequence[str] = SHEET
     """
     columns = stage(sheet_columns(entries, cells, key))
     values = value_cells(columns, sheet_lines(cells, key), cells, key)
-    return Melt(columns.select(*entries.columns, "reason").distinct(), stage(values) if staged else values)
+    verdicts = columns.where("col_idx <=> leftmost").select(*entries.columns, "reason")
+    return Melt(verdicts, stage(values) if staged else values)
 
 
 def sheet_columns(entries: DataFrame, cells: DataFrame, key: Sequence[str] = SHEET_KEY) -> DataFrame:
     """One row per entry and used sheet column, or one with a null col_idx if the sheet is absent.
 
-    It has the entry's columns, the column's three header cells and `n_values`, and for the whole entry
-    `width`, its last value column, and `reason`, the first of these that applies:
+    It has the entry's columns, the column's three header cells and `n_values`. For the whole entry it has
+    its `leftmost` column, its last value column as `width`, and as `reason` the first of these that applies:
 
     - 'missing_sheet': the sheet has no cells.
     - 'bad_layout': a layout row is null or lies outside the sheet.
@@ -107,6 +108,7 @@ def _with_verdict(columns: DataFrame) -> DataFrame:
         columns.selectExpr(
             "*",
             f"max(last_row) {sheet} AS sheet_end",
+            f"min(col_idx) {sheet} AS leftmost",
             f"{width('company_names_row')} AS width",
             f"least({width('date_row')}, {width('metric_row')}) AS labelled",
         )

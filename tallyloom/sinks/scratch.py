@@ -2,7 +2,9 @@
 
 import tempfile
 import uuid
-from functools import cache
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +12,9 @@ from tallyloom.sources.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_application_folders: dict[tuple[str, str], str] = {}
+_block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a session on one machine may leave it unset."""
@@ -19,7 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
         return named
     if context.master != "local" and not context.master.startswith("local["):
         raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    return _temporary_folder(context.applicationId, f"file://{tempfile.gettempdir()}")
+    return _application_folder(spark, f"file://{tempfile.gettempdir()}")
 
 
 def unique_name(prefix: str) -> str:
@@ -34,13 +39,25 @@ def stage(rows: DataFrame) -> DataFrame:
     size, by which Spark decides whether to broadcast it. It is removed when the application ends.
     """
     spark = rows.sparkSession
-    scratch = _temporary_folder(spark.sparkContext.applicationId, shared_folder(spark))
+    scratch = _block_folder.get() or _application_folder(spark, shared_folder(spark))
     path = f"{scratch}/{unique_name('stage')}"
     rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
-@cache
-def _temporary_folder(application_id: str, parent: str) -> str:
-    name = unique_name(f"tallyloom_{application_id}")
-    return Folder(SparkSession.active(), f"{parent}/{name}").create_temporary().path
+@contextmanager
+def short_lived_stages(spark: SparkSession) -> Iterator[None]:
+    """Remove what a block stages when the block ends, so that a long-running application does not pile it up."""
+    with Folder(spark, shared_folder(spark)).temporary() as folder:
+        token = _block_folder.set(folder.path)
+        try:
+            yield
+        finally:
+            _block_folder.reset(token)
+
+
+def _application_folder(spark: SparkSession, parent: str) -> str:
+    key = (spark.sparkContext.applicationId, parent)
+    if key not in _application_folders:
+        _application_folders.setdefault(key, Folder(spark, parent).new_temporary().path)
+    return _application_folders[key]

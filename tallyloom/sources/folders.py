@@ -1,7 +1,9 @@
 """Folders on any file system that the cluster shares, as the session and as its tasks see them."""
 
 import re
+import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 
 import pyarrow as pa
@@ -35,13 +37,21 @@ class Folder:
         self._file_system.mkdirs(self._path)
         return self
 
-    def create_temporary(self) -> "Folder":
-        """Make a new folder that goes away with the application. One that is already there is refused."""
-        if self.exists():
-            raise FileExistsError(self.path)
-        self.create()
-        self._file_system.deleteOnExit(self._path)
-        return self
+    def new_temporary(self) -> "Folder":
+        """Make a subfolder with a name of its own, which goes away with the application."""
+        made = Folder(self._spark, f"{self.path}/tallyloom_scratch_{uuid.uuid4().hex}").create()
+        self._file_system.deleteOnExit(made._path)
+        return made
+
+    @contextmanager
+    def temporary(self) -> Iterator["Folder"]:
+        """A `new_temporary` subfolder that already goes away at the end of the block."""
+        made = self.new_temporary()
+        try:
+            yield made
+        finally:
+            self._file_system.delete(made._path, True)
+            self._file_system.cancelDeleteOnExit(made._path)
 
     def read(self, file_format: str, schema: str | None = None, **options: object) -> DataFrame:
         """All files at any depth, through one of Spark's readers."""

@@ -2,8 +2,9 @@
 
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
+from typing import NamedTuple
 
-from pyspark.sql import Row, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.digests import content_digest
@@ -15,6 +16,16 @@ from tallyloom.star.model import ledger_fact, star_rows
 _STARTED, _DIMENSIONS, _PUBLISHED = "started", "dimensions", "published"
 
 
+class _Note(NamedTuple):
+    number: int
+    release: int
+    step: str
+    source_digest: str
+
+
+_BEFORE_ANY = _Note(0, 0, _PUBLISHED, "")
+
+
 @dataclass(frozen=True)
 class PublishedStar:
     """A star with two sets of tables in one database: one is read while the other is rebuilt.
@@ -28,8 +39,8 @@ class PublishedStar:
 
     def tables(self) -> StarTables:
         """The published tables. They stay untouched until the second rebuild from now starts."""
-        note = self._last_note(_PUBLISHED)
-        if note is None:
+        note = self._last_note(f"step = '{_PUBLISHED}'")
+        if note is _BEFORE_ANY:
             raise LookupError(f"no star has been published in {self.database}")
         return self._tables_of(note.release)
 
@@ -48,23 +59,19 @@ class PublishedStar:
         Dimensions left by a stopped rebuild are used only if the source still has the same content.
         """
         source = read_fresh(self.spark, source_table)
-        found = run_together(
-            self.spark,
-            {"digest": lambda: source.agg(content_digest(*source.columns)).first()[0], "note": self._last_note},
-        )
-        digest, note = found["digest"], found["note"]
-        number = note.number + 1 if note else 1
-        release = note.release + (note.step == _PUBLISHED) if note else 1
+        digest = source.agg(content_digest(*source.columns)).first()[0]
+        last = self._last_note()
+        release = last.release + 1 if last.step == _PUBLISHED else last.release
         tables, rows = self._tables_of(release), star_rows(source)
 
-        if not note or (note.step, note.source_digest) != (_DIMENSIONS, digest):
-            if note and note.step == _DIMENSIONS:
-                self._note(number, release, _STARTED, digest)
+        if (last.step, last.source_digest) != (_DIMENSIONS, digest):
+            # This note withdraws any dimensions that an earlier try left, before they are overwritten.
+            self._add(_Note(last.number + 1, release, _STARTED, digest))
             write_dimensions(rows, tables)
-            self._note(number + 1, release, _DIMENSIONS, digest)
+            self._add(_Note(last.number + 2, release, _DIMENSIONS, digest))
             yield _DIMENSIONS
         overwrite(ledger_fact(rows), tables.fact_ledger)
-        self._note(number + 2, release, _PUBLISHED, digest)
+        self._add(_Note(last.number + 3, release, _PUBLISHED, digest))
         yield _PUBLISHED
 
     @property
@@ -74,15 +81,14 @@ class PublishedStar:
     def _tables_of(self, release: int) -> StarTables:
         return StarTables.in_database(self.database, "_a" if release % 2 else "_b")
 
-    def _note(self, number: int, release: int, step: str, digest: str) -> None:
-        note = self.spark.sql(
-            "SELECT ? AS number, ? AS release, ? AS step, ? AS source_digest, current_timestamp() AS noted_at",
-            [number, release, step, digest],
-        )
-        append(note, self._notes_table)
+    def _add(self, note: _Note) -> None:
+        values = [F.lit(value).alias(name) for name, value in note._asdict().items()]
+        one_row = self.spark.range(1, numPartitions=1)
+        append(one_row.select(*values, F.current_timestamp().alias("noted_at")), self._notes_table)
 
-    def _last_note(self, step: str | None = None) -> Row | None:
+    def _last_note(self, condition: str = "true") -> _Note:
         if not self.spark.catalog.tableExists(self._notes_table):
-            return None
-        notes = read_fresh(self.spark, self._notes_table)
-        return (notes.where(F.col("step") == step) if step else notes).orderBy(F.desc("number")).first()
+            return _BEFORE_ANY
+        notes = read_fresh(self.spark, self._notes_table).where(condition)
+        last = notes.select(*_Note._fields).orderBy(F.desc("number")).first()
+        return _Note(*last) if last else _BEFORE_ANY

@@ -22,13 +22,13 @@ from tallyloom.operators.columns import computed_once
 from tallyloom.operators.joins import lookup
 from tallyloom.operators.latest import latest
 from tallyloom.operators.repeats import thin_out_copies
-from tallyloom.plans.ingest import IngestTables, enriched_rows, entry_status, melt_workbooks
+from tallyloom.plans.ingest import IngestTables, decode_listed, enriched_rows, entry_status, melt_workbooks
 from tallyloom.quality.balancing import break_figures, is_break, side_sums
 from tallyloom.session import run_together, scoped_settings
 from tallyloom.settings import CONSOLIDATED, DUE_DAYS, PROFIT_AND_LOSS, AccountRange
 from tallyloom.sheets.checks import unreadable_costs
 from tallyloom.sinks.catalog import append_batch, create_for_batches, merge_into, read_fresh, replace_partitions
-from tallyloom.sinks.scratch import stage
+from tallyloom.sinks.scratch import short_lived_stages, stage
 from tallyloom.sources.tables import ENRICHED_SCHEMA, RECORD_COLUMNS
 from tallyloom.star.build import StarTables
 from tallyloom.star.refresh import refresh_star
@@ -57,11 +57,20 @@ class Progress:
     interval: str | None = None
 
     def writer(self, rows: DataFrame, mode: str = "append") -> DataStreamWriter:
+        """A writer for the stream that still needs its sink."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return rows.writeStream.outputMode(mode).option("checkpointLocation", self.folder).trigger(**trigger)
 
     def start(self, rows: DataFrame, write: Callable[[DataFrame, int], object], mode: str = "append") -> StreamingQuery:
-        return self.writer(rows, mode).foreachBatch(write).start()
+        """Start a stream that hands each batch and its number to `write`."""
+
+        def write_batch(batch: DataFrame, batch_id: int) -> None:
+            # Spark turns adaptive execution off for a stream with state. The batch's own jobs have none.
+            spark = batch.sparkSession
+            with scoped_settings(spark, {"spark.sql.adaptive.enabled": "true"}), short_lived_stages(spark):
+                write(batch, batch_id)
+
+        return self.writer(rows, mode).foreachBatch(write_batch).start()
 
 
 def ingest_arriving_workbooks(
@@ -78,8 +87,8 @@ def ingest_arriving_workbooks(
     """
 
     def ingest(arrived: DataFrame, batch_id: int) -> None:
-        due = lookup(entries, arrived.select("full_path"), ["full_path"], "left_semi")
-        melt = melt_workbooks(stage(due), arrived)
+        decoded = decode_listed(entries, arrived)
+        melt = melt_workbooks(lookup(entries, decoded.files, ["full_path"], "left_semi"), decoded)
         outputs = {
             tables.ledger: enriched_rows(melt, mapping, accounts).drop("entry_id"),
             tables.quarantine: unreadable_costs(melt),
@@ -189,7 +198,9 @@ def count_quality_by_week(
         )
         replace_partitions(windows.withColumn("year", F.year("window_start")), table, "year")
 
-    return progress.start(days, store, "complete")
+    # The calendar bounds this state, and every state partition has a fixed cost in each batch.
+    with scoped_settings(rows.sparkSession, {"spark.sql.shuffle.partitions": "2"}):
+        return progress.start(days, store, "complete")
 
 
 def maintain_star(rows: DataFrame, tables: StarTables, progress: Progress) -> StreamingQuery:

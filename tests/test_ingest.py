@@ -13,7 +13,7 @@ from tallyloom import cli
 from tallyloom.plans import queries, sql
 from tallyloom.plans.close import close_period
 from tallyloom.plans.ingest import IngestTables, ingest_sheets, ingest_workbooks
-from tallyloom.plans.resume import ingest_in_waves
+from tallyloom.plans.resume import resume_ingest
 from tallyloom.sinks.catalog import overwrite
 from tallyloom.sources.tables import SCHEMAS
 from tallyloom.star.build import StarTables
@@ -123,10 +123,10 @@ def test_without_entries_there_is_a_warning_and_nothing_is_written(spark, space,
 
 def test_a_restart_loads_only_what_the_stopped_run_left(spark, space, inputs, awkward_dir):
     expected = run_sql(sql.INGESTED_ROWS, awkward_dir)
-    n_first = next(ingest_in_waves(spark, *inputs, space.table("ledger"), waves=3))
+    [n_first] = resume_ingest(spark, *inputs, space.table("ledger"), waves=3, stop_after=1)
     assert 0 < n_first == space.read("ledger").count() < expected.num_rows
-    assert list(ingest_in_waves(spark, *inputs, space.table("ledger"))) == [expected.num_rows - n_first]
-    assert list(ingest_in_waves(spark, *inputs, space.table("ledger"))) == []
+    assert resume_ingest(spark, *inputs, space.table("ledger")) == [expected.num_rows - n_first]
+    assert resume_ingest(spark, *inputs, space.table("ledger")) == []
     assert_same_rows(space.read("ledger").drop("entry_id").toArrow(), expected)
 
 

@@ -93,14 +93,16 @@ def test_a_shorter_copy_replaces_all_parts_of_a_longer_one_and_no_other_copy(spa
     assert bag(read_copies(spark, str(tmp_path)), "output_csv") == Counter({("kept.csv",): 30, ("shrunk.csv",): 2})
 
 
-def test_a_consolidating_sheet_has_categories_down_and_companies_across(spark, tmp_path):
+@pytest.mark.parametrize("columns_per_piece", [1, 2, 100])
+def test_a_consolidating_sheet_has_categories_down_and_companies_across(spark, tmp_path, columns_per_piece):
     rows = [
         ledger_row(company_name="Zed, Inc.", gl_category="Sales", cost=-1.005),
         ledger_row(company_name="North", gl_category=None),
         ledger_row(company_name="North", gl_category=None),
         ledger_row(company_name="All Locations", cost=999.0),
     ]
-    write_consolidating_sheets(consolidating_cells(frame(spark, "posted_ledger", rows)), str(tmp_path))
+    cells = consolidating_cells(frame(spark, "posted_ledger", rows))
+    write_consolidating_sheets(cells, str(tmp_path), columns_per_piece)
     assert records_of(tmp_path / "january.xlsx.csv") == [
         ["", "North", "Zed, Inc.", "All Locations"],
         ["", "20.00", "", "20.00"],

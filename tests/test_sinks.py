@@ -10,7 +10,7 @@ from tallyloom.sinks import logged
 from tallyloom.sinks.catalog import append, append_batch, merge_into, overwrite
 from tallyloom.sinks.files import write_files
 from tallyloom.sinks.logged import LoggedTable
-from tallyloom.sinks.scratch import shared_folder, stage
+from tallyloom.sinks.scratch import shared_folder, short_lived_stages, stage
 from tallyloom.sources.folders import Folder
 from tests.builders import frame
 from tests.compare import bag
@@ -95,9 +95,13 @@ def test_a_cluster_must_name_its_shared_folder(master):
         shared_folder(session)
 
 
-def test_an_existing_folder_is_never_taken_as_temporary(spark, tmp_path):
-    with pytest.raises(FileExistsError):
-        Folder(spark, str(tmp_path)).create_temporary()
+def test_a_block_removes_what_it_and_its_threads_staged_and_nothing_else(spark):
+    lasting = stage(spark.range(3))
+    with short_lived_stages(spark):
+        passing = run_together(spark, {"rows": lambda: stage(spark.range(3))})["rows"]
+        assert passing.count() == 3
+    assert not any(Folder(spark, path).exists() for path in passing.inputFiles())
+    assert lasting.count() == stage(lasting).count() == 3
 
 
 def test_an_error_in_one_of_several_actions_is_raised(spark):
