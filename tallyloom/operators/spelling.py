@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.operators.joins import lookup
+from tallyloom.session import shuffle_width
 
 MAX_EDITS = 2
 SEGMENTS = 8
@@ -33,8 +34,10 @@ def within_two_edits(typed: DataFrame, known: DataFrame) -> DataFrame:
 
 def _keyed(texts: DataFrame, text: str, growths: list[tuple[int, int]]) -> DataFrame:
     """One key per pair of left-out segments and per guess at how much each of them has grown."""
+    # Few bytes become many keys here, so the texts are spread by number rather than by size.
     return (
-        texts.selectExpr(text, f"length({text}) AS size", f"{_rows(growths)} AS (first_grew, second_grew)")
+        texts.repartition(shuffle_width(texts.sparkSession), text)
+        .selectExpr(text, f"length({text}) AS size", f"{_rows(growths)} AS (first_grew, second_grew)")
         .selectExpr(
             text,
             "first_grew",

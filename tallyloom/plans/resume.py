@@ -11,6 +11,7 @@ from tallyloom.sheets.melt import melt_sheets
 from tallyloom.sinks.catalog import read_fresh
 from tallyloom.sinks.logged import LoggedTable
 from tallyloom.sinks.scratch import stage
+from tallyloom.sources.tables import in_declared_schema
 
 log = logging.getLogger(__name__)
 
@@ -32,7 +33,7 @@ def resume_ingest(
     cost more reading and lose less work to a stop. `stop_after` leaves the later waves to the next run.
     """
     target = LoggedTable(spark, ledger_table, "entry_id")
-    pending = read_fresh(spark, metadata_table)
+    pending = in_declared_schema(read_fresh(spark, metadata_table), "sheet_metadata")
     if (finished := target.finished()) is not None:
         pending = stage(pending.join(finished, "entry_id", "left_anti"))
     cells, mapping = read_fresh(spark, cells_table), read_fresh(spark, mapping_table)

@@ -12,56 +12,64 @@ from tallyloom.operators.joins import lookup
 from tallyloom.operators.latest import latest
 from tallyloom.sheets.melt import Melt
 from tallyloom.sinks.files import write_files
+from tallyloom.sinks.scratch import stage
 from tallyloom.sources.folders import Folder
 from tallyloom.sources.tables import RECORD_COLUMNS, RECORD_SCHEMA
 
 SHEET_ROWS_PER_PART = 10_000
 
-_PART_PATH = r"(?s)\A(.*?)/?part-([0-9]+)\.csv\z"
+_PART_NAME = r"(?:\A|/)part-([0-9]+)\.csv\z"
 
 
 def write_copies(melt: Melt, folder: str, rows_per_part: int = SHEET_ROWS_PER_PART) -> int:
     """Write the unfiltered ledger of every melted entry at its output_csv under `folder`.
 
-    Of the entries that share a path, the last one wins. Parts that a longer earlier copy left there are
-    overwritten with just the header. Returns the number of parts written.
+    Of the entries that share a path, the last one wins. What is there is overwritten, never removed: a
+    plain file stays one file, and the surplus parts of a longer earlier copy keep just the header.
+    Returns the number of files written.
     """
-    header = _record(csv_field("first_col_name"), csv_field("second_col_name"), F.lit("Company_name,Date,Metric,Cost"))
-    wanted = melt.entries.where("reason IS NULL AND output_csv IS NOT NULL").select(
-        stored_path(F.col("output_csv")).alias("output"), "entry_id", header.alias("header")
-    )
-    outputs = latest(wanted, ["output"], ["entry_id"])
-    fields = [csv_field(name) for name in RECORD_COLUMNS[1:5]]
-    records = lookup(melt.costs, outputs.drop("header"), ["entry_id"], "inner").select(
-        "output",
-        F.expr(f"row_idx DIV {rows_per_part} AS part"),
-        "row_idx",
-        "col_idx",
-        _record(F.expr("coalesce(string(account_number), '')"), *fields, F.expr("string(cost)")).alias("chunk"),
-    )
-    parts = records.select("output", "part").union(outputs.select("output", F.lit(0)))
     target = Folder(melt.values.sparkSession, folder)
-    if target.exists():
-        parts = parts.union(_parts_in(target))
-    headers = parts.distinct().join(outputs, "output").selectExpr("output", "part", "header AS chunk")
-    chunks = records.unionByName(headers, allowMissingColumns=True)
-    number = F.expr("lpad(string(part), greatest(5, length(string(part))), '0')")
-    path = F.concat("output", F.lit("/part-"), number, F.lit(".csv"))
-    return write_files(chunks.withColumn("path", path), folder, order=["row_idx", "col_idx"])
+    present = stage(target.files()) if target.exists() else target.files().limit(0)
+    plain_files = present.selectExpr("path AS output", "true AS is_plain_file")
+    outputs = stage(_outputs(melt).join(plain_files, "output", "left"))
+
+    texts = [csv_field(name) for name in ("account_name", "company_name", "date_text", "metric")]
+    records = lookup(melt.costs, outputs, ["entry_id"], "inner").select(
+        *("output", "is_plain_file", "row_idx", "col_idx"),
+        F.expr(f"IF(is_plain_file, 0, row_idx DIV {rows_per_part}) AS part"),
+        _record(F.expr("coalesce(string(account_number), '')"), *texts, F.expr("string(cost)")).alias("chunk"),
+    )
+    parts = records.select("output", "part").union(outputs.select("output", F.lit(0))).union(_parts_among(present))
+    headers = parts.distinct().join(outputs.withColumnRenamed("header", "chunk"), "output")
+    number = "lpad(string(part), greatest(5, length(string(part))), '0')"
+    path = F.expr(f"IF(is_plain_file, output, concat(output, '/part-', {number}, '.csv'))")
+    chunks = records.unionByName(headers, allowMissingColumns=True).withColumn("path", path)
+    return write_files(chunks, folder, order=["row_idx", "col_idx"])
 
 
 def read_copies(spark: SparkSession, folder: str) -> DataFrame:
     """The records of all copies under a folder, each with its output_csv."""
     source = Folder(spark, folder)
     records = source.read("csv", RECORD_SCHEMA, header=True, multiLine=True, escape='"', lineSep="\n")
-    output = listed_path(F.regexp_extract(source.source_file(), _PART_PATH, 1))
+    output = listed_path(F.regexp_replace(source.source_file(), _PART_NAME, ""))
     return records.select(output.alias("output_csv"), *RECORD_COLUMNS)
 
 
+def _outputs(melt: Melt) -> DataFrame:
+    """Each path to write as `output`, with the entry_id that wins it and that entry's header."""
+    names = csv_field("first_col_name"), csv_field("second_col_name"), F.lit("Company_name,Date,Metric,Cost")
+    wanted = melt.entries.where("reason IS NULL AND output_csv IS NOT NULL").select(
+        stored_path(F.col("output_csv")).alias("output"), "entry_id", _record(*names).alias("header")
+    )
+    return latest(wanted, ["output"], ["entry_id"])
+
+
 def _record(*fields: Column) -> Column:
     return F.concat(F.concat_ws(",", *fields), F.lit("\n"))
 
 
-def _parts_in(folder: Folder) -> DataFrame:
-    parts = folder.files().where(F.col("path").rlike(_PART_PATH))
-    return parts.select(F.regexp_extract("path", _PART_PATH, 1), F.regexp_extract("path", _PART_PATH, 2).cast("bigint"))
+def _parts_among(files: DataFrame) -> DataFrame:
+    return files.where(F.col("path").rlike(_PART_NAME)).select(
+        F.regexp_replace("path", _PART_NAME, "").alias("output"),
+        F.regexp_extract("path", _PART_NAME, 1).cast("bigint").alias("part"),
+    )

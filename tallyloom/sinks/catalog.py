@@ -18,8 +18,12 @@ BATCH_COLUMN = "batch_id"
 
 
 def read_fresh(spark: SparkSession, table: str) -> DataFrame:
-    """A table as it is now, also if a stream or another session has written it since the last read."""
-    spark.catalog.refreshTable(table)
+    """A table as it is now, also if a stream or another session has written it since the last read.
+
+    The name may also be a format and a path, as in parquet.`/data/ledger`.
+    """
+    if "/" not in table:
+        spark.catalog.refreshTable(table)
     return spark.table(table)
 
 

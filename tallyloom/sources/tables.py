@@ -1,6 +1,8 @@
 """The input tables and their declared schemas. A data folder holds each as `<name>.parquet`."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 MONTH_COLUMNS = tuple(f"m{month:02d}" for month in range(1, 13))
 
@@ -52,3 +54,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Several tables of a data folder, in the order named."""
     return [read_table(spark, data_dir, name) for name in names]
+
+
+def in_declared_schema(rows: DataFrame, name: str) -> DataFrame:
+    """Rows from elsewhere with just the columns of the named table, in its types. What does not fit is null."""
+    return rows.select(*[F.col(field.name).try_cast(field.dataType) for field in StructType.fromDDL(SCHEMAS[name])])

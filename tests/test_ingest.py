@@ -8,6 +8,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from tallyloom import cli
 from tallyloom.plans import queries, sql
@@ -146,7 +147,8 @@ def test_the_command_line_takes_files_to_a_star(spark, space, landing, tmp_path_
     mappings = tmp_path_factory.mktemp("mappings")
     (mappings / "chart.csv").write_text("Account_no,GL_Name,GL_Category\n40000,Rent,Premises\n")
     assert run("load-mapping", "--folder", str(mappings)) == {"loaded": 1, "quarantined": 0}
-    overwrite(space.read("metadata").drop("entry_id"), space.table("unnumbered"))
+    by_hand = space.read("metadata").withColumns({"reason": F.lit("a note"), "date_row": F.expr("string(date_row)")})
+    overwrite(by_hand.drop("entry_id"), space.table("unnumbered"))
     ingest = ["ingest-files", "--metadata", space.table("unnumbered"), "--mapping", space.table("gl_mapping")]
     ingest += ["--folder", landing, "--copies", space.folder("out"), "--accounts", "1", "40000"]
     assert [run(*ingest)["appended"], run(*ingest)["appended"]] == [4, 4]

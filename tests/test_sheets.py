@@ -93,6 +93,14 @@ def test_a_shorter_copy_replaces_all_parts_of_a_longer_one_and_no_other_copy(spa
     assert bag(read_copies(spark, str(tmp_path)), "output_csv") == Counter({("kept.csv",): 30, ("shrunk.csv",): 2})
 
 
+def test_a_plain_file_at_the_path_is_replaced_by_one_file(spark, listed, tmp_path):
+    (tmp_path / "old.csv").write_text("written by another tool\n")
+    grid = trial_balance(*[[40000 + n, "Rent", n] for n in range(30)])
+    assert write_copies(melt_sheets(*listed(grid, output_csv="old.csv"), staged=True), str(tmp_path), 10) == 1
+    assert [record[-1] for record in records_of(tmp_path / "old.csv")] == ["Cost", *(f"{n}.0" for n in range(30))]
+    assert bag(read_copies(spark, str(tmp_path)), "output_csv") == Counter({("old.csv",): 30})
+
+
 @pytest.mark.parametrize("columns_per_piece", [1, 2, 100])
 def test_a_consolidating_sheet_has_categories_down_and_companies_across(spark, tmp_path, columns_per_piece):
     rows = [

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from tallyloom.session import run_together, scoped_settings
 from tallyloom.sinks import logged
-from tallyloom.sinks.catalog import append, append_batch, merge_into, overwrite
+from tallyloom.sinks.catalog import append, append_batch, merge_into, overwrite, read_fresh
 from tallyloom.sinks.files import write_files
 from tallyloom.sinks.logged import LoggedTable
 from tallyloom.sinks.scratch import shared_folder, short_lived_stages, stage
@@ -29,6 +29,11 @@ def test_append_refuses_rows_that_lack_a_column(spark, space):
     assert space.read("t").count() == 1
 
 
+def test_a_path_can_be_read_as_a_table(spark, awkward_dir):
+    mapping = read_fresh(spark, f"parquet.`{awkward_dir}/gl_mapping.parquet`")
+    assert mapping.columns == ["account_no", "gl_name", "gl_category"]
+
+
 def test_overwrite_replaces_the_schema(spark, space):
     overwrite(frame(spark, "old string", [("x",)]), space.table("t"))
     assert overwrite(frame(spark, "new int", []), space.table("t")) == 0
