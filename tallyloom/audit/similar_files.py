@@ -7,11 +7,12 @@ files with identical content only one is compared, and every candidate is then m
 
 from itertools import batched
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.amounts import finite
 from tallyloom.functions.digests import content_digest, row_hash
+from tallyloom.operators.columns import computed_once
 from tallyloom.operators.joins import lookup, tiled_join
 from tallyloom.sinks.scratch import stage
 
@@ -19,64 +20,87 @@ from tallyloom.sinks.scratch import stage
 BANDS = 16
 HASHES_PER_BAND = 5
 
+# Files with up to this many figures are compared as two arrays. Larger ones are joined figure by figure.
+ARRAY_LIMIT = 10_000
+
 _FIGURE = ("account_number", "company_name", "date_text", "metric", "cost")
+_PAIR = ("original_a", "original_b", "size_a", "size_b")
 
 
-def similar_files(ledger: DataFrame, threshold: float = 0.8) -> DataFrame:
+def similar_files(ledger: DataFrame, threshold: float = 0.8, array_limit: int = ARRAY_LIMIT) -> DataFrame:
     """Pairs file_a < file_b with their exact similarity, if it reaches the threshold.
 
     Identical files are always found. The bands are tuned for thresholds from 0.8 up.
     """
     figures = ledger.withColumn("cost", finite()).select("file_name", row_hash(*_FIGURE).alias("figure"))
-    bands = stage(_shared_bands(figures))
-    contents = stage(lookup(figures, bands.select("file_name").distinct(), ["file_name"], "inner").distinct())
+    suspects = stage(_suspects(figures))
+    contents = stage(lookup(figures, suspects, ["file_name"], "left_semi").distinct())
     files = stage(_with_originals(contents))
-    originals = files.where("file_name = original").select("file_name", "n_figures")
+    originals = files.where("file_name = original")
 
-    entries = bands.join(originals, "file_name")
-    met = tiled_join(_side(entries, "a"), _side(entries, "b"), ["band"])
-    candidates = met.where("original_a < original_b").drop("band").distinct()
-    alike = _measured(candidates, contents).where(F.col("similarity") >= threshold)
-    return _between_copies(alike.union(originals.select("file_name", "file_name", F.lit(1.0))), files)
+    candidates = _candidates(originals.join(suspects, "file_name"), threshold)
+    measured = _shared_figures(stage(candidates), contents, originals, array_limit).selectExpr(
+        "original_a", "original_b", "n_shared / (size_a + size_b - n_shared) AS similarity"
+    )
+    identical = originals.select("original", "original", F.lit(1.0))
+    return _between_copies(measured.where(F.col("similarity") >= threshold).union(identical), files)
 
 
-def _shared_bands(figures: DataFrame) -> DataFrame:
-    """file_name and band, for the bands that more than one file has."""
+def _suspects(figures: DataFrame) -> DataFrame:
+    """The files that share a band with another, each with its shared `bands`."""
     minima = [f"min(xxhash64(figure ^ {number}))" for number in range(BANDS * HASHES_PER_BAND)]
     bands = [f"xxhash64({', '.join(band)})" for band in batched(minima, HASHES_PER_BAND)]
     signed = figures.groupBy("file_name").agg(F.expr(f"array({', '.join(bands)}) AS bands"))
     entries = signed.select("file_name", F.explode("bands").alias("band"))
     shared = entries.groupBy("band").count().where("count > 1")
-    return lookup(entries, shared, ["band"], "left_semi")
+    return lookup(entries, shared, ["band"], "left_semi").groupBy("file_name").agg(F.expr("collect_set(band) AS bands"))
 
 
 def _with_originals(contents: DataFrame) -> DataFrame:
-    """Each file with n_figures and `original`, the first by name of the files identical to it."""
-    files = contents.groupBy("file_name").agg(F.expr("count(*) AS n_figures"), content_digest("figure").alias("digest"))
+    """Each file with its `size` in figures and its `original`, the first by name of the files identical to it."""
+    files = contents.groupBy("file_name").agg(F.expr("count(*) AS size"), content_digest("figure").alias("digest"))
     first = files.groupBy("digest").agg(F.min("file_name").alias("original"))
     return lookup(files, first, ["digest"]).drop("digest")
 
 
-def _side(entries: DataFrame, side: str) -> DataFrame:
-    return entries.selectExpr("band", f"file_name AS original_{side}", f"n_figures AS size_{side}")
-
-
-def _measured(candidates: DataFrame, contents: DataFrame) -> DataFrame:
-    of_a, of_b = (contents.withColumnRenamed("file_name", name) for name in ("original_a", "original_b"))
-    offered = lookup(of_a, candidates, ["original_a"], "inner")
+def _candidates(originals: DataFrame, threshold: float) -> DataFrame:
+    """Pairs that share a band and are close enough in size. Each is kept only in the least band that it shares."""
+    entries = originals.withColumn("band", F.explode("bands"))
+    side_a, side_b = (entries.select("band", *_of_side(side, "original", "size", "bands")) for side in "ab")
     return (
-        lookup(offered, of_b, ["original_b", "figure"], "left_semi")
-        .groupBy("original_a", "original_b", "size_a", "size_b")
-        .count()
-        .selectExpr("original_a", "original_b", "count / (size_a + size_b - count) AS similarity")
+        tiled_join(side_a, side_b, ["band"])
+        .where(f"original_a < original_b AND least(size_a, size_b) / greatest(size_a, size_b) >= {threshold}")
+        .where("band = array_min(array_intersect(bands_a, bands_b))")
+        .select(*_PAIR)
     )
 
 
+def _shared_figures(pairs: DataFrame, contents: DataFrame, originals: DataFrame, array_limit: int) -> DataFrame:
+    """The pairs with n_shared, the number of figures that both files have."""
+    contents = contents.withColumnRenamed("file_name", "original")
+    both_small = F.expr(f"greatest(size_a, size_b) <= {array_limit}")
+
+    small = lookup(contents, originals.where(f"size <= {array_limit}"), ["original"], "left_semi")
+    arrays = small.groupBy("original").agg(F.collect_list("figure").alias("figures"))
+    as_arrays = pairs.where(both_small)
+    for side in "ab":
+        as_arrays = lookup(as_arrays, arrays.select(*_of_side(side, "original", "figures")), [f"original_{side}"])
+    as_arrays = computed_once(as_arrays, n_shared=F.expr("size(array_intersect(figures_a, figures_b))"))
+
+    of_a, of_b = (contents.select(*_of_side(side, "original"), "figure") for side in "ab")
+    offered = lookup(of_a, pairs.where(~both_small), ["original_a"], "inner")
+    as_rows = lookup(offered, of_b, ["original_b", "figure"], "left_semi").groupBy(*_PAIR).count()
+    return as_arrays.select(*_PAIR, "n_shared").union(as_rows)
+
+
 def _between_copies(alike: DataFrame, files: DataFrame) -> DataFrame:
     """Pairs of originals as pairs of all their copies."""
-    copies_a = files.selectExpr("original AS original_a", "file_name AS one")
-    copies_b = files.selectExpr("original AS original_b", "file_name AS other")
+    copies_a, copies_b = (files.select(*_of_side(side, "original", "file_name")) for side in "ab")
     pairs = tiled_join(stage(lookup(copies_a, alike, ["original_a"], "inner")), copies_b, ["original_b"])
-    return pairs.where("original_a != original_b OR one < other").selectExpr(
-        "least(one, other) AS file_a", "greatest(one, other) AS file_b", "similarity"
+    return pairs.where("original_a != original_b OR file_name_a < file_name_b").selectExpr(
+        "least(file_name_a, file_name_b) AS file_a", "greatest(file_name_a, file_name_b) AS file_b", "similarity"
     )
+
+
+def _of_side(side: str, *columns: str) -> list[Column]:
+    return [F.col(name).alias(f"{name}_{side}") for name in columns]

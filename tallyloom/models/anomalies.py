@@ -1,10 +1,15 @@
 """Rank ledger rows by how surprising they are.
 
-Three things are learned from the ledger itself, and a row's score adds up its surprise at each:
+A series is a company's account under one metric. Three things are learned from the ledger itself, and
+a row's score adds up its surprise at each:
 
-- size: the usual amount of its company, account and metric, with the season of its category;
-- sign: how often that series has the row's sign, leaning on the account's habit where it is short;
-- rarity: in how few of the company's months the account is used at all.
+- size: the series' usual amount, with the season of its category;
+- sign: how often the series has the row's sign;
+- rarity: in how few of the company's months the account is used.
+
+Some categories, such as intercompany accounts, swing and change sign as a matter of course. So each
+category's own rate of wild amounts and odd signs limits how surprising one more can be. Evidence is
+counted in months, not rows, so a slip that was sent twice does not vouch for itself.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -21,30 +26,35 @@ _SERIES = ("company_name", "account_number", "metric")
 _SEASON = ("gl_category", "metric", "month")
 _SHOWN = ("file_name", "account_number", "company_name", "date_text", "metric", "cost", "gl_category")
 
-# In logarithms: the largest swing that counts as season, and the spread assumed before a series is known.
+# In logarithms: the largest swing that counts as season, the least on top of the season that counts as
+# wild, and the spread assumed before a series is known.
 _MAX_SWING = 2.5
+_WILD_SWING = 0.8
 _PRIOR_SPREAD = 0.3
-# What is assumed weighs as much as this many observations.
+# What is assumed weighs as much as this many months.
 _PRIOR_WEIGHT = 2
-# Sizes follow Student's t with this many degrees of freedom, so that one wild amount does not dwarf all else.
+# A shorter series cannot outvote a slip, and is measured against its account's other series instead.
+_MIN_MONTHS = 3
+# A sign that a series shows in a smaller share of its months is a slip rather than a habit.
+_MIN_HABIT = 0.2
+# Sizes that are not wild follow Student's t with this many degrees of freedom.
 _TAIL = 4
 
 
 def anomaly_scores(ledger: DataFrame, mapping: DataFrame) -> DataFrame:
     """Every ledger row with expected_cost, score, the main `reason` for it, and its review_rank from 1.
 
-    A row without an account or with a missing or zero cost cannot be judged and scores zero.
+    A row without an account or with a missing or zero cost cannot be assessed and scores zero.
     """
     rows = lookup(ledger, account_categories(mapping), ["account_number"]).withColumns(
         {"month_start": month_of_text(), "size": F.when(F.isnotnull("account_number"), F.ln(F.abs(finite())))}
     )
     rows = rows.withColumn("month", F.month("month_start"))
     months = stage(_months(rows))
-    swings = months.where(f"abs(swing) <= {_MAX_SWING}")
-    seasons = stage(swings.groupBy(*_SEASON).agg(F.expr(f"sum(swing) / (count(*) + {_PRIOR_WEIGHT}) AS season")))
-    habits = _habits(lookup(months, seasons, _SEASON).fillna(0.0, ["season"]))
-    judged = lookup(lookup(rows, seasons, _SEASON).fillna(0.0, ["season"]), habits, _SERIES)
-    ranked = dense_ids(stage(_scored(judged)), [F.desc("score"), *_SHOWN], "review_rank")
+    seasons = stage(_seasons(months))
+    series = stage(_series(_with_season(months, seasons)))
+    assessed = lookup(_with_season(rows, seasons), stage(_habits(series)), _SERIES)
+    ranked = dense_ids(stage(_scored(assessed)), [F.desc("score"), *_SHOWN], "review_rank")
     return ranked.select("review_rank", *_SHOWN, "expected_cost", "score", "reason")
 
 
@@ -53,49 +63,80 @@ def _months(rows: DataFrame) -> DataFrame:
     return (
         rows.where("size IS NOT NULL")
         .groupBy(*_SERIES, "gl_category", "month_start", "month")
+        .agg(F.expr("avg(size) AS size"), F.expr("var_pop(size) AS variance"), F.expr("avg(int(cost < 0)) AS negative"))
+        .withColumn("swing", F.col("size") - F.median("size").over(Window.partitionBy(*_SERIES)))
+    )
+
+
+def _seasons(months: DataFrame) -> DataFrame:
+    """The usual swing of each month of the year. An undated row may be of any, which adds `doubt` to it."""
+    return (
+        months.where(f"abs(swing) <= {_MAX_SWING}")
+        .groupBy(*_SEASON)
         .agg(
-            F.expr("avg(size) AS size"),
-            F.expr("var_pop(size) AS variance"),
-            F.expr("count(*) AS n_rows"),
-            F.expr("count_if(cost < 0) AS n_negative"),
+            F.expr(f"sum(swing) / (count(*) + {_PRIOR_WEIGHT}) AS season"),
+            F.expr("nvl2(month, 0, var_pop(swing)) AS doubt"),
         )
-        .withColumn("swing", F.col("size") - F.median("size").over(Window.partitionBy(*_SERIES)))
     )
 
 
-def _habits(months: DataFrame) -> DataFrame:
-    """Per series: its level and spread, its signs and its account's, and its months and its company's."""
+def _with_season(rows: DataFrame, seasons: DataFrame) -> DataFrame:
+    return lookup(rows, seasons, _SEASON).fillna(0.0, ["season", "doubt"])
+
+
+def _series(months: DataFrame) -> DataFrame:
+    """Per series: its level and variance without the season, and how many of its months were negative or wild."""
     # 1.4826 turns a median distance into a standard deviation.
-    variance = "pow(1.4826 * median(abs(size - season - level)), 2) + median(variance)"
+    seen = "pow(1.4826 * median(abs(size - season - level)), 2) + median(variance)"
     assumed = _PRIOR_WEIGHT * _PRIOR_SPREAD**2
-    series = stage(
+    return (
         months.withColumn("level", F.median(F.expr("size - season")).over(Window.partitionBy(*_SERIES)))
-        .groupBy(*_SERIES, "level")
+        .groupBy(*_SERIES, "gl_category", "level")
         .agg(
-            F.expr(f"sqrt((count(*) * ({variance}) + {assumed}) / (count(*) + {_PRIOR_WEIGHT})) AS spread"),
+            F.expr(f"(count(*) * ({seen}) + {assumed}) / (count(*) + {_PRIOR_WEIGHT}) AS variance"),
             F.expr("count(*) AS n_months"),
-            F.expr("sum(n_rows) AS n_rows"),
-            F.expr("sum(n_negative) AS n_negative"),
+            F.expr("sum(negative) AS n_negative"),
+            F.expr(f"count_if(abs(size - season - level) + sqrt(variance) > {_WILD_SWING}) AS n_wild"),
         )
     )
-    negative_share = F.expr("(sum(n_negative) + 1) / (sum(n_rows) + 2) AS negative_share")
-    accounts = series.groupBy("account_number").agg(negative_share)
+
+
+def _habits(series: DataFrame) -> DataFrame:
+    """The series, each beside what is known of its account, its company and its category."""
+    accounts = series.groupBy("account_number", "metric").agg(
+        F.expr("avg(level) AS account_level"),
+        F.expr("var_pop(level) + avg(variance) AS account_variance"),
+        F.expr("(sum(n_negative) + 1) / (sum(n_months) + 2) AS account_negative"),
+    )
     companies = series.groupBy("company_name", "metric").agg(F.expr("max(n_months) AS company_months"))
-    return lookup(lookup(series, accounts, ["account_number"]), companies, ["company_name", "metric"])
+    rarer = "least(n_negative, n_months - n_negative)"
+    categories = series.groupBy("gl_category").agg(
+        F.expr(f"(sum(IF({rarer} < {_MIN_HABIT} * n_months, {rarer}, 0)) + 1) / (sum(n_months) + 2) AS slip_rate"),
+        F.expr("(sum(n_wild) + 1) / (sum(n_months) + 2) AS wild_rate"),
+    )
+    known = lookup(lookup(series, accounts, ["account_number", "metric"]), companies, ["company_name", "metric"])
+    known = lookup(known, categories, ["gl_category"]).drop("gl_category")
+    return known.withColumns(
+        {name: F.expr(f"IF(n_months < {_MIN_MONTHS}, account_{name}, {name})") for name in ("level", "variance")}
+    )
 
 
 def _scored(rows: DataFrame) -> DataFrame:
-    others_alike = "IF(cost < 0, n_negative, n_rows - n_negative) - 1"
-    account_alike = "IF(cost < 0, negative_share, 1 - negative_share)"
+    off = "abs(size - level - season)"
+    as_usual = f"pow(1 + pow({off}, 2) / (variance + doubt) / {_TAIL}, -{(_TAIL + 1) / 2})"
+    as_wild = f"wild_rate * exp(-{off} / 2)"
+    others_alike = "greatest(IF(cost < 0, n_negative, n_months - n_negative) - 1, 0)"
+    account_alike = "IF(cost < 0, account_negative, 1 - account_negative)"
+    alike = f"({others_alike} + {_PRIOR_WEIGHT} * {account_alike}) / (n_months - 1 + {_PRIOR_WEIGHT})"
     surprises = {
-        "size": f"{(_TAIL + 1) / 2} * log1p(pow((size - level - season) / spread, 2) / {_TAIL})",
-        "sign": f"ln((n_rows - 1 + {_PRIOR_WEIGHT}) / ({others_alike} + {_PRIOR_WEIGHT} * {account_alike}))",
-        "rarity": "nvl2(size, ln(company_months / n_months), NULL)",
+        "size": f"-ln((1 - wild_rate) * {as_usual} + {as_wild})",
+        "sign": f"-ln(IF({alike} < {_MIN_HABIT}, slip_rate, {alike}))",
+        "rarity": "ln(company_months / n_months)",
     }
     named = ", ".join(f"named_struct('surprise', by_{name}, 'reason', '{name}')" for name in surprises)
     return rows.withColumns({f"by_{name}": F.expr(surprise) for name, surprise in surprises.items()}).selectExpr(
         *_SHOWN,
-        "round(IF(2 * n_negative > n_rows, -1, 1) * exp(level + season), 2) AS expected_cost",
+        "IF(2 * n_negative > n_months, -1, 1) * rint(exp(level + season) * 100) / 100 AS expected_cost",
         "coalesce(rint((by_size + by_sign + by_rarity) * 1e6) / 1e6, 0) AS score",
         f"nvl2(size, greatest({named}).reason, NULL) AS reason",
     )

@@ -5,6 +5,8 @@ import unicodedata
 from collections import Counter, defaultdict
 from itertools import combinations
 
+import pytest
+
 from tallyloom.audit.queries import near_duplicate_files
 from tallyloom.audit.similar_files import similar_files
 from tallyloom.companies.queries import company_name_matching
@@ -28,11 +30,13 @@ def test_similar_files_are_those_that_comparing_all_pairs_finds(spark, data_dir)
     assert expected and bag(near_duplicate_files(spark, data_dir)) == expected
 
 
-def test_copies_pair_with_each_other_and_with_the_copies_of_a_near_copy(spark):
+@pytest.mark.parametrize("array_limit", [39, 1000])
+def test_copies_pair_with_each_other_and_with_the_copies_of_a_near_copy(spark, array_limit):
     contents = {f"{n} copy": set(range(40)) for n in range(12)} | {f"{n} edit": set(range(2, 41)) for n in range(5)}
     contents |= {"half": set(range(20)), "other": {100}, "other again": {100}}
     rows = [ledger_row(file_name=name, company_name=None, cost=cost) for name in contents for cost in contents[name]]
-    assert bag(similar_files(frame(spark, "structured_ledger", rows + rows[:50]))) == all_similar_pairs(contents)
+    found = similar_files(frame(spark, "structured_ledger", rows + rows[:50]), array_limit=array_limit)
+    assert bag(found) == all_similar_pairs(contents)
 
 
 def test_matched_names_are_those_that_comparing_all_pairs_finds(spark, data_dir):

@@ -141,6 +141,21 @@ def test_planted_slips_rank_first_with_their_reasons(spark):
     assert [(row.score, row.reason) for row in ranked[-4:]] == [(0, None)] * 4
 
 
+def test_most_slips_planted_in_the_sample_ledger_reach_the_top_ranks(spark, sample_dir):
+    # The slips are made up for the test: one company row in 500 gets a wrong sign, another a hundredfold cost.
+    drawn = f"IF({NAMED_COMPANY} AND {IN_RANGE} AND cost != 0, pmod(hash(file_name, cost), 500), NULL)"
+    ledger = read_table(spark, sample_dir, "structured_ledger").withColumns(
+        {
+            "file_name": F.expr(f"CASE {drawn} WHEN 0 THEN 'sign' WHEN 1 THEN 'size' ELSE file_name END"),
+            "cost": F.expr(f"cost * CASE {drawn} WHEN 0 THEN -1 WHEN 1 THEN 100 ELSE 1 END"),
+        }
+    )
+    ranked = anomaly_scores(ledger, read_table(spark, sample_dir, "gl_mapping"))
+    is_found = F.expr(f"int(review_rank <= {ledger.count() // 50} AND reason = file_name)")
+    shares = dict(ranked.where("file_name IN ('sign', 'size')").groupBy("file_name").agg(F.avg(is_found)).collect())
+    assert shares["sign"] >= 0.9 and shares["size"] >= 0.9
+
+
 def test_every_ledger_row_gets_a_finite_score_and_a_rank(spark, awkward_dir):
     ranked = sorted(queries.ledger_anomaly_scores(spark, awkward_dir).collect())
     n_rows = read_table(spark, awkward_dir, "structured_ledger").count()
