@@ -26,7 +26,9 @@ def monetary_unit_sample(
     rows = posted.where(~is_consolidated(consolidated)).withColumn("cost", cents()).select(*order)
 
     def points_up_to(amount: str) -> str:
-        return f"bigint(({amount} + {interval - first_point}) / {interval})"
+        # Dividing decimals is slow, so it is left for totals that do not fit a bigint.
+        shifted = f"({amount} + {interval - first_point})"
+        return f"coalesce(try_cast({shifted} AS bigint) DIV {interval}, {shifted} DIV {interval})"
 
     return (
         running_total(rows, order, F.abs("cost"), "running_total")

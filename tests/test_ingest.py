@@ -139,11 +139,25 @@ def test_a_close_fails_with_its_star_build_but_keeps_what_came_before(spark, spa
     assert space.read("profile").select("section").distinct().count() == 9
 
 
-def test_the_command_line_takes_files_to_a_star(spark, space, landing, tmp_path_factory, capsys):
-    def run(job, *options):
+@pytest.fixture
+def run(space, capsys):
+    def command(job, *options):
         cli.main([job, "--database", space.database, *options])
         return json.loads(capsys.readouterr().out)
 
+    return command
+
+
+def test_the_command_line_ingests_cells_closes_and_profiles(space, inputs, run):
+    options = ["--metadata", inputs[0], "--cells", inputs[1], "--mapping", inputs[2], "--copies", space.folder("out")]
+    n_rows = run("ingest-cells", *options)["appended"]
+    assert run("close", *options) == {"control_totals": space.read("control_totals").count()}
+    assert space.read("control_totals").agg(F.sum("n_rows")).first()[0] == 2 * n_rows
+    run("profile", "--source", space.source("structured_ledger"), "--consolidated", "Nobody")
+    assert space.read("profile").where("item = 'warning'").count() == 1
+
+
+def test_the_command_line_takes_files_to_a_star(space, landing, tmp_path_factory, run):
     mappings = tmp_path_factory.mktemp("mappings")
     (mappings / "chart.csv").write_text("Account_no,GL_Name,GL_Category\n40000,Rent,Premises\n")
     assert run("load-mapping", "--folder", str(mappings)) == {"loaded": 1, "quarantined": 0}
