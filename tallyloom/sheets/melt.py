@@ -149,7 +149,7 @@ def value_cells(
     usable = columns.where("reason IS NULL AND col_idx <= width")
     in_block = lookup(values, usable, [*key, "col_idx"], "inner").where("row_idx > data_start_row")
     return lookup(in_block, lines, [*key, "row_idx"]).select(
-        *("entry_id", "file_name", "row_idx", "col_idx", "account_number", "account_name"),
+        *("entry_id", "file_name", "first_col_name", "row_idx", "col_idx", "account_number", "account_name"),
         *_labels(),
         *("cost", "kind", "raw_text"),
         F.col("date_text_cell.day").alias("typed_date"),
