@@ -3,7 +3,7 @@
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from functools import partial
 
 import pyarrow as pa
@@ -55,9 +55,7 @@ class Folder:
 
     def read(self, file_format: str, schema: str | None = None, **options: object) -> DataFrame:
         """All files at any depth, through one of Spark's readers."""
-        # Left alone, Spark starts one listing task for every subfolder, however few cores there are.
-        cores = str(self._spark.sparkContext.defaultParallelism)
-        with scoped_settings(self._spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}):
+        with listing_by_cores(self._spark):
             return self._spark.read.load(self.path, file_format, schema, recursiveFileLookup=True, **options)
 
     def source_file(self, address: str = "_metadata.file_path") -> Column:
@@ -77,6 +75,12 @@ class Folder:
         return spread.mapInArrow(partial(_list, self.uri, True), _LISTING).where("size_bytes IS NOT NULL")
 
 
+def listing_by_cores(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, list files with one task per core. Left alone, Spark starts one for every subfolder."""
+    cores = str(spark.sparkContext.defaultParallelism)
+    return scoped_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores})
+
+
 def open_in_task(uri: str) -> tuple[fs.FileSystem, str]:
     """The file system and the path behind `Folder.uri`."""
     return fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", uri))
