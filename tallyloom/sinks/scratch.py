@@ -32,16 +32,21 @@ def unique_name(prefix: str) -> str:
     return f"{prefix}_{uuid.uuid4().hex[:16]}"
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def scratch_folder(spark: SparkSession) -> str:
+    """Where `stage` writes now: the folder of the enclosing `short_lived_stages`, or else the application's."""
+    return _block_folder.get() or _application_folder(spark, shared_folder(spark))
+
+
+def stage(rows: DataFrame, scratch: str | None = None, **options: object) -> DataFrame:
     """Compute rows once, write them to shared scratch space and read them from there.
 
     The copy outlives any executor, cuts the lineage, prunes like any Parquet table and has a known
-    size, by which Spark decides whether to broadcast it. It is removed when the application ends.
+    size, by which Spark decides whether to broadcast it. It lasts as long as its `scratch_folder`.
+    `options` go to the Parquet writer.
     """
     spark = rows.sparkSession
-    scratch = _block_folder.get() or _application_folder(spark, shared_folder(spark))
-    path = f"{scratch}/{unique_name('stage')}"
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
+    path = f"{scratch or scratch_folder(spark)}/{unique_name('stage')}"
+    rows.write.options(**options).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
