@@ -6,6 +6,8 @@ each. Readers follow the manifest, so they never see the files of a failed attem
 """
 
 import json
+import os
+import re
 import uuid
 from collections.abc import Callable, Iterator
 from functools import partial
@@ -17,6 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tallyloom.llm.arrays import bounds_of, portions
 from tallyloom.llm.bit_packing import TokenFile, TokenFileWriter, bits_for
@@ -33,7 +36,8 @@ ship_with_tasks(__name__)
 FILE_TOKENS = 2**27
 
 _IDS_PER_BATCH = 2**21
-_WORDS_PER_CALL = 2_000
+_WORDS_PER_RUN = 200
+_SENTENCE_MARKS = ".,;:!?"
 
 
 def write_token_files(
@@ -67,13 +71,17 @@ class TextEncoder:
     """A tokenizer that is asked about each different word only once, if its tokens never span words."""
 
     def __init__(self, definition: bytes, end_id: int) -> None:
+        # Spark gives a task one core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_buffer(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._end_id = end_id
         self._by_words = _splits_at_spaces(json.loads(definition))
         self._ids_of = Memo(self._encode_words) if self._by_words else self._encode_texts
-        self.bits = bits_for(max(end_id, *self._tokenizer.get_vocab().values()) + 1)
+        vocabulary = self._tokenizer.get_vocab()
+        self._token_bytes = np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int64)
+        self.bits = bits_for(max(end_id + 1, len(self._token_bytes)))
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by the end id, and how many each has."""
@@ -85,18 +93,21 @@ class TextEncoder:
         return np.insert(ids, bounds[1:], self._end_id), np.diff(bounds) + 1
 
     def _encode_texts(self, texts: list[bytes]) -> list[bytes]:
-        encoded = (self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False) for text in texts)
-        return [np.array(encoding.ids, "<u4").tobytes() for encoding in encoded]
+        decoded = [text.decode(errors="replace") for text in texts]
+        encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
+        return [np.array(encoding.ids, "<u4").tobytes() for encoding in encodings]
 
     def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        results = []
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            some = [word.decode(errors="replace") for word in words[first : first + _WORDS_PER_CALL]]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, "<u4").tobytes()
-            bounds = 4 * np.searchsorted(encoding.word_ids, np.arange(len(some) + 1))
-            results += [ids[start:stop] for start, stop in pairwise(bounds.tolist())]
-        return results
+        """A call costs more than a word, so plain words go in as running text and are parted by their byte counts."""
+        plain = [word for word in words if word[0] in b" \n" and word[1:].decode(errors="replace").isalnum()]
+        runs = [b"".join(plain[first : first + _WORDS_PER_RUN]) for first in range(0, len(plain), _WORDS_PER_RUN)]
+        ids = b"".join(self._encode_texts(runs))
+        token_bounds = bounds_of(self._token_bytes[np.frombuffer(ids, "<u4")])
+        bounds = 4 * np.searchsorted(token_bounds, Texts.joined(plain).bounds)
+        results = {word: ids[start:stop] for word, (start, stop) in zip(plain, pairwise(bounds.tolist()))}
+        others = [word for word in words if word not in results]
+        results.update(zip(others, self._encode_texts(others)))
+        return list(map(results.get, words))
 
 
 def _splits_at_spaces(definition: dict) -> bool:
@@ -107,19 +118,22 @@ def _splits_at_spaces(definition: dict) -> bool:
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
-        and all([added["content"]] == added["content"].split() for added in definition.get("added_tokens", []))
-        and not any(added["rstrip"] for added in definition.get("added_tokens", []))
+        and set(ByteLevel.alphabet()) <= set(dict(definition["model"]["vocab"]))
+        and not any(
+            added["rstrip"] or re.search(rf"[\s{_SENTENCE_MARKS}]|\A\w", added["content"])
+            for added in definition.get("added_tokens", [])
+        )
     )
 
 
 def _words(texts: Texts) -> Pieces:
-    """Cut before each space or line feed that surely follows something other than white space."""
-    places = np.flatnonzero(texts.is_among(b" \n"))
+    """Cut where a token surely ends: at a space or line feed after no white space, and at a mark after a to z."""
     before = np.frombuffer(b"   " + texts.data, np.uint8)
+    spaces, marks = (np.flatnonzero(texts.is_among(wanted)) for wanted in (b" \n", _SENTENCE_MARKS.encode()))
     # In UTF-8, white space beyond ASCII has two bytes led by C2, or three led by E1, E2 or E3.
-    lead = before[places]
-    doubtful = (before[places + 2] <= 0x20) | (before[places + 1] == 0xC2) | ((lead >= 0xE1) & (lead <= 0xE3))
-    return texts.cut_before(places[~doubtful])
+    lead, last = before[spaces], before[marks + 2]
+    doubtful = (before[spaces + 2] <= 0x20) | (before[spaces + 1] == 0xC2) | ((lead >= 0xE1) & (lead <= 0xE3))
+    return texts.cut_before(np.concatenate([spaces[~doubtful], marks[(last >= ord("a")) & (last <= ord("z"))]]))
 
 
 def _write(
