@@ -42,6 +42,22 @@ def portions(bounds: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
     return pairwise(np.unique([0, *np.searchsorted(bounds, marks), len(bounds) - 1]).tolist())
 
 
+def sorting_order(hashes: np.ndarray) -> np.ndarray:
+    """`argsort` for unsigned hashes. A plain sort with the places in the low bits does nearly all, and is faster."""
+    low_bits = np.uint64(2 ** len(hashes).bit_length() - 1)
+    order = (np.sort(hashes & ~low_bits | np.arange(len(hashes), dtype=np.uint64)) & low_bits).view(np.int64)
+    return order[np.argsort(hashes[order], kind="stable")]
+
+
+def distinct_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different hashes in order, and for each hash its place among them."""
+    order, is_new = sorting_order(hashes), np.ones(len(hashes), np.bool_)
+    ordered, places = hashes[order], np.empty(len(hashes), np.int64)
+    is_new[1:] = ordered[1:] != ordered[:-1]
+    places[order] = np.cumsum(is_new) - 1
+    return ordered[is_new], places
+
+
 def scrambled(values: np.ndarray) -> np.ndarray:
     """A one-to-one hash of unsigned 64-bit values: the finaliser of SplitMix64."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.llm.arrays import bounds_of, followed_by, owners, run_sums, scrambled
+from tallyloom.llm.arrays import bounds_of, followed_by, owners, run_sums, scrambled, sorting_order
 from tallyloom.llm.documents import KEY, keyed, with_decisions, without_lines
 from tallyloom.llm.staging import settle
 from tallyloom.llm.texts import WHITE_SPACE, Pieces, in_portions, list_column
@@ -122,7 +122,7 @@ def _n_repeated_words(words: Pieces) -> np.ndarray:
     hashes, text = words.strings.hashes(), owners(words.bounds).astype(np.uint64)
     firsts = np.flatnonzero(text[:-2] == text[2:])
     windows = (followed_by(followed_by(hashes[:-2], hashes[1:-1]), hashes[2:]) ^ scrambled(text[2:]))[firsts]
-    order = np.argsort(windows)
+    order = sorting_order(windows)
     twins = np.flatnonzero(np.diff(windows[order]) == 0)
     repeated = firsts[order[np.concatenate([twins, twins + 1])]]
     is_repeat = np.zeros(len(hashes), np.bool_)

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from tallyloom.llm.arrays import bounds_of, portions, run_sums
+from tallyloom.llm.arrays import bounds_of, portions
 from tallyloom.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -53,6 +53,12 @@ class Texts:
         buffers = [None, pa.py_buffer(self.bounds), pa.py_buffer(self.data)]
         return pa.Array.from_buffers(pa.large_binary(), len(self.bounds) - 1, buffers)
 
+    def take(self, places: np.ndarray) -> "Texts":
+        """The strings at these places."""
+        _, offsets, data = self.to_arrow().take(places).buffers()
+        bounds = np.frombuffer(offsets, np.int64, len(places) + 1)
+        return Texts(data.to_pybytes()[: bounds[-1]], bounds)
+
     def lengths(self) -> np.ndarray:
         return np.diff(self.bounds)
 
@@ -71,7 +77,7 @@ class Texts:
 
     def count(self, wanted: bytes) -> np.ndarray:
         """For each string, how many of its bytes are among the wanted."""
-        return run_sums(self.is_among(wanted), self.bounds)
+        return np.diff(np.searchsorted(np.flatnonzero(self.is_among(wanted)), self.bounds))
 
     def n_code_points(self) -> np.ndarray:
         return self.lengths() - self.count(bytes(range(0x80, 0xC0)))
