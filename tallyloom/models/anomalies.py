@@ -3,7 +3,7 @@
 A series is a company's account under one metric. Three things are learned from the ledger itself, and
 a row's score adds up its surprise at each:
 
-- size: the series' usual amount, with the season of its category;
+- size: the series' usual amount, with the season of its account, which leans on that of its category;
 - sign: how often the series has the row's sign;
 - rarity: in how few of the company's months the account is used.
 
@@ -12,27 +12,27 @@ category's own rate of wild amounts and odd signs limits how surprising one more
 counted in months, not rows, so a slip that was sent twice does not vouch for itself.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.amounts import finite
 from tallyloom.functions.dates import month_of_text
 from tallyloom.mapping.enrich import account_categories
+from tallyloom.models.evidence import NOISE, array_median, leaning_on, middle_two
 from tallyloom.operators.joins import lookup
 from tallyloom.operators.numbering import dense_ids
 from tallyloom.sinks.scratch import stage
 
 _SERIES = ("company_name", "account_number", "metric")
-_SEASON = ("gl_category", "metric", "month")
+_ACCOUNT = ("account_number", "metric")
 _SHOWN = ("file_name", "account_number", "company_name", "date_text", "metric", "cost", "gl_category")
 
-# In logarithms: the largest swing that counts as season, the least on top of the season that counts as
-# wild, and the spread assumed before a series is known.
-_MAX_SWING = 2.5
+# In logarithms: the least swing on top of the season that counts as wild.
 _WILD_SWING = 0.8
-_PRIOR_SPREAD = 0.3
 # What is assumed weighs as much as this many months.
 _PRIOR_WEIGHT = 2
+# A category's season weighs as much as this many of an account's own months.
+_CATEGORY_WEIGHT = 12
 # A shorter series cannot outvote a slip, and is measured against its account's other series instead.
 _MIN_MONTHS = 3
 # A sign that a series shows in a smaller share of its months is a slip rather than a habit.
@@ -49,54 +49,58 @@ def anomaly_scores(ledger: DataFrame, mapping: DataFrame) -> DataFrame:
     rows = lookup(ledger, account_categories(mapping), ["account_number"]).withColumns(
         {"month_start": month_of_text(), "size": F.when(F.isnotnull("account_number"), F.ln(F.abs(finite())))}
     )
-    rows = rows.withColumn("month", F.month("month_start"))
-    months = stage(_months(rows))
-    seasons = stage(_seasons(months))
-    series = stage(_series(_with_season(months, seasons)))
-    assessed = lookup(_with_season(rows, seasons), stage(_habits(series)), _SERIES)
-    ranked = dense_ids(stage(_scored(assessed)), [F.desc("score"), *_SHOWN], "review_rank")
+    rows = rows.withColumn("month", F.expr("coalesce(month(month_start), 0)"))
+    histories = stage(_histories(rows))
+    seasons = stage(_seasons(histories))
+    series = stage(_series(lookup(histories, seasons, _ACCOUNT)))
+    assessed = lookup(rows, lookup(_habits(series), seasons, _ACCOUNT), _SERIES).withColumns(
+        {name: F.expr(f"coalesce(seasons[month].{name}, 0)") for name in ("season", "doubt")}
+    )
+    ranked = dense_ids(_scored(assessed), [F.desc("score"), *_SHOWN], "review_rank")
     return ranked.select("review_rank", *_SHOWN, "expected_cost", "score", "reason")
 
 
-def _months(rows: DataFrame) -> DataFrame:
-    """One row per series and month, which bounds the medians that are taken over a series."""
+def _histories(rows: DataFrame) -> DataFrame:
+    """Each series with the array of its `months`, which the calendar bounds. Undated rows form the month 0."""
     return (
         rows.where("size IS NOT NULL")
         .groupBy(*_SERIES, "gl_category", "month_start", "month")
         .agg(F.expr("avg(size) AS size"), F.expr("var_pop(size) AS variance"), F.expr("avg(int(cost < 0)) AS negative"))
-        .withColumn("swing", F.col("size") - F.median("size").over(Window.partitionBy(*_SERIES)))
+        .groupBy(*_SERIES, "gl_category")
+        .agg(F.expr("collect_list(struct(month, size, variance)) AS months"), F.expr("sum(negative) AS n_negative"))
+        .withColumn("typical", F.expr(array_median("months.size")))
     )
 
 
-def _seasons(months: DataFrame) -> DataFrame:
-    """The usual swing of each month of the year. An undated row may be of any, which adds `doubt` to it."""
+def _seasons(histories: DataFrame) -> DataFrame:
+    """Per account, a map of `seasons`: each month's usual swing. An undated row may be of any, which adds `doubt`."""
+    swings = histories.selectExpr(*_ACCOUNT, "gl_category", "typical", "inline(months)")
+    figures = F.expr(f"{middle_two('size - typical')} AS swings"), F.expr("count(*) AS n")
+    # 1.4826 turns a median distance into a standard deviation.
+    doubt = F.expr("IF(month = 0, pow(1.4826 * percentile_approx(abs(size - typical), 0.5), 2), 0) AS doubt")
+    category = ["gl_category", "metric", "month"]
+    categories = swings.groupBy(*category).agg(*figures, doubt)
+    usual = categories.selectExpr(*category, f"{leaning_on('0', 'swings', 'n', _PRIOR_WEIGHT)} AS usual", "doubt")
     return (
-        months.where(f"abs(swing) <= {_MAX_SWING}")
-        .groupBy(*_SEASON)
-        .agg(
-            F.expr(f"sum(swing) / (count(*) + {_PRIOR_WEIGHT}) AS season"),
-            F.expr("nvl2(month, 0, var_pop(swing)) AS doubt"),
-        )
+        lookup(swings.groupBy("account_number", *category).agg(*figures), usual, category)
+        .withColumn("season", F.expr(leaning_on("usual", "swings", "n", _CATEGORY_WEIGHT)))
+        .groupBy(*_ACCOUNT)
+        .agg(F.expr("map_from_entries(collect_list(struct(month, struct(season, doubt)))) AS seasons"))
     )
 
 
-def _with_season(rows: DataFrame, seasons: DataFrame) -> DataFrame:
-    return lookup(rows, seasons, _SEASON).fillna(0.0, ["season", "doubt"])
-
-
-def _series(months: DataFrame) -> DataFrame:
+def _series(histories: DataFrame) -> DataFrame:
     """Per series: its level and variance without the season, and how many of its months were negative or wild."""
-    # 1.4826 turns a median distance into a standard deviation.
-    seen = "pow(1.4826 * median(abs(size - season - level)), 2) + median(variance)"
-    assumed = _PRIOR_WEIGHT * _PRIOR_SPREAD**2
+    distances = "transform(sizes, size -> abs(size - level))"
+    seen = f"pow(1.4826 * {array_median(distances)}, 2) + {array_median('months.variance')}"
+    reach = f"zip_with({distances}, months.variance, (distance, variance) -> distance + sqrt(variance))"
     return (
-        months.withColumn("level", F.median(F.expr("size - season")).over(Window.partitionBy(*_SERIES)))
-        .groupBy(*_SERIES, "gl_category", "level")
-        .agg(
-            F.expr(f"(count(*) * ({seen}) + {assumed}) / (count(*) + {_PRIOR_WEIGHT}) AS variance"),
-            F.expr("count(*) AS n_months"),
-            F.expr("sum(negative) AS n_negative"),
-            F.expr(f"count_if(abs(size - season - level) + sqrt(variance) > {_WILD_SWING}) AS n_wild"),
+        histories.withColumn("sizes", F.expr("transform(months, each -> each.size - seasons[each.month].season)"))
+        .withColumns({"level": F.expr(array_median("sizes")), "n_months": F.size("months")})
+        .selectExpr(
+            *(*_SERIES, "gl_category", "level", "n_months", "n_negative"),
+            f"(n_months * ({seen}) + {_PRIOR_WEIGHT * NOISE**2}) / (n_months + {_PRIOR_WEIGHT}) AS variance",
+            f"size(filter({reach}, swing -> swing > {_WILD_SWING})) AS n_wild",
         )
     )
 

@@ -2,8 +2,8 @@
 
 A series has one or two years of noisy months, too few to show its own season. So the season is pooled
 over all companies that use the account, and leans on neighbouring accounts where those are few. Level
-and growth are the series' own medians, which a slipped decimal point does not move. All of it is
-measured in logarithms, where season and growth add up.
+and growth are the series' own. All three are medians, which a slipped decimal point does not move, and are
+measured in logarithms, where they add up.
 """
 
 import logging
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.amounts import finite
 from tallyloom.functions.dates import month_of_text
 from tallyloom.functions.names import is_named_company
+from tallyloom.models.evidence import NOISE, leaning_on, middle_two
 from tallyloom.operators.columns import computed_once
 from tallyloom.operators.joins import lookup
 from tallyloom.settings import CONSOLIDATED, PROFIT_AND_LOSS, AccountRange
@@ -26,10 +27,6 @@ log = logging.getLogger(__name__)
 MIN_HISTORY = 12
 
 _SERIES = ("company_name", "account_number")
-# In logarithms: the largest swing that counts as season, and the largest yearly growth that is believed.
-_MAX_SWING = 0.7
-_MAX_GROWTH = 0.3
-_GROWTH_DAMPING = 0.5
 # Accounts within one block of this many numbers are neighbours, and weigh as much as this many months.
 _BLOCK_WIDTH = 500
 _BLOCK_WEIGHT = 3
@@ -67,6 +64,7 @@ def forecast_movements(
     history = values.where(f"month_start < {start}").withColumns(
         {"age": F.expr(f"int(months_between({start}, month_start))"), "size": F.expr("ln(abs(value))")}
     )
+    history = _without_growth(history)
     seasons = stage(_seasons(history))
     ahead = _levels(_with_season(history, seasons)).selectExpr("*", f"explode(sequence(0, {months - 1})) AS step")
     ahead = _with_season(ahead.withColumn("month_start", F.expr(f"add_months({start}, step)")), seasons)
@@ -93,17 +91,33 @@ def forecast_errors(forecasts: DataFrame) -> ForecastErrors:
     return ForecastErrors(*figures.first())
 
 
+def _without_growth(history: DataFrame) -> DataFrame:
+    """With each series' monthly `growth`, and with every size as it would be in the first forecast month."""
+    series = Window.partitionBy(*_SERIES)
+    year_before = F.max("size").over(series.orderBy("age").rangeBetween(12, 12))
+    yearly, n_compared = F.coalesce(F.median("change").over(series), F.lit(0.0)), F.count("change").over(series)
+    # Growth is believed as far as it stands out from noise. Two months cannot outvote a slip, so they show nothing.
+    evidence = "greatest(n_compared - 2, 0) * yearly * yearly"
+    return (
+        history.withColumn("change", F.col("size") - year_before)
+        .withColumns({"yearly": yearly, "n_compared": n_compared})
+        .withColumn("growth", F.expr(f"yearly / 12 * {evidence} / ({evidence} + {NOISE**2})"))
+        .withColumn("size", F.expr("size + growth * age"))
+    )
+
+
 def _seasons(history: DataFrame) -> DataFrame:
     """account_number, month of the year and season: the usual swing from a series' median."""
     typical = F.median("size").over(Window.partitionBy(*_SERIES))
-    swings = history.withColumn("swing", F.col("size") - typical).where(f"abs(swing) <= {_MAX_SWING}")
+    swings = history.withColumn("swing", F.col("size") - typical).where("swing IS NOT NULL")
     per_account = swings.groupBy("account_number", F.month("month_start").alias("month")).agg(
-        F.expr("sum(swing) AS swing"), F.expr("count(*) AS n_values")
+        F.expr(f"{middle_two('swing')} AS swings"), F.expr("count(*) AS n_values")
     )
     block = f"OVER (PARTITION BY account_number DIV {_BLOCK_WIDTH}, month)"
-    of_neighbours = f"sum(swing) {block} / sum(n_values) {block}"
-    season = f"(swing + {_BLOCK_WEIGHT} * {of_neighbours}) / (n_values + {_BLOCK_WEIGHT})"
-    return per_account.selectExpr("account_number", "month", f"{season} AS season")
+    of_neighbours = F.expr(f"percentile((swings[0] + swings[1]) / 2, 0.5, n_values) {block}")
+    season = leaning_on("of_neighbours", "swings", "n_values", _BLOCK_WEIGHT)
+    compared = per_account.withColumn("of_neighbours", of_neighbours)
+    return compared.selectExpr("account_number", "month", f"{season} AS season")
 
 
 def _with_season(rows: DataFrame, seasons: DataFrame) -> DataFrame:
@@ -115,25 +129,24 @@ def _levels(history: DataFrame) -> DataFrame:
     """Per series: baseline, sign, monthly growth, and its level without season in the first forecast month."""
     newest_first = Window.partitionBy(*_SERIES).orderBy("age")
     recent = f"FILTER (WHERE place <= {MIN_HISTORY})"
-    yearly = f"greatest(-{_MAX_GROWTH}, least({_MAX_GROWTH}, coalesce(median(size - year_before), 0)))"
+    neighbours = [F.lag("value", step).over(newest_first) for step in (-1, 1)]
     return (
         history.withColumns(
             {
                 "place": F.row_number().over(newest_first),
-                "year_before": F.max("size").over(newest_first.rangeBetween(12, 12)),
+                "stands_out": ~F.col("value").isin(*neighbours),
             }
         )
-        .groupBy(*_SERIES)
+        .groupBy(*_SERIES, "growth")
         .agg(
             F.expr("count(*) AS n_values"),
             F.expr("min_by(value, age) AS baseline"),
-            # Rents and fees repeat to the cent and follow no season.
-            F.expr("min(value) FILTER (WHERE place <= 3) = max(value) FILTER (WHERE place <= 3) AS is_fixed"),
+            # Rents and fees repeat to the cent and follow no season, unless they have shown a peak of it.
+            F.expr("min(value) FILTER (WHERE place <= 3) = max(value) FILTER (WHERE place <= 3) AS repeats"),
+            F.expr(f"count_if(stands_out AND abs(season) > {NOISE}) {recent} AS n_peaks"),
             F.expr(f"signum(median(value) {recent}) AS sign"),
             F.expr(f"median(size - season) {recent} AS level"),
-            F.expr(f"avg(age) {recent} AS level_age"),
-            F.expr(f"{_GROWTH_DAMPING} * {yearly} / 12 AS growth"),
         )
         .where(f"n_values >= {MIN_HISTORY}")
-        .withColumn("level", F.expr("level + growth * least(level_age, 12)"))
+        .withColumn("is_fixed", F.expr("repeats AND n_peaks = 0"))
     )

@@ -103,6 +103,28 @@ def test_forecasts_beat_the_last_value_without_seeing_the_future(spark, sample_d
     assert_same_rows(blind.drop("actual").toArrow(), forecasts.drop("actual").toArrow())
 
 
+def test_a_strong_season_and_strong_growth_are_forecast_in_full(spark):
+    dice = random.Random(2)
+    shapes = {
+        50000: lambda month: (3 if month % 12 == 0 else 1) * dice.uniform(0.98, 1.02),
+        50001: lambda month: dice.uniform(0.98, 1.02) * (100 if month == 12 and dice.random() < 0.3 else 1),
+        50002: lambda month: dice.uniform(0.98, 1.02),
+        60000: lambda month: 20 if month % 12 == 0 else 1,
+        70000: lambda month: 2.5 ** (month / 12) * dice.uniform(0.98, 1.02),
+    }
+    rows = [
+        ledger_row(company_name=name, account_number=account, date_text=f"{month:02d}/28/{2023 + year}", cost=cost)
+        for name in "ABCDEFG"
+        for account, shape in shapes.items()
+        for year in (0, 1)
+        for month in range(1, 13)
+        for cost in [100.0 * shape(12 * year + month)]
+    ]
+    forecasts = forecast_movements(frame(spark, "structured_ledger", rows), date(2024, 10, 1)).collect()
+    assert len(forecasts) == 7 * 5 * 3
+    assert [row for row in forecasts if abs(row.forecast / row.actual - 1) > 0.1] == []
+
+
 def test_peers_are_nearest_to_their_own_stored_mean(spark, space, data_dir):
     amounts = f"""
         SELECT company_name, gl_category, CAST(sum(abs({CENTS})) AS DOUBLE) AS amount FROM posted_ledger
@@ -122,14 +144,15 @@ def test_peers_are_nearest_to_their_own_stored_mean(spark, space, data_dir):
     assert (found.distance**2).sum() <= 0.9 * ((profiles - profiles.mean()) ** 2).values.sum()
 
 
-def test_planted_slips_rank_first_with_their_reasons(spark):
+@pytest.mark.parametrize("december", [3, 20])
+def test_planted_slips_rank_first_with_their_reasons(spark, december):
     # The slips are made up for the test: a hundredfold amount, a wrong sign and an account used once.
     dice = random.Random(5)
     rows = [
         ledger_row(company_name=name, date_text=f"{month:02d}/28/{year}", cost=size * season * dice.uniform(0.9, 1.1))
         for name, size in zip("ABCDEFGH", [10, 1e6, 300, 45, 7e3, 80, 2e4, 600])
         for year in (2023, 2024)
-        for month, season in enumerate([1] * 11 + [3], start=1)
+        for month, season in enumerate([1] * 11 + [december], start=1)
     ]
     rows[3] |= {"cost": rows[3]["cost"] * 100, "file_name": "size"}
     rows[30] |= {"cost": -rows[30]["cost"], "file_name": "sign"}
@@ -139,6 +162,7 @@ def test_planted_slips_rank_first_with_their_reasons(spark):
     ranked = sorted(anomaly_scores(frame(spark, "structured_ledger", rows + unjudged), mapping).collect())
     assert {(row.file_name, row.reason) for row in ranked[:3]} == {(name, name) for name in ("size", "sign", "rarity")}
     assert [(row.score, row.reason) for row in ranked[-4:]] == [(0, None)] * 4
+    assert all(row.expected_cost == pytest.approx(row.cost, rel=0.2) for row in ranked if row.date_text[:2] == "12")
 
 
 def test_most_slips_planted_in_the_sample_ledger_reach_the_top_ranks(spark, sample_dir):
