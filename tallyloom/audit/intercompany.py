@@ -7,15 +7,16 @@ from tallyloom.functions.amounts import cents, total
 from tallyloom.functions.names import is_named_company
 from tallyloom.operators.joins import tiled_join
 from tallyloom.settings import CONSOLIDATED
+from tallyloom.sinks.scratch import stage
 
 _LINE = ["file_name", "date_text", "metric", "account_number"]
 
 
 def offsetting_pairs(ledger: DataFrame, consolidated: str = CONSOLIDATED) -> DataFrame:
     """Every debit_company and credit_company whose amounts on one line cancel. One may offset several."""
-    rows = _amounts(ledger, consolidated)
-    debits = rows.where("cost > 0").selectExpr(*_LINE, "amount", "company_name AS debit_company")
-    credits = rows.where("cost < 0").selectExpr(*_LINE, "amount", "company_name AS credit_company")
+    sides = stage(_sides(ledger, consolidated))
+    debits = sides.where("debited").selectExpr(*_LINE, "amount", "company_name AS debit_company")
+    credits = sides.where("credited").selectExpr(*_LINE, "amount", "company_name AS credit_company")
     pairs = tiled_join(debits, credits, [*_LINE, "amount"]).where("debit_company != credit_company")
     return pairs.select(*_LINE, "debit_company", "credit_company", "amount")
 
@@ -27,9 +28,7 @@ def eliminations(ledger: DataFrame, consolidated: str = CONSOLIDATED) -> DataFra
     company. Counting the sides is therefore enough, and no pair is ever formed.
     """
     return (
-        _amounts(ledger, consolidated)
-        .groupBy(*_LINE, "amount", "company_name")
-        .agg(F.expr("bool_or(cost > 0) AS debited"), F.expr("bool_or(cost < 0) AS credited"))
+        _sides(ledger, consolidated)
         .groupBy(*_LINE, "amount")
         .agg(F.expr("IF(count(*) = 1, 0, least(count_if(debited), count_if(credited))) AS n_pairs"))
         .where("n_pairs > 0")
@@ -38,6 +37,13 @@ def eliminations(ledger: DataFrame, consolidated: str = CONSOLIDATED) -> DataFra
     )
 
 
-def _amounts(ledger: DataFrame, consolidated: str) -> DataFrame:
-    placed = ledger.where(is_named_company(consolidated)).dropna(subset=_LINE)
-    return placed.withColumn("amount", F.abs(cents())).where("amount > 0")
+def _sides(ledger: DataFrame, consolidated: str) -> DataFrame:
+    """Per line, amount and company: whether the company has debited it, and whether it has credited it."""
+    return (
+        ledger.where(is_named_company(consolidated))
+        .dropna(subset=_LINE)
+        .withColumn("amount", F.abs(cents()))
+        .where("amount > 0")
+        .groupBy(*_LINE, "amount", "company_name")
+        .agg(F.expr("bool_or(cost > 0) AS debited"), F.expr("bool_or(cost < 0) AS credited"))
+    )

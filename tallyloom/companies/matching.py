@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.names import folded, is_named_company
 from tallyloom.operators.joins import lookup
-from tallyloom.operators.spelling import within_two_edits
+from tallyloom.operators.spelling import closest_within_two_edits
 from tallyloom.session import run_together
 from tallyloom.settings import CONSOLIDATED
 from tallyloom.sinks.scratch import stage
@@ -19,7 +19,7 @@ def match_unknown_names(ledger: DataFrame, register: DataFrame, consolidated: st
     used = ledger.where(is_named_company(consolidated)).groupBy("company_name").agg(F.expr("count(*) AS n_rows"))
     listed = register.select("company_name", F.lit(True).alias("registered"))
     strangers = used.join(listed, "company_name", "left").where("registered IS NULL")
-    spellings = register.groupBy(folded("company_name").alias("known")).agg(F.min("company_name").alias("matched_name"))
+    spellings = register.groupBy(folded("company_name").alias("known")).agg(F.min("company_name").alias("name"))
     staged = run_together(
         ledger.sparkSession,
         {
@@ -29,12 +29,5 @@ def match_unknown_names(ledger: DataFrame, register: DataFrame, consolidated: st
     )
     unknown, known = staged["unknown"], staged["known"]
 
-    typed = unknown.select("typed").distinct()
-    same = known.selectExpr("known AS typed", "known", "0 AS distance")
-    near = within_two_edits(typed.join(same, "typed", "left_anti"), known)
-    closest = (
-        lookup(same.unionByName(near), known, ["known"])
-        .groupBy("typed")
-        .agg(F.min(F.struct("distance", "matched_name")).alias("best"))
-    )
-    return lookup(unknown, closest, ["typed"]).select("company_name", "n_rows", "best.matched_name", "best.distance")
+    closest = closest_within_two_edits(unknown.select("typed").distinct(), known)
+    return lookup(unknown, closest, ["typed"]).selectExpr("company_name", "n_rows", "name AS matched_name", "distance")

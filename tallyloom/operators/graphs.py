@@ -3,11 +3,11 @@
 Every pass is a join whose result is staged, so no plan grows and a lost executor costs one pass at most.
 """
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.operators.joins import lookup
-from tallyloom.sinks.scratch import stage
+from tallyloom.sinks.scratch import stage, stage_counting
 
 
 def ancestors(links: DataFrame) -> DataFrame:
@@ -18,7 +18,7 @@ def ancestors(links: DataFrame) -> DataFrame:
     """
     found = links.where("node != target").selectExpr("node", "target", "1 AS steps", "weight")
     reach = 1
-    found, n_open = _staged(found, "steps = 1")
+    found, n_open = stage_counting(found, "steps = 1")
     known = found
     while n_open:
         # A walk that is still going after `reach` steps continues as the walk of the node it stands on.
@@ -28,7 +28,7 @@ def ancestors(links: DataFrame) -> DataFrame:
         )
         reach *= 2
         unmet = longer.where("node != target").join(known, ["node", "target"], "left_anti")
-        found, n_open = _staged(unmet, f"steps = {reach}")
+        found, n_open = stage_counting(unmet, f"steps = {reach}")
         known = known.unionByName(found)
     return known
 
@@ -54,7 +54,7 @@ def chain_ends(links: DataFrame) -> DataFrame:
             "coalesce(next_ended, true) AS ended",
         )
         n_before = n_open
-        walks, n_open = _staged(jumped, "NOT ended")
+        walks, n_open = stage_counting(jumped, "NOT ended")
         settled = settled.unionByName(walks.where("ended"))
         # A chain with an end settles some of its nodes in every pass. What is left now goes in circles.
         if n_open == n_before:
@@ -70,13 +70,13 @@ def components(edges: DataFrame) -> DataFrame:
     Returns node and root for every node that is not its own root. In a pass, each node joins its
     smallest neighbour and the trees that form shrink to their roots, so the graph halves every two passes.
     """
-    edges, n_edges = _staged(_proper_edges(edges), "true")
+    edges, n_edges = stage_counting(_proper_edges(edges))
     roots = edges.where("false").selectExpr("a AS node", "b AS root")
     while n_edges:
         hooks = edges.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("target"))
         moves = chain_ends(hooks).selectExpr("node", "end AS root")
         roots = _moved(roots, "root", moves).unionByName(moves)
-        edges, n_edges = _staged(_proper_edges(_moved(_moved(edges, "a", moves), "b", moves)), "true")
+        edges, n_edges = stage_counting(_proper_edges(_moved(_moved(edges, "a", moves), "b", moves)))
     return roots
 
 
@@ -87,10 +87,3 @@ def _proper_edges(edges: DataFrame) -> DataFrame:
 def _moved(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
     found = lookup(rows, moves.selectExpr(f"node AS {column}", "root AS moved_to"), [column])
     return found.withColumn(column, F.coalesce("moved_to", column)).drop("moved_to")
-
-
-def _staged(rows: DataFrame, condition: str) -> tuple[DataFrame, int]:
-    """The staged rows, and how many of them meet the condition."""
-    seen = Observation()
-    staged = stage(rows.observe(seen, F.expr(f"count_if({condition}) AS n_rows")))
-    return staged, seen.get["n_rows"]

@@ -27,7 +27,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
 
 
 def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], tile_side: int = TILE_SIDE) -> DataFrame:
-    """Inner join of the distinct rows of two sides that may both repeat a key. Null equals null.
+    """Inner join of two sides of distinct rows that may both repeat a key. Null equals null.
 
     For results that are pairs by definition. Keys are counted first, and those on one side only go no
     further. A key's pairs are then salted into a grid of tiles that grows with its counts, so the work
@@ -50,7 +50,6 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], tile_side:
         payload = [name for name in side.columns if name not in on]
         return (
             lookup(side.select("*", key_hash), grids, ["_hash"], "inner")
-            .distinct()
             .select(
                 F.struct(*on).alias("_key"),
                 F.pmod(F.xxhash64(*payload), f"{own}s").alias(own),

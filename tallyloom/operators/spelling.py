@@ -1,64 +1,121 @@
-"""Join texts that lie within two edits of each other, without comparing every text with every other.
+"""Find each text's closest known text within two edits, without comparing it with many.
 
-A known text is cut into equal segments. Two edits can touch two of them at most, so for some pair of
-segments the rest stands unchanged in the typed text: the head at its start, the tail at its end and the
-middle moved by one place at most. That rest is the join key. It keeps three quarters of the text, so
-a common ending such as a legal form never makes a large group, and the number of keys per text does
-not grow with its length.
+A known text is cut into cells. Two edits touch two cells at most, so for some pair of cells the rest stands
+unchanged in the typed text: the head at its start, the tail at its end and the middle moved by one place at
+most. That rest is the join key. Names from one template differ only within a cell or two and crowd such a key,
+so a crowded key's cells are halved, again and again. If it is still crowded at single characters, the key is
+extended by the kinds of edit. It then proves the distance, and only its first name needs to be tried.
 """
 
-from itertools import combinations, product
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.operators.joins import lookup
 from tallyloom.session import shuffle_width
+from tallyloom.sinks.scratch import stage, stage_counting
 
-MAX_EDITS = 2
-SEGMENTS = 8
+# A key is crowded if more known texts than this have it.
+MAX_KNOWN_PER_KEY = 16
 
+_MAX_CELLS = 8
+_ROW = ("text", "name", "size", "first_grew")
 
-def within_two_edits(typed: DataFrame, known: DataFrame) -> DataFrame:
-    """All pairs of a text in the column `typed` and one in `known`, with their Levenshtein `distance`."""
-    # Each of the two segments grew or shrank by one at most; two edits in one count as one in its neighbour.
-    probes = _keyed(typed, "typed", list(product((-1, 0, 1), repeat=2)))
-    index = _keyed(known, "known", [(0, 0)])
+
+def closest_within_two_edits(typed: DataFrame, known: DataFrame, max_known: int = MAX_KNOWN_PER_KEY) -> DataFrame:
+    """typed, name and Levenshtein distance for each text in `typed` that has a text in `known` within two edits.
+
+    Both sides are distinct, and every known text has a `name`. Of several equally close, the smallest name wins.
+    """
+    settled = stage(typed.join(known.selectExpr("known AS typed", "name", "0 AS distance"), "typed"))
+    for n_edits in (1, 2):
+        closest = (
+            candidates(typed.join(settled, "typed", "left_anti"), known, n_edits, max_known)
+            .where(F.levenshtein("typed", "known", n_edits) >= 0)
+            .groupBy("typed")
+            .agg(F.min("name"), F.lit(n_edits))
+        )
+        settled = settled.union(stage(closest.toDF(*settled.columns)))
+    return settled
+
+
+def candidates(typed: DataFrame, known: DataFrame, n_edits: int, max_known: int = MAX_KNOWN_PER_KEY) -> DataFrame:
+    """key, typed, known and name: at most `max_known` rows for each key of a typed text.
+
+    They include its smallest name at exactly `n_edits` edits, provided that no known text is closer.
+    """
+    rows = _cells(typed.selectExpr("typed AS text", "string(NULL) AS name"), n_edits, growths="array(-1, 0, 1)")
+    rows = rows.union(_cells(known.selectExpr("known AS text", "name"), n_edits, growths="array(0)"))
+    found, n_crowded = [], None
+    while n_crowded != 0:
+        rows = rows.withColumn("key", F.expr(_key("first + width", "second + width")))
+        keys = rows.groupBy("key").agg(F.expr("count(name) AS n_known"), F.expr("count(*) AS n_rows"))
+        shared = keys.where("0 < n_known AND n_known < n_rows").selectExpr("key", f"n_known > {max_known:d} AS crowded")
+        rows, n_crowded = stage_counting(lookup(rows, stage(shared), ["key"], "inner"), "crowded")
+        found.append(_pairs(rows.where("NOT crowded")))
+        if n_crowded:
+            found.append(_pairs(_proving_keys(rows.where("crowded AND width = 1"), n_edits)))
+            rows = _halved(rows.where("crowded AND width > 1"), n_edits)
+    return reduce(DataFrame.union, found)
+
+
+def _cells(texts: DataFrame, n_edits: int, growths: str) -> DataFrame:
+    """One row per guess at how much each edit has grown the text, and per choice of the cells that they touch.
+
+    `size` is the length before the edits. A cell has the `width` places from `first` or `second` on, and an
+    edit at a place changes the character there or inserts one before it.
+    """
     return (
-        lookup(probes, index, ["key"], "inner")
-        .select("typed", "known", F.levenshtein("typed", "known", MAX_EDITS).alias("distance"))
-        .where("distance >= 0")
-        .distinct()
+        _spread(texts)
+        .selectExpr("*", f"explode({growths}) AS first_grew")
+        .selectExpr("*", f"explode({growths if n_edits == 2 else 'array(0)'}) AS second_grew")
+        .selectExpr("*", "length(text) - first_grew - second_grew AS size")
+        .where("size >= 0")
+        .selectExpr(*_ROW, f"greatest(1, int(shiftleft(1, length(bin(size))) DIV {_MAX_CELLS})) AS width")
+        .selectExpr("*", "explode(sequence(0, size, width)) AS first")
+        .selectExpr("*", f"explode(sequence(first, {'size' if n_edits == 2 else 'first'}, width)) AS second")
     )
 
 
-def _keyed(texts: DataFrame, text: str, growths: list[tuple[int, int]]) -> DataFrame:
-    """One key per pair of left-out segments and per guess at how much each of them has grown."""
-    # Few bytes become many keys here, so the texts are spread by number rather than by size.
+def _halved(rows: DataFrame, n_edits: int) -> DataFrame:
     return (
-        texts.repartition(shuffle_width(texts.sparkSession), text)
-        .selectExpr(text, f"length({text}) AS size", f"{_rows(growths)} AS (first_grew, second_grew)")
-        .selectExpr(
-            text,
-            "first_grew",
-            "size - first_grew - second_grew AS size",
-            f"{_rows(list(combinations(range(SEGMENTS), 2)))} AS (first, second)",
-        )
-        .where("size >= 0")
-        .selectExpr(
-            text,
-            f"""xxhash64(size, first, second,
-                         left({text}, {_start("first")}),
-                         substr({text}, {_start("first + 1")} + first_grew + 1,
-                                {_start("second")} - {_start("first + 1")}),
-                         right({text}, size - {_start("second + 1")})) AS key""",
-        )
+        _spread(rows)
+        .withColumn("width", F.expr("int(width DIV 2)"))
+        .withColumn("first", F.expr("explode(array(first, first + width))"))
+        .withColumn("second", F.expr("explode(array(second, second + width))"))
+        .where(f"first {'<=' if n_edits == 2 else '='} second AND second <= size")
+        .select(*_ROW, "width", "first", "second")
+    )
+
+
+def _proving_keys(rows: DataFrame, n_edits: int) -> DataFrame:
+    """Keys under which each edit takes at most one character out and puts at most one in; one known text per key."""
+    second_grew = "length(text) - size - first_grew"
+    keyed = (
+        _spread(rows)
+        .selectExpr("*", "explode(array(0, 1)) AS first_cut")
+        .selectExpr("*", f"explode({'array(0, 1)' if n_edits == 2 else 'array(0)'}) AS second_cut")
+        .where(f"first_cut + first_grew IN (0, 1) AND second_cut + {second_grew} IN (0, 1)")
+        .withColumn("second", F.expr("greatest(second, first + first_cut)"))
+        .where("second + second_cut <= size")
+        .selectExpr(f"{_key('first + first_cut', 'second + second_cut')} AS key", "text", "name")
     )
+    smallest = keyed.where("name IS NOT NULL").groupBy("key").agg(F.min_by("text", "name"), F.min("name"))
+    return keyed.where("name IS NULL").union(smallest)
+
 
+def _key(first_end: str, second_end: str) -> str:
+    middle = f"substr(text, {first_end} + first_grew + 1, greatest(second - ({first_end}), 0))"
+    rest = f"left(text, first), {middle}, right(text, size - ({second_end}))"
+    return f"xxhash64(size, first, {first_end}, second, {second_end}, {rest})"
 
-def _start(segment: str) -> str:
-    return f"int(bigint(size) * ({segment}) DIV {SEGMENTS})"
 
+def _pairs(rows: DataFrame) -> DataFrame:
+    probes = rows.where("name IS NULL").selectExpr("key", "text AS typed").distinct()
+    return lookup(probes, rows.where("name IS NOT NULL").selectExpr("key", "text AS known", "name"), ["key"], "inner")
 
-def _rows(pairs: list[tuple[int, int]]) -> str:
-    return "inline(array({}))".format(", ".join(f"struct({a}, {b})" for a, b in pairs))
+
+def _spread(rows: DataFrame) -> DataFrame:
+    # Few bytes become many keys here, so the texts are spread by number rather than by size.
+    return rows.repartition(shuffle_width(rows.sparkSession), "text")

@@ -6,7 +6,8 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tallyloom.sources.folders import Folder
 
@@ -50,6 +51,13 @@ def stage(rows: DataFrame, scratch: str | None = None, **options: object) -> Dat
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def stage_counting(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
+    """The staged rows, and how many of them meet the condition."""
+    seen = Observation()
+    staged = stage(rows.observe(seen, F.expr(f"count_if({condition}) AS n_rows")))
+    return staged, seen.get["n_rows"]
+
+
 @contextmanager
 def short_lived_stages(spark: SparkSession) -> Iterator[None]:
     """Remove what a block stages when the block ends, so that a long-running application does not pile it up."""

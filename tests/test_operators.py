@@ -15,7 +15,7 @@ from tallyloom.operators.latest import latest
 from tallyloom.operators.medians import median_and_spread
 from tallyloom.operators.numbering import dense_ids, running_total
 from tallyloom.operators.repeats import repeat_rows
-from tallyloom.operators.spelling import within_two_edits
+from tallyloom.operators.spelling import MAX_KNOWN_PER_KEY, candidates, closest_within_two_edits
 from tallyloom.session import scoped_settings
 from tests.builders import frame
 from tests.compare import bag, edit_distance
@@ -83,7 +83,8 @@ def test_running_totals_carry_over_from_slice_to_slice(spark, dice):
 
 def test_tiles_give_each_pair_once_and_spread_a_hot_key(spark, dice):
     left, right = ([(dice.choice([None, 1, 1, 1, extra]), dice.randrange(60)) for _ in range(150)] for extra in (2, 3))
-    pairs = tiled_join(frame(spark, "key int, a int", left), frame(spark, "key int, b int", right), ["key"], 8)
+    sides = frame(spark, "key int, a int", left).distinct(), frame(spark, "key int, b int", right).distinct()
+    pairs = tiled_join(*sides, ["key"], 8)
     assert bag(pairs) == Counter({(key, a, b) for key, a in left for other, b in right if key == other})
     assert largest_share(pairs, F.spark_partition_id()) < 0.3
 
@@ -152,7 +153,8 @@ def test_graphs_without_links_give_no_rows(spark):
     assert components(nothing.toDF("a", "b", "weight")).isEmpty()
 
 
-def test_no_text_within_two_edits_is_missed(spark, dice):
+@pytest.mark.parametrize("max_known", [0, MAX_KNOWN_PER_KEY])
+def test_no_text_within_two_edits_is_missed(spark, dice, max_known):
     letters = "abé \U0001f3ed"
 
     def mistyped(text):
@@ -163,6 +165,18 @@ def test_no_text_within_two_edits_is_missed(spark, dice):
 
     known = {"".join(dice.choices(letters, k=size)) for size in [*range(20), *range(20), 60]}
     typed = {mistyped(text) for text in sorted(known) for _ in range(12)}
-    distances = [(one, other, edit_distance(one, other)) for one in typed for other in known]
-    found = within_two_edits(frame(spark, "typed string", [*zip(typed)]), frame(spark, "known string", [*zip(known)]))
-    assert bag(found) == Counter(pair for pair in distances if pair[2] <= 2)
+    known |= {mistyped(text) for text in sorted(known) for _ in range(3)}
+    closest = {one: min((edit_distance(one, other), other[::-1]) for other in known) for one in typed}
+    register = frame(spark, "known string, name string", [(text, text[::-1]) for text in known])
+    found = closest_within_two_edits(frame(spark, "typed string", [*zip(typed)]), register, max_known)
+    assert bag(found) == Counter((one, name, distance) for one, (distance, name) in closest.items() if distance <= 2)
+
+
+def test_names_from_one_template_form_few_pairs_per_key(spark):
+    def names(template, column):
+        return spark.range(2000).selectExpr(f"format_string('{template}', id) AS {column}")
+
+    known = names("northern retail store %04d limited", "known").withColumn("name", F.col("known"))
+    pairs = candidates(names("northern retail store x%04dy limited", "typed"), known, n_edits=2)
+    n_pairs, most = pairs.groupBy("key", "typed").count().agg(F.sum("count"), F.max("count")).first()
+    assert most <= MAX_KNOWN_PER_KEY and 2000 <= n_pairs <= 200 * 2000
