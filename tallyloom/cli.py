@@ -8,8 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from tallyloom.functions.dates import DATE_PATTERN, DateRule
-from tallyloom.plans.close import close_period
-from tallyloom.plans.ingest import IngestTables, ingest_sheets, ingest_workbooks
+from tallyloom.plans.close import close_period, resume_close
+from tallyloom.plans.ingest import IngestTables, WorkbookFiles, ingest_sheets, ingest_workbooks, read_entries
+from tallyloom.plans.preview import profile_listed
 from tallyloom.quality.profile import store_profile
 from tallyloom.session import build_session
 from tallyloom.settings import CONSOLIDATED, PROFIT_AND_LOSS, AccountRange
@@ -20,7 +21,7 @@ from tallyloom.star.build import StarTables, build_star
 _OPTIONS = {
     "--metadata": {"required": True, "help": "table that lists the sheets and their layouts"},
     "--cells": {"required": True, "help": "table of decoded cells"},
-    "--folder": {"required": True, "help": "folder that holds the input files"},
+    "--folder": {"required": True, "help": "folder of the input files, or where their relative paths start"},
     "--mapping": {"required": True, "help": "table of accounts and their categories"},
     "--source": {"required": True, "help": "ledger table to read"},
     "--database": {"required": True, "help": "database for the tables that the job writes"},
@@ -33,6 +34,7 @@ _OPTIONS = {
         "help": "account numbers to keep",
     },
     "--consolidated": {"default": CONSOLIDATED, "help": "company name of a group's sum"},
+    "--waves": {"type": int, "default": 1, "help": "steps in which the entries are committed"},
     "--date-column": {"default": "date_text", "help": "the source's date column"},
     "--date-pattern": {"default": DATE_PATTERN, "help": "how that column writes dates, if it is text"},
     "--fail-on-bad-date": {"action": "store_true", "help": "stop instead of storing a null date"},
@@ -45,7 +47,7 @@ def load_mapping(spark: SparkSession, given: argparse.Namespace) -> dict[str, in
 
 
 def ingest_files(spark: SparkSession, given: argparse.Namespace) -> dict[str, int]:
-    """Ingest the listed XLSX and CSV workbooks of a landing folder."""
+    """Ingest the listed XLSX and CSV workbooks."""
     accounts = AccountRange(*given.accounts)
     return ingest_workbooks(spark, given.metadata, given.folder, given.mapping, *_targets(given), accounts).counts
 
@@ -57,10 +59,16 @@ def ingest_cells(spark: SparkSession, given: argparse.Namespace) -> dict[str, in
 
 
 def profile(spark: SparkSession, given: argparse.Namespace) -> dict[str, int]:
-    """Store the quality report of a structured ledger."""
+    """Store the quality report of a ledger."""
     return {"items": store_profile(spark, given.source, f"{given.database}.profile", given.consolidated)}
 
 
+def profile_files(spark: SparkSession, given: argparse.Namespace) -> dict[str, int]:
+    """Store the quality report of each listed workbook, loading nothing."""
+    reports = profile_listed(read_entries(spark, given.metadata), WorkbookFiles(given.folder), given.consolidated)
+    return {"items": overwrite(reports, f"{given.database}.workbook_profiles")}
+
+
 def star(spark: SparkSession, given: argparse.Namespace) -> dict[str, int]:
     """Rebuild the star from an enriched ledger."""
     dates = DateRule(given.date_column, given.date_pattern, given.fail_on_bad_date)
@@ -69,9 +77,13 @@ def star(spark: SparkSession, given: argparse.Namespace) -> dict[str, int]:
 
 def close(spark: SparkSession, given: argparse.Namespace) -> dict[str, int]:
     """Ingest, profile, rebuild the star and store its control totals."""
-    inputs = given.metadata, given.cells, given.mapping
-    outputs = *_targets(given), f"{given.database}.profile", StarTables.in_database(given.database)
-    totals = close_period(spark, *inputs, *outputs, AccountRange(*given.accounts), given.consolidated)
+    totals = close_period(spark, given.metadata, given.cells, *_close_settings(given))
+    return {"control_totals": overwrite(totals, f"{given.database}.control_totals")}
+
+
+def close_files(spark: SparkSession, given: argparse.Namespace) -> dict[str, int]:
+    """Close from the listed workbooks. After a stop, the same command goes on with the entries that are left."""
+    totals = resume_close(spark, given.metadata, WorkbookFiles(given.folder), *_close_settings(given), given.waves)
     return {"control_totals": overwrite(totals, f"{given.database}.control_totals")}
 
 
@@ -80,8 +92,10 @@ _COMMANDS = {
     ingest_files: "--metadata --folder --mapping --database --copies --accounts",
     ingest_cells: "--metadata --cells --mapping --database --copies --accounts",
     profile: "--source --database --consolidated",
+    profile_files: "--metadata --folder --database --consolidated",
     star: "--source --database --date-column --date-pattern --fail-on-bad-date",
     close: "--metadata --cells --mapping --database --copies --accounts --consolidated",
+    close_files: "--metadata --folder --mapping --database --copies --accounts --consolidated --waves",
 }
 
 
@@ -102,3 +116,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _targets(given: argparse.Namespace) -> tuple[IngestTables, str]:
     return IngestTables.in_database(given.database), given.copies
+
+
+def _close_settings(given: argparse.Namespace) -> tuple:
+    outputs = *_targets(given), f"{given.database}.profile", StarTables.in_database(given.database)
+    return given.mapping, *outputs, AccountRange(*given.accounts), given.consolidated

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.amounts import finite, total, total_or_zero
+from tallyloom.functions.amounts import total, total_or_zero
 from tallyloom.operators.graphs import ancestors
 from tallyloom.operators.joins import lookup
 from tallyloom.reports.statements import yearly_totals
@@ -40,17 +40,19 @@ def consolidated_totals(tree: DataFrame, posted: DataFrame) -> DataFrame:
 def split_by_ownership(tree: DataFrame, posted: DataFrame) -> DataFrame:
     """Each owner's consolidated yearly total, split into its own part and that of outside shareholders.
 
-    The totals of companies whose effective share is unknown are shown apart, as `unallocated`.
+    Each company's owned part is rounded half-up to cents and the minority is the rest, so the parts add up
+    exactly. The totals of companies whose effective share is unknown are shown apart, as `unallocated`.
     """
+    share = "try_cast(effective_share AS decimal(14,12))"
     return (
         lookup(yearly_totals(posted, "company_name"), _scopes(tree), ["company_name"], "inner")
-        .withColumn("share", finite("effective_share"))
+        .withColumn("owned", F.expr(f"round(CAST(total AS decimal(23,2)) * {share}, 2)"))
         .groupBy("owner_name", "year")
         .agg(
             total_or_zero("total").alias("total"),
-            F.expr("coalesce(sum(total * share), 0) AS owned"),
-            F.expr("coalesce(sum(total * (1 - share)), 0) AS minority"),
-            total_or_zero(F.expr("IF(share IS NULL, total, NULL)")).alias("unallocated"),
+            total_or_zero("owned").alias("owned"),
+            total_or_zero(F.expr("total - owned")).alias("minority"),
+            total_or_zero(F.expr("IF(owned IS NULL, total, NULL)")).alias("unallocated"),
         )
     )
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyloom.companies.currencies import translate_movements
 from tallyloom.companies.groups import groups_by_shared_files
 from tallyloom.companies.matching import match_unknown_names
 from tallyloom.companies.ownership import consolidated_totals, owners, split_by_ownership
@@ -23,6 +24,12 @@ def minority_interests(spark: SparkSession, data_dir: str) -> DataFrame:
     return split_by_ownership(*read_tables(spark, data_dir, "company_tree", "posted_ledger"))
 
 
+def currency_translation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each company's monthly movements in its group's currency, with the rate that was used."""
+    tables = read_tables(spark, data_dir, "structured_ledger", "company_currencies", "exchange_rates")
+    return translate_movements(*tables)
+
+
 def reporting_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which companies belong together, judged by the workbooks that they share."""
     return groups_by_shared_files(read_table(spark, data_dir, "structured_ledger"))

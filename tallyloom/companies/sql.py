@@ -1,7 +1,7 @@
 """What the company jobs return, in DuckDB's SQL."""
 
-from tallyloom.functions.sql import NAMED_COMPANY, money
-from tallyloom.reports.sql import DATED_POSTINGS
+from tallyloom.functions.sql import IN_RANGE, NAMED_COMPANY, money
+from tallyloom.reports.sql import DATED_POSTINGS, REPORTED
 
 OWNERS = """
 WITH RECURSIVE walk AS (
@@ -25,13 +25,36 @@ USING (company_name) GROUP BY ALL
 """
 
 SPLIT_BY_OWNERSHIP = f"""
-SELECT owner_name, year, {money("coalesce(sum(cents), 0)")} AS total,
-       coalesce(fsum(cents * share), 0) AS owned, coalesce(fsum(cents * (1 - share)), 0) AS minority,
-       {money("coalesce(sum(cents) FILTER (share IS NULL), 0)")} AS unallocated
-FROM {DATED_POSTINGS}
-JOIN (SELECT company_name, owner_name, CASE WHEN isfinite(effective_share) THEN effective_share END AS share
-      FROM ({OWNERS}) UNION SELECT parent_name, parent_name, 1 FROM company_tree)
-USING (company_name) GROUP BY ALL
+WITH part AS (
+    SELECT owner_name, year, CAST(sum(cents) AS DECIMAL(23,2)) AS amount, round(amount * share, 2) AS own
+    FROM {DATED_POSTINGS}
+    JOIN (SELECT company_name, owner_name, TRY_CAST(CAST(effective_share AS VARCHAR) AS DECIMAL(14,12)) AS share
+          FROM ({OWNERS}) UNION SELECT parent_name, parent_name, CAST(1 AS DECIMAL(14,12)) FROM company_tree)
+    USING (company_name) GROUP BY owner_name, year, company_name, share
+)
+SELECT owner_name, year, {money("coalesce(sum(amount), 0)")} AS total, {money("coalesce(sum(own), 0)")} AS owned,
+       {money("coalesce(sum(amount - own), 0)")} AS minority,
+       {money("coalesce(sum(amount) FILTER (own IS NULL), 0)")} AS unallocated
+FROM part GROUP BY ALL
+"""
+
+_QUOTE = """(
+    SELECT CASE rate_kind WHEN 'average' THEN average_rate ELSE closing_rate END AS quote FROM exchange_rates
+    WHERE currency = {} AND rate_month <= month_start AND quote > 0 AND isfinite(quote)
+    ORDER BY rate_month DESC, rate_id DESC LIMIT 1
+)"""
+
+TRANSLATED_MOVEMENTS = f"""
+WITH movement AS (
+    SELECT company_name, account_number, month_start, local_currency, group_currency, cents AS local_amount,
+           CASE WHEN {IN_RANGE} THEN 'average' ELSE 'closing' END AS rate_kind
+    FROM {REPORTED} LEFT JOIN company_currencies USING (company_name) WHERE metric = 'MTD'
+), rated AS (
+    SELECT *, CASE WHEN local_currency = group_currency THEN 1
+                   ELSE {_QUOTE.format("local_currency")} / {_QUOTE.format("group_currency")} END AS rate
+    FROM movement
+)
+SELECT *, CAST(local_amount AS DOUBLE) * rate AS group_amount FROM rated
 """
 
 GROUPS_BY_SHARED_FILES = f"""

@@ -52,6 +52,11 @@ def exact_total(amount: Column | str) -> Column:
     return F.coalesce(F.sum(amount), F.lit(0)).cast(EXACT_TOTAL)
 
 
+def control_sums() -> list[Column]:
+    """Aggregates that a rewrite of a ledger must not change: n_rows, and the `exact` total cost."""
+    return [F.expr("count(*) AS n_rows"), exact_total(exact()).alias("exact")]
+
+
 def percent(part: str, whole: str) -> Column:
     """One count as a percentage of another, rounded half-even to two places in whole-number arithmetic."""
     divisor = f"nullif(`{whole}`, 0)"

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.amounts import finite
 from tallyloom.functions.dates import strict_date
 from tallyloom.functions.digests import content_digest
+from tallyloom.ledger.compaction import as_stored_in
 from tallyloom.mapping.enrich import account_categories, enrich
 from tallyloom.operators.columns import computed_once
 from tallyloom.operators.joins import lookup
@@ -23,7 +24,7 @@ log = logging.getLogger(__name__)
 
 def append_ledger(ledger: DataFrame, mapping: DataFrame, table: str, accounts: AccountRange = PROFIT_AND_LOSS) -> int:
     """Enrich and append. Returns the appended row count. A file that is loaded again counts again."""
-    return append(enrich(ledger, mapping, accounts), table)
+    return append(as_stored_in(table, enrich(ledger, mapping, accounts)), table)
 
 
 def replace_files(ledger: DataFrame, mapping: DataFrame, table: str, accounts: AccountRange = PROFIT_AND_LOSS) -> int:
@@ -82,7 +83,7 @@ def load_validated(
     counts = run_together(
         ledger.sparkSession,
         {
-            "accepted": lambda: append(accepted, table),
+            "accepted": lambda: append(as_stored_in(table, accepted), table),
             "quarantined": lambda: append(refused, quarantine_table),
             "ignored": ledger.where(~accounts.holds()).count,
         },

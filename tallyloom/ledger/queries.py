@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyloom.ledger.compaction import compact_ledger
 from tallyloom.ledger.loads import append_ledger, load_validated, replace_files, store_files
 from tallyloom.ledger.reconcile import reload_changes, row_fates
 from tallyloom.ledger.repairs import recategorize, remove_repeated_loads
 from tallyloom.ledger.restatements import merge_balances, open_balances, read_balances, restatements
-from tallyloom.sinks.catalog import overwrite
+from tallyloom.sinks.catalog import append, overwrite
 from tallyloom.sources.tables import read_table, read_tables
 from tallyloom.workspace import Workspace
 
@@ -61,6 +62,16 @@ def repeated_load_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleanup.summary
 
 
+def ledger_compaction(spark: SparkSession, data_dir: str, appends: int = 4) -> DataFrame:
+    """Store the posted ledger through several appends of whole files, compact it by month and return its rows."""
+    space = Workspace(spark, data_dir)
+    posted, table = read_table(spark, data_dir, "posted_ledger"), space.table("enriched_ledger")
+    for number in range(appends):
+        append(posted.where(f"pmod(xxhash64(file_name), {appends}) = {number}"), table)
+    compact_ledger(spark, table)
+    return space.read("enriched_ledger")
+
+
 def restatement_trail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every change that a later delivery made to a reported figure."""
     return restatements(read_table(spark, data_dir, "structured_ledger"))

@@ -1,19 +1,22 @@
 """Repairs of an enriched table that earlier runs have left with stale categories or repeated loads."""
 
 from dataclasses import dataclass
+from itertools import accumulate, pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.errors import ControlTotalError
-from tallyloom.functions.amounts import cents, exact, exact_total, finite, total
+from tallyloom.functions.amounts import cents, control_sums, exact_total, finite, total
 from tallyloom.mapping.enrich import account_categories
 from tallyloom.operators.joins import lookup
 from tallyloom.operators.repeats import repeat_rows
 from tallyloom.session import run_together
-from tallyloom.sinks.catalog import overwrite, read_fresh
+from tallyloom.sinks.catalog import partition_columns, read_fresh, rewriting
 from tallyloom.sinks.scratch import stage
 
+_NOT_FINITE = ("NaN", "Infinity", "-Infinity")
+
 
 @dataclass(frozen=True)
 class Cleanup:
@@ -25,50 +28,43 @@ class Cleanup:
 
 def category_moves(posted: DataFrame, mapping: DataFrame) -> DataFrame:
     """Rows, accounts, files and money that the current mapping moves, per old and new category."""
-    return (
-        _with_new_category(posted, mapping)
-        .where("NOT (gl_category <=> new_category)")
-        .groupBy(F.col("gl_category").alias("old_category"), "new_category")
-        .agg(
-            F.expr("count(*) AS n_rows"),
-            F.expr("count(DISTINCT account_number) AS n_accounts"),
-            F.expr("count(DISTINCT file_name) AS n_files"),
-            total(cents()).alias("total"),
-        )
-    )
+    return _moves(_account_totals(posted), mapping)
 
 
 def recategorize(spark: SparkSession, table: str, mapping: DataFrame) -> DataFrame:
     """Give every row of an enriched table its account's current category. Returns `category_moves`.
 
-    The new rows go to `<table>_backfill` first and replace the table only if their count and total cost
-    are unchanged. That copy stays, so the rows survive a stop during the replacement.
+    One pass sums up the old rows, and another writes the new ones beside them. Those take the table's place
+    only if their count and total cost, observed during the write, are unchanged.
     """
-    posted = read_fresh(spark, table)
-    draft = f"{table}_backfill"
-    updated = _with_new_category(posted, mapping).withColumn("gl_category", F.col("new_category"))
-    done = run_together(
-        spark,
-        {
-            "moves": lambda: stage(category_moves(posted, mapping)),
-            "before": lambda: _control_totals(posted),
-            "draft": lambda: overwrite(updated.select(*posted.columns), draft),
-        },
-    )
-    after = _control_totals(spark.table(draft))
-    if after != done["before"]:
-        raise ControlTotalError(f"the backfill would change {table} from {done['before']} to {after}")
-    spark.table(draft).write.insertInto(table, overwrite=True)
-    return done["moves"]
+    with rewriting(spark, table) as write_draft:
+        posted = read_fresh(spark, table)
+        updated = _with_new_category(posted, mapping).withColumn("gl_category", F.col("new_category"))
+        written = Observation()
+        updated = updated.select(*posted.columns).observe(written, *control_sums())
+        totals = run_together(
+            spark,
+            {
+                "totals": lambda: stage(_account_totals(posted)),
+                "draft": lambda: write_draft(updated, partition_columns(spark, table)),
+            },
+        )["totals"]
+        before = totals.agg(F.expr("coalesce(sum(n_rows), 0) AS n_rows"), exact_total("exact").alias("exact")).first()
+        if written.get != before.asDict():
+            raise ControlTotalError(f"the backfill would change {table} from {before.asDict()} to {written.get}")
+    return _moves(totals, mapping)
 
 
 def remove_repeated_loads(posted: DataFrame) -> Cleanup:
     """Undo reruns that appended a file several times, but keep the lines that a file itself repeats.
 
     Loading a file n times multiplies the count of each of its distinct rows by n. The greatest common
-    divisor of those counts is therefore taken as the file's number of loads.
+    divisor of those counts is therefore taken as the file's number of loads. Costs that are NaN or infinite
+    compare as missing, but the rows that stay keep them, each value in its share of the copies.
     """
-    counted = stage(posted.withColumn("cost", finite()).groupBy(*posted.columns).count())
+    line = [name for name in posted.columns if name != "cost"]
+    odd_counts = [F.expr(f"count_if(cost = double('{value}')) AS n_{n}") for n, value in enumerate(_NOT_FINITE)]
+    counted = stage(posted.groupBy(*line, finite().alias("cost")).agg(F.expr("count(*) AS count"), *odd_counts))
     # A file of n rows has fewer than sqrt(2n) different counts, which bounds the set.
     summary = (
         counted.groupBy("file_name", "count")
@@ -88,8 +84,14 @@ def remove_repeated_loads(posted: DataFrame) -> Cleanup:
         )
     )
     summary = stage(summary)
-    kept = lookup(counted, summary, ["file_name"]).selectExpr(*posted.columns, "count DIV n_loads AS n_kept")
-    return Cleanup(repeat_rows(kept, "n_kept"), summary)
+    # Dividing running counts, rather than each count, keeps the total where the shares do not come out whole.
+    running = pairwise(["0", *accumulate((f"n_{n}" for n in range(len(_NOT_FINITE))), "{} + {}".format), "count"])
+    values = [*(f"double('{value}')" for value in _NOT_FINITE), "cost"]
+    shares = [f"{value}, ({upto}) DIV n_loads - ({below}) DIV n_loads" for value, (below, upto) in zip(values, running)]
+    kept = lookup(counted, summary, ["file_name"]).selectExpr(
+        *line, f"stack({len(shares)}, {', '.join(shares)}) AS (cost, n_kept)"
+    )
+    return Cleanup(repeat_rows(kept.where("n_kept > 0").select(*posted.columns, "n_kept"), "n_kept"), summary)
 
 
 def _greatest_common_divisor(numbers: str) -> Column:
@@ -108,5 +110,20 @@ def _with_new_category(posted: DataFrame, mapping: DataFrame) -> DataFrame:
     return lookup(posted, categories, ["account_number"])
 
 
-def _control_totals(rows: DataFrame) -> dict[str, object]:
-    return rows.agg(F.expr("count(*) AS n_rows"), exact_total(exact()).alias("total")).first().asDict()
+def _account_totals(posted: DataFrame) -> DataFrame:
+    groups = posted.groupBy("account_number", "gl_category", "file_name")
+    return groups.agg(*control_sums(), total(cents()).alias("total"))
+
+
+def _moves(totals: DataFrame, mapping: DataFrame) -> DataFrame:
+    return (
+        _with_new_category(totals, mapping)
+        .where("NOT (gl_category <=> new_category)")
+        .groupBy(F.col("gl_category").alias("old_category"), "new_category")
+        .agg(
+            F.expr("sum(n_rows) AS n_rows"),
+            F.expr("count(DISTINCT account_number) AS n_accounts"),
+            F.expr("count(DISTINCT file_name) AS n_files"),
+            total("total").alias("total"),
+        )
+    )

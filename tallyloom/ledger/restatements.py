@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.functions.amounts import TOTAL, cents
+from tallyloom.functions.amounts import CENTS, TOTAL, cents
 from tallyloom.functions.dates import strict_date
 from tallyloom.functions.digests import row_hash
 from tallyloom.functions.names import is_consolidated, is_named_company
@@ -12,8 +12,9 @@ from tallyloom.operators.joins import lookup
 from tallyloom.operators.latest import latest
 from tallyloom.operators.numbering import dense_ids
 from tallyloom.settings import CONSOLIDATED, PROFIT_AND_LOSS, AccountRange
-from tallyloom.sinks.catalog import append, merge_into, read_fresh, replace_partitions
+from tallyloom.sinks.catalog import append, read_fresh
 from tallyloom.sinks.scratch import stage
+from tallyloom.sinks.upserts import UpsertTable
 
 # Of several reports of one figure the last to arrive counts, then the greatest file name and cost.
 DELIVERY_ORDER = ("received_at", "file_name", "cost")
@@ -54,13 +55,10 @@ def restatements(ledger: DataFrame, consolidated: str = CONSOLIDATED) -> DataFra
 
 
 def open_balances(posted: DataFrame, table: str, consolidated: str = CONSOLIDATED) -> None:
-    """Start a balance table, partitioned by month, with one posted amount per account, company and date."""
+    """Start a balance table with one posted amount per account, company and date."""
     rows = _dated_cents(posted.where(~is_consolidated(consolidated))).where(_is_placeable())
     opening = latest(rows.select(*_BALANCE_KEY, "amount", "file_name"), _BALANCE_KEY, ["file_name", "amount"])
-    balances = opening.selectExpr(
-        *_BALANCE_KEY, "amount AS cost", "file_name", "amount AS previous_cost", "'kept' AS outcome"
-    )
-    replace_partitions(balances.withColumn("period", period()), table, "period")
+    _upsert(opening.withColumn("cost", F.col("amount")), table, previous_cost="cost", is_opening=True)
 
 
 def merge_balances(
@@ -70,7 +68,7 @@ def merge_balances(
     accounts: AccountRange = PROFIT_AND_LOSS,
     consolidated: str = CONSOLIDATED,
 ) -> None:
-    """Upsert the ledger's latest monthly movements into a balance table, rewriting only their months.
+    """Upsert the ledger's latest monthly movements into a balance table, which is neither read nor rewritten.
 
     Movements that lack an account, a company, a date or a cost go to the quarantine table instead.
     """
@@ -78,10 +76,7 @@ def merge_balances(
     rows = _dated_cents(ledger.where("metric = 'MTD'").where(in_scope & ~is_consolidated(consolidated)))
     append(rows.where(~_is_placeable()).select(*ledger.columns), quarantine_table)
     placeable = rows.where(_is_placeable()).selectExpr(*_BALANCE_KEY, "received_at", "file_name", "amount AS cost")
-    changes = latest(placeable, _BALANCE_KEY, DELIVERY_ORDER).selectExpr(
-        *_BALANCE_KEY, "cost", "file_name", "CAST(NULL AS decimal(18,2)) AS previous_cost", "'inserted' AS outcome"
-    )
-    merge_into(changes.withColumn("period", period()), table, "period", _restate)
+    _upsert(latest(placeable, _BALANCE_KEY, DELIVERY_ORDER), table, previous_cost="NULL", is_opening=False)
 
 
 def read_balances(spark: SparkSession, table: str) -> DataFrame:
@@ -89,29 +84,15 @@ def read_balances(spark: SparkSession, table: str) -> DataFrame:
 
     The outcome is 'inserted', 'updated' or 'confirmed', or 'kept' if no change has come since the opening.
     """
-    return read_fresh(spark, table).drop("period")
-
-
-def period() -> Column:
-    """The month of full_date as yyyymm, by which balance tables are partitioned."""
-    return F.expr("year(full_date) * 100 + month(full_date)")
+    outcome = """CASE WHEN is_opening THEN 'kept' WHEN previous_cost IS NULL THEN 'inserted'
+                      WHEN previous_cost = cost THEN 'confirmed' ELSE 'updated' END"""
+    return read_fresh(spark, table).withColumn("outcome", F.expr(outcome)).drop("is_opening")
 
 
-def _restate(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    return (
-        stored.alias("old")
-        .join(changes.alias("new"), [*_BALANCE_KEY, "period"], "full")
-        .selectExpr(
-            *_BALANCE_KEY,
-            "coalesce(new.cost, old.cost) AS cost",
-            "nvl2(new.cost, new.file_name, old.file_name) AS file_name",
-            "nvl2(new.cost, old.cost, old.previous_cost) AS previous_cost",
-            """CASE WHEN new.cost = old.cost THEN 'confirmed'
-                    WHEN new.cost != old.cost THEN 'updated'
-                    ELSE coalesce(new.outcome, old.outcome) END AS outcome""",
-            "period",
-        )
-    )
+def _upsert(balances: DataFrame, table: str, previous_cost: str, is_opening: bool) -> None:
+    history = f"CAST({previous_cost} AS {CENTS}) AS previous_cost", f"{is_opening} AS is_opening"
+    target = UpsertTable(balances.sparkSession, table, _BALANCE_KEY, previous={"previous_cost": "cost"})
+    target.upsert(balances.selectExpr(*_BALANCE_KEY, "cost", "file_name", *history))
 
 
 def _dated_cents(rows: DataFrame) -> DataFrame:

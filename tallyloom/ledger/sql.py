@@ -1,6 +1,6 @@
 """What the ledger jobs return, in DuckDB's SQL."""
 
-from tallyloom.functions.sql import CENTS, DAY, FINITE, IN_RANGE, NAMED_COMPANY, RECORD, money
+from tallyloom.functions.sql import CENTS, DAY, FINITE, IN_RANGE, MONTH, NAMED_COMPANY, RECORD, money
 from tallyloom.mapping.sql import CATEGORIES, ENRICHED_LEDGER
 
 APPENDED_LEDGER = f"FROM posted_ledger UNION ALL BY NAME {ENRICHED_LEDGER}"
@@ -92,3 +92,5 @@ SELECT account_number, company_name, full_date, coalesce(c.amount, t.amount) AS
             WHEN t.amount = c.amount THEN 'confirmed' ELSE 'updated' END AS outcome
 FROM target t FULL JOIN change c USING (account_number, company_name, full_date)
 """
+
+LEDGER_BY_MONTH = f"SELECT *, {MONTH} AS month_start FROM posted_ledger"

@@ -14,11 +14,11 @@ from tallyloom.operators.graphs import chain_ends
 from tallyloom.operators.joins import lookup
 from tallyloom.operators.latest import latest
 from tallyloom.settings import PROFIT_AND_LOSS, AccountRange
-from tallyloom.sinks.catalog import merge_into, read_fresh
+from tallyloom.sinks.catalog import read_fresh
 from tallyloom.sinks.scratch import stage
+from tallyloom.sinks.upserts import UpsertTable
 
 _EDIT_ORDER = ("effective_date", "edit_id")
-_SHARDS = 4
 
 
 def seed_mapping_table(mapping: DataFrame, table: str) -> None:
@@ -123,7 +123,5 @@ def _daily_states(mapping: DataFrame, edits: DataFrame) -> DataFrame:
 
 
 def _merge_states(states: DataFrame, table: str) -> None:
-    def newest(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        return latest(stored.unionByName(changes), ["account_number"], _EDIT_ORDER)
-
-    merge_into(states.withColumn("shard", F.pmod(F.hash("account_number"), _SHARDS)), table, "shard", newest)
+    key = ["account_number"]
+    UpsertTable(states.sparkSession, table, key, _EDIT_ORDER).upsert(latest(states, key, _EDIT_ORDER))

@@ -1,21 +1,33 @@
 """The period close: ingest, profile and star build in one call."""
 
+import logging
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.amounts import total_or_zero
 from tallyloom.functions.names import is_consolidated
-from tallyloom.plans.ingest import IngestTables, ingest_sheets
-from tallyloom.quality.profile import profile_ledger
+from tallyloom.plans.ingest import IngestTables, Sheets, load_batch, load_melt, melt_listed, read_entries, unfinished
+from tallyloom.plans.resume import in_waves
+from tallyloom.quality.profile import profile_ledger, store_profile
+from tallyloom.session import run_together
 from tallyloom.settings import CONSOLIDATED, PROFIT_AND_LOSS, AccountRange
-from tallyloom.sinks.catalog import overwrite
+from tallyloom.sheets.copies import write_copies
+from tallyloom.sinks.catalog import append_batch, count_batches, create_for_batches, overwrite, read_fresh
+from tallyloom.sinks.scratch import short_lived_stages, stage
+from tallyloom.sources.tables import ENRICHED_SCHEMA, RECORD_SCHEMA
 from tallyloom.star.build import StarTables, build_star
 
+log = logging.getLogger(__name__)
+
+_WRITER = "close"
+
 
 def close_period(
     spark: SparkSession,
     metadata_table: str,
-    cells_table: str,
+    sheets: Sheets,
     mapping_table: str,
     tables: IngestTables,
     copies_folder: str,
@@ -28,8 +40,50 @@ def close_period(
 
     Entries that fail are recorded in the status table and the close goes on. Any other error is raised.
     """
-    ingested = ingest_sheets(spark, metadata_table, cells_table, mapping_table, tables, copies_folder, accounts)
-    overwrite(profile_ledger(ingested.melt.ledger, consolidated), profile_table)
+    with short_lived_stages(spark):
+        melt = melt_listed(read_entries(spark, metadata_table), sheets)
+        load_melt(melt, read_fresh(spark, mapping_table), tables, copies_folder, accounts)
+        overwrite(profile_ledger(melt.ledger, consolidated), profile_table)
+    build_star(spark, tables.ledger, star)
+    return control_totals(spark.table(star.fact_ledger), consolidated)
+
+
+def resume_close(
+    spark: SparkSession,
+    metadata_table: str,
+    sheets: Sheets,
+    mapping_table: str,
+    tables: IngestTables,
+    copies_folder: str,
+    profile_table: str,
+    star: StarTables,
+    accounts: AccountRange = PROFIT_AND_LOSS,
+    consolidated: str = CONSOLIDATED,
+    waves: int = 1,
+    stop_after: int | None = None,
+) -> DataFrame | None:
+    """A `close_period` that can stop anywhere: running it again loads only the entries that have no status yet.
+
+    The ingest's tables must be absent or written by `append_batch`. Entries are committed in waves, each as one
+    batch, and their melted rows are kept in `<profile_table>_rows`, so the profile covers all runs. `stop_after`
+    ends the run with None after that many waves, before the profile and the star.
+    """
+    mapping, melted_table = read_fresh(spark, mapping_table), f"{profile_table}_rows"
+    create_for_batches(spark.createDataFrame([], ENRICHED_SCHEMA), tables.ledger)
+    create_for_batches(spark.createDataFrame([], f"entry_id bigint, file_name string, {RECORD_SCHEMA}"), melted_table)
+    first_batch = count_batches(spark, tables.status, _WRITER)
+    with short_lived_stages(spark):
+        pending = stage(unfinished(read_entries(spark, metadata_table), tables, first_batch, _WRITER))
+        for batch_id, entries in enumerate(in_waves(pending, waves)[:stop_after], start=first_batch):
+            with short_lived_stages(spark):
+                melt = melt_listed(entries, sheets)
+                keep_rows = partial(append_batch, melt.ledger, melted_table, batch_id, _WRITER)
+                run_together(spark, {"copies": partial(write_copies, melt, copies_folder), "rows": keep_rows})
+                load_batch(melt, mapping, tables, accounts, batch_id, _WRITER)
+    if stop_after is not None:
+        log.info("the close stops after at most %d waves; run it again to finish", stop_after)
+        return None
+    store_profile(spark, melted_table, profile_table, consolidated)
     build_star(spark, tables.ledger, star)
     return control_totals(spark.table(star.fact_ledger), consolidated)
 

@@ -1,28 +1,44 @@
 """The whole jobs, run over a data folder."""
 
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.amounts import cents, total
-from tallyloom.plans.close import close_period
-from tallyloom.plans.ingest import Ingested, IngestTables, entry_status, ingest_sheets, ingest_workbooks, melt_landing
+from tallyloom.operators.joins import lookup
+from tallyloom.operators.numbering import dense_ids
+from tallyloom.plans.close import close_period, resume_close
+from tallyloom.plans.ingest import (
+    Ingested,
+    IngestTables,
+    WorkbookFiles,
+    entry_status,
+    ingest_sheets,
+    ingest_workbooks,
+    melt_listed,
+)
+from tallyloom.plans.preview import profile_listed
 from tallyloom.plans.resume import resume_ingest
+from tallyloom.session import run_together
 from tallyloom.sheets.melt import melt_sheets
-from tallyloom.sinks.catalog import append
+from tallyloom.sinks.catalog import append, append_batch, overwrite
+from tallyloom.sinks.scratch import short_lived_stages
 from tallyloom.sources.tables import read_table, read_tables
-from tallyloom.sources.workbooks import restore_landing
+from tallyloom.sources.workbooks import pointing_into, restore_landing
 from tallyloom.star.build import StarTables
 from tallyloom.workspace import Workspace
 
 _SHEET_INPUTS = ("sheet_metadata", "sheet_cells", "gl_mapping")
+# Each place that workbooks come from, with the tables that archive its files and list its sheets.
+_ARCHIVES = {"landing": ("workbook_files", "workbook_metadata"), "drive": ("drive_files", "drive_metadata")}
 
 
 def ingest_trial_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the sheets that arrive decoded, and return the rows appended to the enriched ledger."""
     space = Workspace(spark, data_dir)
-    return _appended(space, ingest_sheets(spark, *map(space.source, _SHEET_INPUTS), *_targets(space)))
+    with short_lived_stages(spark):
+        return _appended(space, ingest_sheets(spark, *map(space.source, _SHEET_INPUTS), *_targets(space)))
 
 
 def ingest_xlsx_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,9 +60,15 @@ def ingest_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def workbook_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A dry run over the landing folder: what an ingest would say of each entry, damaged files included."""
-    landing = _restored_landing(spark, data_dir, Workspace(spark, data_dir))
-    return entry_status(melt_landing(read_table(spark, data_dir, "workbook_metadata"), landing)).drop("recorded_at")
+    """A dry run over the landing folder and the drive: what an ingest would say of each entry and its file."""
+    entries = _all_listed(spark, data_dir, Workspace(spark, data_dir))
+    return _by_source(entry_status(melt_listed(entries, WorkbookFiles())).drop("recorded_at"), entries)
+
+
+def profile_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality report of every entry of the landing folder and the drive, straight from its file."""
+    entries = _all_listed(spark, data_dir, Workspace(spark, data_dir))
+    return _by_source(profile_listed(entries, WorkbookFiles()), entries)
 
 
 def ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,16 +103,44 @@ def close_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     return close_period(spark, *map(space.source, _SHEET_INPUTS), *_targets(space), space.table("profile"), star)
 
 
+def close_from_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recovery drill: close the period from the files of both sources, stopping midway. Returns the new fact."""
+    space = Workspace(spark, data_dir)
+    overwrite(_all_listed(spark, data_dir, space), space.table("metadata"))
+    append_batch(read_table(spark, data_dir, "posted_ledger"), space.table("enriched_ledger"), 0, writer="history")
+    inputs = space.table("metadata"), WorkbookFiles(), space.source("gl_mapping")
+    outputs = *_targets(space), space.table("profile"), StarTables.in_database(space.database)
+    resume_close(spark, *inputs, *outputs, waves=2, stop_after=1)
+    resume_close(spark, *inputs, *outputs)
+    return space.read("fact_ledger")
+
+
 def _ingest_landing(spark: SparkSession, data_dir: str, ending: str) -> DataFrame:
     space = Workspace(spark, data_dir)
-    landing = _restored_landing(spark, data_dir, space)
-    entries = space.source("workbook_metadata", f"endswith(file_name, '{ending}')")
-    return _appended(space, ingest_workbooks(spark, entries, landing, space.source("gl_mapping"), *_targets(space)))
+    entries = _restored(spark, data_dir, space, "landing").where(F.col("file_name").endswith(ending))
+    inputs = space.view(entries), space.folder("landing"), space.source("gl_mapping")
+    with short_lived_stages(spark):
+        return _appended(space, ingest_workbooks(spark, *inputs, *_targets(space)))
+
+
+def _restored(spark: SparkSession, data_dir: str, space: Workspace, source: str) -> DataFrame:
+    """Lay a source's archived files out in a folder of its own. Returns its entries, pointing there."""
+    files, entries = read_tables(spark, data_dir, *_ARCHIVES[source])
+    restore_landing(files, space.folder(source))
+    return pointing_into(entries, space.folder(source))
+
+
+def _all_listed(spark: SparkSession, data_dir: str, space: Workspace) -> DataFrame:
+    """The entries of both sources as one list. Their own ids may clash, so those move to `listed_as`."""
+    restored = run_together(spark, {name: partial(_restored, spark, data_dir, space, name) for name in _ARCHIVES})
+    named = [entries.withColumn("source", F.lit(name)) for name, entries in restored.items()]
+    together = reduce(DataFrame.union, named).withColumnRenamed("entry_id", "listed_as")
+    return dense_ids(together, ["listed_as", "source"], "entry_id")
 
 
-def _restored_landing(spark: SparkSession, data_dir: str, space: Workspace) -> str:
-    restore_landing(read_table(spark, data_dir, "workbook_files"), space.folder("landing"))
-    return space.folder("landing")
+def _by_source(rows: DataFrame, entries: DataFrame) -> DataFrame:
+    named = lookup(rows, entries.select("entry_id", "source", "listed_as"), ["entry_id"])
+    return named.selectExpr("source", "listed_as AS entry_id", *rows.drop("entry_id").columns)
 
 
 def _targets(space: Workspace) -> tuple[IngestTables, str]:

@@ -5,12 +5,11 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.plans.ingest import enriched_rows, entry_status
+from tallyloom.plans.ingest import Sheets, enriched_rows, entry_status, melt_listed
 from tallyloom.settings import PROFIT_AND_LOSS, AccountRange
-from tallyloom.sheets.melt import melt_sheets
 from tallyloom.sinks.catalog import read_fresh
 from tallyloom.sinks.logged import LoggedTable
-from tallyloom.sinks.scratch import stage
+from tallyloom.sinks.scratch import short_lived_stages, stage
 from tallyloom.sources.tables import in_declared_schema
 
 log = logging.getLogger(__name__)
@@ -19,7 +18,7 @@ log = logging.getLogger(__name__)
 def resume_ingest(
     spark: SparkSession,
     metadata_table: str,
-    cells_table: str,
+    sheets: Sheets,
     mapping_table: str,
     ledger_table: str,
     waves: int = 1,
@@ -29,24 +28,27 @@ def resume_ingest(
     """Load the entries that are not finished yet, in waves. Returns the row count of each committed wave.
 
     The ledger is a `LoggedTable` by entry_id whose log holds the entries' status; failed entries count
-    as finished. Waves are runs of entry ids of about equal length. Each scans the cells, so more waves
-    cost more reading and lose less work to a stop. `stop_after` leaves the later waves to the next run.
+    as finished. Waves are runs of entry ids of about equal length. More waves lose less work to a stop,
+    but each scans a table of cells anew. `stop_after` leaves the later waves to the next run.
     """
     target = LoggedTable(spark, ledger_table, "entry_id")
     pending = in_declared_schema(read_fresh(spark, metadata_table), "sheet_metadata")
-    if (finished := target.finished()) is not None:
-        pending = stage(pending.join(finished, "entry_id", "left_anti"))
-    cells, mapping = read_fresh(spark, cells_table), read_fresh(spark, mapping_table)
-    planned = _split(pending, waves)
+    finished, mapping = target.finished(), read_fresh(spark, mapping_table)
     committed = []
-    for entries in planned[:stop_after]:
-        melt = melt_sheets(entries, cells, staged=True)
-        committed.append(target.load(enriched_rows(melt, mapping, accounts), entry_status(melt, accounts)))
+    with short_lived_stages(spark):
+        if finished is not None:
+            pending = stage(pending.join(finished, "entry_id", "left_anti"))
+        planned = in_waves(pending, waves)
+        for entries in planned[:stop_after]:
+            with short_lived_stages(spark):
+                melt = melt_listed(entries, sheets)
+                committed.append(target.load(enriched_rows(melt, mapping, accounts), entry_status(melt, accounts)))
     log.info("loaded %d of %d waves into %s", len(committed), len(planned), ledger_table)
     return committed
 
 
-def _split(entries: DataFrame, waves: int) -> list[DataFrame]:
+def in_waves(entries: DataFrame, waves: int) -> list[DataFrame]:
+    """The entries in at most `waves` ascending runs of ids; none if there are no entries."""
     shares = [wave / waves for wave in range(waves)]
     starts = entries.agg(F.percentile_approx("entry_id", shares)).first()[0]
     if starts is None:

@@ -1,9 +1,15 @@
-"""The data-quality profile of a structured ledger, as a whole, per file and per sheet.
+"""The data-quality profile of a ledger, as a whole, per file and per sheet.
 
-A cost that is NaN or infinite counts as missing throughout.
+A report is rows of section, item, num_value and date_value. Its sections are missing_values, missing_percent,
+duplicate_records, account_number_stats, cost_stats, negative_costs_count, date_range, consolidation_mismatches
+(per account, or the one item 'warning' if the consolidated company never occurs) and debits_vs_credits (per
+company). It takes four passes. Only the count of duplicates shuffles the rows; each other pass reads a few
+columns and shrinks them in place. A cost that is NaN or infinite counts as missing throughout.
 """
 
-from functools import partial, reduce
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +17,6 @@ from pyspark.sql import functions as F
 from tallyloom.functions.amounts import exact, exact_total, finite, percent
 from tallyloom.functions.dates import LEDGER_DATES
 from tallyloom.functions.names import is_consolidated
-from tallyloom.operators.columns import computed_once
 from tallyloom.quality.balancing import gap, is_break, side_sums
 from tallyloom.settings import CONSOLIDATED
 from tallyloom.sheets.melt import Melt
@@ -20,66 +25,80 @@ from tallyloom.sources.tables import RECORD_COLUMNS
 
 # The section and the item under which the report shows each single figure.
 _REPORT_ITEMS = {
-    **{f"missing_{name}": ("missing_values", name) for name in RECORD_COLUMNS},
-    **{f"percent_{name}": ("missing_percent", name) for name in RECORD_COLUMNS},
-    "duplicate_records": ("duplicate_records", "count"),
     "min_account": ("account_number_stats", "min"),
     "max_account": ("account_number_stats", "max"),
-    "n_accounts": ("account_number_stats", "unique_count"),
     "min_cost": ("cost_stats", "min"),
     "max_cost": ("cost_stats", "max"),
     "mean_cost": ("cost_stats", "mean"),
     "std_cost": ("cost_stats", "std_dev"),
     "n_negative": ("negative_costs_count", "count"),
-    "min_date": ("date_range", "min_date"),
-    "max_date": ("date_range", "max_date"),
 }
 _COUNT_SECTIONS = ("missing_values", "duplicate_records", "account_number_stats", "negative_costs_count")
+_WARNINGS = {"consolidation_mismatches": "the consolidated company never occurs", "date_range": "the dates are text"}
+_USUAL_DATE_COLUMNS = ("full_date", "date", "date_text")
+_RECORD_NAMES = {name: name for name in RECORD_COLUMNS}
+
+
+@dataclass(frozen=True)
+class LedgerColumns:
+    """The columns, in any case, that play the four parts. Without a `date`, one of the usual names is looked for."""
+
+    account: str = "account_number"
+    company: str = "company_name"
+    cost: str = "cost"
+    date: str | None = None
 
 
 def profile_ledger(ledger: DataFrame, consolidated: str = CONSOLIDATED) -> DataFrame:
-    """The whole report as rows of section, item, num_value and date_value.
+    """The report on the six record columns of a structured ledger. Its date range is that of the readable dates."""
+    records = ledger.withColumns({"cost": finite(), "day": LEDGER_DATES.day(ledger)})
+    return _report(records, _RECORD_NAMES, consolidated, has_dates="true")
 
-    The sections are missing_values, missing_percent, duplicate_records, account_number_stats,
-    cost_stats, negative_costs_count, date_range, consolidation_mismatches (per account, or the one item
-    'warning' if the consolidated company never occurs) and debits_vs_credits (per company). Only the
-    count of duplicates shuffles the rows; each other pass reads a few columns and shrinks them in place.
+
+def profile_frame(
+    ledger: DataFrame, consolidated: str = CONSOLIDATED, columns: LedgerColumns = LedgerColumns()
+) -> DataFrame:
+    """The report on any ledger. Missing values and duplicates cover all its columns, whatever they are.
+
+    A date column of dates or timestamps gives the date range, and one of text gives the item 'warning'.
     """
-    records = ledger.withColumn("cost", finite()).select(*RECORD_COLUMNS)
-    overall = records.agg(F.expr("count(*) AS n_rows"), *_missing_counts(), *_ranges()).withColumns(
-        {f"percent_{name}": percent(f"missing_{name}", "n_rows") for name in RECORD_COLUMNS}
-    )
-    duplicates = records.groupBy(*RECORD_COLUMNS).count().agg(_duplicates())
-    texts = records.select("date_text").distinct()
-    days = computed_once(texts, day=LEDGER_DATES.day(texts))
-    dates = days.selectExpr("min(day) AS min_date", "max(day) AS max_date")
-    n_accounts = records.agg(F.count_distinct("account_number").alias("n_accounts"))
-
-    sums = side_sums(records.where("account_number IS NOT NULL"), "account_number", consolidated=consolidated)
-    mismatches = sums.where(is_break()).select(F.col("account_number").alias("item"), gap().alias("num_value"))
-    warning = (
-        records.where(is_consolidated(consolidated))
-        .agg(F.expr("count(*) AS n_rows"))
-        .where("n_rows = 0")
-        .selectExpr("'warning' AS item", "NULL AS num_value")
-    )
-    totals = (
-        records.where("company_name IS NOT NULL")
-        .groupBy(F.col("company_name").alias("item"))
-        .agg(exact_total(exact()).alias("num_value"))
+    names = {f"column_{place}": name for place, name in enumerate(ledger.columns)}
+    numbered = ledger.toDF(*names)
+    types = dict(numbered.dtypes)
+
+    def find(*wanted: str) -> str:
+        found = [column for choice in wanted for column, name in names.items() if name.lower() == choice.lower()]
+        if not found:
+            raise ValueError(f"the ledger has no column {' or '.join(wanted)}")
+        return found[0]
+
+    cost, date = find(columns.cost), find(columns.date) if columns.date else find(*_USUAL_DATE_COLUMNS)
+    has_dates = types[date] in ("date", "timestamp", "timestamp_ntz")
+    records = (
+        numbered.withColumns({column: finite(column) for column, kind in types.items() if kind in ("float", "double")})
+        .selectExpr(
+            "*",
+            f"try_cast({find(columns.account)} AS bigint) AS account_number",
+            f"string({find(columns.company)}) AS company_name",
+            f"try_cast({cost} AS double) AS cost",
+            f"date({date if has_dates else 'NULL'}) AS day",
+        )
+        .withColumn("cost", finite())
     )
-    parts = [
-        *map(_as_items, (overall, duplicates, n_accounts, dates)),
-        _in_section("consolidation_mismatches", mismatches),
-        _in_section("consolidation_mismatches", warning),
-        _in_section("debits_vs_credits", totals),
-    ]
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    return _report(records, names, consolidated, has_dates=str(has_dates))
+
+
+def entry_reports(melt: Melt, consolidated: str = CONSOLIDATED) -> DataFrame:
+    """One report per entry that has melted rows. It has a date range if all its date labels were typed as dates."""
+    records = melt.costs.withColumns({"cost": finite(), "day": F.col("typed_date")})
+    return _report(records, _RECORD_NAMES, consolidated, "count(day) = greatest(count(date_text), 1)", by=["entry_id"])
 
 
 def store_profile(spark: SparkSession, source_table: str, report_table: str, consolidated: str = CONSOLIDATED) -> int:
-    """Profile a structured ledger table and replace the report table. Returns the number of items."""
-    return overwrite(profile_ledger(read_fresh(spark, source_table), consolidated), report_table)
+    """Replace the report table by the profile of a structured or any other ledger. Returns the number of items."""
+    ledger = read_fresh(spark, source_table)
+    profile = profile_ledger if set(RECORD_COLUMNS) <= set(ledger.columns) else profile_frame
+    return overwrite(profile(ledger, consolidated), report_table)
 
 
 def report_as_dict(report: DataFrame, max_items: int = 100_000) -> dict[str, object]:
@@ -95,8 +114,8 @@ def report_as_dict(report: DataFrame, max_items: int = 100_000) -> dict[str, obj
         value = int(number) if section in _COUNT_SECTIONS and number is not None else number
         if section in ("duplicate_records", "negative_costs_count"):
             sections[section] = value
-        elif (section, item) == ("consolidation_mismatches", "warning"):
-            sections[section] = "the consolidated company never occurs"
+        elif item == "warning" and section in _WARNINGS:
+            sections[section] = _WARNINGS[section]
         else:
             sections.setdefault(section, {})[item] = day.isoformat() if day else value
     return sections
@@ -160,8 +179,8 @@ def sheet_profiles(melt: Melt, consolidated: str = CONSOLIDATED) -> DataFrame:
     )
 
 
-def _missing_counts() -> list[Column]:
-    return [F.expr(f"count_if({name} IS NULL) AS missing_{name}") for name in RECORD_COLUMNS]
+def _missing_counts(columns: Sequence[str] = RECORD_COLUMNS) -> list[Column]:
+    return [F.expr(f"count_if({name} IS NULL) AS missing_{name}") for name in columns]
 
 
 def _ranges() -> list[Column]:
@@ -180,14 +199,54 @@ def _duplicates() -> Column:
     return F.expr("coalesce(sum(count - 1), 0) AS duplicate_records")
 
 
-def _as_items(figures: DataFrame) -> DataFrame:
-    """A row of figures that are all numbers or all dates, as report rows."""
-    is_dated = figures.dtypes[0][1] == "date"
-    kind, column = ("date", "date_value") if is_dated else ("double", "num_value")
-    names = [name for name in figures.columns if name in _REPORT_ITEMS]
-    items = ", ".join("'{}', '{}', {}({})".format(*_REPORT_ITEMS[name], kind, name) for name in names)
-    return figures.selectExpr(f"stack({len(names)}, {items}) AS (section, item, {column})")
-
+def _report(
+    records: DataFrame, names: Mapping[str, str], consolidated: str, has_dates: str, by: Sequence[str] = ()
+) -> DataFrame:
+    """One report per group of records, which have account_number, company_name, cost and day.
 
-def _in_section(section: str, items: DataFrame) -> DataFrame:
-    return items.selectExpr(f"'{section}' AS section", "string(item) AS item", "double(num_value) AS num_value")
+    `names` maps the columns that make a record to their names in the report. `has_dates` is a SQL aggregate.
+    """
+    overall = records.groupBy(*by).agg(
+        F.expr("count(*) AS n_rows"),
+        *_missing_counts(list(names)),
+        *_ranges(),
+        *[F.expr(f"{end}(day) AS {end}_date") for end in ("min", "max")],
+        F.expr(f"{has_dates} AS has_dates"),
+        F.count_if(is_consolidated(consolidated)).alias("n_consolidated"),
+    )
+    figures = F.array(
+        *[_item("missing_values", name, F.col(f"missing_{column}")) for column, name in names.items()],
+        *[_item("missing_percent", name, percent(f"missing_{column}", "n_rows")) for column, name in names.items()],
+        *[_item(*place, F.col(figure)) for figure, place in _REPORT_ITEMS.items()],
+        *[F.when(F.col("has_dates"), _item("date_range", end, day=F.col(end))) for end in ("min_date", "max_date")],
+        F.when(~F.col("has_dates"), _item("date_range", "warning")),
+        F.when(F.col("n_consolidated") == 0, _item("consolidation_mismatches", "warning")),
+    )
+    duplicates = records.groupBy(*by, *names).count().groupBy(*by).agg(_duplicates())
+    companies = records.where("company_name IS NOT NULL").groupBy(*by, "company_name")
+    mismatch = _item("consolidation_mismatches", F.col("account_number"), gap())
+    parts = [
+        (overall, F.array_append(figures, _item("account_number_stats", "unique_count", 0))),
+        (duplicates, F.array(_item("duplicate_records", "count", F.col("duplicate_records")))),
+        (
+            side_sums(records.where("account_number IS NOT NULL"), *by, "account_number", consolidated=consolidated),
+            F.array(_item("account_number_stats", "unique_count", 1), F.when(is_break(), mismatch)),
+        ),
+        (
+            companies.agg(exact_total(exact()).alias("total")),
+            F.array(_item("debits_vs_credits", F.col("company_name"), F.col("total"))),
+        ),
+    ]
+    items = reduce(DataFrame.union, [rows.select(*by, F.inline(listed)) for rows, listed in parts])
+    # Every account adds one to the unique count. All other items come once.
+    added = items.where("section IS NOT NULL").groupBy(*by, "section", "item")
+    return added.agg(F.sum("num_value").alias("num_value"), F.max("date_value").alias("date_value"))
+
+
+def _item(section: str, item: str | Column, number: Column | int | None = None, day: Column | None = None) -> Column:
+    return F.struct(
+        F.lit(section).alias("section"),
+        F.lit(item).cast("string").alias("item"),
+        F.lit(number).cast("double").alias("num_value"),
+        F.lit(day).cast("date").alias("date_value"),
+    )

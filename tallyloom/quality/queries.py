@@ -3,14 +3,16 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyloom.quality.balancing import account_mismatches, company_balances, period_breaks
 from tallyloom.quality.findings import date_readings, repeated_records, split_spellings
-from tallyloom.quality.profile import file_column_profile, sheet_profiles, store_profile
+from tallyloom.quality.profile import file_column_profile, profile_frame, sheet_profiles, store_profile
 from tallyloom.quality.sketches import activity_by_period, cost_quantiles, estimated_column_profile, monthly_activity
 from tallyloom.sheets.melt import melt_sheets
 from tallyloom.sinks.catalog import overwrite
 from tallyloom.sources.tables import read_table, read_tables
+from tallyloom.star.model import ledger_fact, star_rows
 from tallyloom.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -23,6 +25,13 @@ def profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return space.read("profile")
 
 
+def profile_any_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality report on two ledgers of other shapes: the enriched table and the star's fact."""
+    posted = read_table(spark, data_dir, "posted_ledger")
+    enriched = profile_frame(posted).select(F.lit("enriched").alias("ledger"), "*")
+    return enriched.union(profile_frame(ledger_fact(star_rows(posted))).select(F.lit("fact"), "*"))
+
+
 def profile_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile each listed sheet on its own. Entries that fail to parse go to a table with their reasons."""
     melt = melt_sheets(*read_tables(spark, data_dir, "sheet_metadata", "sheet_cells"), staged=True)

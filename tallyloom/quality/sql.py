@@ -1,8 +1,11 @@
 """What the exact quality jobs return, in DuckDB's SQL."""
 
+from collections.abc import Sequence
+
 from tallyloom.functions.sql import DAY, EXACT, FINITE, IS_CONSOLIDATED, NOT_CONSOLIDATED, RECORD, folded
 from tallyloom.sheets.sql import MELT_TABLES
-from tallyloom.sources.tables import RECORD_COLUMNS
+from tallyloom.sources.tables import ENRICHED_COLUMNS, RECORD_COLUMNS
+from tallyloom.star.sql import LEDGER_FACT
 
 FINITE_LEDGER = f"(SELECT * REPLACE ({FINITE} AS cost) FROM structured_ledger)"
 SIDE_SUMS = f"""sum(coalesce({EXACT}, 0)) FILTER ({IS_CONSOLIDATED}) AS on_top,
@@ -43,29 +46,45 @@ SELECT company_name, CAST(sum(greatest(amount, 0)) AS DOUBLE) AS debits,
 FROM booked GROUP BY ALL
 """
 
-_MISSING = " UNION ALL ".join(
-    f"SELECT '{name}' AS item, count(*) AS n_rows, count(*) - count({name}) AS missing_count FROM ledger"
-    for name in RECORD_COLUMNS
-)
 
-PROFILE_REPORT = f"""
-WITH ledger AS {FINITE_LEDGER}, missing AS ({_MISSING}), figure(section, item, num_value) AS (
+def report_on(rows: str, columns: Sequence[str], day: str | None) -> str:
+    """The quality report on some columns of a table. Without an expression for the `day`, its range is a warning."""
+    missing = " UNION ALL ".join(
+        f"SELECT '{name}' AS item, count(*) AS n_rows, count(*) - count({name}) AS missing_count FROM ledger"
+        for name in columns
+    )
+    date_range = f"unnest(['min_date', 'max_date']), NULL, unnest([min({day}), max({day})]) FROM ledger"
+    return f"""
+WITH ledger AS (SELECT * REPLACE (CAST({FINITE} AS DOUBLE) AS cost) FROM {rows}), missing AS ({missing}),
+figure(section, item, num_value) AS (
     SELECT 'missing_values', item, CAST(missing_count AS DOUBLE) FROM missing
     UNION ALL SELECT 'missing_percent', item, {_PERCENT} FROM missing
-    UNION ALL SELECT 'duplicate_records', 'count', count(*) - count(DISTINCT ({RECORD})) FROM ledger
+    UNION ALL SELECT 'duplicate_records', 'count', count(*) - count(DISTINCT ({", ".join(columns)})) FROM ledger
     UNION ALL SELECT 'account_number_stats', unnest(['min', 'max', 'unique_count']),
                      unnest([min(account_number), max(account_number), count(DISTINCT account_number)]) FROM ledger
     UNION ALL SELECT 'cost_stats', unnest(['min', 'max', 'mean', 'std_dev']),
                      unnest([min(cost), max(cost), avg({EXACT}), stddev_samp(cost)]) FROM ledger
     UNION ALL SELECT 'negative_costs_count', 'count', count(*) FILTER (cost < 0) FROM ledger
-    UNION ALL SELECT 'consolidation_mismatches', CAST(account_number AS VARCHAR), diff FROM ({ACCOUNT_MISMATCHES})
+    UNION ALL SELECT 'consolidation_mismatches', CAST(account_number AS VARCHAR), abs(on_top - below)
+              FROM (SELECT account_number, {SIDE_SUMS} FROM ledger WHERE account_number IS NOT NULL GROUP BY ALL)
+              WHERE {IS_BREAK}
     UNION ALL SELECT 'consolidation_mismatches', 'warning', NULL
               WHERE NOT EXISTS (FROM ledger WHERE {IS_CONSOLIDATED})
     UNION ALL SELECT 'debits_vs_credits', company_name, coalesce(sum({EXACT}), 0)
               FROM ledger WHERE company_name IS NOT NULL GROUP BY company_name
 )
 SELECT *, CAST(NULL AS DATE) AS date_value FROM figure
-UNION ALL SELECT 'date_range', unnest(['min_date', 'max_date']), NULL, unnest([min({DAY}), max({DAY})]) FROM ledger
+UNION ALL SELECT 'date_range', {date_range if day else "'warning', NULL, NULL"}
+"""
+
+
+PROFILE_REPORT = report_on("structured_ledger", RECORD_COLUMNS, DAY)
+
+_FACT_COLUMNS = ("ledger_id", "account_number", "gl_category", "company_name", "full_date", "cost")
+
+ENRICHED_AND_FACT_REPORTS = f"""
+SELECT 'enriched' AS ledger, * FROM ({report_on("posted_ledger", ENRICHED_COLUMNS, None)})
+UNION ALL SELECT 'fact', * FROM ({report_on(f"({LEDGER_FACT})", _FACT_COLUMNS, "full_date")})
 """
 
 _PER_FILE = " UNION ALL ".join(

@@ -10,7 +10,7 @@ DATED_POSTINGS = f"""(
     FROM posted_ledger WHERE month_start IS NOT NULL
 )"""
 
-_REPORTED = f"""(
+REPORTED = f"""(
     SELECT company_name, account_number, {MONTH} AS month_start, metric, {CENTS} AS cents FROM structured_ledger
     WHERE {NAMED_COMPANY} AND account_number IS NOT NULL AND month_start IS NOT NULL AND cents IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY company_name, account_number, month_start, metric
@@ -61,7 +61,7 @@ GROUP BY m.company_name, m.account_number, m.month_start, m.amount
 """
 
 DERIVED_MOVEMENTS = f"""
-WITH figure AS {_REPORTED}
+WITH figure AS {REPORTED}
 SELECT company_name, account_number, y.month_start, y.cents AS ytd,
        {money(f"{money('y.cents')} - CASE WHEN month(y.month_start) = 1 THEN 0 ELSE p.cents END")} AS movement,
        m.cents AS reported, abs(movement - reported) <= 0.01 AS agrees
@@ -75,7 +75,7 @@ BUDGET_VARIANCES = f"""
 SELECT company_name, gl_category, month_start, {money("sum(planned)")} AS budget, {money("sum(cents)")} AS actual,
        {money("coalesce(actual, 0) - coalesce(budget, 0)")} AS difference
 FROM (SELECT *, {CENTS} AS planned FROM ({BUDGET_MONTHS}) WHERE planned IS NOT NULL
-      UNION ALL BY NAME FROM {_REPORTED} WHERE metric = 'MTD')
+      UNION ALL BY NAME FROM {REPORTED} WHERE metric = 'MTD')
 LEFT JOIN {CATEGORIES} USING (account_number)
 WHERE {IN_RANGE} AND {NAMED_COMPANY} AND month_start IS NOT NULL
 GROUP BY company_name, gl_category, month_start

@@ -4,55 +4,70 @@ A copy is a folder of parts, each with the header. A part holds one block of the
 sheets have a single part and a huge one is written by many tasks.
 """
 
+from collections.abc import Iterator
+from itertools import islice
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyloom.functions.files import csv_field, listed_path, stored_path
 from tallyloom.operators.joins import lookup
 from tallyloom.operators.latest import latest
+from tallyloom.session import ship_with_tasks
 from tallyloom.sheets.melt import Melt
 from tallyloom.sinks.files import write_files
 from tallyloom.sinks.scratch import stage
-from tallyloom.sources.folders import Folder
-from tallyloom.sources.tables import RECORD_COLUMNS, RECORD_SCHEMA
+from tallyloom.sources.folders import Folder, TaskFiles
+from tallyloom.sources.grids import csv_records
+from tallyloom.sources.listing import list_files
+from tallyloom.sources.tables import RECORD_SCHEMA
+
+ship_with_tasks(__name__)
 
 SHEET_ROWS_PER_PART = 10_000
 
-_PART_NAME = r"(?:\A|/)part-([0-9]+)\.csv\z"
+_PART_NAME = r"/part-[0-9]+\.csv\z"
 
 
 def write_copies(melt: Melt, folder: str, rows_per_part: int = SHEET_ROWS_PER_PART) -> int:
     """Write the unfiltered ledger of every melted entry at its output_csv under `folder`.
 
-    Of the entries that share a path, the last one wins. What is there is overwritten, never removed: a
-    plain file stays one file, and the surplus parts of a longer earlier copy keep just the header.
-    Returns the number of files written.
+    Of the entries that share a path, the last one wins. What is there is overwritten, never removed. A plain
+    file stays one file. In a folder, whoever wrote it, every other CSV file keeps just the header and any
+    other file is emptied, while subfolders are spared as outputs of their own. Returns the files written.
     """
     target = Folder(melt.values.sparkSession, folder)
-    present = stage(target.files()) if target.exists() else target.files().limit(0)
-    plain_files = present.selectExpr("path AS output", "true AS is_plain_file")
-    outputs = stage(_outputs(melt).join(plain_files, "output", "left"))
+    outputs = stage(_outputs(melt))
+    present = outputs.selectExpr("output", "output AS path").limit(0)
+    if target.exists():
+        present = stage(target.visit(outputs.select("output"), _files_at, "output string, path string"))
+    plain_files = present.where("path = output").selectExpr("output", "true AS is_plain_file")
+    outputs = outputs.join(plain_files, "output", "left")
 
     texts = [csv_field(name) for name in ("account_name", "company_name", "date_text", "metric")]
     records = lookup(melt.costs, outputs, ["entry_id"], "inner").select(
-        *("output", "is_plain_file", "row_idx", "col_idx"),
-        F.expr(f"IF(is_plain_file, 0, row_idx DIV {rows_per_part}) AS part"),
+        _part_path(f"row_idx DIV {rows_per_part}"),
+        *("header", "row_idx", "col_idx"),
         _record(F.expr("coalesce(string(account_number), '')"), *texts, F.expr("string(cost)")).alias("chunk"),
     )
-    parts = records.select("output", "part").union(outputs.select("output", F.lit(0))).union(_parts_among(present))
-    headers = parts.distinct().join(outputs.withColumnRenamed("header", "chunk"), "output")
-    number = "lpad(string(part), greatest(5, length(string(part))), '0')"
-    path = F.expr(f"IF(is_plain_file, output, concat(output, '/part-', {number}, '.csv'))")
-    chunks = records.unionByName(headers, allowMissingColumns=True).withColumn("path", path)
-    return write_files(chunks, folder, order=["row_idx", "col_idx"])
+    stale = present.join(plain_files.selectExpr("output AS path"), "path", "left_anti").join(outputs, "output")
+    at_least = outputs.select(_part_path("0"), "header").union(
+        stale.selectExpr("path", "IF(endswith(lower(path), '.csv'), header, '')")
+    )
+    chunks = records.unionByName(at_least.withColumn("chunk", F.lit("")), allowMissingColumns=True)
+    return write_files(chunks, folder, order=["row_idx", "col_idx"], header=F.col("header"))
 
 
 def read_copies(spark: SparkSession, folder: str) -> DataFrame:
     """The records of all copies under a folder, each with its output_csv."""
-    source = Folder(spark, folder)
-    records = source.read("csv", RECORD_SCHEMA, header=True, multiLine=True, escape='"', lineSep="\n")
-    output = listed_path(F.regexp_replace(source.source_file(), _PART_NAME, ""))
-    return records.select(output.alias("output_csv"), *RECORD_COLUMNS)
+    paths = list_files(spark, folder).select("full_path")
+    records = Folder(spark, folder).visit(paths, _data_records, "path string, fields array<string>")
+    typed = [
+        F.nullif(F.get("fields", place), F.lit("")).try_cast(field.dataType).alias(field.name)
+        for place, field in enumerate(StructType.fromDDL(RECORD_SCHEMA))
+    ]
+    return records.select(listed_path(F.regexp_replace("path", _PART_NAME, "")).alias("output_csv"), *typed)
 
 
 def _outputs(melt: Melt) -> DataFrame:
@@ -68,8 +83,17 @@ def _record(*fields: Column) -> Column:
     return F.concat(F.concat_ws(",", *fields), F.lit("\n"))
 
 
-def _parts_among(files: DataFrame) -> DataFrame:
-    return files.where(F.col("path").rlike(_PART_NAME)).select(
-        F.regexp_replace("path", _PART_NAME, "").alias("output"),
-        F.regexp_extract("path", _PART_NAME, 1).cast("bigint").alias("part"),
-    )
+def _part_path(part: str) -> Column:
+    number = f"lpad(string({part}), greatest(5, length(string({part}))), '0')"
+    return F.expr(f"IF(is_plain_file, output, concat(output, '/part-', {number}, '.csv')) AS path")
+
+
+def _files_at(files: TaskFiles, output: str) -> Iterator[tuple[str, str]]:
+    size = files.size(output)
+    found = files.children(output) if size is None else [(output, size)]
+    return ((output, path) for path, size in found if size is not None)
+
+
+def _data_records(files: TaskFiles, path: str) -> Iterator[tuple[str, list[str]]]:
+    with files.open(path) as stream:
+        yield from ((path, fields) for fields in islice(csv_records(stream), 1, None))

@@ -5,16 +5,22 @@ writer at a time.
 """
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.session import scoped_settings
+from tallyloom.sinks.scratch import unique_name
 
 log = logging.getLogger(__name__)
 
+# Every job and every stream numbers its batches from its own start, so a batch is known by both.
 BATCH_COLUMN = "batch_id"
+BATCH_PARTITION = ("writer", BATCH_COLUMN)
+DEFAULT_WRITER = "load"
+
+_DRAFT = "_rewritten"
 
 
 def read_fresh(spark: SparkSession, table: str) -> DataFrame:
@@ -23,14 +29,16 @@ def read_fresh(spark: SparkSession, table: str) -> DataFrame:
     The name may also be a format and a path, as in parquet.`/data/ledger`.
     """
     if "/" not in table:
+        table += _DRAFT if _is_between_names(spark, table) else ""
         spark.catalog.refreshTable(table)
     return spark.table(table)
 
 
-def overwrite(rows: DataFrame, table: str, partition: str | None = None) -> int:
+def overwrite(rows: DataFrame, table: str, partition: Sequence[str] = (), **options: str) -> int:
     """Replace a table's rows and its schema. Returns the row count."""
     counted, seen = _counted(rows)
-    counted.write.saveAsTable(table, mode="overwrite", partitionBy=partition, overwriteSchema=True)
+    writer = counted.write.options(overwriteSchema=True, **options)
+    writer.saveAsTable(table, mode="overwrite", partitionBy=list(partition) or None)
     return _report(seen, "wrote", table)
 
 
@@ -39,6 +47,7 @@ def append(rows: DataFrame, table: str) -> int:
 
     Columns match by name. Rows that lack a column of the table, or have one too many, are refused.
     """
+    _finish_switch(rows.sparkSession, table)
     if rows.sparkSession.catalog.tableExists(table):
         counted, seen = _counted(_in_column_order(rows, table))
         counted.write.insertInto(table)
@@ -48,60 +57,79 @@ def append(rows: DataFrame, table: str) -> int:
     return _report(seen, "appended", table)
 
 
-def in_batch(rows: DataFrame, batch_id: int) -> DataFrame:
-    """The rows with the number of their batch."""
-    return rows.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
+def in_batch(rows: DataFrame, batch_id: int, writer: str = DEFAULT_WRITER) -> DataFrame:
+    """The rows with the writer and the number of their batch."""
+    return rows.withColumns(dict(zip(BATCH_PARTITION, [F.lit(writer), F.lit(batch_id).cast("bigint")])))
 
 
 def create_for_batches(like: DataFrame, table: str) -> None:
     """Create an empty table for `append_batch` with the columns of `like`, unless it exists."""
-    _create_partitioned(in_batch(like, 0), table, BATCH_COLUMN)
+    spark = like.sparkSession
+    _finish_switch(spark, table)
+    columns = ", ".join(f"`{name}` {kind}" for name, kind in in_batch(like, 0).dtypes)
+    source, partition = spark.conf.get("spark.sql.sources.default"), ", ".join(BATCH_PARTITION)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING {source} PARTITIONED BY ({partition})")
+
 
+def append_batch(rows: DataFrame, table: str, batch_id: int, writer: str = DEFAULT_WRITER) -> int:
+    """Add rows as one partition, which the catalog shows once it is complete. Returns the row count.
 
-def append_batch(rows: DataFrame, table: str, batch_id: int) -> int:
-    """Add rows as one numbered partition. Writing a number again replaces it, so a replay adds nothing."""
+    A writer that gives a number again replaces that batch, so a replay adds nothing. The batches of other
+    writers are never touched.
+    """
     create_for_batches(rows, table)
-    counted, seen = _counted(_in_column_order(in_batch(rows, batch_id), table).drop(BATCH_COLUMN))
+    counted, seen = _counted(_in_column_order(in_batch(rows, batch_id), table).drop(*BATCH_PARTITION))
     rows.sparkSession.sql(
-        f"INSERT OVERWRITE {table} PARTITION ({BATCH_COLUMN} = {batch_id:d}) SELECT * FROM {{rows}}",
+        f"INSERT OVERWRITE {table} PARTITION (writer = {{writer}}, {BATCH_COLUMN} = {batch_id:d}) TABLE {{rows}}",
         rows=counted,
+        writer=writer,
     )
-    return _report(seen, f"batch {batch_id}: wrote", table)
+    return _report(seen, f"batch {batch_id} of {writer}: wrote", table)
+
+
+def count_batches(spark: SparkSession, table: str, writer: str = DEFAULT_WRITER) -> int:
+    """How many batches a writer has completed in a table, by the catalog alone."""
+    if not spark.catalog.tableExists(table):
+        return 0
+    return len(spark.sql(f"SHOW PARTITIONS {table} PARTITION (writer = {{writer}})", writer=writer).collect())
 
 
-def replace_partitions(rows: DataFrame, table: str, partition: str) -> None:
-    """Replace the partitions that the rows fall in. The old files stay until the new ones are complete."""
-    _create_partitioned(rows, table, partition)
-    # Rebalancing gathers a partition's rows into few files, and splits those of a large one over tasks.
-    gathered = _in_column_order(rows, table).hint("rebalance", partition)
-    with scoped_settings(rows.sparkSession, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
-        gathered.write.insertInto(table, overwrite=True)
+def partition_columns(spark: SparkSession, table: str) -> list[str]:
+    return [column.name for column in spark.catalog.listColumns(table) if column.isPartition]
 
 
-def merge_into(
-    changes: DataFrame, table: str, partition: str, merge: Callable[[DataFrame, DataFrame], DataFrame]
-) -> None:
-    """Upsert: rewrite the partitions that have changes as `merge(stored rows, changes)`.
+@contextmanager
+def rewriting(spark: SparkSession, table: str) -> Iterator[Callable[[DataFrame, Sequence[str]], DataFrame]]:
+    """Gives a function that writes new rows, by some partition columns, beside a table and returns them as written.
 
-    Other partitions are neither read nor written. `partition` must follow from the key, never be null
-    and have few values, such as a month. `changes` are read more than once and must be the same each
-    time. A merge deletes by marking a row, since a partition left without rows would keep its old ones.
+    They take the table's place if the block ends without an error. The switch is two renames. Between them,
+    `read_fresh` finds the new rows and the next write completes the switch, so a stop never hides or doubles a
+    row. The old table is kept as `<table>_retired_*`.
     """
-    _create_partitioned(changes, table, partition)
-    touched = [row[0] for row in changes.select(partition).distinct().collect()]
-    stored = read_fresh(changes.sparkSession, table).where(F.col(partition).isin(touched))
-    replace_partitions(merge(stored, changes), table, partition)
+    _finish_switch(spark, table)
+    found = spark.catalog.getTable(table)
+    # With a location of its own, the new table's files need not move when it is renamed.
+    path = f"{spark.catalog.getDatabase(found.database).locationUri}/{unique_name(found.name)}"
 
+    def write_draft(rows: DataFrame, partition: Sequence[str]) -> DataFrame:
+        overwrite(rows, table + _DRAFT, partition, path=path)
+        return spark.table(table + _DRAFT)
 
-def _create_partitioned(like: DataFrame, table: str, partition: str) -> None:
-    spark = like.sparkSession
-    columns = ", ".join(f"`{name}` {kind}" for name, kind in like.dtypes)
-    source = spark.conf.get("spark.sql.sources.default")
-    # The option keeps other partitions safe even if another thread changes the session's overwrite mode.
-    spark.sql(
-        f"""CREATE TABLE IF NOT EXISTS {table} ({columns}) USING {source}
-            OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({partition})"""
-    )
+    yield write_draft
+    retired = unique_name(f"{table}_retired")
+    spark.sql(f"ALTER TABLE {table} RENAME TO {retired}")
+    _finish_switch(spark, table)
+    log.info("%s is rewritten; its old rows can be dropped with %s", table, retired)
+
+
+def _is_between_names(spark: SparkSession, table: str) -> bool:
+    exists = spark.catalog.tableExists
+    return not table.endswith("`") and not exists(table) and exists(table + _DRAFT)
+
+
+def _finish_switch(spark: SparkSession, table: str) -> None:
+    if _is_between_names(spark, table):
+        spark.sql(f"ALTER TABLE {table}{_DRAFT} RENAME TO {table}")
 
 
 def _in_column_order(rows: DataFrame, table: str) -> DataFrame:

@@ -1,22 +1,29 @@
-"""Folders on any file system that the cluster shares, as the session and as its tasks see them."""
+"""Folders on any file system that the cluster shares, as the session and as its tasks see them.
+
+Spark's own readers skip empty files and names that start with `_` or `.`, and they fail on a colon. People
+name their workbooks as they like, so files are listed and opened by path inside tasks instead.
+"""
 
 import re
 import uuid
-from collections.abc import Iterator
-from contextlib import AbstractContextManager, contextmanager
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from functools import partial
+from itertools import islice
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from tallyloom.session import scoped_settings, ship_with_tasks
+from tallyloom.session import ship_with_tasks, shuffle_width
 
 ship_with_tasks(__name__)
 
-_LISTING = "path string, size_bytes bigint"
-_LISTING_ARROW = pa.schema([("path", pa.string()), ("size_bytes", pa.int64())])
+_ROWS_PER_BATCH = 20_000
+_FILE_SYSTEM = r"[A-Za-z][A-Za-z0-9+.-]*://[^/]*|file:(?=/)"
 
 
 class Folder:
@@ -53,32 +60,60 @@ class Folder:
             self._file_system.delete(made._path, True)
             self._file_system.cancelDeleteOnExit(made._path)
 
-    def read(self, file_format: str, schema: str | None = None, **options: object) -> DataFrame:
-        """All files at any depth, through one of Spark's readers."""
-        with listing_by_cores(self._spark):
-            return self._spark.read.load(self.path, file_format, schema, recursiveFileLookup=True, **options)
-
-    def source_file(self, address: str = "_metadata.file_path") -> Column:
-        """For rows read from this folder: the path of their file, relative to the folder."""
-        decoded = F.url_decode(F.replace(address, F.lit("+"), F.lit("%2B")))
-        own_path = self._path.toUri().getPath().rstrip("/")
-        return F.substr(F.regexp_replace(decoded, r"\A[^:/]+:(//[^/]*)?", ""), F.lit(len(own_path) + 2))
-
-    def files(self) -> DataFrame:
-        """Relative path and size of every file, also of the empty and hidden ones that readers skip.
-
-        Each subfolder is walked by a task.
-        """
-        top = self._spark.range(int(self.exists()), numPartitions=1).select(F.lit("").alias("path"))
-        children = top.mapInArrow(partial(_list, self.uri, False), _LISTING)
-        spread = children.repartition(self._spark.sparkContext.defaultParallelism, "path")
-        return spread.mapInArrow(partial(_list, self.uri, True), _LISTING).where("size_bytes IS NOT NULL")
-
-
-def listing_by_cores(spark: SparkSession) -> AbstractContextManager[None]:
-    """Within the block, list files with one task per core. Left alone, Spark starts one for every subfolder."""
-    cores = str(spark.sparkContext.defaultParallelism)
-    return scoped_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores})
+    def visit(self, rows: DataFrame, read: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
+        """The tuples that `read(files, *row)` gives for each row, where `files` are this folder's `TaskFiles`."""
+        arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+        # A row of a few bytes stands for a whole file, so rows are spread by number rather than by size.
+        spread = rows.repartition(shuffle_width(self._spark), *rows.columns)
+        return spread.mapInArrow(partial(_visit, self.uri, read, arrow_schema), schema)
+
+
+class TaskFiles:
+    """Files as a task reaches them. A path is relative to the folder, absolute or a URI, and is taken literally."""
+
+    def __init__(self, folder_uri: str) -> None:
+        self._folder_uri = folder_uri
+        self._opened: dict[str, tuple[fs.FileSystem, str]] = {}
+
+    def size(self, path: str) -> int | None:
+        """The size in bytes, or None if no file is there."""
+        file_system, address = self._locate(path)
+        return file_system.get_file_info(address).size
+
+    def open(self, path: str) -> pa.NativeFile:
+        file_system, address = self._locate(path)
+        return file_system.open_input_file(address)
+
+    def children(self, path: str) -> Iterator[tuple[str, int | None]]:
+        """Path and size of what lies directly in a folder, if there is one. Subfolders have no size."""
+        file_system, address = self._locate(path)
+        for item in file_system.get_file_info(fs.FileSelector(address, allow_not_found=True)):
+            if item.type != fs.FileType.NotFound:
+                yield f"{path}/{item.base_name}" if path else item.base_name, item.size
+
+    def walk(self, path: str, budget: int) -> Iterator[tuple[str, int | None]]:
+        """The files under a folder, level by level. After `budget` entries, the folders still unread follow."""
+        unread = deque([path])
+        while unread and budget > 0:
+            for child, size in self.children(unread.popleft()):
+                budget -= 1
+                if size is None:
+                    unread.append(child)
+                else:
+                    yield child, size
+        yield from ((folder, None) for folder in unread)
+
+    def _locate(self, path: str) -> tuple[fs.FileSystem, str]:
+        if named := re.match(_FILE_SYSTEM, path):
+            base, path = f"{named[0]}/", path[named.end() + 1 :]
+        elif path.startswith("/"):
+            base, path = f"{re.match(_FILE_SYSTEM, self._folder_uri)[0]}/", path[1:]
+        else:
+            base = self._folder_uri
+        if base not in self._opened:
+            self._opened[base] = open_in_task(base)
+        file_system, root = self._opened[base]
+        return file_system, f"{root.rstrip('/')}/{path}"
 
 
 def open_in_task(uri: str) -> tuple[fs.FileSystem, str]:
@@ -86,13 +121,8 @@ def open_in_task(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", uri))
 
 
-def _list(uri: str, recursive: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each folder, which is a row without a size, by its content."""
-    file_system, root = open_in_task(uri)
-    for batch in batches:
-        rows = batch.to_pylist()
-        yield pa.RecordBatch.from_pylist([r for r in rows if r.get("size_bytes") is not None], _LISTING_ARROW)
-        for folder in (row["path"] for row in rows if row.get("size_bytes") is None):
-            found = file_system.get_file_info(fs.FileSelector(f"{root}/{folder}", recursive=recursive))
-            content = [{"path": item.path[len(root) + 1 :], "size_bytes": item.size} for item in found]
-            yield pa.RecordBatch.from_pylist(content, _LISTING_ARROW)
+def _visit(uri: str, read: Callable, schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    files = TaskFiles(uri)
+    results = (result for batch in batches for row in batch.to_pylist() for result in read(files, *row.values()))
+    while some := list(islice(results, _ROWS_PER_BATCH)):
+        yield pa.record_batch(list(zip(*some)), schema=schema)

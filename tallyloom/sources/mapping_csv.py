@@ -1,20 +1,24 @@
 """Account mapping files: CSV with the header Account_no,GL_Name,GL_Category."""
 
+import io
 import logging
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.functions.files import listed_path
-from tallyloom.operators.joins import lookup
-from tallyloom.session import run_together
+from tallyloom.session import run_together, ship_with_tasks
 from tallyloom.sinks.catalog import overwrite
-from tallyloom.sinks.scratch import stage
-from tallyloom.sources.folders import Folder
+from tallyloom.sinks.scratch import short_lived_stages, stage
+from tallyloom.sources.folders import Folder, TaskFiles
+from tallyloom.sources.listing import list_files
 from tallyloom.sources.tables import SCHEMAS
 
+ship_with_tasks(__name__)
+
 log = logging.getLogger(__name__)
 
+BLOCK_BYTES = 32 * 2**20
 HEADER = "Account_no,GL_Name,GL_Category"
 
 _CSV_OPTIONS = {"escape": '"', "emptyValue": "", "nullValue": ""}
@@ -27,48 +31,48 @@ def read_mapping(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.options(**_CSV_OPTIONS).csv(path, SCHEMAS["gl_mapping"], header=True, mode="FAILFAST")
 
 
-def split_mapping_files(folder: Folder) -> tuple[DataFrame, DataFrame]:
+def split_mapping_files(
+    spark: SparkSession, folder: str, block_bytes: int = BLOCK_BYTES
+) -> tuple[DataFrame, DataFrame]:
     """The good rows (file_name and the three fields) and the bad lines (file_name, raw_text) of a folder.
 
     A good line has three fields, no stray quotes and an account that is empty or up to 18 digits.
     Spark's CSV reader forgives stray quotes and signs, so lines are judged as text before it sees them.
-    Empty lines and repeated headers are skipped. Text keeps its case and outer spaces.
+    Empty lines and repeated headers are skipped. Text keeps its case and outer spaces. Every file
+    counts, whatever its name, and a large one is read in blocks by several tasks.
     """
-    lines = _data_lines(folder)
+    blocks = (
+        list_files(spark, folder)
+        .selectExpr("full_path", f"explode(sequence(0L, size_bytes, {block_bytes:d}L)) AS start")
+        .withColumn("end", F.col("start") + block_bytes)
+    )
+    lines = Folder(spark, folder).visit(blocks, _block_lines, "file_name string, raw_text string")
+    lines = stage(lines.where(~F.col("raw_text").isin("", HEADER)))
     is_good = F.col("raw_text").rlike(_GOOD_LINE)
     fields = F.from_csv("raw_text", SCHEMAS["gl_mapping"], _CSV_OPTIONS)
     rows = lines.where(is_good).select("file_name", fields.alias("fields")).select("file_name", "fields.*")
     return rows, lines.where(~is_good)
 
 
-def load_mapping_files(spark: SparkSession, folder: str, table: str, quarantine_table: str) -> dict[str, int]:
+def load_mapping_files(
+    spark: SparkSession, folder: str, table: str, quarantine_table: str, block_bytes: int = BLOCK_BYTES
+) -> dict[str, int]:
     """Replace a mapping table and its quarantine from a folder. Returns 'loaded' and 'quarantined' counts."""
-    rows, bad_lines = split_mapping_files(Folder(spark, folder))
-    counts = run_together(
-        spark,
-        {"loaded": lambda: overwrite(rows, table), "quarantined": lambda: overwrite(bad_lines, quarantine_table)},
-    )
+    with short_lived_stages(spark):
+        rows, bad_lines = split_mapping_files(spark, folder, block_bytes)
+        counts = run_together(
+            spark,
+            {"loaded": lambda: overwrite(rows, table), "quarantined": lambda: overwrite(bad_lines, quarantine_table)},
+        )
     log.info("mapping load: %s", counts)
     return counts
 
 
-def _data_lines(folder: Folder) -> DataFrame:
-    # A large file is read in several blocks. Its header is the first line of the block at its start.
-    lines = stage(
-        folder.read("text", "value string", lineSep="\n").select(
-            F.col("_metadata.file_path").alias("address"),
-            F.expr("IF(_metadata.file_block_start = 0, monotonically_increasing_id(), NULL) AS place"),
-            F.expr(r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS raw_text"),
-        )
-    )
-    files = (
-        lines.groupBy("address")
-        .agg(F.min("place").alias("header_place"))
-        .withColumn("file_name", listed_path(folder.source_file("address")))
-    )
-    return (
-        lookup(lines, files, ["address"])
-        .where("place IS NULL OR place != header_place")
-        .where(~F.col("raw_text").isin("", HEADER))
-        .select("file_name", "raw_text")
-    )
+def _block_lines(files: TaskFiles, path: str, start: int, end: int) -> Iterator[tuple[str, str]]:
+    """The lines that begin after `start` and up to `end`. No block has the header, which begins at 0."""
+    with io.BufferedReader(files.open(path), 2**18) as stream:
+        stream.seek(start)
+        place = start + len(stream.readline())
+        while place <= end and (line := stream.readline()):
+            place += len(line)
+            yield path, line.removesuffix(b"\n").removesuffix(b"\r").decode(errors="replace")

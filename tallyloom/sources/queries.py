@@ -1,10 +1,12 @@
 """The readers, run over a data folder whose files are archived in tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyloom.functions.files import listed_path
 from tallyloom.session import run_together
 from tallyloom.sinks.catalog import overwrite
-from tallyloom.sources.folders import Folder
+from tallyloom.sinks.scratch import short_lived_stages
 from tallyloom.sources.mapping_csv import load_mapping_files
 from tallyloom.sources.tables import read_table, read_tables
 from tallyloom.sources.workbooks import check_manifest, decode_landing, restore_landing
@@ -12,18 +14,19 @@ from tallyloom.workspace import Workspace
 
 
 def workbook_decode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decode the landing folder into a cell table, and list the unreadable files in another."""
+    """Decode the landing folder's .xlsx and .csv files into a cell table, and list the unreadable ones in another."""
     space = Workspace(spark, data_dir)
     restore_landing(read_table(spark, data_dir, "workbook_files"), space.folder("landing"))
-    decoded = decode_landing(Folder(spark, space.folder("landing")))
-    run_together(
-        spark,
-        {
-            "cells": lambda: overwrite(decoded.cells, space.table("cells")),
-            "errors": lambda: overwrite(decoded.errors, space.table("unreadable_files")),
-        },
-    )
-    return space.read("cells")
+    with short_lived_stages(spark):
+        decoded = decode_landing(spark, space.folder("landing"), r"\.(xlsx|csv)\z")
+        run_together(
+            spark,
+            {
+                "cells": lambda: overwrite(decoded.cells, space.table("cells")),
+                "errors": lambda: overwrite(decoded.errors, space.table("unreadable_files")),
+            },
+        )
+    return space.read("cells").withColumn("full_path", listed_path(F.col("full_path")))
 
 
 def landing_manifest_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,4 +41,4 @@ def mapping_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     files = read_table(spark, data_dir, "mapping_files").toDF("full_path", "file_bytes")
     restore_landing(files, space.folder("mappings"))
     load_mapping_files(spark, space.folder("mappings"), space.table("mapping"), space.table("bad_lines"))
-    return space.read("mapping")
+    return space.read("mapping").withColumn("file_name", listed_path(F.col("file_name")))

@@ -16,6 +16,7 @@ RECORD_SCHEMA = (
 ENRICHED_SCHEMA = (
     "account_number bigint, company_name string, gl_category string, cost double, date_text string, file_name string"
 )
+_FILE_SCHEMA = "full_path string, modified_at timestamp_ntz, file_bytes binary"
 _ENTRY_SCHEMA = (
     "entry_id bigint, file_path string, file_name string, sheet_name string, company_names_row int, "
     "date_row int, metric_row int, data_start_row int, first_col_name string, second_col_name string, "
@@ -23,8 +24,10 @@ _ENTRY_SCHEMA = (
 )
 
 SCHEMAS = {
-    "workbook_files": "full_path string, modified_at timestamp_ntz, file_bytes binary",
+    "workbook_files": _FILE_SCHEMA,
     "workbook_metadata": _ENTRY_SCHEMA,
+    "drive_files": _FILE_SCHEMA,
+    "drive_metadata": _ENTRY_SCHEMA,
     "sheet_cells": (
         "file_name string, sheet_name string, row_idx int, col_idx int, kind string, "
         "v_str string, v_num double, v_date timestamp_ntz"
@@ -43,6 +46,8 @@ SCHEMAS = {
         + ", ".join(f"{month} double" for month in MONTH_COLUMNS)
     ),
     "company_tree": "company_name string, parent_name string, owned_share double",
+    "company_currencies": "company_name string, local_currency string, group_currency string",
+    "exchange_rates": "rate_id bigint, currency string, rate_month date, average_rate double, closing_rate double",
 }
 
 

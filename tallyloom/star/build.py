@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyloom.errors import ControlTotalError
 from tallyloom.functions.dates import LEDGER_DATES, DateRule
 from tallyloom.session import run_together
-from tallyloom.sinks.catalog import BATCH_COLUMN, in_batch, overwrite, read_fresh
+from tallyloom.sinks.catalog import BATCH_PARTITION, in_batch, overwrite, read_fresh
+from tallyloom.sinks.scratch import short_lived_stages
 from tallyloom.star.model import DIMENSIONS, Dimension, keyed_fact, ledger_fact, star_rows
 
 log = logging.getLogger(__name__)
@@ -38,7 +39,8 @@ class StarTables:
 
 def write_dimension(dimension: Dimension, rows: DataFrame, table: str) -> int:
     """Replace one dimension table, schema included, from `star_rows`. Returns the member count."""
-    return overwrite(dimension.build(rows), table)
+    with short_lived_stages(rows.sparkSession):
+        return overwrite(dimension.build(rows), table)
 
 
 def write_dimensions(rows: DataFrame, tables: StarTables) -> dict[str, int]:
@@ -56,24 +58,25 @@ def build_star(
     copy. All four thus show the same rows, and a bad date fails the build while the old star still stands.
     """
     source = read_fresh(spark, source_table)
-    fact = ledger_fact(star_rows(source, dates))
-    done = run_together(
-        spark,
-        {
-            "n_source": source.count,
-            "n_members": partial(write_dimensions, fact, tables),
-            "n_facts": partial(overwrite, fact, tables.fact_ledger),
-        },
-    )
+    with short_lived_stages(spark):
+        fact = ledger_fact(star_rows(source, dates))
+        done = run_together(
+            spark,
+            {
+                "n_source": source.count,
+                "n_members": partial(write_dimensions, fact, tables),
+                "n_facts": partial(overwrite, fact, tables.fact_ledger),
+            },
+        )
     return _checked_counts(**done)
 
 
 def build_keyed_star(spark: SparkSession, source_table: str, tables: StarTables) -> dict[str, int]:
-    """Like `build_star`, but the fact carries the dimensions' ids. `refresh_star` can add batches from 1."""
+    """Like `build_star`, but the fact carries the dimensions' ids, and refreshes and streams can add to it."""
     rows = star_rows(read_fresh(spark, source_table))
-    n_members = write_dimensions(rows, tables)
-    fact = in_batch(keyed_fact(rows, tables.read_dimensions(spark)), 0)
-    return _checked_counts(rows.count(), n_members, overwrite(fact, tables.fact_ledger, BATCH_COLUMN))
+    done = run_together(spark, {"n_source": rows.count, "n_members": partial(write_dimensions, rows, tables)})
+    fact = in_batch(keyed_fact(rows, tables.read_dimensions(spark)), 0, writer="build")
+    return _checked_counts(**done, n_facts=overwrite(fact, tables.fact_ledger, BATCH_PARTITION))
 
 
 def _checked_counts(n_source: int, n_members: dict[str, int], n_facts: int) -> dict[str, int]:

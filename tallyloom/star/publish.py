@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.digests import content_digest
 from tallyloom.session import run_together
 from tallyloom.sinks.catalog import append, overwrite, read_fresh
+from tallyloom.sinks.scratch import short_lived_stages
 from tallyloom.star.build import StarTables, write_dimensions
 from tallyloom.star.model import ledger_fact, star_rows
 
@@ -70,7 +71,8 @@ class PublishedStar:
             write_dimensions(rows, tables)
             self._add(_Note(last.number + 2, release, _DIMENSIONS, digest))
             yield _DIMENSIONS
-        overwrite(ledger_fact(rows), tables.fact_ledger)
+        with short_lived_stages(self.spark):
+            overwrite(ledger_fact(rows), tables.fact_ledger)
         self._add(_Note(last.number + 3, release, _PUBLISHED, digest))
         yield _PUBLISHED
 

@@ -9,23 +9,25 @@ from pyspark.sql import functions as F
 from tallyloom.operators.joins import lookup
 from tallyloom.session import run_together
 from tallyloom.sinks.catalog import append, append_batch, read_fresh
+from tallyloom.sinks.scratch import short_lived_stages
 from tallyloom.star.build import StarTables
 from tallyloom.star.model import DIMENSIONS, Dimension, keyed_fact, star_rows
 
 _KEYS = [key for dimension in DIMENSIONS for key in dimension.keys]
 
 
-def refresh_star(batch: DataFrame, tables: StarTables, batch_id: int) -> dict[str, int]:
+def refresh_star(batch: DataFrame, tables: StarTables, batch_id: int, writer: str = "refresh") -> dict[str, int]:
     """Insert an enriched batch's unseen members, then append its facts. Absent tables are created.
 
-    Running a batch_id again adds nothing, so a refresh that stopped is simply repeated. Returns the
-    highest id that each dimension had before.
+    Running a writer's batch_id again adds nothing, so a refresh that stopped is simply repeated. The facts of
+    the build and of other writers always stay. Returns the highest id that each dimension had before.
     """
     spark = batch.sparkSession
     rows = star_rows(batch)
     inserts = {each.name: partial(_add_members, each, rows, tables.of(each)) for each in DIMENSIONS}
-    last_ids = run_together(spark, inserts)
-    append_batch(keyed_fact(rows, tables.read_dimensions(spark)), tables.fact_ledger, batch_id)
+    with short_lived_stages(spark):
+        last_ids = run_together(spark, inserts)
+    append_batch(keyed_fact(rows, tables.read_dimensions(spark)), tables.fact_ledger, batch_id, writer)
     return last_ids
 
 

@@ -7,7 +7,6 @@ restatement counts however late it comes.
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,19 +15,19 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tallyloom.functions.amounts import finite
 from tallyloom.functions.dates import strict_date
 from tallyloom.functions.names import is_named_company
-from tallyloom.ledger.restatements import DELIVERY_ORDER, period
+from tallyloom.ledger.restatements import DELIVERY_ORDER
 from tallyloom.mapping.enrich import enrich
 from tallyloom.operators.columns import computed_once
-from tallyloom.operators.joins import lookup
 from tallyloom.operators.latest import latest
 from tallyloom.operators.repeats import thin_out_copies
-from tallyloom.plans.ingest import IngestTables, decode_listed, enriched_rows, entry_status, melt_workbooks
+from tallyloom.plans.ingest import IngestTables, WorkbookFiles, load_batch, melt_listed, unfinished
 from tallyloom.quality.balancing import break_figures, is_break, side_sums
-from tallyloom.session import run_together, scoped_settings
+from tallyloom.session import scoped_settings
 from tallyloom.settings import CONSOLIDATED, DUE_DAYS, PROFIT_AND_LOSS, AccountRange
-from tallyloom.sheets.checks import unreadable_costs
-from tallyloom.sinks.catalog import append_batch, create_for_batches, merge_into, read_fresh, replace_partitions
+from tallyloom.sheets.melt import Melt
+from tallyloom.sinks.catalog import create_for_batches, read_fresh
 from tallyloom.sinks.scratch import short_lived_stages, stage
+from tallyloom.sinks.upserts import UpsertTable
 from tallyloom.sources.tables import ENRICHED_SCHEMA, RECORD_COLUMNS
 from tallyloom.star.build import StarTables
 from tallyloom.star.refresh import refresh_star
@@ -43,7 +42,6 @@ _STATE_ON_DISK = {
 }
 
 _BREAK_KEY = ("file_name", "account_number")
-_BREAK_SHARDS = 4
 
 
 @dataclass(frozen=True)
@@ -61,44 +59,47 @@ class Progress:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return rows.writeStream.outputMode(mode).option("checkpointLocation", self.folder).trigger(**trigger)
 
-    def start(self, rows: DataFrame, write: Callable[[DataFrame, int], object], mode: str = "append") -> StreamingQuery:
-        """Start a stream that hands each batch and its number to `write`."""
+    def start(
+        self, rows: DataFrame, write: Callable[[DataFrame, int, str], object], mode: str = "append"
+    ) -> StreamingQuery:
+        """Start a stream that hands `write` each batch, its number and the stream's id.
+
+        The id is kept with the progress, so a stream that starts over, and counts from 0 again, has a new one.
+        """
 
         def write_batch(batch: DataFrame, batch_id: int) -> None:
             # Spark turns adaptive execution off for a stream with state. The batch's own jobs have none.
             spark = batch.sparkSession
             with scoped_settings(spark, {"spark.sql.adaptive.enabled": "true"}), short_lived_stages(spark):
-                write(batch, batch_id)
+                write(batch, batch_id, spark.sparkContext.getLocalProperty("sql.streaming.queryId"))
 
         return self.writer(rows, mode).foreachBatch(write_batch).start()
 
 
 def ingest_arriving_workbooks(
-    files: DataFrame,
+    folder: str,
     entries: DataFrame,
     mapping: DataFrame,
     tables: IngestTables,
     progress: Progress,
     accounts: AccountRange = PROFIT_AND_LOSS,
 ) -> StreamingQuery:
-    """Ingest each landed file (full_path, file_bytes) once for each of the `locate_entries` that names it.
+    """Watch a landing folder, and ingest each entry once, in the first batch that finds its file.
 
-    No CSV copies are written: which entry owns a shared path would depend on the order of arrival.
+    Spark's file source would miss empty files and some names. So every batch looks, across the cluster, for the
+    files of the entries that still wait; no other file is listed or opened. Files must appear whole, as by a
+    rename. No CSV copies are written: which entry owns a shared path would depend on the order of arrival.
     """
+    spark = entries.sparkSession
 
-    def ingest(arrived: DataFrame, batch_id: int) -> None:
-        decoded = decode_listed(entries, arrived)
-        melt = melt_workbooks(lookup(entries, decoded.files, ["full_path"], "left_semi"), decoded)
-        outputs = {
-            tables.ledger: enriched_rows(melt, mapping, accounts).drop("entry_id"),
-            tables.quarantine: unreadable_costs(melt),
-            tables.status: entry_status(melt, accounts),
-        }
-        writes = {table: partial(append_batch, rows, table, batch_id) for table, rows in outputs.items()}
-        run_together(arrived.sparkSession, writes)
+    def ingest(_: DataFrame, batch_id: int, stream: str) -> None:
+        melt = melt_listed(stage(unfinished(entries, tables, batch_id, stream)), WorkbookFiles(folder))
+        landed = Melt(melt.entries.where("reason IS DISTINCT FROM 'missing_file'"), melt.values)
+        if not landed.entries.isEmpty():
+            load_batch(landed, mapping, tables, accounts, batch_id, stream)
 
-    create_for_batches(files.sparkSession.createDataFrame([], ENRICHED_SCHEMA), tables.ledger)
-    return progress.start(files, ingest)
+    create_for_batches(spark.createDataFrame([], ENRICHED_SCHEMA), tables.ledger)
+    return progress.start(spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1), ingest)
 
 
 def enrich_arriving_rows(
@@ -118,7 +119,7 @@ def pass_on_new_records(rows: DataFrame, table: str, progress: Progress) -> Stre
 def keep_current_figures(
     rows: DataFrame, table: str, progress: Progress, consolidated: str = CONSOLIDATED
 ) -> StreamingQuery:
-    """Keep the last reported cost per company, account, date and metric in a table partitioned by month.
+    """Keep the last reported cost per company, account, date and metric in an `UpsertTable`.
 
     The table remembers when each figure was received, so an older row that comes late changes nothing.
     """
@@ -127,13 +128,9 @@ def keep_current_figures(
         computed_once(rows.where(is_named_company(consolidated)), full_date=strict_date(), cost=finite())
         .select(*key, *DELIVERY_ORDER)
         .dropna()
-        .withColumn("period", period())
     )
-
-    def newest(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        return latest(stored.unionByName(changes), key, DELIVERY_ORDER)
-
-    return progress.start(figures, lambda batch, _: merge_into(batch, table, "period", newest))
+    target = UpsertTable(rows.sparkSession, table, key, DELIVERY_ORDER)
+    return progress.start(figures, lambda batch, *_: target.upsert(latest(batch, key, DELIVERY_ORDER)))
 
 
 def monitor_consolidation(
@@ -141,22 +138,14 @@ def monitor_consolidation(
 ) -> StreamingQuery:
     """Keep the consolidation breaks per file and account up to date; `open_breaks` reads them.
 
-    The running sums live in the stream's state. The table holds only what is or once was a break.
+    The running sums live in the stream's state. A batch upserts those that it has changed and that have both
+    sides, and one that is no break deletes its key.
     """
+    target = UpsertTable(rows.sparkSession, table, _BREAK_KEY, shown="is_open")
 
-    def newest(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        settled = changes.where("NOT is_open").join(stored, list(_BREAK_KEY), "left_semi")
-        return latest(stored.unionByName(changes.where("is_open")).unionByName(settled), _BREAK_KEY, ["changed_in"])
-
-    def update(changed_sums: DataFrame, batch_id: int) -> None:
-        changes = changed_sums.select(
-            *_BREAK_KEY,
-            *break_figures(),
-            is_break().alias("is_open"),
-            F.lit(batch_id).cast("bigint").alias("changed_in"),
-            F.pmod(F.hash("file_name"), _BREAK_SHARDS).alias("shard"),
-        )
-        merge_into(stage(changes), table, "shard", newest)
+    def update(changed_sums: DataFrame, *_: object) -> None:
+        compared = changed_sums.dropna(subset=["consolidated", "subsidiaries"])
+        target.upsert(compared.select(*_BREAK_KEY, *break_figures(), is_break().alias("is_open")))
 
     sums = side_sums(rows.where("account_number IS NOT NULL"), *_BREAK_KEY, consolidated=consolidated)
     with scoped_settings(rows.sparkSession, _STATE_ON_DISK):
@@ -165,13 +154,13 @@ def monitor_consolidation(
 
 def open_breaks(spark: SparkSession, table: str) -> DataFrame:
     """The breaks of `monitor_consolidation` that no later rows have settled."""
-    return read_fresh(spark, table).where("is_open").select(*_BREAK_KEY, "consolidated", "subsidiaries", "diff")
+    return read_fresh(spark, table).drop("is_open")
 
 
 def count_quality_by_week(
     rows: DataFrame, table: str, progress: Progress, window_days: int = 7, due_days: int = DUE_DAYS
 ) -> StreamingQuery:
-    """Keep quality counts over windows of arrival time that start at every midnight, partitioned by year.
+    """Keep quality counts over windows of arrival time that start at every midnight.
 
     The state has one row per day. Windows are added up from it, so no row is counted once per window.
     """
@@ -190,13 +179,13 @@ def count_quality_by_week(
         .agg(*[F.expr(f"count_if({condition}) AS {name}") for name, condition in conditions.items()])
     )
 
-    def store(all_days: DataFrame, _: int) -> None:
+    def store(all_days: DataFrame, *_: object) -> None:
         windows = (
             all_days.selectExpr("*", f"explode(sequence(0, {window_days - 1})) AS days_back")
             .groupBy(F.expr("date_sub(arrival_day, days_back) AS window_start"))
             .agg(*[F.sum(name).alias(name) for name in conditions])
         )
-        replace_partitions(windows.withColumn("year", F.year("window_start")), table, "year")
+        UpsertTable(rows.sparkSession, table, ["window_start"]).upsert(windows)
 
     # The calendar bounds this state, and every state partition has a fixed cost in each batch.
     with scoped_settings(rows.sparkSession, {"spark.sql.shuffle.partitions": "2"}):
@@ -204,5 +193,5 @@ def count_quality_by_week(
 
 
 def maintain_star(rows: DataFrame, tables: StarTables, progress: Progress) -> StreamingQuery:
-    """Add arriving enriched rows to a keyed star of the stream's own. No id changes once it is given."""
-    return progress.start(rows, lambda batch, batch_id: refresh_star(batch, tables, batch_id))
+    """Add arriving enriched rows to a keyed star, new or already built. No id changes once it is given."""
+    return progress.start(rows, lambda batch, batch_id, stream: refresh_star(batch, tables, batch_id, stream))

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyloom.plans.ingest import IngestTables, locate_entries
+from tallyloom.plans.ingest import IngestTables
 from tallyloom.sources.tables import ENRICHED_COLUMNS, read_table, read_tables
+from tallyloom.sources.workbooks import pointing_into
 from tallyloom.star.build import StarTables
 from tallyloom.star.refresh import joined_facts
 from tallyloom.streaming import jobs
@@ -15,9 +16,9 @@ def stream_ingest_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the workbooks as they land, and return the enriched table."""
     space, inbox, progress = _new_stream(spark, data_dir)
     files, metadata, mapping = read_tables(spark, data_dir, "workbook_files", "workbook_metadata", "gl_mapping")
-    entries = locate_entries(metadata, inbox)
+    entries = pointing_into(metadata, inbox)
     tables = IngestTables.in_database(space.database)
-    replay_files(files, inbox, lambda new: jobs.ingest_arriving_workbooks(new, entries, mapping, tables, progress))
+    replay_files(files, inbox, lambda: jobs.ingest_arriving_workbooks(inbox, entries, mapping, tables, progress))
     return space.read("enriched_ledger").select(*ENRICHED_COLUMNS)
 
 
@@ -59,7 +60,7 @@ def stream_quality_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     space, inbox, progress = _new_stream(spark, data_dir)
     ledger = read_table(spark, data_dir, "structured_ledger")
     replay_rows(ledger, inbox, lambda rows: jobs.count_quality_by_week(rows, space.table("windows"), progress))
-    return space.read("windows").drop("year")
+    return space.read("windows")
 
 
 def stream_star_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

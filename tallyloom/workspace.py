@@ -37,9 +37,13 @@ class Workspace:
 
     def source(self, name: str, condition: str = "true") -> str:
         """A name by which jobs can read an input table, or its rows under a condition, in place."""
-        view = unique_name(name)
-        read_table(self._spark, self._data_dir, name).where(condition).createTempView(view)
-        return view
+        return self.view(read_table(self._spark, self._data_dir, name).where(condition))
+
+    def view(self, rows: DataFrame) -> str:
+        """A name by which jobs can read these rows."""
+        name = unique_name("input")
+        rows.createTempView(name)
+        return name
 
     def copy(self, name: str, copy_name: str) -> str:
         """Copy an input table for a job that changes its target. Returns the copy's full name."""

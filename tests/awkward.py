@@ -33,6 +33,7 @@ ODD_CELLS = [
     *("(1,234.50)", "$1,000-", "-$5", "12,34", "-", "(-5)", "Totals", " x ", True, datetime(2024, 3, 10, 2, 30)),
     *(0.0, 2024, 50000.5, 1e20, nan, 1.23456789012345e-9),
 ]
+CURRENCIES = ["AAA", "BBB", "CCC"]
 ODD_ROWS = [None, 0, -1, 1, 1, 3, 6, 6, 2**31 - 1]
 ODD_PATHS = [None, "shared.csv", "shared.csv", "../up.csv", "/top.csv", "_a/.b:c %2F+[d]*.csv", "x=1/ü.csv.gz"]
 
@@ -58,6 +59,13 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> None:
         "mapping_edits": _edits(dice),
         "wide_budgets": _budgets(dice),
         "company_tree": _tree(dice),
+        "drive_files": [(_on_drive(path), *file) for path, *file in _workbooks(sheets)],
+        "drive_metadata": [
+            each | {"file_path": _on_drive("inbox"), "file_name": each["file_name"] and _on_drive(each["file_name"])}
+            for each in entries
+        ],
+        "company_currencies": _currencies(_Dice(seed)),
+        "exchange_rates": _rates(_Dice(seed)),
     }
     for name, rows in tables.items():
         table = arrow_table(name, dice.sample(rows, len(rows)))
@@ -112,6 +120,10 @@ def _workbooks(sheets: dict[tuple[str, str], Grid]) -> list[tuple]:
     return [(f"inbox/{name}", datetime(2024, 2, 1), content) for name, content in files.items()]
 
 
+def _on_drive(path: str) -> str:
+    return path.replace("inbox", ".Büro/y=1/_final").replace("sheets", "_P%2FL 10:30 [1] #").replace(".xlsx", ".XLSM")
+
+
 def _structured(dice: _Dice) -> list[tuple]:
     rows = [
         (
@@ -199,3 +211,18 @@ def _tree(dice: _Dice) -> list[tuple]:
     tangle = [(name, dice.mostly(names, [None, "Unlisted parent"]), dice.choice([1.0, 0.6, None])) for name in names]
     chain = [(f"Level {level}", f"Level {level - 1}" if level else "North", 0.9) for level in range(20)]
     return [*tangle, *chain, ("Self", "Self", 1.0)]
+
+
+def _currencies(dice: _Dice) -> list[tuple]:
+    odd_codes = [None, "aaa", "AAA ", "NEVER"]
+    listed = [(name, *(dice.mostly(CURRENCIES, odd_codes) for _ in range(2))) for name in ODD_COMPANIES[1:12]]
+    return [("North", "AAA", "BBB"), ("South", "NEVER", "NEVER"), *listed]
+
+
+def _rates(dice: _Dice) -> list[tuple]:
+    months = [date(2023, 2, 1), date(2023, 2, 15), date(2023, 3, 1), date(2023, 9, 1), date(2024, 4, 1)]
+    odd_rates = [None, 0.0, -1.0, nan, inf]
+    return [
+        (number, dice.choice(CURRENCIES), dice.choice(months), *(dice.mostly([dice.random()], odd_rates) for _ in "ac"))
+        for number in range(25)
+    ]

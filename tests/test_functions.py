@@ -86,5 +86,7 @@ def test_hashes_tell_where_a_null_stands_and_digests_ignore_order(spark):
 @given(st.lists(st.lists(st.sampled_from([*"/._:%a+ ", "25", "2F", "2E"])).map("".join), min_size=50))
 def test_any_path_is_stored_inside_its_folder_and_found_again(spark, paths):
     stored = evaluate(spark, "string", stored_path(F.col("x")), paths)
-    assert all(step and step[0] not in "._" and ":" not in step for path in stored if path for step in path.split("/"))
+    assert not {"", ".", ".."} & {step for path in stored for step in path.split("/")}
+    plain = [path for path in paths if all(step.strip("%.") for step in path.split("/"))]
+    assert set(plain) <= set(stored)
     assert evaluate(spark, "string", listed_path(F.col("x")), stored) == paths

@@ -1,23 +1,28 @@
 import csv
 import io
 import json
+import os
 from collections import Counter
 from contextlib import suppress
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tallyloom import cli
-from tallyloom.plans import queries, sql
-from tallyloom.plans.close import close_period
-from tallyloom.plans.ingest import IngestTables, ingest_sheets, ingest_workbooks
+from tallyloom.plans import ingest, queries, sql
+from tallyloom.plans.close import close_period, resume_close
+from tallyloom.plans.ingest import IngestTables, WorkbookFiles, ingest_sheets, ingest_workbooks
 from tallyloom.plans.resume import resume_ingest
+from tallyloom.quality.sql import report_on
+from tallyloom.sheets.sql import MELT_TABLES
 from tallyloom.sinks.catalog import overwrite
-from tallyloom.sources.tables import SCHEMAS
+from tallyloom.sources.tables import RECORD_COLUMNS, SCHEMAS
 from tallyloom.star.build import StarTables
+from tallyloom.star.sql import LEDGER_FACT
 from tests.builders import arrow_table, cell_rows, csv_bytes, entry, frame, trial_balance, xlsx_bytes
 from tests.compare import assert_same_rows, bag, run_sql
 
@@ -108,13 +113,79 @@ def test_csv_sheets_load_the_same_rows_as_their_fields_in_a_cell_table(spark, sa
 
 def test_a_dry_run_gives_workbooks_the_status_of_their_decoded_cells(spark, awkward_dir):
     status = queries.workbook_status(spark, awkward_dir)
-    decoded = run_sql(sql.ENTRY_STATUS, awkward_dir).drop_columns("reason")
-    assert_same_rows(status.where("entry_id < 900").drop("reason", "error").toArrow(), decoded)
+    decoded = run_sql(f"SELECT unnest(['landing', 'drive']) AS source, * FROM ({sql.ENTRY_STATUS})", awkward_dir)
+    sound = status.where("entry_id < 900").drop("file_name", "reason", "error")
+    assert_same_rows(sound.toArrow(), decoded.drop_columns(["file_name", "reason"]))
     assert bag(status.where("entry_id > 900"), "file_name", "reason") == Counter(
-        [("cut.xlsx", "unreadable_file"), ("utf16.csv", "unreadable_file"), ("empty.xlsx", "missing_file")]
+        [("cut.xlsx", "unreadable_file"), ("utf16.csv", "unreadable_file"), ("empty.xlsx", "empty_file")]
     )
 
 
+def test_files_of_any_name_load_from_unrelated_folders_and_unlisted_ones_stay_shut(
+    spark, space, tables, tmp_path_factory
+):
+    near, far = tmp_path_factory.mktemp("near"), tmp_path_factory.mktemp("far away")
+    names = ["_b.xlsx", ".c.XLSX", "tb 10:30.xlsm", "f%2Fg.xlsx", "[1] #2 é.CSV"]
+    for folder in (near, far):
+        for name in names:
+            (folder / name).write_bytes(csv_bytes(GRID) if name.endswith("CSV") else xlsx_bytes({"Balances": GRID}))
+    (near / "empty.csv").touch()
+    with (near / "dump.csv").open("wb") as sparse:
+        sparse.truncate(2**31 + 1)
+    # Opening a pipe that nobody writes to would never return.
+    os.mkfifo(near / "unlisted 10:30.xlsx")
+    listed = [(name, path) for name in names for path in (".", str(far), f"file://{far}")]
+    listed += [("empty.csv", "."), ("f/g.xlsx", "."), ("_b.xlsx", None)]
+    entries = [entry(number, name, file_path=path) for number, (name, path) in enumerate(listed)]
+    inputs = space.view(frame(spark, "workbook_metadata", entries)), str(near), space.source("gl_mapping")
+    ingest_workbooks(spark, *inputs, tables, space.folder("out"))
+    assert bag(spark.table(tables.ledger), "file_name") == Counter({(name,): 6 for name in names})
+    reasons = [row.reason for row in spark.table(tables.status).orderBy("entry_id").collect()]
+    assert reasons == [*[None] * 15, "empty_file", "missing_file", "missing_file"]
+
+
+def test_each_sound_workbook_gets_the_report_of_its_own_rows(spark, awkward_dir, tmp_path):
+    pq.write_table(run_sql(f"WITH {MELT_TABLES} FROM melted", awkward_dir), tmp_path / "melted.parquet")
+    melted = pq.read_table(tmp_path / "melted.parquet").to_pylist()
+    expected = []
+    for status in run_sql(sql.ENTRY_STATUS, awkward_dir).to_pylist():
+        report = f"SELECT 'not_profiled', '{status['reason'] or 'empty'}', NULL::DOUBLE, NULL::DATE"
+        if status["status"] == "ok":
+            days = [row["typed_date"] for row in melted if row["entry_id"] == status["entry_id"] and row["date_text"]]
+            rows = f"(FROM '{tmp_path}/melted.parquet' WHERE entry_id = {status['entry_id']})"
+            report = report_on(rows, RECORD_COLUMNS, "typed_date" if days and all(days) else None)
+        listed = f"unnest(['landing', 'drive']) AS source, {status['entry_id']}::BIGINT AS entry_id"
+        named = f"SELECT {listed}, * FROM ({report}) report(section, item, num_value, date_value)"
+        expected.append(run_sql(named, awkward_dir))
+    reports = queries.profile_workbooks(spark, awkward_dir)
+    reports = reports.where("entry_id < 900").replace("missing_file", "missing_sheet", "item")
+    assert_same_rows(reports.toArrow(), pa.concat_tables(expected))
+
+
+def test_a_stopped_close_from_both_sources_ends_with_the_fact_of_all_their_rows(spark, awkward_dir):
+    loaded = f"(FROM posted_ledger {f' UNION ALL BY NAME {sql.INGESTED_ROWS}' * 2})"
+    expected = run_sql(LEDGER_FACT.replace("posted_ledger", loaded), awkward_dir)
+    assert_same_rows(queries.close_from_workbooks(spark, awkward_dir).toArrow(), expected)
+
+
+def test_a_close_that_stops_before_its_status_loads_and_profiles_each_row_once(
+    spark, space, tables, landing, monkeypatch
+):
+    inputs = space.table("metadata"), WorkbookFiles(landing), space.source("gl_mapping")
+    outputs = tables, space.folder("out"), space.table("profile"), StarTables.in_database(space.database)
+    with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):
+        patched.setattr(ingest, "entry_status", lambda *_: 1 / 0)
+        resume_close(spark, *inputs, *outputs, waves=3)
+    assert resume_close(spark, *inputs, *outputs).agg(F.sum("n_rows")).first()[0] == 4
+    assert space.read("ingest_status").count() == 9
+    assert space.read("profile").where("item = 'North'").first().num_value == 30
+
+
+def test_an_ingest_from_files_can_be_resumed(spark, space, landing):
+    inputs = space.table("metadata"), WorkbookFiles(landing), space.source("gl_mapping"), space.table("ledger")
+    assert [resume_ingest(spark, *inputs), resume_ingest(spark, *inputs)] == [[4], []]
+
+
 def test_without_entries_there_is_a_warning_and_nothing_is_written(spark, space, inputs, tables, caplog):
     done = ingest_sheets(spark, space.source("sheet_metadata", "false"), *inputs[1:], tables, space.folder("out"))
     assert done.enriched.isEmpty() and "lists no sheets" in caplog.text
@@ -163,8 +234,8 @@ def test_the_command_line_takes_files_to_a_star(space, landing, tmp_path_factory
     assert run("load-mapping", "--folder", str(mappings)) == {"loaded": 1, "quarantined": 0}
     by_hand = space.read("metadata").withColumns({"reason": F.lit("a note"), "date_row": F.expr("string(date_row)")})
     overwrite(by_hand.drop("entry_id"), space.table("unnumbered"))
-    ingest = ["ingest-files", "--metadata", space.table("unnumbered"), "--mapping", space.table("gl_mapping")]
-    ingest += ["--folder", landing, "--copies", space.folder("out"), "--accounts", "1", "40000"]
-    assert [run(*ingest)["appended"], run(*ingest)["appended"]] == [4, 4]
+    job = ["ingest-files", "--metadata", space.table("unnumbered"), "--mapping", space.table("gl_mapping")]
+    job += ["--folder", landing, "--copies", space.folder("out"), "--accounts", "1", "40000"]
+    assert [run(*job)["appended"], run(*job)["appended"]] == [4, 4]
     counts = run("star", "--source", space.table("enriched_ledger"))
     assert counts == {"source": 8, "dim_account": 2, "dim_company": 1, "dim_date": 1, "fact_ledger": 8}

@@ -1,10 +1,13 @@
+import random
 from collections import Counter
 from datetime import date, datetime
+from math import inf, nan
 
 import pytest
 
 from tallyloom.errors import ControlTotalError
-from tallyloom.ledger import repairs
+from tallyloom.ledger import compaction, repairs
+from tallyloom.ledger.compaction import compact_ledger
 from tallyloom.ledger.loads import append_ledger, load_validated, replace_files, store_files
 from tallyloom.ledger.repairs import recategorize, remove_repeated_loads
 from tallyloom.ledger.restatements import merge_balances, open_balances, read_balances, restatements
@@ -12,6 +15,7 @@ from tallyloom.mapping import sql as mapping_sql
 from tallyloom.mapping.edits import apply_edits, category_history, read_mapping_table, seed_mapping_table
 from tallyloom.mapping.enrich import enrich
 from tallyloom.settings import AccountRange
+from tallyloom.sinks.catalog import append
 from tallyloom.sources.tables import read_table, read_tables
 from tests.builders import frame, ledger_row
 from tests.compare import assert_same_rows, bag, run_sql
@@ -79,6 +83,36 @@ def test_cleanup_removes_whole_loads_but_keeps_lines_that_a_file_repeats(spark):
     assert bag(cleanup.rows, "file_name", "cost") == Counter(copies | {("thrice", 1.0): 2, ("thrice", 2.0): 3})
 
 
+def test_cleanup_keeps_costs_that_are_not_finite_as_they_are(spark):
+    costs = [inf, -inf, nan, 1.0]
+    cleanup = remove_repeated_loads(frame(spark, "posted_ledger", [ledger_row(cost=cost) for cost in costs * 2]))
+    assert sorted(str(row.cost) for row in cleanup.rows.collect()) == sorted(map(str, costs))
+
+
+def test_compaction_gives_a_small_month_one_file_and_a_large_one_several(spark, space, mapping):
+    table, dice = space.table("ledger"), random.Random(3)
+    sizes = {"01/31/2024": 6000, "02/29/2024": 30, "never": 30}
+    rows = [ledger_row(date_text=day, cost=dice.random()) for day in Counter(sizes).elements()]
+    append(frame(spark, "posted_ledger", rows).repartition(20), table)
+    before = bag(space.read("ledger"))
+    counts = compact_ledger(spark, table, target_file_bytes=15_000)
+    months = Counter(path.split("/")[-2] for path in space.read("ledger").inputFiles())
+    assert counts == {"files_before": 20, "files_after": 6} and sorted(months.values()) == [1, 1, 4]
+    assert compact_ledger(spark, table) == {"files_before": 6, "files_after": 3}
+    assert bag(space.read("ledger").drop("month_start")) == before
+    append_ledger(frame(spark, "structured_ledger", [ledger_row()]), mapping, table)
+    assert space.read("ledger").where("month_start = '2024-01-01'").count() == 6001
+
+
+def test_a_compaction_that_would_lose_the_undated_rows_leaves_the_table_alone(spark, space, monkeypatch):
+    table = space.copy("posted_ledger", "ledger")
+    before = space.read("ledger").inputFiles()
+    monkeypatch.setattr(compaction, "lookup", lambda rows, layout, on: rows.join(layout, on))
+    with pytest.raises(ControlTotalError):
+        compact_ledger(spark, table)
+    assert space.read("ledger").inputFiles() == before
+
+
 def test_the_trail_counts_every_delivery_but_lists_only_changes(spark):
     costs = {1: 10.0, 2: 10.001, 3: 12.0, 4: 10.0}
     rows = [ledger_row(file_name=f"v{day}", received_at=datetime(2024, 2, day), cost=costs[day]) for day in costs]

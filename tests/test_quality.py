@@ -1,4 +1,5 @@
 from bisect import bisect_left, bisect_right
+from datetime import datetime
 from math import nan
 
 import pytest
@@ -6,7 +7,7 @@ import pytest
 from tallyloom.functions.sql import FINITE, MONTH, NAMED_COMPANY, NOT_CONSOLIDATED, RECORD
 from tallyloom.quality import queries
 from tallyloom.quality.balancing import account_mismatches
-from tallyloom.quality.profile import profile_ledger, report_as_dict
+from tallyloom.quality.profile import LedgerColumns, profile_frame, profile_ledger, report_as_dict
 from tallyloom.quality.sql import FINITE_LEDGER
 from tests.builders import frame, ledger_row
 from tests.compare import run_sql
@@ -36,6 +37,18 @@ def test_the_report_has_nine_sections(spark):
     }
 
 
+def test_any_ledger_is_profiled_over_its_own_columns(spark):
+    rows = [(1, "North", 2.5, datetime(2024, 1, 31, 23), note) for note in (nan, None, 7.0)]
+    ledger = frame(spark, "a int, b string, c double, d timestamp_ntz, e double", rows)
+    ledger = ledger.toDF("No.", "Company_name", "Cost", "Date", "it's `odd`")
+    report = report_as_dict(profile_frame(ledger, columns=LedgerColumns(account="no.")))
+    assert report["missing_values"] == dict(zip(ledger.columns, [0, 0, 0, 0, 2]))
+    assert (report["duplicate_records"], report["debits_vs_credits"]) == (1, {"North": 7.5})
+    assert report["date_range"] == {"min_date": "2024-01-31", "max_date": "2024-01-31"}
+    with pytest.raises(ValueError, match="no column account_number"):
+        profile_frame(ledger)
+
+
 def test_an_empty_ledger_has_a_report_without_statistics(spark):
     report = profile_ledger(frame(spark, "structured_ledger", []))
     sections = report_as_dict(report)

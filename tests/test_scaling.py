@@ -3,16 +3,22 @@
 import io
 import re
 from contextlib import redirect_stdout
+from pathlib import Path
 
 import pytest
 
+from tallyloom.audit import intercompany
 from tallyloom.mapping import queries as mapping
 from tallyloom.mapping.enrich import enrich
+from tallyloom.operators import joins
 from tallyloom.operators.repeats import thin_out_copies
+from tallyloom.plans import queries as plans
 from tallyloom.quality import queries as quality
+from tallyloom.quality.profile import profile_ledger
 from tallyloom.reports import queries as reports
 from tallyloom.session import scoped_settings
 from tallyloom.sheets.melt import sheet_columns
+from tallyloom.sinks.scratch import scratch_folder, stage
 from tallyloom.sources.tables import read_table
 from tallyloom.star.model import ledger_fact, star_rows
 from tests.builders import entry, frame
@@ -78,6 +84,25 @@ def test_a_check_that_only_adds_up_scans_once_and_shuffles_once(spark, sample_di
     assert (found.count("Scan"), found.count("Exchange")) == (1, 1)
 
 
+def test_the_profile_scans_the_ledger_four_times(spark, sample_dir):
+    assert steps(profile_ledger(read_table(spark, sample_dir, "structured_ledger"))).count("Scan") == 4
+
+
+def test_offsetting_amounts_scan_the_ledger_once(spark, sample_dir, monkeypatch):
+    computed = []
+    for module in (intercompany, joins):
+        monkeypatch.setattr(module, "stage", lambda rows: computed.append(rows) or stage(rows))
+    computed.append(intercompany.offsetting_pairs(read_table(spark, sample_dir, "structured_ledger")))
+    assert sum(plan_of(rows).count("structured_ledger.parquet") for rows in computed) == 1
+
+
+def test_a_job_that_ends_in_tables_leaves_no_stage_behind(spark, awkward_dir):
+    scratch = Path(scratch_folder(spark).removeprefix("file:")).parent
+    before = set(scratch.glob("*/stage_*"))
+    plans.close_end_to_end(spark, awkward_dir).collect()
+    assert set(scratch.glob("*/stage_*")) == before
+
+
 def test_the_top_accounts_are_cut_to_five_before_their_shuffle(spark, sample_dir):
     assert "row_number(), 5, Partial" in plan_of(reports.top_accounts(spark, sample_dir))
 

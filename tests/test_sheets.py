@@ -93,6 +93,17 @@ def test_a_shorter_copy_replaces_all_parts_of_a_longer_one_and_no_other_copy(spa
     assert bag(read_copies(spark, str(tmp_path)), "output_csv") == Counter({("kept.csv",): 30, ("shrunk.csv",): 2})
 
 
+def test_a_copy_replaces_the_files_of_another_tool_and_spares_a_nested_copy(spark, listed, tmp_path):
+    stale = "a,b,c,d,e,f\n1,Stale,North,,MTD,1\n"
+    for path in ("_a 10:30.csv/part-00000-abc-c000.csv", "_a 10:30.csv/_notes", "_a 10:30.csv/inner/part-00000.csv"):
+        (tmp_path / path).parent.mkdir(exist_ok=True)
+        (tmp_path / path).write_text(stale)
+    melt = melt_sheets(*listed(trial_balance([40000, "Rent", 2]), output_csv="_a 10:30.csv"), staged=True)
+    write_copies(melt, str(tmp_path))
+    copies = bag(read_copies(spark, str(tmp_path)), "output_csv", "account_name")
+    assert copies == Counter([("_a 10:30.csv", "Rent"), ("_a 10:30.csv/inner", "Stale")])
+
+
 def test_a_plain_file_at_the_path_is_replaced_by_one_file(spark, listed, tmp_path):
     (tmp_path / "old.csv").write_text("written by another tool\n")
     grid = trial_balance(*[[40000 + n, "Rent", n] for n in range(30)])

@@ -3,14 +3,14 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import DataFrame
 
 from tallyloom.session import run_together, scoped_settings
-from tallyloom.sinks import logged
-from tallyloom.sinks.catalog import append, append_batch, merge_into, overwrite, read_fresh
+from tallyloom.sinks import catalog, logged
+from tallyloom.sinks.catalog import append, append_batch, count_batches, overwrite, read_fresh, rewriting
 from tallyloom.sinks.files import write_files
 from tallyloom.sinks.logged import LoggedTable
 from tallyloom.sinks.scratch import shared_folder, short_lived_stages, stage
+from tallyloom.sinks.upserts import UpsertTable
 from tallyloom.sources.folders import Folder
 from tests.builders import frame
 from tests.compare import bag
@@ -41,24 +41,40 @@ def test_overwrite_replaces_the_schema(spark, space):
 
 
 def test_a_replayed_batch_replaces_only_itself(spark, space):
-    for batch_id, value in [(0, 1), (1, 2), (1, 3)]:
-        append_batch(frame(spark, "value int", [(value,)]), space.table("t"), batch_id)
-    assert bag(space.read("t")) == Counter([(1, 0), (3, 1)])
+    for value, writer, batch_id in [(1, "a", 0), (2, "a", 1), (3, "a", 1), (4, "it's b", 0)]:
+        append_batch(frame(spark, "value int", [(value,)]), space.table("t"), batch_id, writer)
+    assert bag(space.read("t")) == Counter([(1, "a", 0), (3, "a", 1), (4, "it's b", 0)])
 
 
-def test_a_merge_leaves_the_files_of_other_partitions_alone(spark, space):
-    merge_into(frame(spark, "value int, month int", [(1, 1), (2, 2)]), space.table("t"), "month", DataFrame.union)
+def test_an_upsert_writes_only_its_own_rows_until_the_log_is_compacted(spark, space):
+    table = UpsertTable(spark, space.table("t"), ["key"], shown="value > 0", compact_after=2)
+    table.upsert(frame(spark, "key int, value int", [(1, 1), (2, 2), (None, 3)]))
     before = set(space.read("t").inputFiles())
-    merge_into(frame(spark, "value int, month int", [(3, 2)]), space.table("t"), "month", DataFrame.union)
-    assert bag(space.read("t")) == Counter([(1, 1), (2, 2), (3, 2)])
-    assert ["month=1" in path for path in before & set(space.read("t").inputFiles())] == [True]
-
-
-def test_a_merged_table_keeps_other_partitions_whatever_the_sessions_overwrite_mode(spark, space):
-    merge_into(frame(spark, "value int, month int", [(1, 1), (2, 2)]), space.table("t"), "month", DataFrame.union)
-    with scoped_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "static"}):
-        frame(spark, "value int, month int", [(3, 2)]).write.insertInto(space.table("t"), overwrite=True)
-    assert bag(space.read("t")) == Counter([(1, 1), (3, 2)])
+    table.upsert(frame(spark, "key int, value int", [(None, 4)]))
+    assert before < set(space.read("t").inputFiles()) and space.read("t_changes_a").count() == 4
+    for value in (5, 6, 0):
+        table.upsert(frame(spark, "key int, value int", [(2, value)]))
+        assert bag(space.read("t")) == Counter([(1, 1), (None, 4), (2, value)][: 3 if value else 2])
+    assert count_batches(spark, space.table("t_changes_a")) == 1 and space.read("t_changes_a").count() == 2
+
+
+def test_an_upsert_that_fails_in_one_of_its_tasks_shows_none_of_its_rows(spark, space):
+    table = UpsertTable(spark, space.table("t"), ["id"])
+    table.upsert(spark.range(4).selectExpr("id", "'old' AS value"))
+    with pytest.raises(Exception, match="stopped midway"):
+        table.upsert(spark.range(4).selectExpr("id", "IF(id = 3, raise_error('stopped midway'), 'new') AS value"))
+    assert bag(space.read("t"), "value") == Counter({("old",): 4})
+
+
+def test_a_rewrite_that_stops_between_its_renames_is_read_whole_and_completed(spark, space, monkeypatch):
+    overwrite(spark.range(3), space.table("t"))
+    with monkeypatch.context() as patched, rewriting(spark, space.table("t")) as write_draft:
+        write_draft(spark.range(10, 13), [])
+        assert bag(space.read("t")) == bag(spark.range(3))
+        patched.setattr(catalog, "_finish_switch", lambda *_: None)
+    assert bag(space.read("t")) == bag(spark.range(10, 13))
+    append(spark.range(13, 14), space.table("t"))
+    assert bag(spark.table(space.table("t"))) == bag(spark.range(10, 14))
 
 
 def test_a_load_that_stops_before_its_log_shows_nothing_and_leaves_nothing(spark, space, monkeypatch):

@@ -1,5 +1,6 @@
 """All file contents here, the damaged ones too, are made up for the tests."""
 
+import io
 from collections import Counter
 from datetime import datetime
 from math import nan
@@ -7,25 +8,24 @@ from math import nan
 import pandas as pd
 import pytest
 
-from tallyloom.session import scoped_settings
 from tallyloom.sources import queries
-from tallyloom.sources.folders import Folder
 from tallyloom.sources.frames import from_pandas
 from tallyloom.sources.grids import csv_cells, xlsx_cells
+from tallyloom.sources.listing import list_files
 from tallyloom.sources.mapping_csv import load_mapping_files, read_mapping
-from tallyloom.sources.workbooks import check_manifest, decode_landing, landing_sizes
+from tallyloom.sources.workbooks import check_manifest, decode_landing
 from tests.builders import entry, frame, xlsx_bytes
 from tests.compare import assert_same_rows, bag, run_sql
 
 
 def test_csv_records_keep_their_numbers_and_their_text():
     content = '\ufeffa,,"b, ""c"""\r\n\r\n"two\r\nlines", N/A \n,x'.encode()
-    cells = {(row, column): value for _, row, column, value in csv_cells(content)}
+    cells = {(row, column): value for _, row, column, value in csv_cells(io.BytesIO(content))}
     assert cells == {(1, 0): "a", (1, 2): 'b, "c"', (3, 0): "two\r\nlines", (3, 1): " N/A ", (4, 1): "x"}
 
 
 def test_a_csv_field_may_be_of_any_length():
-    assert list(csv_cells(b"x" * 500_000)) == [(None, 1, 0, "x" * 500_000)]
+    assert list(csv_cells(io.BytesIO(b"x" * 500_000))) == [(None, 1, 0, "x" * 500_000)]
 
 
 def test_xlsx_cells_of_every_kind():
@@ -41,7 +41,8 @@ def test_xlsx_cells_of_every_kind():
         '<row><c t="b"><v>0</v></c><c s="1"><v>45322.5</v></c><c s="2"><f>1+2</f><v>3</v></c>'
         '<c t="str"><f>A2</f><v>plain</v></c><c t="d"><v>2024-01-31</v></c><c s="1"><v>1e12</v></c></row>'
     )
-    cells = {(row, column): value for _, row, column, value in xlsx_cells(xlsx_bytes({"S": rows}, strings, styles))}
+    workbook = io.BytesIO(xlsx_bytes({"S": rows}, strings, styles))
+    cells = {(row, column): value for _, row, column, value in xlsx_cells(workbook)}
     assert cells == {
         **{(2, 0): "plain", (2, 1): "rich", (2, 27): "#REF!", (3, 0): False, (3, 1): datetime(2024, 1, 31, 12)},
         **{(3, 2): 3.0, (3, 3): "plain", (3, 4): datetime(2024, 1, 31), (3, 5): 1e12},
@@ -50,13 +51,14 @@ def test_xlsx_cells_of_every_kind():
 
 def test_a_workbook_may_count_its_days_from_1904():
     content = xlsx_bytes({"S": '<row><c s="1"><v>1</v></c></row>'}, properties='<workbookPr date1904="1"/>')
-    assert list(xlsx_cells(content)) == [("S", 1, 0, datetime(1904, 1, 2))]
+    assert list(xlsx_cells(io.BytesIO(content))) == [("S", 1, 0, datetime(1904, 1, 2))]
 
 
 @pytest.fixture
-def landing(spark, tmp_path):
+def landing(tmp_path):
     files = {
         "top.csv": b"a",
+        "inbox/_f%2Fg 10:30.CSV": b"a",
         "inbox/50% + more (signed).xlsx": xlsx_bytes({"S": [[1.5]]}),
         "inbox/late damage.xlsx": xlsx_bytes({"Sound": [["read before the damage"]], "Broken": "<row><c>"}),
         "inbox/late damage.csv": b"sound\n" * 5000 + b"\xff",
@@ -66,25 +68,37 @@ def landing(spark, tmp_path):
     (tmp_path / "landing zone" / "inbox").mkdir(parents=True)
     for name, content in files.items():
         (tmp_path / "landing zone" / name).write_bytes(content)
-    return Folder(spark, str(tmp_path / "landing zone"))
+    return str(tmp_path / "landing zone")
 
 
-def test_a_damaged_file_gives_no_cells_and_is_listed(landing):
-    decoded = decode_landing(landing)
+def test_a_damaged_file_gives_no_cells_and_is_listed(spark, landing):
+    decoded = decode_landing(spark, landing)
     assert bag(decoded.cells, "full_path", "sheet_name", "kind") == Counter(
-        [("top.csv", None, "str"), ("inbox/50% + more (signed).xlsx", "S", "num")]
+        [
+            ("top.csv", None, "str"),
+            ("inbox/_f%2Fg 10:30.CSV", None, "str"),
+            ("inbox/50% + more (signed).xlsx", "S", "num"),
+        ]
     )
-    assert {path: error.split(":")[0] for path, error in decoded.errors.collect()} == {
+    assert {path: (detail or reason).split(":")[0] for path, reason, detail in decoded.errors.collect()} == {
         "inbox/late damage.xlsx": "ParseError",
         "inbox/late damage.csv": "UnicodeDecodeError",
-        "inbox/empty.xlsx": "the file is empty",
+        "inbox/empty.xlsx": "empty_file",
     }
 
 
+def test_a_tree_that_one_task_may_not_walk_is_listed_in_several_passes(spark, tmp_path):
+    paths = {f"inbox/.group {group}/{'deep/' * (n % 2)}_{n}": n for group in range(5) for n in range(4)}
+    for path, size in paths.items():
+        (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / path).write_bytes(bytes(size))
+    assert bag(list_files(spark, str(tmp_path), entries_per_walk=2)) == Counter(paths.items())
+
+
 def test_the_manifest_of_a_real_folder_sees_empty_files(spark, landing):
     names = ["empty.xlsx", "absent.xlsx", "notes.txt", "notes.txt", "late damage.csv"]
     entries = frame(spark, "workbook_metadata", [entry(number, name) for number, name in enumerate(names)])
-    status = dict(check_manifest(entries, landing_sizes(landing)).select("full_path", "status").collect())
+    status = dict(check_manifest(entries, list_files(spark, landing)).select("full_path", "status").collect())
     assert [status[f"inbox/{name}"] for name in names] == ["empty", "missing", "listed_twice", "listed_twice", "ready"]
     assert status["top.csv"] == "unlisted"
 
@@ -98,12 +112,11 @@ def test_workbooks_decode_to_the_cells_that_they_were_written_from(spark, awkwar
 
 def test_a_mapping_file_read_in_blocks_loses_only_its_first_line(spark, space, tmp_path):
     lines = ["1,the header,by position", *(f'{n}," a, b ",' for n in range(2, 500)), "x,bad,number", '7,stray",quote']
-    (tmp_path / "group.csv").write_text("\r\n".join(lines))
-    with scoped_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        counts = load_mapping_files(spark, str(tmp_path), space.table("good"), space.table("bad"))
+    (tmp_path / "_n.csv").write_text("\r\n".join(lines))
+    counts = load_mapping_files(spark, str(tmp_path), space.table("good"), space.table("bad"), block_bytes=37)
     assert counts == {"loaded": 498, "quarantined": 2}
-    assert bag(space.read("good")) == Counter(("group.csv", n, " a, b ", None) for n in range(2, 500))
-    assert bag(space.read("bad")) == Counter(("group.csv", line) for line in lines[-2:])
+    assert bag(space.read("good")) == Counter(("_n.csv", n, " a, b ", None) for n in range(2, 500))
+    assert bag(space.read("bad")) == Counter(("_n.csv", line) for line in lines[-2:])
 
 
 def test_a_trusted_mapping_file_keeps_quoted_commas_and_outer_spaces(spark, tmp_path):
