@@ -15,9 +15,10 @@ from functools import partial, reduce
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom.llm.arrays import distinct_hashes
 from tallyloom.llm.documents import keyed
 from tallyloom.llm.staging import settle, settle_with_totals
 from tallyloom.llm.texts import hash_each, in_portions
@@ -28,10 +29,11 @@ ship_with_tasks(__name__)
 Block = dict[str, np.ndarray]
 KeysOf = Callable[[Block], np.ndarray]
 
-KEYS_PER_RANGE = 2_000_000
+KEYS_PER_RANGE = 1_000_000
 
-_TABLE_ROWS_PER_PART = 1_000_000
-_PARTS = "block bigint, key_range int, body binary"
+_BLOCK_BYTES = 6 * 2**20
+_PACKED = "n_items bigint, body binary"
+PARTS = "block bigint, key_range int, body binary"
 _PARTS_ARROW = pa.schema({"block": pa.int64(), "key_range": pa.int32(), "body": pa.binary()})
 
 
@@ -45,43 +47,53 @@ class Blocks:
     @classmethod
     def of(cls, rows: DataFrame, make: Callable[[Iterator[pa.RecordBatch]], Iterable[Block]], items: str) -> "Blocks":
         """The blocks that `make` forms from each task's rows. `items` names the array by which they are sized."""
-        made = rows.mapInArrow(partial(_packed_blocks, make, items), "n_items bigint, body binary")
+        return cls._settled(rows.mapInArrow(partial(_packed_blocks, make, items), _PACKED))
+
+    @classmethod
+    def _settled(cls, made: DataFrame) -> "Blocks":
         table, n_items = settle_with_totals(made.withColumn("block", F.monotonically_increasing_id()), "n_items")
         return cls(table.select("block", "body"), n_items)
 
-    def tally(self, keys_of: KeysOf, keys_per_item: float) -> DataFrame:
-        """Answers with each key's `count` in all blocks, and that of its `twin`, which differs in the lowest bit."""
-        asked = self._asked(keys_of, self._n_ranges(self.n_items * keys_per_item), counted=True)
-        return settle(asked.groupBy("key_range").applyInArrow(_add_up, _PARTS))
+    def tally(self, keys_of: KeysOf, keys_per_item: float, marks_of: KeysOf | None = None) -> DataFrame:
+        """Answers with each key's `count` in all blocks, and that of its `twin`, which differs in the lowest bit.
+
+        If `marks_of` gives a whole number for every key of a block, they also have each key's `least` mark.
+        """
+        n_ranges = ranges_for(self.table.sparkSession, self.n_items * keys_per_item)
+        asked = self._asked(partial(_counted, keys_of, marks_of), n_ranges)
+        return settle(asked.groupBy("key_range").applyInArrow(_add_up, PARTS))
 
-    def fetch(self, keys_of: KeysOf, table: DataFrame) -> DataFrame:
-        """Answers with the numeric columns of a table that is unique by `key`; 0 where it lacks the key."""
-        n_ranges = self._n_ranges(self.n_items + table.count())
-        stored = table.mapInArrow(partial(_table_parts, n_ranges), _PARTS)
-        types = {name: "f8" if kind == "double" else "i8" for name, kind in table.drop("key").dtypes}
-        parts = self._asked(keys_of, n_ranges, counted=False).union(stored)
-        return settle(parts.groupBy("key_range").applyInArrow(lambda group: _look_up(types, group), _PARTS))
+    def asked(self, keys_of: KeysOf, n_ranges: int) -> DataFrame:
+        """Each block's distinct keys, as one part per range."""
+        return self._asked(partial(_distinct, keys_of), n_ranges)
 
     def finish(self, compute: Callable[..., dict], schema: str, *answers: DataFrame) -> DataFrame:
         """The columns that `compute(block, *its answers)` gives for each block. `spread` opens an answer."""
+        if not answers:
+            return self.table.mapInArrow(partial(_each_block, compute), schema)
         parts = [self.table.selectExpr("block", "0 AS key_range", "body"), *answers]
         numbered = reduce(DataFrame.union, [part.withColumn("place", F.lit(n)) for n, part in enumerate(parts)])
         n_parts = len(parts)
         return numbered.groupBy("block").applyInArrow(lambda group: _finish(compute, n_parts, group), schema)
 
-    def _n_ranges(self, n_keys: float) -> int:
-        by_size = int(n_keys) // KEYS_PER_RANGE + 1
-        return max(by_size, min(100 * by_size, shuffle_width(self.table.sparkSession)))
+    def refined(self, compute: Callable[..., Block], items: str, *answers: DataFrame) -> "Blocks":
+        """Like `finish`, where `compute` gives a new block."""
+        return self._settled(self.finish(lambda *given: _packed(compute(*given), items), _PACKED, *answers))
 
-    def _asked(self, keys_of: KeysOf, n_ranges: int, counted: bool) -> DataFrame:
-        return self.table.mapInArrow(partial(_ask, keys_of, n_ranges, counted), _PARTS)
+    def _asked(self, question_of: Callable[[Block], tuple[np.ndarray, Block]], n_ranges: int) -> DataFrame:
+        return self.table.mapInArrow(partial(_ask, question_of, n_ranges), PARTS)
+
+
+def ranges_for(spark: SparkSession, n_keys: float) -> int:
+    """Enough key ranges for each to fit in a task, and for all tasks to have work unless the keys are few."""
+    return int(max(n_keys // KEYS_PER_RANGE, min(100 * n_keys // KEYS_PER_RANGE, shuffle_width(spark)))) + 1
 
 
 def spread(answer: Block, keys: np.ndarray, *names: str) -> list[np.ndarray]:
     """The named arrays of an answer, in the order of the very keys that were asked."""
     if not len(keys):
         return [np.zeros(0, np.int64) for _ in names]
-    places = np.unique(keys, return_inverse=True)[1]
+    places = distinct_hashes(keys)[1]
     return [answer[name][places] for name in names]
 
 
@@ -95,7 +107,7 @@ def blocks_of_words(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
 
     Words lie between ASCII white space and have A to Z in lower case.
     """
-    for rows, texts in in_portions(batches):
+    for rows, texts in in_portions(batches, _BLOCK_BYTES):
         words = texts.lowered().words()
         different, places = words.strings.distinct()
         yield {
@@ -120,17 +132,22 @@ def gathered(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[Block]:
         waiting.append({name: np.array(batch[name]) for name in batch.schema.names})
         n_waiting += len(batch)
         if n_waiting >= n_rows:
-            yield _concatenated(waiting)
+            yield concatenated(waiting)
             waiting, n_waiting = [], 0
     if n_waiting:
-        yield _concatenated(waiting)
+        yield concatenated(waiting)
 
 
 def pack(block: Block) -> bytes:
-    """Compress arrays. Bytes of equal significance go together, so the zeros of small numbers cost nothing."""
+    """Compress arrays. Bytes of equal significance go together, so the zeros of small numbers cost nothing.
+
+    An array named `key` is expected to be sorted, and is stored as the gaps between its values.
+    """
+    if "key" in block:
+        block = block | {"key": np.diff(block["key"], prepend=np.uint64(0))}
     header = json.dumps([(name, array.dtype.str, len(array)) for name, array in block.items()]).encode()
     planes = (np.ascontiguousarray(array).view(np.uint8).reshape(-1, array.itemsize).T for array in block.values())
-    return zstandard.compress(b"".join([header, b"\n", *(plane.tobytes() for plane in planes)]), 1)
+    return zstandard.compress(b"".join([header, b"\n", *(plane.copy().ravel() for plane in planes)]), 1)
 
 
 def unpack(body: bytes) -> Block:
@@ -142,78 +159,83 @@ def unpack(body: bytes) -> Block:
         planes = np.frombuffer(content, np.uint8, width * length, offset).reshape(width, length)
         block[name] = np.stack(planes, axis=1).view(kind).ravel()
         offset += width * length
-    return block
+    return block | {"key": np.cumsum(block["key"])} if "key" in block else block
 
 
-def _concatenated(blocks: list[Block]) -> Block:
+def concatenated(blocks: list[Block]) -> Block:
     return {name: np.concatenate([block[name] for block in blocks]) for name in (blocks[0] if blocks else ())}
 
 
-def _packed_blocks(make: Callable, items: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in make(batches):
-        yield pa.record_batch({"n_items": [len(block[items])], "body": [pack(block)]})
-
-
-def _by_range(block_id: int | None, keys: np.ndarray, values: Block, n_ranges: int) -> pa.RecordBatch:
-    """Sorted keys and their values as one row per range. Keys travel as the gaps between them."""
+def by_range(block_id: int | None, keys: np.ndarray, values: Block, n_ranges: int) -> pa.RecordBatch:
+    """Sorted keys and their values as one row per range."""
     numbers = ((keys >> np.uint64(32)) * np.uint64(n_ranges) >> np.uint64(32)).astype(np.int32)
     starts = np.flatnonzero(np.diff(numbers, prepend=-1))
     bodies = [
-        pack({"gaps": np.diff(keys[part], prepend=np.uint64(0))} | {name: values[name][part] for name in values})
+        pack({"key": keys[part]} | {name: values[name][part] for name in values})
         for part in map(slice, starts, [*starts[1:], None])
     ]
     return pa.record_batch([[block_id] * len(starts), numbers[starts], bodies], schema=_PARTS_ARROW)
 
 
-def _opened(parts: pa.Table) -> list[Block]:
-    blocks = [unpack(body.as_py()) for body in parts["body"]]
-    return [{"key": np.cumsum(block.pop("gaps"))} | block for block in blocks]
+def opened(parts: pa.Table) -> list[Block]:
+    """The inverse of `by_range`: for each row, its `key` and its values."""
+    return [unpack(body.as_py()) for body in parts["body"]]
+
 
+def answered(asked: pa.Table, answers: Iterable[Block]) -> pa.Table:
+    """The asking rows, each with its answer as its body."""
+    return pa.table([asked["block"], asked["key_range"], list(map(pack, answers))], schema=_PARTS_ARROW)
 
-def _ask(keys_of: KeysOf, n_ranges: int, counted: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _packed_blocks(make: Callable, items: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (pa.record_batch(_packed(block, items)) for block in make(batches))
+
+
+def _packed(block: Block, items: str) -> dict:
+    return {"n_items": [len(block[items])], "body": [pack(block)]}
+
+
+def _ask(question_of: Callable, n_ranges: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block_id, body in zip(batch["block"], batch["body"]):
-            keys, counts = np.unique(keys_of(unpack(body.as_py())), return_counts=True)
-            yield _by_range(block_id.as_py(), keys, {"count": counts} if counted else {}, n_ranges)
+            yield by_range(block_id.as_py(), *question_of(unpack(body.as_py())), n_ranges)
 
 
-def _table_parts(n_ranges: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows in gathered(batches, _TABLE_ROWS_PER_PART):
-        keys = rows.pop("key").view(np.uint64)
-        order = np.argsort(keys)
-        yield _by_range(None, keys[order], {name: values[order] for name, values in rows.items()}, n_ranges)
+def _distinct(keys_of: KeysOf, block: Block) -> tuple[np.ndarray, Block]:
+    return _counted(keys_of, None, block)[0], {}
 
 
-def _answered(asked: pa.Table, answers: Iterable[Block]) -> pa.Table:
-    return pa.table([asked["block"], asked["key_range"], list(map(pack, answers))], schema=_PARTS_ARROW)
+def _counted(keys_of: KeysOf, marks_of: KeysOf | None, block: Block) -> tuple[np.ndarray, Block]:
+    if marks_of is None:
+        keys, counts = np.unique(keys_of(block), return_counts=True)
+        return keys, {"count": counts}
+    keys, places = distinct_hashes(keys_of(block))
+    return keys, {"count": np.bincount(places), "least": _least(marks_of(block), places, len(keys))}
+
+
+def _least(marks: np.ndarray, places: np.ndarray, n_keys: int) -> np.ndarray:
+    least = np.full(n_keys, np.iinfo(np.int64).max)
+    np.minimum.at(least, places, marks)
+    return least
 
 
 def _add_up(asked: pa.Table) -> pa.Table:
-    parts = _opened(asked)
-    together = _concatenated(parts)
-    keys, places = np.unique(together["key"], return_inverse=True)
+    parts = opened(asked)
+    together = concatenated(parts)
+    keys, places = distinct_hashes(together["key"])
     counts = np.bincount(places, together["count"]).astype(np.int64)
     lower = np.flatnonzero(keys[:-1] ^ keys[1:] == 1)
     twins = np.zeros_like(counts)
     twins[lower], twins[lower + 1] = counts[lower + 1], counts[lower]
+    totals = {"count": counts, "twin": twins}
+    if "least" in together:
+        totals["least"] = _least(together["least"], places, len(keys))
     own_places = np.split(places, np.cumsum([len(part["key"]) for part in parts])[:-1])
-    return _answered(asked, ({"count": counts[own], "twin": twins[own]} for own in own_places))
-
-
-def _look_up(types: dict[str, str], parts: pa.Table) -> pa.Table:
-    asked = parts.filter(parts["block"].is_valid())
-    # A last row of zeros answers for every key that the table lacks.
-    absent = {"key": np.array([2**64 - 1], np.uint64)} | {name: np.zeros(1, kind) for name, kind in types.items()}
-    stored = _concatenated([*_opened(parts.filter(parts["block"].is_null())), absent])
-    order = np.argsort(stored["key"], kind="stable")
-    keys = stored["key"][order]
+    return answered(asked, ({name: totals[name][own] for name in totals} for own in own_places))
 
-    def answer(part: Block) -> Block:
-        places = np.searchsorted(keys, part["key"])
-        rows = order[np.where(keys[places] == part["key"], places, -1)]
-        return {name: stored[name][rows] for name in types}
 
-    return _answered(asked, map(answer, _opened(asked)))
+def _each_block(compute: Callable[[Block], dict], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (pa.record_batch(compute(unpack(body.as_py()))) for batch in batches for body in batch["body"])
 
 
 def _finish(compute: Callable[..., dict], n_parts: int, rows: pa.Table) -> pa.Table:
@@ -221,4 +243,4 @@ def _finish(compute: Callable[..., dict], n_parts: int, rows: pa.Table) -> pa.Ta
     rows = rows.sort_by("key_range")
     for place, body in zip(rows["place"].to_pylist(), rows["body"]):
         pieces[place].append(unpack(body.as_py()))
-    return pa.table(compute(*map(_concatenated, pieces)))
+    return pa.table(compute(*map(concatenated, pieces)))

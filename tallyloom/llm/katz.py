@@ -15,12 +15,13 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.llm.arrays import followed_by, run_sums
-from tallyloom.llm.blocks import Block, blocks_of_words, document_keys, spread, word_blocks
+from tallyloom.llm.blocks import PARTS, Block, blocks_of_words, document_keys, ranges_for, spread, word_blocks
 from tallyloom.llm.documents import keyed
+from tallyloom.llm.key_tables import KeyTable, Sums, fetch
 from tallyloom.llm.staging import store, working_tables
 from tallyloom.llm.texts import hash_each
 from tallyloom.session import ship_with_tasks
@@ -32,9 +33,9 @@ MAX_DISCOUNTED = 5
 
 # White space is in no word, so its hashes are free to mark the two ends of a text.
 _START, _END = hash_each([b" ", b"\n"])
-_SUMMARY = (
-    "n_tokens bigint, n_different bigint, word_total bigint, unknown_chance double, discounts array<array<double>>"
-)
+_USUAL_TOKEN_BYTES = 6
+_COUNT = {"count": np.int64}
+_WEIGHTS = {"total": np.int64, "backoff": np.float64}
 _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, unigram_score double, score double"
 
 
@@ -42,11 +43,12 @@ _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, unigram_score double,
 class KatzModel:
     """A model's `folder` and its few overall figures. `discounts[n - 1][count - 1]` is what an n-gram keeps.
 
-    The folder has hash-partitioned Parquet tables for each order n. `ngrams/order=n` holds the word hashes
-    w1..wn with their count, and from 2 on `histories/order=n` holds w1..w(n-1) with their total and backoff.
+    The folder has two `KeyTable`s of `n_ranges` partitions for each order n. `ngrams/order=n` holds the count of
+    every n-gram, and from 2 on `histories/order=n` holds the total and the backoff of its first n - 1 words.
     """
 
     folder: str
+    n_ranges: int
     n_tokens: int
     n_different: int
     word_total: int
@@ -55,14 +57,14 @@ class KatzModel:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "KatzModel":
-        return cls(folder, *spark.read.schema(_SUMMARY).parquet(f"{folder}/summary").first())
+        return cls(folder, **spark.read.parquet(f"{folder}/summary").first().asDict())
 
     @property
     def order(self) -> int:
         return len(self.discounts)
 
-    def table(self, spark: SparkSession, name: str, order: int) -> DataFrame:
-        return spark.read.parquet(_path(self.folder, name, order))
+    def table(self, spark: SparkSession, name: str, order: int) -> KeyTable:
+        return KeyTable(spark.read.schema(PARTS).parquet(_path(self.folder, name, order)), self.n_ranges)
 
 
 def train_katz(docs: DataFrame, folder: str, order: int = 2) -> KatzModel:
@@ -73,27 +75,25 @@ def train_katz(docs: DataFrame, folder: str, order: int = 2) -> KatzModel:
     """
     if order < 1:
         raise ValueError("a model needs an order of at least 1")
-    schema = ", ".join(f"{name} bigint" for name in [*_words(order), "count"])
-    counted = keyed(docs).mapInArrow(partial(_count_ngrams, order), schema)
-    ngrams, count_of_counts = {}, {}
-    for n in range(order, 0, -1):
-        summed = counted.groupBy(*counted.columns[-n - 1 : -1]).agg(F.sum("count")).toDF(*_words(n), "count")
-        counted = ngrams[n] = store(summed, _path(folder, "ngrams", n))
-        small = [F.count_if(F.col("count") == count) for count in range(1, MAX_DISCOUNTED + 2)]
-        count_of_counts[n] = list(counted.agg(*small).first())
-    discounts = [good_turing_discounts(count_of_counts[n]) for n in range(1, order + 1)]
-
-    n_tokens, n_different = ngrams[1].selectExpr("coalesce(sum(count), 0)", "count(*)").first()
-    freed = sum(count * (1 - kept) * count_of_counts[1][count - 1] for count, kept in enumerate(discounts[0], start=1))
-    word_total = n_tokens + (freed == 0)
-    shorter = None
-    for n in range(2, order + 1):
-        histories = _histories(ngrams[n], ngrams[n - 1], shorter, word_total, discounts[n - 2 : n])
-        shorter = store(histories, _path(folder, "histories", n))
-
-    figures = n_tokens, n_different, word_total, (freed or 1) / word_total, discounts
-    store(docs.sparkSession.createDataFrame([figures], _SUMMARY).coalesce(1), f"{folder}/summary")
-    return KatzModel(folder, *figures)
+    spark, rows = docs.sparkSession, keyed(docs)
+    n_ranges = ranges_for(spark, (rows.selectExpr("sum(octet_length(text))").first()[0] or 0) / _USUAL_TOKEN_BYTES)
+    counting = Sums(["count"], n_ranges)
+    with working_tables(spark):
+        ngrams = {order: KeyTable.of_rows(rows, partial(_token_ngrams, order), counting)}
+        for n in range(order - 1, 0, -1):
+            ngrams[n] = KeyTable.of_blocks(ngrams[n + 1].as_blocks(), _shortened, counting)
+        spectra = {n: _spectrum(table.stored(_path(folder, "ngrams", n), _counts)) for n, table in ngrams.items()}
+        discounts = [good_turing_discounts(spectra[n][2:]) for n in range(1, order + 1)]
+
+        n_tokens, n_different, *rare_words = spectra[1]
+        freed = float(_freed(np.arange(1, MAX_DISCOUNTED + 2), discounts[0]) @ rare_words)
+        word_total = n_tokens + (freed == 0)
+        model = KatzModel(folder, n_ranges, n_tokens, n_different, word_total, (freed or 1) / word_total, discounts)
+        for n in range(2, order + 1):
+            _store_histories(model, n, ngrams[n], n_keys=spectra[n][1])
+    figures = [F.lit(value).alias(name) for name, value in vars(model).items() if name != "folder"]
+    store(spark.range(1, numPartitions=1).select(*figures), f"{folder}/summary")
+    return model
 
 
 def score_documents(docs: DataFrame, model: KatzModel) -> DataFrame:
@@ -105,12 +105,12 @@ def score_documents(docs: DataFrame, model: KatzModel) -> DataFrame:
     spark = docs.sparkSession
     with working_tables(spark) as keep:
         blocks, answers = word_blocks(docs), []
-        for n in range(1, model.order + 1):
-            counts = model.table(spark, "ngrams", n).select(_key(_words(n)), "count")
-            answers.append(blocks.fetch(partial(_ngram_keys, n), counts))
-        for n in range(2, model.order + 1):
-            weights = model.table(spark, "histories", n).select(_key(_words(n - 1)), "total", "backoff")
-            answers.append(blocks.fetch(partial(_history_keys, n), weights))
+        for n in range(model.order, 0, -1):
+            # The n-gram that ends at a token is also the history of the next, so one question serves both.
+            columns, tables = _COUNT, [model.table(spark, "ngrams", n)]
+            if n < model.order:
+                columns, tables = _COUNT | _WEIGHTS, [*tables, model.table(spark, "histories", n + 1)]
+            answers.insert(0, fetch(blocks, lambda block, n=n: _questions(n, block)[0], columns, *tables))
         return keep(blocks.finish(partial(_score, model), _SCORES, *answers))
 
 
@@ -131,97 +131,137 @@ def _path(folder: str, name: str, order: int) -> str:
     return f"{folder}/{name}/order={order}"
 
 
-def _words(n: int) -> list[str]:
-    return [f"w{place}" for place in range(1, n + 1)]
+def _spectrum(ngrams: KeyTable) -> list[int]:
+    """The sum of all counts, the number of n-grams, and how many of them have each count from 1 on."""
 
+    def of_part(part: Block) -> dict:
+        rare = np.bincount(np.minimum(part["count"], MAX_DISCOUNTED + 2), minlength=MAX_DISCOUNTED + 3)[1:-1]
+        return {"figures": [[part["count"].sum(), len(part["count"]), *rare]]}
 
-def _key(words: Sequence[str]) -> Column:
-    """What `followed_by` gives for these columns."""
-    key = reduce(lambda so_far, word: f"((shiftleft({so_far}, 1) | shiftrightunsigned({so_far}, 63)) ^ {word})", words)
-    return F.expr(key).alias("key")
+    sums = [f"coalesce(sum(figures[{place}]), 0)" for place in range(MAX_DISCOUNTED + 3)]
+    return list(ngrams.as_blocks().finish(of_part, "figures array<bigint>").selectExpr(*sums).first())
 
 
-def _freed(count: str, discounts: Sequence[float]) -> str:
-    cases = " ".join(f"WHEN {n} THEN {n * (1 - kept)!r}D" for n, kept in enumerate(discounts, start=1))
-    return f"CASE {count} {cases} ELSE 0D END"
+def _store_histories(model: KatzModel, order: int, ngrams: KeyTable, n_keys: int) -> None:
+    spark, blocks = ngrams.parts.sparkSession, ngrams.as_blocks(n_keys)
+    answers = [fetch(blocks, _suffix_keys, _COUNT, model.table(spark, "ngrams", order - 1))]
+    if order > 2:
+        answers.append(fetch(blocks, _middle_keys, {"total": np.int64}, model.table(spark, "histories", order - 1)))
+    sums = Sums(["seen", "freed", "shorter_seen", "shorter_freed"], model.n_ranges)
+    masses = KeyTable.of_blocks(blocks, partial(_masses, model), sums, *answers)
+    masses.stored(_path(model.folder, "histories", order), _weights)
 
 
-def _histories(
-    ngrams: DataFrame, shorter: DataFrame, shorter_histories: DataFrame | None, word_total: int, discounts: list
-) -> DataFrame:
-    """Each history's total and backoff: the mass it frees, over the mass that its unseen words have one order down."""
-    *history, word = ngrams.columns[:-1]
-    sums = (
-        ngrams.join(shorter.toDF(*history[1:], word, "shorter_count"), [*history[1:], word])
-        .groupBy(*history)
-        .agg(
-            F.expr("sum(count) AS seen"),
-            F.expr(f"sum({_freed('count', discounts[1])}) AS freed"),
-            F.expr("sum(shorter_count) AS shorter_seen"),
-            F.expr(f"sum({_freed('shorter_count', discounts[0])}) AS shorter_freed"),
-        )
-    )
+def _masses(model: KatzModel, ngrams: Block, shorter: Block, shorter_histories: Block | None = None) -> Block:
+    """What each n-gram adds to its history: its count and what its discount frees, and the same one order down."""
+    words, (shorter_count,) = _words(ngrams), spread(shorter, _suffix_keys(ngrams), "count")
     if shorter_histories is None:
-        sums = sums.withColumn("shorter_total", F.lit(word_total))
+        shorter_total = np.broadcast_to(model.word_total, shorter_count.shape)
     else:
-        sums = sums.join(shorter_histories.drop("backoff").toDF(*history[1:], "shorter_total"), history[1:])
-    return sums.withColumn("total", F.expr("seen + IF(freed = 0, 1, 0)")).selectExpr(
-        *history,
-        "total",
-        "(total - seen + freed) / total * shorter_total / (shorter_total - shorter_seen + shorter_freed) AS backoff",
-    )
+        (shorter_total,) = spread(shorter_histories, _middle_keys(ngrams), "total")
+    return {
+        "key": reduce(followed_by, words[:-1]),
+        "seen": ngrams["count"],
+        "freed": _freed(ngrams["count"], model.discounts[len(words) - 1]),
+        "shorter_seen": shorter_count,
+        "shorter_freed": _freed(shorter_count, model.discounts[len(words) - 2]),
+        "shorter_total": shorter_total,
+    }
 
 
-def _columns(order: int, block: Block) -> list[np.ndarray]:
-    """For each token of a block, the words of its n-gram; the token itself is the last."""
-    columns = [np.insert(block["vocabulary"][block["places"]], block["bounds"][1:], _END)]
-    for _ in range(1, order):
-        columns.insert(0, np.roll(columns[0], 1))
-        columns[0][_token_bounds(block)[:-1]] = _START
-    return columns
+def _weights(masses: Block) -> Block:
+    """A history's backoff is the mass that it frees, over the mass that its unseen words have one order down."""
+    total = masses["seen"] + (masses["freed"] == 0)
+    shorter_total = masses["shorter_total"]
+    unseen_below = (shorter_total - masses["shorter_seen"] + masses["shorter_freed"]) / shorter_total
+    return {"total": total, "backoff": (total - masses["seen"] + masses["freed"]) / total / unseen_below}
+
+
+def _freed(counts: np.ndarray, discounts: Sequence[float]) -> np.ndarray:
+    by_count = [0, *(count * (1 - kept) for count, kept in enumerate(discounts, start=1)), 0]
+    return np.array(by_count)[np.minimum(counts, MAX_DISCOUNTED + 1)]
+
+
+def _counts(ngrams: Block) -> Block:
+    return {"count": ngrams["count"]}
+
+
+def _ngrams(words: list[np.ndarray], counts: np.ndarray) -> Block:
+    """N-grams as their key, their count and all words but the last, which follows from the rest."""
+    return {"key": reduce(followed_by, words), "count": counts} | {f"w{n}": word for n, word in enumerate(words[:-1])}
+
+
+def _words(ngrams: Block) -> list[np.ndarray]:
+    history = [words for name, words in ngrams.items() if name not in ("key", "count")]
+    return [*history, reduce(followed_by, [*history, ngrams["key"]])]
+
+
+def _shortened(ngrams: Block) -> Block:
+    return _ngrams(_words(ngrams)[1:], ngrams["count"])
+
+
+def _suffix_keys(ngrams: Block) -> np.ndarray:
+    return reduce(followed_by, _words(ngrams)[1:])
+
+
+def _middle_keys(ngrams: Block) -> np.ndarray:
+    return reduce(followed_by, _words(ngrams)[1:-1])
+
+
+def _token_ngrams(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
+    for block in blocks_of_words(batches):
+        words = _token_words(order, block)
+        yield _ngrams(words, np.ones(len(words[0]), np.int64))
 
 
 def _token_bounds(block: Block) -> np.ndarray:
     return block["bounds"] + np.arange(len(block["bounds"]))
 
 
-def _ngram_keys(order: int, block: Block) -> np.ndarray:
-    return reduce(followed_by, _columns(order, block))
+def _token_words(order: int, block: Block) -> list[np.ndarray]:
+    """For each token of a block, the words of its n-gram; the token itself is the last."""
+    vocabulary, places = _questions(1, block)
+    words = [vocabulary[places]]
+    for _ in range(1, order):
+        words.insert(0, _one_earlier(words[0], block, _START))
+    return words
 
 
-def _history_keys(order: int, block: Block) -> np.ndarray:
-    return reduce(followed_by, _columns(order, block)[:-1])
+def _one_earlier(values: np.ndarray, block: Block, at_start: int) -> np.ndarray:
+    earlier = np.roll(values, 1)
+    earlier[_token_bounds(block)[:-1]] = at_start
+    return earlier
 
 
-def _count_ngrams(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in blocks_of_words(batches):
-        tokens = pa.table([column.view(np.int64) for column in _columns(order, block)], _words(order))
-        counted = tokens.group_by(_words(order), use_threads=False).aggregate([([], "count_all")])
-        yield from counted.rename_columns([*_words(order), "count"]).to_batches()
+def _questions(order: int, block: Block) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of a block's n-grams, ending in that of start marks alone, and each token's place among them."""
+    if order == 1:
+        keys = np.append(block["vocabulary"], [_END, _START])
+        return keys, np.insert(block["places"], block["bounds"][1:], len(keys) - 2)
+    keys = reduce(followed_by, [np.append(words, _START) for words in _token_words(order, block)])
+    return keys, np.arange(len(keys) - 1)
 
 
 def _score(model: KatzModel, block: Block, *answers: Block) -> dict:
-    counts = [spread(answers[n], _ngram_keys(n + 1, block), "count")[0] for n in range(model.order)]
+    counts, weights = {}, {1: (np.array([model.word_total]), np.array([model.unknown_chance]))}
+    for order, answer in enumerate(answers, start=1):
+        keys, places = _questions(order, block)
+        count, *of_next_order = spread(answer, keys, *answer)
+        counts[order] = count[places]
+        weights[order + 1] = [column[_one_earlier(places, block, at_start=-1)] for column in of_next_order]
 
     def chances(order: int, tokens: np.ndarray) -> np.ndarray:
-        if order == 1:
-            total, backoff = np.full(len(tokens), model.word_total), np.full(len(tokens), model.unknown_chance)
-        else:
-            weights = spread(answers[model.order + order - 2], _history_keys(order, block), "total", "backoff")
-            total, backoff = (column[tokens] for column in weights)
-            backoff[total == 0] = 1
-        count = counts[order - 1][tokens]
-        kept = np.array([0, *model.discounts[order - 1], 1])[np.minimum(count, MAX_DISCOUNTED + 1)]
-        result, unseen = count * kept / np.maximum(total, 1), count == 0
-        result[unseen] = backoff[unseen] * (chances(order - 1, tokens[unseen]) if order > 1 else 1)
+        count = counts[order][tokens]
+        total, backoff = (np.broadcast_to(column, counts[order].shape)[tokens] for column in weights[order])
+        result, unseen = (count - _freed(count, model.discounts[order - 1])) / np.maximum(total, 1), count == 0
+        result[unseen] = np.where(total, backoff, 1)[unseen] * (chances(order - 1, tokens[unseen]) if order > 1 else 1)
         return result
 
     bounds = _token_bounds(block)
-    add_one = (counts[0] + 1) / (model.n_tokens + model.n_different + 1)
     return {
         "doc_id": document_keys(block)["doc_id"],
         "n_tokens": np.diff(bounds),
-        "n_known": run_sums(counts[0] > 0, bounds),
-        "unigram_score": run_sums(np.log10(add_one), bounds, np.float64),
-        "score": run_sums(np.log10(chances(model.order, np.arange(bounds[-1]))), bounds, np.float64),
+        "n_known": run_sums(counts[1] > 0, bounds),
+        "unigram_score": run_sums(np.log10((counts[1] + 1) / (model.n_tokens + model.n_different + 1)), bounds, float),
+        "score": run_sums(np.log10(chances(model.order, np.arange(bounds[-1]))), bounds, float),
     }

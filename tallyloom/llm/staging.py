@@ -11,20 +11,24 @@ from pyspark.sql import functions as F
 from tallyloom.session import scoped_settings
 from tallyloom.sinks.scratch import scratch_folder, short_lived_stages, stage, unique_name
 
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_FRUGAL = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch is held several times over between the JVM and Python, all of it outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(11 * 2**20),
+}
 # A row may hold megabytes, so the writer must look at its buffers often and keep row groups small.
 _WIDE_ROWS = {"parquet.block.size": 16 * 2**20, "parquet.page.size.row.check.min": 2}
 
 
 def settle(rows: DataFrame, scratch: str | None = None) -> DataFrame:
     """Stage rows in the shared folder, and free the shuffle files that it took to compute them."""
-    with scoped_settings(rows.sparkSession, _FREE_SHUFFLES):
+    with scoped_settings(rows.sparkSession, _FRUGAL):
         return stage(rows, scratch, **_WIDE_ROWS)
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:
     """Like `settle`, for a lasting table at a new path."""
-    with scoped_settings(rows.sparkSession, _FREE_SHUFFLES):
+    with scoped_settings(rows.sparkSession, _FRUGAL):
         rows.write.parquet(path, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
