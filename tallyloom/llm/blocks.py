@@ -1,40 +1,45 @@
-"""Count and look up 64-bit keys by the billion, at a few bytes of shuffle each.
+"""Documents, sets or lines in blocks of arrays, which ask about their keys through the `exchange`.
 
-Some operators have a key for every word of the corpus. As rows, those would weigh many times the corpus.
-Here they stay in arrays: a block of documents sorts its distinct keys and sends each range of them, packed
-into one row, to the group that owns the range. The answers come back in the same order, without the keys.
-A block sends a key once however often it has it, so no key is hot, and the number of ranges follows the
-number of keys, so no group outgrows a task.
+Blocks are settled first, so that a block is the same when it asks and when it reads its answers, whichever
+executors are lost in between.
 """
 
-import json
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-import zstandard
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.llm.arrays import distinct_hashes
 from tallyloom.llm.documents import keyed
-from tallyloom.llm.staging import settle, settle_with_totals
+from tallyloom.llm.exchange import (
+    PARTS,
+    Block,
+    answered_together,
+    by_range,
+    concatenated,
+    pack,
+    ranges_for,
+    reassembled,
+    relayed,
+    route_to,
+    tallied,
+    unpack,
+)
+from tallyloom.llm.staging import settle_with_totals
 from tallyloom.llm.texts import hash_each, in_portions
-from tallyloom.session import ship_with_tasks, shuffle_width
+from tallyloom.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-Block = dict[str, np.ndarray]
 KeysOf = Callable[[Block], np.ndarray]
 
-KEYS_PER_RANGE = 1_000_000
-
 _BLOCK_BYTES = 6 * 2**20
 _PACKED = "n_items bigint, body binary"
-PARTS = "block bigint, key_range int, body binary"
-_PARTS_ARROW = pa.schema({"block": pa.int64(), "key_range": pa.int32(), "body": pa.binary()})
 
 
 @dataclass(frozen=True)
@@ -59,13 +64,16 @@ class Blocks:
 
         If `marks_of` gives a whole number for every key of a block, they also have each key's `least` mark.
         """
-        n_ranges = ranges_for(self.table.sparkSession, self.n_items * keys_per_item)
-        asked = self._asked(partial(_counted, keys_of, marks_of), n_ranges)
-        return settle(asked.groupBy("key_range").applyInArrow(_add_up, PARTS))
+        n_keys = self.n_items * keys_per_item
+        route = route_to(ranges_for(self.table.sparkSession, n_keys))
+        asked = self.table.mapInArrow(partial(_ask, partial(_counted, keys_of, marks_of), route[0]), PARTS)
+        return relayed(asked, route, n_keys, lambda parts: parts.groupBy("key_range").applyInArrow(_add_up, PARTS))
 
-    def asked(self, keys_of: KeysOf, n_ranges: int) -> DataFrame:
-        """Each block's distinct keys, as one part per range."""
-        return self._asked(partial(_distinct, keys_of), n_ranges)
+    def ask(self, keys_of: KeysOf, n_ranges: int, answer: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Answers with what `answer` makes of the parts that hold the blocks' distinct keys."""
+        route = route_to(n_ranges)
+        asked = self.table.mapInArrow(partial(_ask, partial(_distinct, keys_of), route[0]), PARTS)
+        return relayed(asked, route, self.n_items, answer)
 
     def finish(self, compute: Callable[..., dict], schema: str, *answers: DataFrame) -> DataFrame:
         """The columns that `compute(block, *its answers)` gives for each block. `spread` opens an answer."""
@@ -80,14 +88,6 @@ class Blocks:
         """Like `finish`, where `compute` gives a new block."""
         return self._settled(self.finish(lambda *given: _packed(compute(*given), items), _PACKED, *answers))
 
-    def _asked(self, question_of: Callable[[Block], tuple[np.ndarray, Block]], n_ranges: int) -> DataFrame:
-        return self.table.mapInArrow(partial(_ask, question_of, n_ranges), PARTS)
-
-
-def ranges_for(spark: SparkSession, n_keys: float) -> int:
-    """Enough key ranges for each to fit in a task, and for all tasks to have work unless the keys are few."""
-    return int(max(n_keys // KEYS_PER_RANGE, min(100 * n_keys // KEYS_PER_RANGE, shuffle_width(spark)))) + 1
-
 
 def spread(answer: Block, keys: np.ndarray, *names: str) -> list[np.ndarray]:
     """The named arrays of an answer, in the order of the very keys that were asked."""
@@ -138,55 +138,6 @@ def gathered(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[Block]:
         yield concatenated(waiting)
 
 
-def pack(block: Block) -> bytes:
-    """Compress arrays. Bytes of equal significance go together, so the zeros of small numbers cost nothing.
-
-    An array named `key` is expected to be sorted, and is stored as the gaps between its values.
-    """
-    if "key" in block:
-        block = block | {"key": np.diff(block["key"], prepend=np.uint64(0))}
-    header = json.dumps([(name, array.dtype.str, len(array)) for name, array in block.items()]).encode()
-    planes = (np.ascontiguousarray(array).view(np.uint8).reshape(-1, array.itemsize).T for array in block.values())
-    return zstandard.compress(b"".join([header, b"\n", *(plane.copy().ravel() for plane in planes)]), 1)
-
-
-def unpack(body: bytes) -> Block:
-    """The inverse of `pack`."""
-    content = zstandard.decompress(body)
-    block, offset = {}, content.index(b"\n") + 1
-    for name, kind, length in json.loads(content[:offset]):
-        width = np.dtype(kind).itemsize
-        planes = np.frombuffer(content, np.uint8, width * length, offset).reshape(width, length)
-        block[name] = np.stack(planes, axis=1).view(kind).ravel()
-        offset += width * length
-    return block | {"key": np.cumsum(block["key"])} if "key" in block else block
-
-
-def concatenated(blocks: list[Block]) -> Block:
-    return {name: np.concatenate([block[name] for block in blocks]) for name in (blocks[0] if blocks else ())}
-
-
-def by_range(block_id: int | None, keys: np.ndarray, values: Block, n_ranges: int) -> pa.RecordBatch:
-    """Sorted keys and their values as one row per range."""
-    numbers = ((keys >> np.uint64(32)) * np.uint64(n_ranges) >> np.uint64(32)).astype(np.int32)
-    starts = np.flatnonzero(np.diff(numbers, prepend=-1))
-    bodies = [
-        pack({"key": keys[part]} | {name: values[name][part] for name in values})
-        for part in map(slice, starts, [*starts[1:], None])
-    ]
-    return pa.record_batch([[block_id] * len(starts), numbers[starts], bodies], schema=_PARTS_ARROW)
-
-
-def opened(parts: pa.Table) -> list[Block]:
-    """The inverse of `by_range`: for each row, its `key` and its values."""
-    return [unpack(body.as_py()) for body in parts["body"]]
-
-
-def answered(asked: pa.Table, answers: Iterable[Block]) -> pa.Table:
-    """The asking rows, each with its answer as its body."""
-    return pa.table([asked["block"], asked["key_range"], list(map(pack, answers))], schema=_PARTS_ARROW)
-
-
 def _packed_blocks(make: Callable, items: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (pa.record_batch(_packed(block, items)) for block in make(batches))
 
@@ -209,29 +160,19 @@ def _counted(keys_of: KeysOf, marks_of: KeysOf | None, block: Block) -> tuple[np
     if marks_of is None:
         keys, counts = np.unique(keys_of(block), return_counts=True)
         return keys, {"count": counts}
-    keys, places = distinct_hashes(keys_of(block))
-    return keys, {"count": np.bincount(places), "least": _least(marks_of(block), places, len(keys))}
+    marks = marks_of(block)
+    return tallied(keys_of(block), {"count": np.ones_like(marks), "least": marks})[:2]
 
 
-def _least(marks: np.ndarray, places: np.ndarray, n_keys: int) -> np.ndarray:
-    least = np.full(n_keys, np.iinfo(np.int64).max)
-    np.minimum.at(least, places, marks)
-    return least
+def _add_up(asked: pa.Table) -> pa.Table:
+    return answered_together(asked, _with_twins)
 
 
-def _add_up(asked: pa.Table) -> pa.Table:
-    parts = opened(asked)
-    together = concatenated(parts)
-    keys, places = distinct_hashes(together["key"])
-    counts = np.bincount(places, together["count"]).astype(np.int64)
-    lower = np.flatnonzero(keys[:-1] ^ keys[1:] == 1)
+def _with_twins(keys: np.ndarray, totals: Block) -> Block:
+    counts, lower = totals["count"], np.flatnonzero(keys[:-1] ^ keys[1:] == 1)
     twins = np.zeros_like(counts)
     twins[lower], twins[lower + 1] = counts[lower + 1], counts[lower]
-    totals = {"count": counts, "twin": twins}
-    if "least" in together:
-        totals["least"] = _least(together["least"], places, len(keys))
-    own_places = np.split(places, np.cumsum([len(part["key"]) for part in parts])[:-1])
-    return answered(asked, ({name: totals[name][own] for name in totals} for own in own_places))
+    return totals | {"twin": twins}
 
 
 def _each_block(compute: Callable[[Block], dict], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -239,8 +180,4 @@ def _each_block(compute: Callable[[Block], dict], batches: Iterator[pa.RecordBat
 
 
 def _finish(compute: Callable[..., dict], n_parts: int, rows: pa.Table) -> pa.Table:
-    pieces: list[list[Block]] = [[] for _ in range(n_parts)]
-    rows = rows.sort_by("key_range")
-    for place, body in zip(rows["place"].to_pylist(), rows["body"]):
-        pieces[place].append(unpack(body.as_py()))
-    return pa.table(compute(*map(concatenated, pieces)))
+    return pa.table(compute(*[reassembled(rows.filter(pc.equal(rows["place"], place))) for place in range(n_parts)]))

@@ -19,8 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.llm.arrays import followed_by, run_sums
-from tallyloom.llm.blocks import PARTS, Block, blocks_of_words, document_keys, ranges_for, spread, word_blocks
+from tallyloom.llm.blocks import blocks_of_words, document_keys, spread, word_blocks
 from tallyloom.llm.documents import keyed
+from tallyloom.llm.exchange import PARTS, Block, ranges_for
 from tallyloom.llm.key_tables import KeyTable, Sums, fetch
 from tallyloom.llm.staging import store, working_tables
 from tallyloom.llm.texts import hash_each
@@ -76,8 +77,9 @@ def train_katz(docs: DataFrame, folder: str, order: int = 2) -> KatzModel:
     if order < 1:
         raise ValueError("a model needs an order of at least 1")
     spark, rows = docs.sparkSession, keyed(docs)
-    n_ranges = ranges_for(spark, (rows.selectExpr("sum(octet_length(text))").first()[0] or 0) / _USUAL_TOKEN_BYTES)
-    counting = Sums(["count"], n_ranges)
+    likely_tokens = rows.selectExpr(f"sum(octet_length(text) / {_USUAL_TOKEN_BYTES})").first()[0] or 0
+    n_ranges = ranges_for(spark, likely_tokens)
+    counting = Sums(["count"], n_ranges, likely_tokens)
     with working_tables(spark):
         ngrams = {order: KeyTable.of_rows(rows, partial(_token_ngrams, order), counting)}
         for n in range(order - 1, 0, -1):
@@ -147,7 +149,7 @@ def _store_histories(model: KatzModel, order: int, ngrams: KeyTable, n_keys: int
     answers = [fetch(blocks, _suffix_keys, _COUNT, model.table(spark, "ngrams", order - 1))]
     if order > 2:
         answers.append(fetch(blocks, _middle_keys, {"total": np.int64}, model.table(spark, "histories", order - 1)))
-    sums = Sums(["seen", "freed", "shorter_seen", "shorter_freed"], model.n_ranges)
+    sums = Sums(["seen", "freed", "shorter_seen", "shorter_freed"], model.n_ranges, n_keys)
     masses = KeyTable.of_blocks(blocks, partial(_masses, model), sums, *answers)
     masses.stored(_path(model.folder, "histories", order), _weights)
 

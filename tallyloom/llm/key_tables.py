@@ -5,14 +5,26 @@ They are to a join what `blocks` are to a count: the way to look up a key for ev
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from tallyloom.llm.arrays import sorting_order
-from tallyloom.llm.blocks import KEYS_PER_RANGE, PARTS, Block, Blocks, KeysOf, answered, by_range, concatenated, opened
+from tallyloom.llm.blocks import Blocks, KeysOf
+from tallyloom.llm.exchange import (
+    PARTS,
+    Block,
+    answered,
+    by_range,
+    concatenated,
+    groups_for,
+    in_bundles,
+    opened,
+    route_to,
+)
 from tallyloom.llm.staging import settle, store
 from tallyloom.session import ship_with_tasks
 
@@ -25,8 +37,9 @@ class Sums:
 
     added: Sequence[str]
     n_ranges: int
+    n_keys: float
 
-    def dealt(self, block: Block) -> pa.RecordBatch:
+    def dealt(self, block: Block, n_ranges: int) -> pa.RecordBatch:
         """A block's own sums as one part per range, so that a frequent key is shuffled once per block."""
         order = sorting_order(block["key"])
         keys = block["key"][order]
@@ -36,10 +49,11 @@ class Sums:
             for name, values in block.items()
             if name != "key"
         }
-        return by_range(None, keys[starts], columns, self.n_ranges)
+        return by_range(None, keys[starts], columns, n_ranges)
 
-    def merged(self, parts: pa.Table) -> pa.Table:
-        return pa.table(self.dealt(concatenated(opened(parts))))
+    def merged(self, groups: GroupedData, n_ranges: int) -> DataFrame:
+        """The sums over each group of parts, dealt anew."""
+        return groups.applyInArrow(lambda parts: pa.table(self.dealt(concatenated(opened(parts)), n_ranges)), PARTS)
 
 
 @dataclass(frozen=True)
@@ -54,16 +68,20 @@ class KeyTable:
         cls, rows: DataFrame, make: Callable[[Iterator[pa.RecordBatch]], Iterable[Block]], sums: Sums
     ) -> "KeyTable":
         """The sums over the keyed blocks that `make` forms from each task's rows."""
-        return cls._summed(rows.mapInArrow(lambda batches: map(sums.dealt, make(batches)), PARTS), sums)
+        deal = partial(sums.dealt, n_ranges=route_to(sums.n_ranges)[0])
+        return cls._summed(rows.mapInArrow(lambda batches: map(deal, make(batches)), PARTS), sums)
 
     @classmethod
     def of_blocks(cls, blocks: Blocks, compute: Callable[..., Block], sums: Sums, *answers: DataFrame) -> "KeyTable":
         """The sums over the keyed blocks that `compute(block, *its answers)` gives."""
-        return cls._summed(blocks.finish(lambda *given: sums.dealt(compute(*given)), PARTS, *answers), sums)
+        deal = partial(sums.dealt, n_ranges=route_to(sums.n_ranges)[0])
+        return cls._summed(blocks.finish(lambda *given: deal(compute(*given)), PARTS, *answers), sums)
 
     @classmethod
     def _summed(cls, parts: DataFrame, sums: Sums) -> "KeyTable":
-        return cls(settle(parts.groupBy("key_range").applyInArrow(lambda own: sums.merged(own), PARTS)), sums.n_ranges)
+        for coarse, fine in pairwise(route_to(sums.n_ranges)):
+            parts = sums.merged(in_bundles(parts, coarse, sums.n_keys).groupBy("bundle"), fine)
+        return cls(settle(sums.merged(parts.groupBy("key_range"), sums.n_ranges)), sums.n_ranges)
 
     def as_blocks(self, n_keys: int = 0) -> Blocks:
         return Blocks(self.parts.selectExpr("bigint(key_range) AS block", "body"), n_keys)
@@ -85,11 +103,14 @@ def fetch(blocks: Blocks, keys_of: KeysOf, columns: dict[str, type], *tables: Ke
     Where the blocks ask more of a range than one task should take, several tasks get a copy of it.
     """
     n_ranges = tables[0].n_ranges
-    n_copies = blocks.n_items // (2 * KEYS_PER_RANGE * n_ranges) + 1
-    asked = blocks.asked(keys_of, n_ranges).selectExpr("*", f"pmod(xxhash64(block), {n_copies}) AS copy")
+    n_copies = groups_for(blocks.n_items / n_ranges / 2)
     stored = [table.parts.selectExpr("*", f"explode(sequence(0L, {n_copies - 1}L))") for table in tables]
-    groups = reduce(DataFrame.union, stored, asked).groupBy("key_range", "copy")
-    return settle(groups.applyInArrow(lambda parts: _look_up(columns, parts), PARTS))
+
+    def answer(asked: DataFrame) -> DataFrame:
+        together = reduce(DataFrame.union, stored, asked.selectExpr("*", f"pmod(xxhash64(block), {n_copies}) AS copy"))
+        return together.groupBy("key_range", "copy").applyInArrow(lambda parts: _look_up(columns, parts), PARTS)
+
+    return blocks.ask(keys_of, n_ranges, answer)
 
 
 def _look_up(columns: dict[str, type], parts: pa.Table) -> pa.Table:
