@@ -1,12 +1,13 @@
 """Exact connected groups from candidate lists, without trying every pair of a list.
 
 Thousands of near copies land on the same lists, but a pair need not be tried once its two nodes are in one
-group. So nodes are first tried against two pivots per list, which is linear and joins most near copies.
-That repeats while it pays. What is then left of the pairs between different groups is tried in full, in
-tiles that spread a long list over many tasks. No link that could change a group is missed.
+group. So each list names two pivots, and a node is first tried against the few that it meets most often. That
+is linear, joins most near copies, and repeats while it pays. What is then left of the pairs between different
+groups is tried in full, in tiles that spread a long list over many tasks. No link that could change a group
+is missed.
 
 Postings have a `list`, a `node`, and the flags `seeks` and `listed`: a seeking node may link to the listed
-ones. Nodes of a low `priority` make good pivots. Further columns are traits for the test `may_link`.
+ones. Nodes of a low `priority` make good pivots. A table of traits has one row per `node`.
 """
 
 from collections.abc import Callable, Iterator
@@ -15,7 +16,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.llm.blocks import gathered
@@ -31,26 +32,28 @@ LINKS_PER_TASK = 1_000_000
 
 # With no more pairs per posting than this, trying them all is cheaper than another turn of pivots.
 _FEW_PAIRS = 2
-_OWN_COLUMNS = ("list", "seeks", "listed", "priority")
+_PIVOTS_PER_NODE = 4
+_POSTING = ("list", "node", "seeks", "listed", "priority")
 
 
-def linked_groups(postings: DataFrame, may_link: str, verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def linked_groups(
+    postings: DataFrame, traits: DataFrame, may_link: str, verify: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     """node and root, the smallest node of its group, for every node that is not a root.
 
-    `may_link` is a cheap SQL test on the structs `a` (the seeker) and `b`, which every link must pass in
-    one direction. `verify` takes distinct pairs of nodes (a, b) and returns those that are links.
+    `may_link` is a cheap SQL test on the traits `a` (the seeker) and `b`, which every link must pass in
+    one direction. `verify` takes the distinct pairs of nodes (a, b) that pass it, and returns those that are links.
     """
-    columns = postings.columns
     roots = postings.where("false").selectExpr("node", "node AS root")
     n_before = float("inf")
     for turn in count():
-        placed = lookup(postings.select(*columns), roots, ["node"]).withColumn("root", F.coalesce("root", "node"))
+        placed = lookup(postings.select(*_POSTING), roots, ["node"]).withColumn("root", F.coalesce("root", "node"))
         lists, n_pairs, n_postings = settle_with_totals(_open_lists(placed, turn), "n_pairs", "n_seeking + n_listed")
         if not n_pairs:
             break
         postings = settle(lookup(placed, lists, ["list"], "inner"))
         is_last = n_pairs <= _FEW_PAIRS * n_postings or n_pairs > n_before / 2
-        pairs = _pairs_across_groups(postings, columns, may_link) if is_last else _pairs_with_pivots(postings)
+        pairs = (_pairs_across_groups if is_last else _pairs_with_pivots)(postings, traits, may_link)
         roots = connect(verify(pairs).select("a", "b").union(roots))
         if is_last:
             break
@@ -58,11 +61,11 @@ def linked_groups(postings: DataFrame, may_link: str, verify: Callable[[DataFram
     return roots
 
 
-def candidate_pairs(postings: DataFrame, may_link: str) -> DataFrame:
+def candidate_pairs(postings: DataFrame, traits: DataFrame, may_link: str) -> DataFrame:
     """Every distinct pair (a, b) of a seeker and a listed node that passes `may_link`, for those who need each link."""
     placed = postings.withColumn("root", F.col("node"))
     listed = settle(lookup(placed, settle(_open_lists(placed, 0)), ["list"], "inner"))
-    return _pairs_across_groups(listed, postings.columns, may_link)
+    return _pairs_across_groups(listed, traits, may_link)
 
 
 def connect(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
@@ -86,38 +89,50 @@ def _open_lists(placed: DataFrame, turn: int) -> DataFrame:
         F.expr("sum(n_seeking) AS n_seeking"),
         F.expr("sum(n_listed) AS n_listed"),
         F.expr("sum(n_seeking) * sum(n_listed) - sum(n_seeking * n_listed) AS n_pairs"),
-        F.expr("max_by(root, n_seeking * n_listed) AS main_root"),
+        *[F.expr(f"max_by({name}, n_seeking * n_listed) AS main_{name}") for name in ("root", "n_seeking", "n_listed")],
         *[F.expr(f"min_by({name}, {name}_order) AS {name}_pivot") for name in orders],
         *[F.expr(f"min_by(root, {name}_order) AS {name}_root") for name in orders],
     )
     return lists.where("n_pairs > 0")
 
 
-def _pairs_with_pivots(postings: DataFrame) -> DataFrame:
+def _pairs_with_pivots(postings: DataFrame, traits: DataFrame, may_link: str) -> DataFrame:
     pivots = "stack(2, first_pivot, first_root, second_pivot, second_root) AS (pivot, pivot_root)"
     apart = postings.where("seeks").selectExpr("node", "root", pivots).where("root != pivot_root")
-    return apart.selectExpr("least(node, pivot) AS a", "greatest(node, pivot) AS b").distinct()
-
-
-def _pairs_across_groups(postings: DataFrame, columns: list[str], may_link: str) -> DataFrame:
-    """A list's largest group meets only the other groups, so its own pairs are never formed."""
+    most_met = Window.partitionBy("node").orderBy(F.desc("count"), "pivot")
+    ranked = apart.groupBy("node", "pivot").count().withColumn("place", F.row_number().over(most_met))
+    likeliest = ranked.where(F.col("place") <= _PIVOTS_PER_NODE)
+    for side in ("node", "pivot"):
+        described = traits.select(F.col("node").alias(side), F.struct("*").alias(f"of_{side}"))
+        likeliest = lookup(likeliest, described, [side])
+    both_ways = likeliest.selectExpr("stack(2, of_node, of_pivot, of_pivot, of_node) AS (a, b)")
+    return both_ways.where(may_link).selectExpr("a.node AS a", "b.node AS b").distinct()
+
+
+def _pairs_across_groups(postings: DataFrame, traits: DataFrame, may_link: str) -> DataFrame:
+    """A list's largest group seeks only among the other groups, so its own pairs are never formed."""
+    described = lookup(postings, traits.select("node", F.struct("*").alias("traits")), ["node"])
     tile = ["list", "main_seeks", "tile_row", "tile_column"]
-    traits = F.struct("root", *[name for name in columns if name not in _OWN_COLUMNS])
-    n_tiles = {"tile_row": f"ceil(n_seeking / {TILE_SIDE})", "tile_column": f"ceil(n_listed / {TILE_SIDE})"}
+    sizes = {
+        "tile_row": "IF(main_seeks, main_n_seeking, n_seeking - main_n_seeking)",
+        "tile_column": "IF(main_seeks, n_listed - main_n_listed, n_listed)",
+    }
+    n_tiles = {name: f"greatest(ceil({size} / {TILE_SIDE}), 1)" for name, size in sizes.items()}
 
     def side(name: str, role: str, main_seeks: str, own: str, across: str) -> DataFrame:
         return (
-            postings.where(role)
-            .selectExpr("*", f"explode({main_seeks}) AS main_seeks", f"pmod(xxhash64(node), {n_tiles[own]}) AS {own}")
+            described.where(role)
+            .selectExpr("*", f"explode({main_seeks}) AS main_seeks")
+            .selectExpr("*", f"pmod(xxhash64(node), {n_tiles[own]}) AS {own}")
             .selectExpr("*", f"explode(sequence(0L, {n_tiles[across]} - 1)) AS {across}")
-            .select(*tile, traits.alias(name))
+            .selectExpr(*tile, f"root AS root_{name}", f"traits AS {name}")
             # Tiles are small before the join and large after it, so partitions must not be merged by size.
             .repartition(shuffle_width(postings.sparkSession), *tile)
         )
 
     seekers = side("a", "seeks", "array(root = main_root)", "tile_row", "tile_column")
     listed = side("b", "listed", "IF(root = main_root, array(false), array(false, true))", "tile_column", "tile_row")
-    pairs = seekers.join(listed, tile).where(f"a.root != b.root AND ({may_link})")
+    pairs = seekers.join(listed, tile).where(f"root_a != root_b AND ({may_link})")
     return pairs.selectExpr("a.node AS a", "b.node AS b").distinct()
 
 

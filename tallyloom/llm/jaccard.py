@@ -2,27 +2,28 @@
 
 1. Every document's segment signatures are counted across the corpus. Most documents have so many that nobody
    shares that they can have no partner, and they go no further.
-2. The rest are reduced to distinct sets, so that a mass of copies is one. These index their segments with the
-   one-deletion neighbourhoods, and seek where that is cheapest, as `segments` describes.
+2. The rest are reduced to distinct sets, so that a mass of copies is one. Those that share enough shingles index
+   their segments with the one-deletion neighbourhoods, and seek where that is cheapest, as `segments` describes.
 3. Candidates are verified on their whole sets, in tiles to which each set travels once.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.llm.arrays import bounds_of, ranges, run_sums
-from tallyloom.llm.blocks import Block, Blocks, document_keys, spread, word_blocks
+from tallyloom.llm.arrays import bounds_of, distinct_hashes, ranges, run_sums
+from tallyloom.llm.blocks import Blocks, document_keys, spread, word_blocks
 from tallyloom.llm.documents import KEY, with_decisions
+from tallyloom.llm.exchange import Block
 from tallyloom.llm.groups import candidate_pairs, linked_groups
-from tallyloom.llm.segments import Segmentation, fingerprints, shingle_sets
+from tallyloom.llm.segments import Segmentation, fingerprints, parities, set_sizes, shingle_sets, within_reach
 from tallyloom.llm.staging import settle, settle_with_totals, working_tables
 from tallyloom.llm.texts import Texts, in_portions
 from tallyloom.operators.joins import lookup
@@ -32,7 +33,9 @@ ship_with_tasks(__name__)
 
 _SHINGLES_PER_TILE = 1_000_000
 _SCREENED = "doc_id bigint, text_hash bigint, n_shingles bigint, node bigint, shingles binary"
-_POSTINGS = "list bigint, node bigint, seeks boolean, listed boolean, priority bigint, size bigint"
+_POSTINGS = "list bigint, node bigint, seeks boolean, listed boolean, priority bigint"
+_PARITIES = [f"parity_{number}" for number in range(8)]
+_TRAITS = ", ".join(f"{name} bigint" for name in ("node", "size", "reach", *_PARITIES))
 
 
 @dataclass(frozen=True)
@@ -48,7 +51,10 @@ class Similarity:
 
     @property
     def may_link(self) -> str:
-        return f"(b.size, b.node) < (a.size, a.node) AND 100 * b.size >= {self.min_percent:d} * a.size"
+        """What the traits of a seeking set `a` and a smaller set `b` must show for the two to be worth verifying."""
+        least_distance = " + ".join(f"bit_count(a.{name} ^ b.{name})" for name in _PARITIES)
+        return f"""(b.size, b.node) < (a.size, a.node) AND a.size <= b.reach AND b.size <= a.reach
+                   AND ({least_distance}) * {100 + self.min_percent} <= (a.size + b.size) * {100 - self.min_percent}"""
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -61,7 +67,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     """
     with working_tables(docs.sparkSession) as keep:
         documents, sets, postings = _indexed(docs, similarity)
-        roots = linked_groups(postings, similarity.may_link, partial(_verified, sets, similarity))
+        verify = partial(_verified, sets, similarity)
+        roots = linked_groups(postings, sets.drop("shingles"), similarity.may_link, verify)
         members = lookup(documents.where("node IS NOT NULL"), roots, ["node"])
         members = settle(members.withColumn("root", F.coalesce("root", "node")))
         place = "struct(doc_id IS NULL AS lacks_id, doc_id, text_hash)"
@@ -76,10 +83,12 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row for each of the `near_duplicate_groups`, that of its first document. Rows without words all stay."""
     grouped = near_duplicate_groups(docs, similarity).where("group_size > 1")
-    decisions = settle(grouped.groupBy(*KEY, "is_first").count().where("NOT is_first OR count > 1"))
-    single = with_decisions(docs, decisions, "left_anti").select("row")
-    repeated = with_decisions(docs, settle(decisions.where("is_first")), "left_semi").dropDuplicates(KEY)
-    return single.union(repeated.select("row")).select("row.*")
+    surplus = grouped.groupBy(*KEY, "is_first").count().where("NOT is_first OR count > 1")
+    surplus, n_repeated = settle_with_totals(surplus, "int(is_first)")
+    kept = with_decisions(docs, surplus, "left_anti")
+    if n_repeated:
+        kept = kept.union(with_decisions(docs, surplus.where("is_first"), "left_semi").dropDuplicates(KEY))
+    return kept.select("row.*")
 
 
 def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tuple[DataFrame, DataFrame]:
@@ -90,32 +99,36 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tup
     """
     with working_tables(docs.sparkSession) as keep:
         documents, sets, postings = _indexed(docs, similarity)
-        links = _verified(sets, similarity, candidate_pairs(postings, similarity.may_link))
+        links = _verified(sets, similarity, candidate_pairs(postings, sets.drop("shingles"), similarity.may_link))
         members = documents.selectExpr("doc_id", "node AS set_id")
         return keep(links.toDF("set_a", "set_b", "n_common", "n_union")), keep(members)
 
 
 def _indexed(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """All rows with the `node` of their set if it may have a partner, those distinct sets, and their postings."""
+    """All rows, with the `node` of their set unless it is screened out; the sets with their traits; the postings."""
     with working_tables(docs.sparkSession) as keep:
         with working_tables(docs.sparkSession) as keep_for_now:
             words = word_blocks(docs)
             counts = words.tally(partial(_signatures, similarity), keys_per_item=1)
             screened = keep_for_now(words.finish(partial(_screen, similarity), _SCREENED, counts))
-        open_sets = screened.where("node IS NOT NULL").select("node", "n_shingles", "shingles")
-        sets = keep(open_sets.distinct())
-        blocks = Blocks.of(sets.selectExpr("shingles AS text"), _blocks_of_sets, "shingles")
+        open_sets = screened.where("node IS NOT NULL").selectExpr("shingles AS text").distinct()
+        blocks = Blocks.of(open_sets, _blocks_of_sets, "shingles")
+        holders = blocks.tally(itemgetter("shingles"), keys_per_item=1, marks_of=set_sizes)
+        blocks = blocks.refined(partial(_hopeful_sets, similarity), "shingles", holders)
         counts = blocks.tally(partial(_index_keys, similarity), keys_per_item=3)
-        postings = keep(blocks.finish(partial(_postings, similarity), _POSTINGS, counts))
-        return keep(screened.drop("shingles")), sets, postings
+        postings = settle(blocks.finish(partial(_postings, similarity), _POSTINGS, counts))
+        sought = lookup(postings, postings.where("seeks").select("list").distinct(), ["list"], "left_semi")
+        tables = screened.drop("shingles"), blocks.finish(_described, f"{_TRAITS}, shingles binary"), sought
+        return tuple(map(keep, tables))
 
 
 def _verified(sets: DataFrame, similarity: Similarity, pairs: DataFrame) -> DataFrame:
     """a, b, n_common and n_union of the pairs that are similar enough."""
-    sized = lookup(pairs, sets.selectExpr("node AS a", "n_shingles"), ["a"])
-    pairs, work = settle_with_totals(sized, "2 * n_shingles")
-    side = math.isqrt(max(work // _SHINGLES_PER_TILE, shuffle_width(sets.sparkSession))) + 1
-    tiled = pairs.selectExpr("a", "b", f"pmod(a, {side}) * {side} + pmod(b, {side}) AS tile")
+    sized = lookup(pairs, sets.selectExpr("node AS a", "size"), ["a"])
+    pairs, work = settle_with_totals(sized, "2 * size")
+    n_tiles = max(work // _SHINGLES_PER_TILE, shuffle_width(sets.sparkSession))
+    # Dealing by the pair spreads the many pairs of one pivot over all tiles.
+    tiled = pairs.selectExpr("a", "b", f"pmod(xxhash64(a, b), {n_tiles}) AS tile")
     wanted = tiled.selectExpr("tile AS set_tile", "explode(array(a, b)) AS node").distinct()
     shipped = lookup(wanted, sets.select("node", "shingles"), ["node"], "inner")
     overlaps = tiled.groupBy("tile").cogroup(shipped.groupBy("set_tile"))
@@ -131,14 +144,17 @@ def _screen(similarity: Similarity, words: Block, tally: Block) -> dict:
     sets = shingle_sets(words, similarity.shingle_words)
     segments = Segmentation(sets, similarity.min_percent)
     is_alone = ~segments.may_have_partner(*spread(tally, segments.signatures, "count"))
-    contents = Texts(sets["shingles"].tobytes(), 8 * sets["bounds"]).to_arrow()
     return document_keys(words) | {
         "n_shingles": np.diff(sets["bounds"]),
         "node": pa.array(fingerprints(sets), mask=is_alone),
-        "shingles": contents.take(pa.array(np.arange(len(is_alone)), mask=is_alone)).cast(pa.binary()),
+        "shingles": _as_column(sets).take(pa.array(np.arange(len(is_alone)), mask=is_alone)),
     }
 
 
+def _as_column(sets: Block) -> pa.Array:
+    return Texts(sets["shingles"].tobytes(), 8 * sets["bounds"]).to_arrow().cast(pa.binary())
+
+
 def _as_sets(contents: Texts) -> Block:
     return {"shingles": np.frombuffer(contents.data, np.uint64), "bounds": contents.bounds // 8}
 
@@ -147,6 +163,15 @@ def _blocks_of_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
     return (_as_sets(contents) for _, contents in in_portions(batches, 2 * 2**20))
 
 
+def _hopeful_sets(similarity: Similarity, sets: Block, holders: Block) -> Block:
+    return within_reach(similarity.min_percent, sets, *spread(holders, sets["shingles"], "count", "least"))
+
+
+def _described(sets: Block) -> dict:
+    traits = {"node": fingerprints(sets), "size": np.diff(sets["bounds"]), "reach": sets["reach"]}
+    return traits | dict(zip(_PARITIES, parities(sets, len(_PARITIES)).T)) | {"shingles": _as_column(sets)}
+
+
 def _index_keys(similarity: Similarity, sets: Block) -> np.ndarray:
     return Segmentation(sets, similarity.min_percent).index_keys()
 
@@ -163,14 +188,13 @@ def _postings(similarity: Similarity, sets: Block, tally: Block) -> dict:
         "listed": ~postings.seeks,
         # The set with the least of its own is the likeliest original of a group.
         "priority": (postings.own_share * 2**16).astype(np.int64) << 32 | nodes & (2**32 - 1),
-        "size": np.diff(sets["bounds"])[postings.sets],
     }
 
 
 def _overlaps(pairs: pa.Table, shipped: pa.Table) -> pa.Table:
     pairs, shipped = pairs.sort_by("a"), shipped.sort_by("node")
     sets = _as_sets(Texts.of(shipped["shingles"]))
-    different, numbers = np.unique(sets["shingles"], return_inverse=True)
+    different, numbers = distinct_hashes(sets["shingles"])
     starts, sizes = sets["bounds"], np.diff(sets["bounds"])
     a, b = (np.searchsorted(shipped["node"].to_numpy(), pairs[side].to_numpy()) for side in "ab")
     in_a, n_common = np.zeros(len(different), np.bool_), np.zeros(len(a), np.int64)

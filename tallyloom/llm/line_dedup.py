@@ -33,7 +33,7 @@ _BLOCKS = [2**stop - 2**start for start, stop in pairwise(64 * number // 6 for n
 KEY_MASKS = [sum(chosen) for chosen in combinations(_BLOCKS, 3)]
 
 _LINES = "doc_id bigint, text_hash bigint, line_no int, node bigint, simhash bigint, size bigint, line binary"
-_POSTINGS = "list bigint, node bigint, priority bigint, simhash bigint, size bigint"
+_POSTINGS = "list bigint, node bigint, priority bigint"
 _LINES_PER_BLOCK = 40_000
 # Small enough for a portion's hashes to stay in the processor's cache while their bits are counted.
 _PORTION_BYTES = 2**18
@@ -111,7 +111,8 @@ def _similar_lines(lines: DataFrame, nodes: DataFrame, min_percent: int) -> Data
             pairs = lookup(pairs, whole, [side], "inner").withColumn(side, F.col("whole")).drop("whole")
         return pairs.where(f"IF({may_link}, {is_close}, false)").selectExpr("a.node AS a", "b.node AS b")
 
-    return linked_groups(postings.selectExpr("*", "true AS seeks", "true AS listed"), may_link, verified)
+    both_ways = postings.selectExpr("*", "true AS seeks", "true AS listed")
+    return linked_groups(both_ways, texts.drop("line"), may_link, verified)
 
 
 def _hash_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,5 +138,5 @@ def _keys(nodes: Block) -> np.ndarray:
 def _shared_keys(nodes: Block, tally: Block) -> dict:
     keys = _keys(nodes)
     shared = np.flatnonzero(spread(tally, keys, "count")[0] > 1)
-    traits = {name: nodes[name][shared // len(KEY_MASKS)] for name in ("node", "priority", "simhash", "size")}
-    return {"list": keys[shared].view(np.int64)} | traits
+    holders = {name: nodes[name][shared // len(KEY_MASKS)] for name in ("node", "priority")}
+    return {"list": keys[shared].view(np.int64)} | holders

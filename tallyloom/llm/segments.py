@@ -49,6 +49,34 @@ def fingerprints(sets: Block) -> np.ndarray:
     return run_sums(scrambled(sets["shingles"]), sets["bounds"], np.uint64).view(np.int64)
 
 
+def parities(sets: Block, n_words: int) -> np.ndarray:
+    """Per set, `n_words` words in which each shingle flips one bit. Two sets differ at least as much as their bits."""
+    word = owners(sets["bounds"]) * n_words + (sets["shingles"] >> np.uint64(7)).view(np.int64) % n_words
+    bits = np.zeros((len(sets["bounds"]) - 1) * n_words, np.uint64)
+    np.bitwise_xor.at(bits, word, _ONE << (sets["shingles"] >> _ONE & np.uint64(63)))
+    return bits.view(np.int64).reshape(-1, n_words)
+
+
+def set_sizes(sets: Block) -> np.ndarray:
+    """For each shingle, the size of its set."""
+    sizes = np.diff(sets["bounds"])
+    return np.repeat(sizes, sizes)
+
+
+def within_reach(percent: int, sets: Block, n_holders: np.ndarray, smallest_holder: np.ndarray) -> Block:
+    """The sets that may still have a partner, each with its `reach`, the largest size that a partner can have.
+
+    Only shared shingles can be common to a pair, and the larger a partner is, the more must be. A copy with too
+    many edits thus reaches only sets smaller than any that hold its shingles, and is tried against none.
+    """
+    bounds, sizes = sets["bounds"], np.diff(sets["bounds"])
+    reach = run_sums(n_holders > 1, bounds) * (100 + percent) // percent - sizes
+    n_usable = run_sums((n_holders > 1) & (smallest_holder <= np.repeat(reach, sizes)), bounds)
+    kept = 100 * n_usable >= percent * sizes
+    shingles = sets["shingles"][np.repeat(kept, sizes)]
+    return {"shingles": shingles, "bounds": bounds_of(sizes[kept]), "reach": reach[kept]}
+
+
 class Postings(NamedTuple):
     """Per posting: its list, the number of its set, whether it seeks (or else is listed), and its set's own share."""
 
