@@ -38,9 +38,12 @@ def keyed(docs: DataFrame, *more: Column) -> DataFrame:
 
 
 def with_decisions(docs: DataFrame, decisions: DataFrame, how: str = "left", **more_keys: Column) -> DataFrame:
-    """Join one decision per key to the documents. Their own columns travel in the struct `row`, safe from clashes."""
+    """Join one decision per key to the documents. Their own columns travel in the struct `row`, safe from clashes.
+
+    Decisions grow with the corpus, so they are never broadcast, and a trial on little data has the real plan.
+    """
     rows = keyed(docs, F.struct("*").alias("row"), *[key.alias(name) for name, key in more_keys.items()])
-    return lookup(rows.drop("text"), decisions, [*KEY, *more_keys], how)
+    return lookup(rows.drop("text"), decisions.hint("merge"), [*KEY, *more_keys], how)
 
 
 def rewritten(rows: DataFrame, changed: Column, text: Column) -> DataFrame:
