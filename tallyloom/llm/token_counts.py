@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame
 
 from tallyloom.llm.arrays import run_sums
 from tallyloom.llm.documents import keyed
+from tallyloom.llm.memo import Memo
 from tallyloom.llm.texts import Pieces, Texts, in_portions
-from tallyloom.llm.workers import Memo, once_per_worker, read_vocabulary
+from tallyloom.llm.workers import once_per_worker, read_vocabulary
 from tallyloom.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -95,13 +96,12 @@ class PairMerger:
 
 def _with_memo(model: bytes) -> tuple[PairMerger, Memo]:
     merger = PairMerger(model)
-    return merger, Memo(lambda words: [merger.count(word.decode()) for word in words])
+    return merger, Memo(lambda words: Texts.joined([merger.count(word.decode()).to_bytes(4) for word in words]))
 
 
 def _count(counter: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     merger, counts_of = counter()
     for rows, texts in in_portions(batches):
         words = merger.words(texts)
-        different, places = words.strings.distinct()
-        n_tokens = run_sums(np.array(counts_of(different), np.int64)[places], words.bounds)
+        n_tokens = run_sums(np.frombuffer(counts_of(words.strings).data, ">u4"), words.bounds)
         yield pa.record_batch({"doc_id": rows["doc_id"], "n_bytes": texts.lengths(), "n_tokens": n_tokens})

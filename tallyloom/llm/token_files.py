@@ -11,7 +11,7 @@ import re
 import uuid
 from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import chain, pairwise
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -24,9 +24,10 @@ from tokenizers.pre_tokenizers import ByteLevel
 from tallyloom.llm.arrays import bounds_of, portions
 from tallyloom.llm.bit_packing import TokenFile, TokenFileWriter, bits_for
 from tallyloom.llm.documents import KEY, keyed
+from tallyloom.llm.memo import Memo
 from tallyloom.llm.staging import settle
 from tallyloom.llm.texts import Pieces, Texts, in_portions
-from tallyloom.llm.workers import Memo, once_per_worker, read_vocabulary
+from tallyloom.llm.workers import once_per_worker, read_vocabulary
 from tallyloom.operators.numbering import running_total
 from tallyloom.session import ship_with_tasks, shuffle_width
 from tallyloom.sources.folders import Folder, open_in_task
@@ -78,7 +79,7 @@ class TextEncoder:
         self._tokenizer.no_padding()
         self._end_id = end_id
         self._by_words = _splits_at_spaces(json.loads(definition))
-        self._ids_of = Memo(self._encode_words) if self._by_words else self._encode_texts
+        self._ids_of = Memo(self._encode_words if self._by_words else self._encode_texts)
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int64)
         self.bits = bits_for(max(end_id + 1, len(self._token_bytes)))
@@ -86,28 +87,25 @@ class TextEncoder:
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by the end id, and how many each has."""
         pieces = _words(texts) if self._by_words else texts.cut_before(texts.bounds)
-        different, places = pieces.strings.distinct()
-        known = Texts.joined(self._ids_of(different))
-        bounds = bounds_of(known.lengths()[places] // 4)[pieces.bounds]
-        ids = np.frombuffer(known.to_arrow().take(places).buffers()[2], "<u4", bounds[-1])
-        return np.insert(ids, bounds[1:], self._end_id), np.diff(bounds) + 1
+        encoded = self._ids_of(pieces.strings)
+        bounds = encoded.bounds[pieces.bounds] // 4
+        return np.insert(np.frombuffer(encoded.data, "<u4"), bounds[1:], self._end_id), np.diff(bounds) + 1
 
-    def _encode_texts(self, texts: list[bytes]) -> list[bytes]:
+    def _encode_texts(self, texts: list[bytes]) -> Texts:
         decoded = [text.decode(errors="replace") for text in texts]
         encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
-        return [np.array(encoding.ids, "<u4").tobytes() for encoding in encodings]
+        return Texts.joined([np.array(encoding.ids, "<u4").tobytes() for encoding in encodings])
 
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
+    def _encode_words(self, words: list[bytes]) -> Texts:
         """A call costs more than a word, so plain words go in as running text and are parted by their byte counts."""
-        plain = [word for word in words if word[0] in b" \n" and word[1:].decode(errors="replace").isalnum()]
+        is_plain = np.array([word[0] in b" \n" and word[1:].decode(errors="replace").isalnum() for word in words], bool)
+        plain, others = list(compress(words, is_plain)), list(compress(words, ~is_plain))
         runs = [b"".join(plain[first : first + _WORDS_PER_RUN]) for first in range(0, len(plain), _WORDS_PER_RUN)]
-        ids = b"".join(self._encode_texts(runs))
-        token_bounds = bounds_of(self._token_bytes[np.frombuffer(ids, "<u4")])
-        bounds = 4 * np.searchsorted(token_bounds, Texts.joined(plain).bounds)
-        results = {word: ids[start:stop] for word, (start, stop) in zip(plain, pairwise(bounds.tolist()))}
-        others = [word for word in words if word not in results]
-        results.update(zip(others, self._encode_texts(others)))
-        return list(map(results.get, words))
+        ids = self._encode_texts(runs + others)
+        token_bounds = bounds_of(self._token_bytes[np.frombuffer(ids.data, "<u4")])
+        starts = 4 * np.searchsorted(token_bounds, Texts.joined(plain).bounds[:-1])
+        places = np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain)) - 1
+        return Texts(ids.data, np.append(starts, ids.bounds[len(runs) :])).take(places)
 
 
 def _splits_at_spaces(definition: dict) -> bool:

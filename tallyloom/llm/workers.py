@@ -2,7 +2,6 @@
 
 import os
 from collections.abc import Callable
-from itertools import islice
 from pathlib import Path
 from typing import Any
 
@@ -41,24 +40,3 @@ def once_per_worker(spark: SparkSession, build: Callable[[Any], Any], material:
         return held["built"]
 
     return built
-
-
-class Memo:
-    """Remembers a function's results for a bounded number of words.
-
-    When it is full, the half that came last goes. Frequent words come early, so they stay.
-    """
-
-    def __init__(self, compute: Callable[[list[bytes]], list], capacity: int = 600_000) -> None:
-        self._compute = compute
-        self._capacity = capacity
-        self._known: dict[bytes, Any] = {}
-
-    def __call__(self, words: list[bytes]) -> list:
-        if len(self._known) > self._capacity:
-            self._known = dict(islice(self._known.items(), self._capacity // 2))
-        results = list(map(self._known.get, words))
-        missing = [place for place, result in enumerate(results) if result is None]
-        for place, result in zip(missing, self._compute([words[place] for place in missing]), strict=True):
-            results[place] = self._known[words[place]] = result
-        return results
