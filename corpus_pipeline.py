@@ -36,7 +36,7 @@ def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def token_output(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write token files that outlast the application, to a new `corpus_tokens_*` in the shared folder, and list them."""
+    """Write lasting token files to a new `corpus_tokens_*` in the shared folder, and list their documents."""
     return written_tokens(docs, f"{shared_folder(spark)}/{unique_name('corpus_tokens')}")
 
 

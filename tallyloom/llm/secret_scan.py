@@ -61,8 +61,8 @@ def redact_secrets(docs: DataFrame, mark: str = "[SECRET]", false_discovery_rate
         longer = F.when(is_new, F.concat(done.text, between, F.lit(mark))).otherwise(done.text)
         return F.struct(longer.alias("text"), F.greatest(done.reach, span.end).alias("reach"))
 
-    nothing = F.struct(F.lit("").alias("text"), F.lit(0).cast("bigint").alias("reach"))
-    redacted = F.aggregate("spans", nothing, with_span, lambda done: F.concat(done.text, F.substr(text, done.reach + 1)))
+    blank = F.struct(F.lit("").alias("text"), F.lit(0).cast("bigint").alias("reach"))
+    redacted = F.aggregate("spans", blank, with_span, lambda done: F.concat(done.text, F.substr(text, done.reach + 1)))
     return rewritten(with_decisions(docs, settle(found)), F.col("spans").isNotNull(), redacted)
 
 

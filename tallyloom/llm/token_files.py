@@ -2,7 +2,7 @@
 
 One range shuffle sorts the documents. Each task then encodes its range and streams it into files of its own,
 laid out as `bit_packing` describes. A manifest, written last, lists the files with the number of ids before
-each. Readers follow the manifest, so they never see the files of a failed attempt or of an earlier run.
+each. Readers follow the manifest, so they never see the files of a failed task or of a stopped run.
 """
 
 import json
@@ -52,12 +52,14 @@ def write_token_files(
     """
     spark = docs.sparkSession
     target = Folder(spark, folder).create()
+    if Folder(spark, f"{target.path}/manifest").exists():
+        raise FileExistsError(f"{folder} already holds a finished set of token files")
     encoder = once_per_worker(spark, partial(TextEncoder, end_id=end_id), read_vocabulary(tokenizer_path))
     write = partial(_write, encoder, target.uri, file_tokens)
     files = settle(keyed(docs).orderBy(*KEY).mapInArrow(write, "file string, n_documents bigint, n_tokens bigint"))
     placed = running_total(files, ["file"], F.col("n_tokens"), "stop")
     manifest = placed.selectExpr(*files.columns, "stop - n_tokens AS start")
-    manifest.write.parquet(f"{target.path}/manifest", mode="overwrite")
+    manifest.write.parquet(f"{target.path}/manifest")
     return spark.read.parquet(f"{target.path}/manifest")
 
 
