@@ -59,7 +59,8 @@ class UpsertTable:
         logs = [f"{self.name}_changes_a", f"{self.name}_changes_b"]
         if self.spark.catalog.tableExists(self.name):
             definition = self.spark.sql(f"SHOW CREATE TABLE {self.name}").first()[0]
-            logs.sort(key=lambda log: log not in definition)
+            if "_changes_b)" in definition:
+                logs.reverse()
         return logs
 
     def _last_rows(self, log: str, columns: Sequence[str]) -> str:
