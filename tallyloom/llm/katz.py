@@ -64,8 +64,10 @@ class KatzModel:
     def order(self) -> int:
         return len(self.discounts)
 
-    def table(self, spark: SparkSession, name: str, order: int) -> KeyTable:
-        return KeyTable(spark.read.schema(PARTS).parquet(_path(self.folder, name, order)), self.n_ranges)
+
+def model_table(spark: SparkSession, model: KatzModel, name: str, order: int) -> KeyTable:
+    """A model's 'ngrams' or 'histories' of one order."""
+    return KeyTable(spark.read.schema(PARTS).parquet(_path(model.folder, name, order)), model.n_ranges)
 
 
 def train_katz(docs: DataFrame, folder: str, order: int = 2) -> KatzModel:
@@ -109,9 +111,9 @@ def score_documents(docs: DataFrame, model: KatzModel) -> DataFrame:
         blocks, answers = word_blocks(docs), []
         for n in range(model.order, 0, -1):
             # The n-gram that ends at a token is also the history of the next, so one question serves both.
-            columns, tables = _COUNT, [model.table(spark, "ngrams", n)]
+            columns, tables = _COUNT, [model_table(spark, model, "ngrams", n)]
             if n < model.order:
-                columns, tables = _COUNT | _WEIGHTS, [*tables, model.table(spark, "histories", n + 1)]
+                columns, tables = _COUNT | _WEIGHTS, [*tables, model_table(spark, model, "histories", n + 1)]
             answers.insert(0, fetch(blocks, lambda block, n=n: _questions(n, block)[0], columns, *tables))
         return keep(blocks.finish(partial(_score, model), _SCORES, *answers))
 
@@ -146,9 +148,10 @@ def _spectrum(ngrams: KeyTable) -> list[int]:
 
 def _store_histories(model: KatzModel, order: int, ngrams: KeyTable, n_keys: int) -> None:
     spark, blocks = ngrams.parts.sparkSession, ngrams.as_blocks(n_keys)
-    answers = [fetch(blocks, _suffix_keys, _COUNT, model.table(spark, "ngrams", order - 1))]
+    answers = [fetch(blocks, _suffix_keys, _COUNT, model_table(spark, model, "ngrams", order - 1))]
     if order > 2:
-        answers.append(fetch(blocks, _middle_keys, {"total": np.int64}, model.table(spark, "histories", order - 1)))
+        shorter_histories = model_table(spark, model, "histories", order - 1)
+        answers.append(fetch(blocks, _middle_keys, {"total": np.int64}, shorter_histories))
     sums = Sums(["seen", "freed", "shorter_seen", "shorter_freed"], model.n_ranges, n_keys)
     masses = KeyTable.of_blocks(blocks, partial(_masses, model), sums, *answers)
     masses.stored(_path(model.folder, "histories", order), _weights)

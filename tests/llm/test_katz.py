@@ -5,7 +5,7 @@ from functools import cache
 import pytest
 
 from tallyloom.llm import exchange
-from tallyloom.llm.katz import KatzModel, good_turing_discounts, score_documents, train_katz
+from tallyloom.llm.katz import KatzModel, good_turing_discounts, model_table, score_documents, train_katz
 from tests.llm.corpora import documents, lowered, odd_rows, words_of
 
 START, END, UNKNOWN = "<start mark>", "<end token>", "<unknown word>"
@@ -68,7 +68,8 @@ def test_scores_are_those_of_the_definition(spark, dice, tmp_path, monkeypatch,
 
     model = train_katz(documents(spark, training), str(tmp_path), order)
     assert KatzModel.load(spark, str(tmp_path)) == model
-    assert model.table(spark, "ngrams", order).rows("count bigint").groupBy().sum("count").first()[0] == counts.total()
+    stored = model_table(spark, model, "ngrams", order).rows("count bigint")
+    assert stored.groupBy().sum("count").first()[0] == counts.total()
     expected = []
     for doc_id, text, _ in rows:
         ngrams = ngrams_of(text, order)
