@@ -11,17 +11,22 @@ from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.llm.arrays import bounds_of, owners, ranges, run_sums, scrambled
-from tallyloom.llm.blocks import Block, Blocks, gathered, spread
+from tallyloom.llm.arrays import owners, portions, ranges, run_sums, scrambled
+from tallyloom.llm.blocks import Blocks, gathered, spread
 from tallyloom.llm.documents import KEY, keyed, with_decisions, without_lines
+from tallyloom.llm.edits import within_edits
+from tallyloom.llm.exchange import Block
 from tallyloom.llm.groups import linked_groups
 from tallyloom.llm.staging import settle, working_tables
-from tallyloom.llm.texts import Texts, in_portions
+from tallyloom.llm.texts import Texts, hash_each, in_portions
 from tallyloom.operators.joins import lookup
 from tallyloom.session import ship_with_tasks
+from tallyloom.sources.folders import open_in_task
 
 ship_with_tasks(__name__)
 
@@ -32,11 +37,12 @@ MAX_DIFFERENT_BITS = 8
 _BLOCKS = [2**stop - 2**start for start, stop in pairwise(64 * number // 6 for number in range(7))]
 KEY_MASKS = [sum(chosen) for chosen in combinations(_BLOCKS, 3)]
 
-_LINES = "doc_id bigint, text_hash bigint, line_no int, node bigint, simhash bigint, size bigint, line binary"
+_NODE = "node bigint, simhash bigint, size bigint, line binary"
+_LINES = f"doc_id bigint, text_hash bigint, line_no int, {_NODE}"
 _POSTINGS = "list bigint, node bigint, priority bigint"
 _LINES_PER_BLOCK = 40_000
-# Small enough for a portion's hashes to stay in the processor's cache while their bits are counted.
-_PORTION_BYTES = 2**18
+# Few enough for their hashes to stay in the processor's cache while the bits are counted.
+_SIMHASH_BYTES = 2**16
 
 
 def duplicate_lines(docs: DataFrame, min_percent: int = 85) -> DataFrame:
@@ -50,12 +56,11 @@ def duplicate_lines(docs: DataFrame, min_percent: int = 85) -> DataFrame:
     if not 0 < min_percent <= 100:
         raise ValueError("the similarity must be 1 to 100 percent")
     with working_tables(docs.sparkSession) as keep:
-        lines = settle(keyed(docs).mapInArrow(_hash_lines, _LINES))
+        lines = settle(keyed(docs).mapInArrow(_hash_lines, _LINES), compression="none")
         place = "struct(doc_id IS NULL AS lacks_id, doc_id, text_hash, line_no)"
-        nodes = settle(
-            lines.groupBy("node", "simhash", "size").agg(F.expr("count(*) AS n"), F.expr(f"min({place}) AS first"))
-        )
-        roots = _similar_lines(lines, nodes, min_percent)
+        figures = "count(*) AS n", f"min({place}) AS first", "min(_metadata.file_path) AS file"
+        nodes = settle(lines.groupBy("node", "simhash").agg(*map(F.expr, figures)))
+        roots = _similar_lines(nodes, min_percent)
         linked = roots.union(roots.select("root", "root").distinct())
         shared = lookup(nodes, linked, ["node"]).where("n > 1 OR root IS NOT NULL")
         shared = settle(shared.selectExpr("node", "coalesce(root, node) AS root", "first"))
@@ -69,65 +74,88 @@ def remove_duplicate_lines(docs: DataFrame, min_percent: int = 85) -> DataFrame:
     """All rows without their `duplicate_lines`. A text that loses every line is empty, and a null one stays null."""
     removed = duplicate_lines(docs, min_percent)
     numbers = removed.groupBy(*KEY).agg(F.expr("sort_array(collect_list(line_no)) AS numbers"))
-    return without_lines(with_decisions(docs, settle(numbers)), "numbers")
+    return without_lines(with_decisions(docs, numbers), "numbers")
 
 
 def simhashes(lines: Texts) -> np.ndarray:
-    """For each line, the bits that most hashes of its byte grams have. A line shorter than a gram is one."""
-    sizes = lines.lengths()
-    n_grams = np.maximum(sizes - GRAM_BYTES + 1, 1)
-    eight_bytes = np.ndarray(len(lines.data) + 1, "<u8", lines.data + bytes(8), strides=(1,))
-    unused_bits = (64 - 8 * np.clip(sizes, 1, GRAM_BYTES)).astype(np.uint64)
-    hashes = scrambled(eight_bytes[ranges(lines.bounds[:-1], n_grams)] << np.repeat(unused_bits, n_grams))
+    """For each non-empty line, the bits that most hashes of its byte grams have. A very short line is one gram.
+
+    A gram votes once however often the line has it, or a language's commonest syllable would decide for all lines.
+    """
+    sizes, starts = lines.lengths(), lines.bounds[:-1]
+    n_cut_off = np.minimum(sizes, GRAM_BYTES) - 1
+    grams = np.ndarray(len(lines.data), "<i8", lines.data + bytes(8), strides=(1,)).copy()
+    grams[starts] <<= 8 * (GRAM_BYTES - 1 - n_cut_off)
+    grams[ranges(lines.bounds[1:] - n_cut_off, n_cut_off)] = np.repeat(grams[starts], n_cut_off)
+    grams = np.sort(grams & 2 ** (8 * GRAM_BYTES) - 1 | owners(lines.bounds) << 8 * GRAM_BYTES)
+    repeats = np.flatnonzero(grams[:-1] == grams[1:])
+    n_grams = sizes - np.diff(np.searchsorted(repeats, lines.bounds))
+    hashes = scrambled(grams.view(np.uint64) << np.uint64(64 - 8 * GRAM_BYTES))
+    hashes[repeats] = 0
     # Eight bits are counted at once, one in each byte of a word, so a count must restart before 256.
-    bounds = bounds_of(n_grams)
-    stretches = np.union1d(bounds, np.arange(0, bounds[-1], 255))
-    lanes = [run_sums(hashes >> np.uint64(n) & np.uint64(0x0101010101010101), stretches, np.uint64) for n in range(8)]
+    stretches = np.sort(np.append(lines.bounds, np.arange(0, len(hashes), 255)))
+    lanes, spare = [], np.empty_like(hashes)
+    for _ in range(8):
+        lanes.append(run_sums(np.bitwise_and(hashes, np.uint64(0x0101010101010101), out=spare), stretches, np.uint64))
+        hashes >>= np.uint64(1)
     counts = np.stack([lane.view(np.uint8) for lane in lanes], axis=1).reshape(-1, 64)
-    votes = np.add.reduceat(counts, np.searchsorted(stretches, bounds[:-1]), dtype=np.int64)
-    return np.packbits(2 * votes > n_grams[:, None], bitorder="little").view("<i8")
+    votes = np.add.reduceat(counts, np.searchsorted(stretches, starts), dtype=np.int32)
+    return np.packbits(votes > n_grams[:, None] // 2, bitorder="little").view("<i8")
 
 
-def _similar_lines(lines: DataFrame, nodes: DataFrame, min_percent: int) -> DataFrame:
-    with working_tables(lines.sparkSession) as keep:
+def _similar_lines(nodes: DataFrame, min_percent: int) -> DataFrame:
+    with working_tables(nodes.sparkSession) as keep:
         # The most frequent line of a list is its likeliest original.
-        ranked = nodes.selectExpr("node", "simhash", "size", "pmod(node, 1048576) - 1048576 * n AS priority")
+        ranked = nodes.selectExpr("node", "simhash", "pmod(node, 1048576) - 1048576 * n AS priority")
         blocks = Blocks.of(ranked, partial(gathered, n_rows=_LINES_PER_BLOCK), "node")
         postings = keep(blocks.finish(_shared_keys, _POSTINGS, blocks.tally(_keys, len(KEY_MASKS))))
-    met = settle(postings.select("node").distinct())
-    texts = settle(lookup(lines.select("node", "simhash", "size", "line"), met, ["node"], "left_semi").distinct())
+    # Few lines meet another. Their nodes go to the files that hold them, so the text of the others never moves.
+    wanted = lookup(nodes.select("node", "file"), postings.select("node").distinct(), ["node"], "left_semi")
+    texts = settle(wanted.groupBy("file").applyInArrow(_read_lines, _NODE))
     may_link = f"""a.node < b.node AND bit_count(a.simhash ^ b.simhash) <= {MAX_DIFFERENT_BITS}
                    AND 100 * least(a.size, b.size) >= {min_percent:d} * greatest(a.size, b.size)"""
-    allowed = f"int(greatest(a.size, b.size) * {100 - min_percent:d} DIV 100)"
-    # The cost is the length times the edits allowed, so long lines first get the chance to pass cheaply.
-    is_close = " OR ".join(
-        f"({allowed} > {tried} AND levenshtein(a.line, b.line, least({allowed}, {edits})) >= 0)"
-        for tried, edits in pairwise([0, 32, 512, 2**30])
-    )
 
     def verified(pairs: DataFrame) -> DataFrame:
         for side in "ab":
-            whole = texts.selectExpr(f"node AS {side}", "struct(node, simhash, size, string(line) AS line) AS whole")
-            pairs = lookup(pairs, whole, [side], "inner").withColumn(side, F.col("whole")).drop("whole")
-        return pairs.where(f"IF({may_link}, {is_close}, false)").selectExpr("a.node AS a", "b.node AS b")
+            pairs = lookup(pairs, texts.selectExpr(f"node AS {side}", f"line AS line_{side}"), [side], "inner")
+        return pairs.mapInArrow(partial(_close_pairs, min_percent), "a bigint, b bigint")
 
     both_ways = postings.selectExpr("*", "true AS seeks", "true AS listed")
     return linked_groups(both_ways, texts.drop("line"), may_link, verified)
 
 
+def _read_lines(wanted: pa.Table) -> pa.Table:
+    file_system, path = open_in_task(wanted["file"][0].as_py())
+    with pq.ParquetFile(path, filesystem=file_system) as file:
+        batches = file.iter_batches(10_000, columns=["node", "simhash", "size", "line"], use_threads=False)
+        found = pa.Table.from_batches(rows.filter(pc.is_in(rows["node"], wanted["node"])) for rows in batches)
+    return found.take(np.unique(found["node"], return_index=True)[1])
+
+
+def _close_pairs(min_percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for pairs in batches:
+        lines = zip(*([line.decode(errors="replace") for line in side.to_pylist()] for side in pairs.columns[2:]))
+        is_close = [within_edits(*both, max(map(len, both)) * (100 - min_percent) // 100) for both in lines]
+        yield pairs.select(["a", "b"]).filter(pa.array(is_close, pa.bool_()))
+
+
 def _hash_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows, texts in in_portions(batches, _PORTION_BYTES):
+    for rows, texts in in_portions(batches):
         pieces = texts.lines()
-        lines, document = pieces.strings.normalised(), owners(pieces.bounds)
-        hashed = {
-            **{name: rows[name].take(document) for name in KEY},
-            "line_no": (np.arange(len(document)) - pieces.bounds[document]).astype(np.int32),
-            "node": lines.hashes().view(np.int64),
-            "simhash": simhashes(lines),
-            "size": lines.n_code_points(),
-            "line": lines.to_arrow().cast(pa.binary()),
-        }
-        yield pa.record_batch(hashed).filter(pa.array(lines.lengths() > 0))
+        lines = pieces.strings.normalised()
+        filled = np.flatnonzero(lines.lengths())
+        lines, document = lines.take(filled), owners(pieces.bounds)[filled]
+        few_at_a_time = [lines.slice(*some) for some in portions(lines.bounds, _SIMHASH_BYTES)]
+        yield pa.record_batch(
+            {
+                **{name: rows[name].take(document) for name in KEY},
+                "line_no": (filled - pieces.bounds[document]).astype(np.int32),
+                "node": hash_each(lines.to_arrow().to_pylist()).view(np.int64),
+                "simhash": np.concatenate([np.empty(0, np.int64), *map(simhashes, few_at_a_time)]),
+                "size": lines.n_code_points(),
+                "line": lines.to_arrow().cast(pa.binary()),
+            }
+        )
 
 
 def _keys(nodes: Block) -> np.ndarray:

@@ -20,10 +20,10 @@ _FRUGAL = {
 _WIDE_ROWS = {"parquet.block.size": 16 * 2**20, "parquet.page.size.row.check.min": 2}
 
 
-def settle(rows: DataFrame, scratch: str | None = None) -> DataFrame:
+def settle(rows: DataFrame, scratch: str | None = None, **options: object) -> DataFrame:
     """Stage rows in the shared folder, and free the shuffle files that it took to compute them."""
     with scoped_settings(rows.sparkSession, _FRUGAL):
-        return stage(rows, scratch, **_WIDE_ROWS)
+        return stage(rows, scratch, **_WIDE_ROWS, **options)
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:

@@ -59,6 +59,10 @@ class Texts:
         bounds = np.frombuffer(offsets, np.int64, len(places) + 1)
         return Texts(data.to_pybytes()[: bounds[-1]], bounds)
 
+    def slice(self, first: int, last: int) -> "Texts":
+        bounds = self.bounds[first : last + 1]
+        return Texts(self.data[bounds[0] : bounds[-1]], bounds - bounds[0])
+
     def lengths(self) -> np.ndarray:
         return np.diff(self.bounds)
 
