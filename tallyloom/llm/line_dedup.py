@@ -1,8 +1,12 @@
 """Keep one occurrence of every line of a corpus, counting lines that differ a little as the same.
 
-Lines are normalised, and equal ones become one node. A node's SimHash is cut into six blocks, and any three
-of them form a join key, so two lines whose SimHashes differ in up to three bits are sure to meet, and others
-may. Lines that meet are linked if their edit similarity is high enough, and links form connected groups.
+Lines are normalised, and equal ones become one node. Two nodes are linked if their edit similarity is high
+enough, and links form connected groups. They are found in two passes.
+
+A node's SimHash is cut into six blocks, and any three of them form a join key. That joins masses of close copies
+cheaply, but is sure only up to three differing bits. So the lines are then put on shelves by size, and every two
+shelves whose sizes allow a link are searched in full by `edit_search`. No link between two groups is missed, at
+the price of work that grows with the square of the text in lines of about one size.
 """
 
 from collections.abc import Iterator
@@ -13,26 +17,25 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.llm.arrays import owners, portions, ranges, run_sums, scrambled
 from tallyloom.llm.blocks import Blocks, gathered, spread
 from tallyloom.llm.documents import KEY, keyed, with_decisions, without_lines
+from tallyloom.llm.edit_search import Shelf, fewest_edits, possible_pairs
 from tallyloom.llm.edits import within_edits
 from tallyloom.llm.exchange import Block
-from tallyloom.llm.groups import linked_groups
-from tallyloom.llm.staging import settle, working_tables
+from tallyloom.llm.groups import connect, linked_groups
+from tallyloom.llm.staging import settle, settle_with_totals, working_tables
 from tallyloom.llm.texts import Texts, hash_each, in_portions
 from tallyloom.operators.joins import lookup
-from tallyloom.session import ship_with_tasks
+from tallyloom.session import ship_with_tasks, shuffle_width
 from tallyloom.sources.folders import open_in_task
 
 ship_with_tasks(__name__)
 
 GRAM_BYTES = 5
-# Lines that share a key but differ in more bits than this have met by chance.
-MAX_DIFFERENT_BITS = 8
 
 _BLOCKS = [2**stop - 2**start for start, stop in pairwise(64 * number // 6 for number in range(7))]
 KEY_MASKS = [sum(chosen) for chosen in combinations(_BLOCKS, 3)]
@@ -43,6 +46,8 @@ _POSTINGS = "list bigint, node bigint, priority bigint"
 _LINES_PER_BLOCK = 40_000
 # Few enough for their hashes to stay in the processor's cache while the bits are counted.
 _SIMHASH_BYTES = 2**16
+_SHELF_LETTERS = 2**22
+_SHELVES_PER_SEARCH = 16
 
 
 def duplicate_lines(docs: DataFrame, min_percent: int = 85) -> DataFrame:
@@ -59,8 +64,10 @@ def duplicate_lines(docs: DataFrame, min_percent: int = 85) -> DataFrame:
         lines = settle(keyed(docs).mapInArrow(_hash_lines, _LINES), compression="none")
         place = "struct(doc_id IS NULL AS lacks_id, doc_id, text_hash, line_no)"
         figures = "count(*) AS n", f"min({place}) AS first", "min(_metadata.file_path) AS file"
-        nodes = settle(lines.groupBy("node", "simhash").agg(*map(F.expr, figures)))
+        distinct = lines.groupBy("node", "simhash", "size").agg(*map(F.expr, figures))
+        nodes, n_letters = settle_with_totals(distinct, "size")
         roots = _similar_lines(nodes, min_percent)
+        roots = connect(_remaining_links(nodes, n_letters, roots, min_percent).union(roots))
         linked = roots.union(roots.select("root", "root").distinct())
         shared = lookup(nodes, linked, ["node"]).where("n > 1 OR root IS NOT NULL")
         shared = settle(shared.selectExpr("node", "coalesce(root, node) AS root", "first"))
@@ -110,10 +117,9 @@ def _similar_lines(nodes: DataFrame, min_percent: int) -> DataFrame:
         blocks = Blocks.of(ranked, partial(gathered, n_rows=_LINES_PER_BLOCK), "node")
         postings = keep(blocks.finish(_shared_keys, _POSTINGS, blocks.tally(_keys, len(KEY_MASKS))))
     # Few lines meet another. Their nodes go to the files that hold them, so the text of the others never moves.
-    wanted = lookup(nodes.select("node", "file"), postings.select("node").distinct(), ["node"], "left_semi")
+    wanted = lookup(nodes.drop("n", "first"), postings.select("node").distinct(), ["node"], "left_semi")
     texts = settle(wanted.groupBy("file").applyInArrow(_read_lines, _NODE))
-    may_link = f"""a.node < b.node AND bit_count(a.simhash ^ b.simhash) <= {MAX_DIFFERENT_BITS}
-                   AND 100 * least(a.size, b.size) >= {min_percent:d} * greatest(a.size, b.size)"""
+    may_link = f"a.node < b.node AND 100 * least(a.size, b.size) >= {min_percent:d} * greatest(a.size, b.size)"
 
     def verified(pairs: DataFrame) -> DataFrame:
         for side in "ab":
@@ -124,12 +130,68 @@ def _similar_lines(nodes: DataFrame, min_percent: int) -> DataFrame:
     return linked_groups(both_ways, texts.drop("line"), may_link, verified)
 
 
+def _remaining_links(nodes: DataFrame, n_letters: int, roots: DataFrame, min_percent: int) -> DataFrame:
+    """Links (a, b) between roots, enough to join all groups that have similar lines."""
+    n_shelves = max(n_letters // _SHELF_LETTERS + 1, shuffle_width(nodes.sparkSession))
+    sizes = nodes.groupBy("size").agg(F.expr("greatest(sum(size), 1) AS letters"))
+    sizes = sizes.withColumn("before", F.sum("letters").over(Window.orderBy("size")) - F.col("letters"))
+    shelf = f"(before + pmod(node, letters)) DIV {n_letters // n_shelves + 1} AS shelf"
+    with working_tables(nodes.sparkSession) as keep:
+        placed = lookup(lookup(nodes, roots, ["node"]), settle(sizes), ["size"])
+        wanted = placed.selectExpr("node", "coalesce(root, node) AS root", "size", shelf, "file").groupBy("file")
+        texts = wanted.applyInArrow(_read_lines, "node bigint, root bigint, size bigint, shelf bigint, line binary")
+        shelved = settle(texts.repartition(n_shelves, "shelf"))
+        # Tasks read their shelves from these files, so a line is shuffled once, however many shelves it meets.
+        shelves = shelved.groupBy("shelf", F.col("_metadata.file_path").alias("file"))
+        shelves = settle(shelves.agg(F.min("size").alias("least"), F.max("size").alias("most")))
+        may_link = F.expr(f"a.shelf >= b.shelf AND 100 * b.most >= {min_percent:d} * a.least")
+        tiles = shelves.selectExpr("struct(*) AS a").join(shelves.selectExpr("struct(*) AS b"), may_link)
+        searches = tiles.groupBy("b", F.expr(f"(a.shelf - b.shelf) DIV {_SHELVES_PER_SEARCH}"))
+        searches, n_searches = settle_with_totals(searches.agg(F.collect_list("a").alias("a")).select("a", "b"), "1")
+        dealt = searches.repartition(max(n_searches, 1))
+        return keep(dealt.mapInArrow(partial(_search_shelves, min_percent), "a bigint, b bigint"))
+
+
+def _search_shelves(min_percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for search in (search for batch in batches for search in batch.to_pylist()):
+        shorter, roots_b = _read_shelf(search["b"])
+        joined: dict[int, int] = {}
+        for longer, roots_a in map(_read_shelf, search["a"]):
+            limits = longer.sizes * (100 - min_percent) // 100
+            for pairs in possible_pairs(longer, limits, shorter):
+                a, b = pairs = pairs[:, roots_a[pairs[0]] != roots_b[pairs[1]]]
+                for one, other in pairs.T[fewest_edits(longer, a, shorter, b, limits[a]) <= limits[a]].tolist():
+                    ends = _root_of(int(roots_a[one]), joined), _root_of(int(roots_b[other]), joined)
+                    if ends[0] != ends[1] and within_edits(longer.lines[one], shorter.lines[other], int(limits[one])):
+                        joined[max(ends)] = min(ends)
+        if joined:
+            yield pa.record_batch({"a": list(joined), "b": list(joined.values())})
+
+
+def _root_of(node: int, joined: dict[int, int]) -> int:
+    while node in joined:
+        joined[node] = joined.get(joined[node], joined[node])
+        node = joined[node]
+    return node
+
+
+def _read_shelf(shelf: dict) -> tuple[Shelf, np.ndarray]:
+    file_system, path = open_in_task(shelf["file"])
+    with pq.ParquetFile(path, filesystem=file_system) as file:
+        batches = file.iter_batches(2_000, columns=["shelf", "root", "size", "line"], use_threads=False)
+        found = pa.Table.from_batches(rows.filter(pc.equal(rows["shelf"], shelf["shelf"])) for rows in batches)
+    found = found.sort_by("size")
+    return Shelf([line.decode(errors="replace") for line in found["line"].to_pylist()]), found["root"].to_numpy()
+
+
 def _read_lines(wanted: pa.Table) -> pa.Table:
+    """The wanted nodes of one file, with their `line` in place of the `file`."""
     file_system, path = open_in_task(wanted["file"][0].as_py())
     with pq.ParquetFile(path, filesystem=file_system) as file:
-        batches = file.iter_batches(10_000, columns=["node", "simhash", "size", "line"], use_threads=False)
+        batches = file.iter_batches(10_000, columns=["node", "line"], use_threads=False)
         found = pa.Table.from_batches(rows.filter(pc.is_in(rows["node"], wanted["node"])) for rows in batches)
-    return found.take(np.unique(found["node"], return_index=True)[1])
+    lines = found["line"].take(pc.index_in(wanted["node"], found["node"]))
+    return wanted.drop_columns("file").append_column("line", lines)
 
 
 def _close_pairs(min_percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

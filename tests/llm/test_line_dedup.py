@@ -2,12 +2,14 @@ import re
 from collections import Counter
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallyloom.llm.arrays import scrambled
+from tallyloom.llm.edit_search import Shelf, fewest_edits, possible_pairs
 from tallyloom.llm.edits import levenshtein, within_edits
-from tallyloom.llm.line_dedup import GRAM_BYTES, KEY_MASKS, MAX_DIFFERENT_BITS, remove_duplicate_lines, simhashes
+from tallyloom.llm.line_dedup import GRAM_BYTES, KEY_MASKS, duplicate_lines, remove_duplicate_lines, simhashes
 from tallyloom.llm.texts import Texts
 from tests.compare import edit_distance
 from tests.llm.corpora import connected, documents, lowered, odd_rows, own_columns, prose
@@ -17,6 +19,14 @@ def normalised(line):
     return re.sub("[0-9]", "0", re.sub(r"[\x00-\x2F\x3A-\x60\x7B-\x7F]", "", lowered(line)))
 
 
+def edited(dice, line, n_edits):
+    """The line with typing errors that are made up for the tests."""
+    for _ in range(n_edits):
+        at, (n_lost, added) = dice.randrange(len(line)), dice.choice([(1, "z"), (0, "ж"), (1, "")])
+        line = line[:at] + added + line[at + n_lost :] or "z"
+    return line
+
+
 def bits_by_voting(line):
     grams = {line[start : start + GRAM_BYTES] for start in range(max(len(line) - GRAM_BYTES + 1, 1))}
     hashes = scrambled(np.frombuffer(b"".join(gram.rjust(8, b"\0") for gram in grams), "<u8")).tolist()
@@ -57,12 +67,10 @@ def test_one_line_of_each_group_stays_as_trying_all_pairs_finds(spark, dice):
 
     distinct = sorted(set(rows), key=lambda row: (row[0] is None, row[0] or 0))
     nodes = sorted({normalised(line) for row in rows for line in (row[1] or "").split("\n")} - {""})
-    hashes = dict(zip(nodes, simhashes(Texts.joined([node.encode() for node in nodes])).view(np.uint64).tolist()))
 
     def is_link(one, other):
-        different = hashes[one] ^ hashes[other]
-        meet = any(not different & mask for mask in KEY_MASKS) and different.bit_count() <= MAX_DIFFERENT_BITS
-        return meet and 100 * edit_distance(one, other) <= 15 * max(len(one), len(other))
+        limit = 15 * max(len(one), len(other)) // 100
+        return abs(len(one) - len(other)) <= limit and levenshtein(one, other) <= limit
 
     groups, seen, expected = connected(nodes, is_link), set(), {}
     for doc_id, text, source in distinct:
@@ -74,3 +82,38 @@ def test_one_line_of_each_group_stays_as_trying_all_pairs_finds(spark, dice):
         expected[doc_id, text, source] = doc_id, text and "\n".join(kept), source
     assert max(map(len, groups.values())) > 3
     assert Counter(own_columns(remove_duplicate_lines(documents(spark, rows)))) == Counter(map(expected.get, rows))
+
+
+def test_lines_link_at_the_limit_wherever_the_edits_lie_and_not_beyond_it(spark, dice):
+    # The damage to these lines is made up for the test.
+    def evenly(line, n):
+        places = {(2 * step + 1) * len(line) // (2 * n) for step in range(n)}
+        return "".join("ж" if at in places else letter for at, letter in enumerate(line))
+
+    rows, expected = [], set()
+    for size in (7, 13, 20, 40, 64, 80, 200, 1000):
+        for change in (evenly, lambda line, n: line[n:], lambda line, n: line[:-n]):
+            for beyond in (0, 1):
+                line, doc_id = "".join(dice.choices("abcdefghijklmnopé", k=size)), len(rows)
+                rows += [(doc_id, line, "a"), (doc_id + 1, change(line, size * 15 // 100 + beyond), "a")]
+                expected |= set() if beyond else {(doc_id + 1, doc_id)}
+    assert {(row.doc_id, row.kept_doc_id) for row in duplicate_lines(documents(spark, rows)).collect()} == expected
+
+
+@pytest.mark.parametrize("min_percent", [1, 50, 70, 85, 95])
+def test_the_search_of_shelves_loses_no_pair_at_any_similarity(dice, min_percent):
+    lines = [normalised(prose(dice, n)) for n in (1, 1, 2, 3, 5, 8, 14, 25, 60)]
+    lines += [edited(dice, line, dice.randint(1, len(line) // 4 + 1)) for line in lines * 10]
+    lines = sorted({*lines, "0" * 3000, "0" * 2900 + "x"})
+    shelf = Shelf(lines)
+    limits, found = shelf.sizes * (100 - min_percent) // 100, set()
+    for pairs in possible_pairs(shelf, limits, shelf):
+        a, b = pairs
+        found |= set(map(tuple, pairs.T[fewest_edits(shelf, a, shelf, b, limits[a]) <= limits[a]].tolist()))
+    close = {
+        (a, b)
+        for a, one in enumerate(lines)
+        for b, other in enumerate(lines)
+        if a != b and 0 <= len(one) - len(other) <= limits[a] and levenshtein(one, other) <= limits[a]
+    }
+    assert close and close <= found
