@@ -30,10 +30,13 @@ _MEASURED = f"""doc_id bigint, text_hash bigint, host string, {", ".join(f"{name
 
 @dataclass(frozen=True)
 class QualityRules:
-    """The limits. A line is boilerplate only if it is above both of its own."""
+    """The limits. A line is boilerplate if more than `max_line_documents` of a host have it, however large the host.
+
+    A `max_line_share` above 0 spares the lines that are in no more than that share of their host's documents.
+    """
 
     max_line_documents: int = 5
-    max_line_share: float = 0.005
+    max_line_share: float = 0.0
     max_removed_percent: int = 50
     min_words: int = 50
     max_repeat_percent: int = 50
@@ -89,6 +92,8 @@ def _boilerplate(measured: DataFrame, rules: QualityRules) -> DataFrame:
         .agg(F.count_distinct("text_hash").alias("n_documents"))
         .where(F.col("n_documents") > rules.max_line_documents)
     )
+    if not rules.max_line_share:
+        return frequent.select("host", "line_hash")
     hosts = measured.groupBy("host").agg(F.count_distinct("text_hash").alias("host_documents"))
     is_widespread = F.col("n_documents") > F.col("host_documents") * rules.max_line_share
     return lookup(frequent, hosts, ["host"], "inner").where(is_widespread).select("host", "line_hash")

@@ -39,3 +39,13 @@ def test_a_hosts_frequent_lines_go_and_so_do_documents_made_of_them(spark, dice)
 
     rare_enough = judge_documents(docs, rules=QualityRules(max_line_share=0.9))
     assert rare_enough.where("n_removed_words > 0").isEmpty()
+
+
+def test_a_repeated_passage_gets_the_same_verdict_in_a_small_and_a_large_host(spark, dice):
+    passage = prose(dice, 70)
+    texts = [f"{passage}\n{prose(dice, n_words)}\nRead more" for n_words in (20, 20, 20, 100, 100, 100)]
+    rows = [(n, text, host) for n, text in enumerate(texts) for host in ("small", "large")]
+    rows += [(100 + n, prose(dice, 10), "large") for n in range(3000)]
+    cut = judge_documents(documents(spark, rows)).where("n_removed_words > 0")
+    expected = Counter((n, host, 72, n >= 3) for n in range(6) for host in ("small", "large"))
+    assert bag(cut, "doc_id", "host", "n_removed_words", "kept") == expected
