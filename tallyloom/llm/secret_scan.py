@@ -20,14 +20,19 @@ PATTERNS = {
 }
 MIN_ASSIGNED_CHARS = 6
 
+# No encoding has signs of both sets. A run that has both is cut at one set, at the other, and at all four signs.
+_SIGNS = ("[+/]", "[_-]")
+_CUTS = (*_SIGNS, "[+/_-]")
+
 
 def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.01) -> DataFrame:
     """doc_id, text_hash and the `spans` (kind, start, end) of every row, by start and then by kind.
 
     Places count code points from 0, and the end is left out. Within a kind, matches are leftmost and do not
     overlap; different kinds may. An assignment counts if its value is long enough, and a 'random' match if
-    `random_strings` lets it pass, with all distinct matches of the corpus as its family of tests. A null or
-    empty text has no spans.
+    `random_strings` lets it pass, with all distinct matches of the corpus as its family of tests. A match
+    that mixes the signs of two encodings is tested by its pieces that are long enough, and those that pass
+    and overlap form one span. A null or empty text has no spans.
     """
     matched = settle(_matched(docs))
     in_order = Window.partitionBy(*KEY, "kind").orderBy("number").rowsBetween(Window.unboundedPreceding, 0)
@@ -37,12 +42,13 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.01) -> DataFra
         .withColumn("end", F.sum(F.col("gap") + F.length("found")).over(in_order))
         .selectExpr(*KEY, "kind", "end - length(found) AS start", "end", "found", "rtrim('=', found) AS token")
     )
-    candidates = matches.where("kind = 'random'")
+    candidates = _in_one_encoding(matches.where("kind = 'random'"))
     value = F.regexp_extract("found", PATTERNS["assign"], 2)
     secrets = matches.where("kind != 'random'").where(
         (F.col("kind") != "assign") | (F.length(value) >= MIN_ASSIGNED_CHARS)
     )
-    secrets = secrets.union(lookup(candidates, random_strings(candidates, false_discovery_rate), ["token"], "semi"))
+    passed = lookup(candidates, random_strings(candidates, false_discovery_rate), ["token"], "semi")
+    secrets = secrets.select(*KEY, "kind", "start", "end").union(_without_overlaps(passed))
     span = F.struct("start", F.array_position(F.lit(list(PATTERNS)), F.col("kind")), "kind", "end")
     spans = secrets.groupBy(*KEY).agg(F.sort_array(F.collect_list(span)).alias("ordered"))
     return lookup(matched.select(*KEY), spans, KEY).selectExpr(
@@ -66,6 +72,34 @@ def redact_secrets(docs: DataFrame, mark: str = "[SECRET]", false_discovery_rate
     return rewritten(with_decisions(docs, settle(found)), F.col("spans").isNotNull(), redacted)
 
 
+def _in_one_encoding(runs: DataFrame) -> DataFrame:
+    """kind, start, end and token of the runs that fit an encoding, and of the long pieces of the others."""
+    is_mixed = F.col("found").rlike(_SIGNS[0]) & F.col("found").rlike(_SIGNS[1])
+    in_order = Window.partitionBy(*KEY, "start", "cut").orderBy("number").rowsBetween(Window.unboundedPreceding, 0)
+    pieces = (
+        runs.where(is_mixed)
+        .withColumn("cut", F.explode(F.lit(list(_CUTS))))
+        .selectExpr(*KEY, "kind", "start", "cut", "posexplode(split(found, cut)) AS (number, piece)")
+        .withColumn("end", F.col("start") + F.sum(F.length("piece") + 1).over(in_order) - 1)
+        .where(F.col("piece").rlike(PATTERNS["random"]))
+        .selectExpr(*KEY, "kind", "end - length(piece) AS start", "end", "rtrim('=', piece) AS token")
+    )
+    return runs.where(~is_mixed).select(pieces.columns).union(settle(pieces))
+
+
+def _without_overlaps(spans: DataFrame) -> DataFrame:
+    """kind, start and end of the stretches that overlapping spans of one kind cover."""
+    in_order = Window.partitionBy(*KEY).orderBy("start", "end")
+    reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        spans.withColumn("is_new", F.col("start") >= reach)
+        .withColumn("stretch", F.count_if("is_new").over(in_order))
+        .groupBy(*KEY, "kind", "stretch")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+        .drop("stretch")
+    )
+
+
 def _matched(docs: DataFrame) -> DataFrame:
     """Per row, its `matches`: kind, number, the text found, and the gap since the last match of that kind."""
 

@@ -87,3 +87,21 @@ def test_redaction_covers_overlapping_spans_once(spark):
     rows = [(1, f"token={KEY} é {KEY}.", "a")] * 2
     redacted = redact_secrets(documents(spark, rows + odd_rows()), mark="#")
     assert Counter(own_columns(redacted)) == Counter([(1, "# é #.", "a")] * 2 + odd_rows())
+
+
+def test_keys_are_found_in_runs_that_mix_the_signs_of_two_encodings(spark):
+    # The keys and addresses are made up for the test.
+    cases = [
+        ("é host.com/my-internationalisation-request-handler/" + "manager/" * 12, KEY, " x"),
+        ("sk_live_", f"{KEY[:11]}+{KEY[11:22]}/{KEY[22:]}==", ""),
+        ("host.com/app/", f"{KEY[:11]}-{KEY[11:22]}_{KEY[22:]}", "/edit"),
+        ("my-" + "manager/" * 12, KEY, "-handler" * 12),
+        # A short word that fits one encoding together with a key may be part of it, so the span takes it in.
+        ("host.com/my-", f"app/{KEY}", ""),
+        ("", f"sk_live_{KEY}+x9/Q", "."),
+    ]
+    rows = [(n, "".join(case), "a") for n, case in enumerate(cases)]
+    rows += [rows[1], (10, "host.com/my-app/internationalisation_request_handler/manager", "a")]
+    found = {row.doc_id: list(map(tuple, row.spans)) for row in find_secrets(documents(spark, rows)).collect()}
+    expected = {n: [("random", len(before), len(before + key))] for n, (before, key, _) in enumerate(cases)}
+    assert found == expected | {10: []}
