@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.amounts import exact, exact_total, finite, percent
 from tallyloom.functions.dates import LEDGER_DATES
 from tallyloom.functions.names import is_consolidated
+from tallyloom.operators.sizing import tasks_sized_for
 from tallyloom.quality.balancing import gap, is_break, side_sums
 from tallyloom.settings import CONSOLIDATED
 from tallyloom.sheets.melt import Melt
@@ -98,7 +99,8 @@ def store_profile(spark: SparkSession, source_table: str, report_table: str, con
     """Replace the report table by the profile of a structured or any other ledger. Returns the number of items."""
     ledger = read_fresh(spark, source_table)
     profile = profile_ledger if set(RECORD_COLUMNS) <= set(ledger.columns) else profile_frame
-    return overwrite(profile(ledger, consolidated), report_table)
+    with tasks_sized_for(ledger):
+        return overwrite(profile(ledger, consolidated), report_table)
 
 
 def report_as_dict(report: DataFrame, max_items: int = 100_000) -> dict[str, object]:
