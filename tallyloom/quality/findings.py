@@ -7,7 +7,8 @@ from tallyloom.functions.amounts import finite
 from tallyloom.functions.dates import repaired_date, strict_date
 from tallyloom.functions.digests import row_hash
 from tallyloom.functions.names import folded
-from tallyloom.operators.joins import lookup
+from tallyloom.operators.joins import lookup, possibly_among
+from tallyloom.operators.sizing import tasks_sized_for
 from tallyloom.sinks.scratch import stage
 from tallyloom.sources.tables import RECORD_COLUMNS
 
@@ -15,23 +16,24 @@ from tallyloom.sources.tables import RECORD_COLUMNS
 def repeated_records(ledger: DataFrame) -> DataFrame:
     """Records that occur more than once, with their copies, their files and the file that came first.
 
-    Most records occur once. Counting hashes rules them out, and only the rest are compared in full.
+    Most records occur once. Counting hashes rules them out where they lie, and only the rest are shuffled and
+    compared in full.
     """
     rows = ledger.withColumn("cost", finite()).withColumn("record", row_hash(*RECORD_COLUMNS))
-    repeated = stage(rows.groupBy("record").count().where("count > 1").select("record"))
-    return (
-        lookup(rows, repeated, ["record"], "left_semi")
-        .groupBy("record", *RECORD_COLUMNS, "file_name")
-        .agg(F.expr("count(*) AS n_copies"), F.expr("min(received_at) AS received_at"))
-        .groupBy("record", *RECORD_COLUMNS)
-        .agg(
-            F.expr("sum(n_copies) AS n_copies"),
-            F.expr("count(*) AS n_files"),
-            F.expr("min(struct(received_at, file_name)).file_name AS first_file"),
+    with tasks_sized_for(ledger):
+        return stage(
+            possibly_among(rows, rows.groupBy("record").count().where("count > 1"), "record")
+            .groupBy("record", *RECORD_COLUMNS, "file_name")
+            .agg(F.expr("count(*) AS n_copies"), F.expr("min(received_at) AS received_at"))
+            .groupBy("record", *RECORD_COLUMNS)
+            .agg(
+                F.expr("sum(n_copies) AS n_copies"),
+                F.expr("count(*) AS n_files"),
+                F.expr("min(struct(received_at, file_name)).file_name AS first_file"),
+            )
+            .where("n_copies > 1")
+            .drop("record")
         )
-        .where("n_copies > 1")
-        .drop("record")
-    )
 
 
 def date_readings(rows: DataFrame) -> DataFrame:
