@@ -11,6 +11,7 @@ from tallyloom.functions.amounts import cents, control_sums, exact_total, finite
 from tallyloom.mapping.enrich import account_categories
 from tallyloom.operators.joins import lookup
 from tallyloom.operators.repeats import repeat_rows
+from tallyloom.operators.sizing import tasks_sized_for
 from tallyloom.session import run_together
 from tallyloom.sinks.catalog import partition_columns, read_fresh, rewriting
 from tallyloom.sinks.scratch import stage
@@ -64,7 +65,8 @@ def remove_repeated_loads(posted: DataFrame) -> Cleanup:
     """
     line = [name for name in posted.columns if name != "cost"]
     odd_counts = [F.expr(f"count_if(cost = double('{value}')) AS n_{n}") for n, value in enumerate(_NOT_FINITE)]
-    counted = stage(posted.groupBy(*line, finite().alias("cost")).agg(F.expr("count(*) AS count"), *odd_counts))
+    with tasks_sized_for(posted):
+        counted = stage(posted.groupBy(*line, finite().alias("cost")).agg(F.expr("count(*) AS count"), *odd_counts))
     # A file of n rows has fewer than sqrt(2n) different counts, which bounds the set.
     summary = (
         counted.groupBy("file_name", "count")
@@ -88,7 +90,12 @@ def remove_repeated_loads(posted: DataFrame) -> Cleanup:
     running = pairwise(["0", *accumulate((f"n_{n}" for n in range(len(_NOT_FINITE))), "{} + {}".format), "count"])
     values = [*(f"double('{value}')" for value in _NOT_FINITE), "cost"]
     shares = [f"{value}, ({upto}) DIV n_loads - ({below}) DIV n_loads" for value, (below, upto) in zip(values, running)]
-    kept = lookup(counted, summary, ["file_name"]).selectExpr(
+    # Only files that were loaded again need looking up. A hash join holds just those, and never sorts the lines.
+    reloaded = stage(summary.where("n_loads > 1").select("file_name", "n_loads")).hint("shuffle_hash")
+    # A line that occurs once proves a single load, so it stays without a join.
+    single = counted.where("count = 1").withColumn("n_loads", F.lit(1))
+    repeated = lookup(counted.where("count > 1"), reloaded, ["file_name"]).fillna(1, ["n_loads"])
+    kept = single.unionByName(repeated).selectExpr(
         *line, f"stack({len(shares)}, {', '.join(shares)}) AS (cost, n_kept)"
     )
     return Cleanup(repeat_rows(kept.where("n_kept > 0").select(*posted.columns, "n_kept"), "n_kept"), summary)
