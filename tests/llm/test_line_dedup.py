@@ -2,14 +2,17 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tallyloom.llm import line_dedup
 from tallyloom.llm.arrays import scrambled
 from tallyloom.llm.edit_search import Shelf, fewest_edits, possible_pairs
 from tallyloom.llm.edits import levenshtein, within_edits
 from tallyloom.llm.line_dedup import GRAM_BYTES, KEY_MASKS, duplicate_lines, remove_duplicate_lines, simhashes
+from tallyloom.llm.staging import settle
 from tallyloom.llm.texts import Texts
 from tests.compare import edit_distance
 from tests.llm.corpora import connected, documents, lowered, odd_rows, own_columns, prose
@@ -117,3 +120,19 @@ def test_the_search_of_shelves_loses_no_pair_at_any_similarity(dice, min_percent
         if a != b and 0 <= len(one) - len(other) <= limits[a] and levenshtein(one, other) <= limits[a]
     }
     assert close and close <= found
+
+
+def test_the_working_copies_of_the_lines_take_less_disk_than_their_text(spark, dice, monkeypatch):
+    def measured(rows, **options):
+        settled = settle(rows, **options)
+        if "line" in rows.columns:
+            files = [pq.read_metadata(file.removeprefix("file://")) for file in settled.inputFiles()]
+            groups = [file.row_group(number) for file in files for number in range(file.num_row_groups)]
+            sizes.append(sum(group.column(rows.columns.index("line")).total_compressed_size for group in groups))
+        return settled
+
+    sizes = []
+    monkeypatch.setattr(line_dedup, "settle", measured)
+    rows = [(n, "".join(dice.choices("abcdefghijklmnop", k=300)), "a") for n in range(600)]
+    assert duplicate_lines(documents(spark, rows)).isEmpty()
+    assert 0 < max(sizes) < 0.8 * 300 * 600
