@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallyloom.llm import line_dedup
+from tallyloom.llm import edit_search, line_dedup
 from tallyloom.llm.arrays import scrambled
 from tallyloom.llm.edit_search import Shelf, fewest_edits, possible_pairs
 from tallyloom.llm.edits import levenshtein, within_edits
@@ -122,6 +122,19 @@ def test_the_search_of_shelves_loses_no_pair_at_any_similarity(dice, min_percent
     assert close and close <= found
 
 
+def test_a_pair_over_its_limit_is_costed_no_further(dice, monkeypatch):
+    def counted(longer, starts, *arguments):
+        n_stretches.append(len(starts))
+        return best_fits(longer, starts, *arguments)
+
+    n_stretches, best_fits = [], edit_search._best_fits
+    monkeypatch.setattr(edit_search, "_best_fits", counted)
+    shelf = Shelf(["".join(dice.choices("abcdefghijklmnop", k=9 * 64)) for _ in range(20)])
+    a, limits = np.arange(10), shelf.sizes[:10] * 15 // 100
+    assert (fewest_edits(shelf, a, shelf, a + 10, limits) > limits).all()
+    assert sum(n_stretches) == 3 * len(a)
+
+
 def test_the_working_copies_of_the_lines_take_less_disk_than_their_text(spark, dice, monkeypatch):
     def measured(rows, **options):
         settled = settle(rows, **options)
