@@ -1,5 +1,6 @@
 import re
 from collections import Counter
+from itertools import combinations_with_replacement, product
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -8,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallyloom.llm import edit_search, line_dedup
-from tallyloom.llm.arrays import scrambled
+from tallyloom.llm.arrays import ranges, scrambled
 from tallyloom.llm.edit_search import Shelf, fewest_edits, possible_pairs
 from tallyloom.llm.edits import levenshtein, within_edits
 from tallyloom.llm.line_dedup import GRAM_BYTES, KEY_MASKS, duplicate_lines, remove_duplicate_lines, simhashes
@@ -122,6 +123,63 @@ def test_the_search_of_shelves_loses_no_pair_at_any_similarity(dice, min_percent
     assert close and close <= found
 
 
+def pairs_found(longer, shorter, min_percent=85):
+    batches = possible_pairs(longer, longer.sizes * (100 - min_percent) / 100, shorter)
+    return {tuple(pair) for pairs in batches for pair in pairs.T.tolist()}
+
+
+def test_unrelated_lines_that_share_many_pieces_cause_few_hits(dice, monkeypatch):
+    def counted(starts, lengths):
+        n_hits.append(lengths.sum())
+        return ranges(starts, lengths)
+
+    n_hits = []
+    monkeypatch.setattr(edit_search, "ranges", counted)
+    ones, others = (["".join(dice.choices("abcd", k=300)) for _ in range(n)] for n in (100, 10_000))
+    longer, shorter = Shelf(ones), Shelf([*others, edited(dice, ones[7], 20)[:-20]])
+    found = np.hstack(list(possible_pairs(longer, longer.sizes * 15 // 100, shorter)))
+    assert [7, 10_000] in found.T.tolist()
+    # Each of the 5,000 pieces occurs near its own place in about a hundred of the other lines.
+    assert 0 < sum(n_hits) < 50_000
+
+
+@pytest.mark.parametrize("size", [7, 13, 14, 17, 19, 20, 23])
+def test_the_search_finds_every_placing_of_the_edits(size):
+    # The damage to this line is made up for the test.
+    line, copies, limit = "abcdefghijklmnopqrstuvw"[:size], set(), size * 15 // 100
+    for edits in combinations_with_replacement(product(range(size, -1, -1), [(1, "z"), (1, ""), (0, "ж")]), limit):
+        copy = line
+        for at, (n_lost, added) in edits:
+            copy = copy[:at] + added + copy[at + n_lost :]
+        copies.add(copy)
+    for n_lost in range(limit + 1):
+        shorter = Shelf(sorted(copy for copy in copies if len(copy) == size - n_lost))
+        assert len(pairs_found(Shelf([line]), shorter)) == len(shorter.lines) > 0
+
+
+@pytest.mark.parametrize("size", [40, 119, 120, 125, 400])
+def test_the_search_finds_a_stretch_that_the_edits_move_as_far_as_they_can(dice, size):
+    # The damage to this line is made up for the test.
+    line, limit = "".join(dice.choices("abcdefghijklmnop", k=size)), size * 15 // 100
+    for n_added, step in product(range(limit // 2 + 1), (1, 3, 5, 6)):
+        added, lost = range(0, n_added * step, step), range(size - 1, size - 1 - (limit - n_added) * step, -step)
+        copy = "".join("z" * (at in added) + letter * (at not in lost) for at, letter in enumerate(line))
+        assert pairs_found(Shelf([line, line[::-1]]), Shelf([copy, copy[::-1]])) >= {(0, 0), (1, 1)}
+
+
+@pytest.mark.parametrize("min_percent", [60, 80, 85, 88, 95])
+@pytest.mark.parametrize("letters", ["0001", "abcdefghijklmnop", "Āȁ一丁"])
+def test_a_shelf_of_many_near_copies_serves_longer_shelves_in_turn(dice, letters, min_percent):
+    originals = ["".join(dice.choices(letters, k=size)) for size in (38, 41, 110, 119, 120, 127, 400)]
+    limits = [len(line) * (100 - min_percent) // 100 for line in originals]
+    copies = [(edited(dice, line, limit), line) for line, limit in zip(originals, limits) for _ in range(700)]
+    copies.sort(key=lambda both: len(both[0]))
+    shorter = Shelf([copy for copy, _ in copies])
+    for line in originals:
+        expected = {(0, b) for b, (copy, original) in enumerate(copies) if original == line and len(copy) <= len(line)}
+        assert expected and expected <= pairs_found(Shelf([line]), shorter, min_percent)
+
+
 def test_a_pair_over_its_limit_is_costed_no_further(dice, monkeypatch):
     def counted(longer, starts, *arguments):
         n_stretches.append(len(starts))
