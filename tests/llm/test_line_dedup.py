@@ -3,6 +3,7 @@ from collections import Counter
 from itertools import combinations_with_replacement, product
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
@@ -180,6 +181,47 @@ def test_a_shelf_of_many_near_copies_serves_longer_shelves_in_turn(dice, letters
         assert expected and expected <= pairs_found(Shelf([line]), shorter, min_percent)
 
 
+def test_all_shelves_of_a_search_are_matched_in_one_pass(dice, monkeypatch, tmp_path):
+    def shelved(number, lines):
+        roots, path = [100 * number + n for n in range(len(lines))], tmp_path / f"{number}.parquet"
+        columns = {"shelf": [number] * len(lines), "root": roots, "size": list(map(len, lines))}
+        pq.write_table(pa.table(columns | {"line": list(map(str.encode, lines))}), path)
+        return {"shelf": number, "file": path.as_uri()}
+
+    def counted(longer, *arguments):
+        n_seekers.append(len(longer.lines))
+        return possible_pairs(longer, *arguments)
+
+    n_seekers = []
+    monkeypatch.setattr(line_dedup, "possible_pairs", counted)
+    lines = [["".join(dice.choices("abcdefghé丁", k=200 + number)) for _ in range(30)] for number in range(6)]
+    longer = [shelved(number, [*lines[number], "z" * number + lines[0][number]]) for number in range(1, 6)]
+    (links,) = line_dedup._search_shelves(85, [pa.RecordBatch.from_pylist([{"a": longer, "b": shelved(0, lines[0])}])])
+    assert {(link["a"], link["b"]) for link in links.to_pylist()} == {(100 * n + 30, n) for n in range(1, 6)}
+    assert n_seekers == [5 * 31]
+
+
+@pytest.mark.parametrize("min_percent", [60, 85, 95])
+@pytest.mark.parametrize("name, value", [("_PIECES_PER_SORT", 50), ("_SEEDS_AT_ONCE", 16), ("_PLACE_BITS", 3)])
+def test_no_pair_is_lost_between_the_steps_of_a_search(dice, monkeypatch, min_percent, name, value):
+    monkeypatch.setattr(edit_search, name, value)
+    lines = ["".join(dice.choices("abcdé丁😀", k=size)) for size in (8, 21, 60, 64, 150)]
+    lines += [edited(dice, line, dice.randint(1, len(line) // 5)) for line in lines * 8]
+    close = {
+        (a, b)
+        for (a, one), (b, other) in product(enumerate(lines), repeat=2)
+        if len(one) >= len(other) and 0 < levenshtein(one, other) <= len(one) * (100 - min_percent) // 100
+    }
+    assert close and close <= pairs_found(Shelf(lines), Shelf(lines), min_percent)
+
+
+def test_a_byte_that_is_not_utf_8_counts_as_one_letter(spark):
+    # The broken bytes are made up for the test.
+    texts = [b"abcdefghijklmnopqrst", b"ab\xffdefghi\x80klmnopq\xe4st", b"\x80bcde\x80ghijkl\x80nopqrs\x80"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text binary")
+    assert [(row.doc_id, row.kept_doc_id) for row in duplicate_lines(docs).collect()] == [(1, 0)]
+
+
 def test_a_pair_over_its_limit_is_costed_no_further(dice, monkeypatch):
     def counted(longer, starts, *arguments):
         n_stretches.append(len(starts))
